@@ -43,6 +43,13 @@ def product_store_days(sales: DataFrame) -> DataFrame:
     )
 
 
+def merge_store_days(store_days: DataFrame) -> DataFrame:
+    """Combine the ``product_store_days`` of several batches, in which the same store-day may occur more than once."""
+    return store_days.groupBy("dt", "product_id", "store_id").agg(
+        F.sum("row_count").alias("row_count"), F.sum("amount").alias("amount"), F.bool_or("sold").alias("sold")
+    )
+
+
 def product_totals(store_days: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sum ``product_store_days`` per product. ``product_days`` is null for a product without a positive sale."""
     return store_days.groupBy(*by, "product_id").agg(

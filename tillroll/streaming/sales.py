@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import day_literal, month_label
-from tillroll.operators.metrics import product_store_days, reportable
+from tillroll.operators.metrics import merge_store_days, product_store_days, reportable
 from tillroll.operators.periods import PERIOD, Calendar, TouchedPeriods
 from tillroll.operators.report import city_condition_days, sections_from_rollups
 from tillroll.sources.store import Store
@@ -58,11 +58,10 @@ class LiveReports:
         if not touched:
             return
 
-        def needed(ledger: DataFrame) -> DataFrame:
-            days = ledger.where(touched.overlap_month() & touched.hold_day())
-            return calendar.assign(days).where(touched.hold_period())
-
-        results = sections_from_rollups(needed(products), needed(cities)).withColumns(
+        is_needed = touched.overlap_month() & touched.hold_day()
+        rollups = merge_store_days(products.where(is_needed)), cities.where(is_needed)
+        in_periods = [calendar.assign(rollup).where(touched.hold_period()) for rollup in rollups]
+        results = sections_from_rollups(*in_periods).withColumns(
             {"report_date": calendar.report_date(), "value": F.col("value").cast("decimal(38,2)")}
         )
         write_partitioned(results, f"{self.path}/results", PERIOD, replace=True)
