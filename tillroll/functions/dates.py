@@ -28,9 +28,16 @@ DATE_SPELLINGS = (
 )
 
 
-def is_folder_day(text: Column) -> Column:
-    """Whether a day folder's name is a real ``yyyy-M-d`` date with nothing around it."""
-    return text.rlike(rf"^{_ISO_DAY}\z") & text.try_cast("date").isNotNull()
+def is_folder_day(column: str) -> Column:
+    """Whether a day folder's name is a real ``yyyy-M-d`` date with nothing around it.
+
+    Spark's cast also takes partial dates, long years and trailing text. For the usual padded name, a look at two
+    characters rules those out at a third of the pattern's cost.
+    """
+    is_padded = f"""octet_length({column}) = 10 AND {column} >= '1' AND substring({column}, 8, 1) = '-'
+                    AND ascii(substring({column}, 10, 1)) IN (48, 49, 50, 51, 52, 53, 54, 55, 56, 57)"""
+    is_real = f"(try_cast({column} AS date) <= DATE '9999-12-31') <=> true"
+    return F.expr(rf"{is_real} AND ({is_padded} OR {column} RLIKE r'^{_ISO_DAY}\z')")
 
 
 def parse_time(cell: Column | str) -> Column:

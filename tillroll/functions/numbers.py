@@ -13,24 +13,35 @@ from tillroll.functions.text import trim
 
 # Spark's cast also accepts NaN, Infinity, hexadecimal and suffixes like 1d, none of which a till means as a number.
 _NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
+# No plain decimal of fewer characters can overflow a double.
+_PLAIN_LENGTH = 300
 
 EXACT_TYPE = "decimal(28,12)"
 EXACT_LIMIT = 1e16
 
 
-def _number_text(cell: Column) -> Column:
-    trimmed = trim(cell)
-    return F.when(cell.rlike(_NUMBER), cell).when(trimmed.rlike(_NUMBER), trimmed)
-
-
 def finite(value: Column) -> Column:
     """Null for NaN and the infinities, otherwise the value."""
-    return F.nanvl(value + (value - value), F.lit(None))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def _number_text(cell: Column) -> Column:
+    trimmed = trim(cell)
+    return F.when(trimmed.rlike(_NUMBER), trimmed)
 
 
 def to_number(cell: Column) -> Column:
     """The finite double that a cell spells with a sign, digits, a point and an exponent; null for anything else."""
-    return finite(_number_text(cell).cast("double"))
+    # Only a plain decimal stays a number when an exponent is appended. That spares nearly all cells the pattern,
+    # which costs several times as much as the cast.
+    is_short = cell.between("+", ":") & (F.octet_length(cell) < _PLAIN_LENGTH)
+    plain = F.when(is_short, F.concat(cell, F.lit("e0")).try_cast("double"))
+    return F.coalesce(plain, finite(_number_text(cell).cast("double"))) + 0.0
+
+
+def is_number(cell: Column) -> Column:
+    """Whether ``to_number`` gives a value. This form is the faster one where many cells are not numbers."""
+    return cell.rlike(r"^-?+\d{1,30}+(?:\.\d++)?+\z") | finite(_number_text(cell).cast("double")).isNotNull()
 
 
 def to_whole_number(cell: Column) -> Column:
@@ -38,7 +49,7 @@ def to_whole_number(cell: Column) -> Column:
     text = _number_text(cell)
     size, exact = F.abs(text.cast("double")), text.try_cast("decimal(38,19)")
     return (
-        F.when(cell.rlike(r"^\d{1,18}(?:\.0*)?\z"), F.substring_index(cell, ".", 1).cast("bigint"))
+        F.when(cell.rlike(r"^\d{1,18}+(?:\.0*+)?+\z"), F.substring_index(cell, ".", 1).cast("bigint"))
         .when(size == 0, 0)
         .when(size.between(1, 1e19) & (exact == F.floor(exact)), exact.try_cast("bigint"))
     )

@@ -25,16 +25,26 @@ def remove(text: Column | str, *parts: str) -> Column:
     return text
 
 
-def title_case(text: Column | str) -> Column:
+def title_case(text: Column) -> Column:
     """Lower-case the text, then capitalise each letter that doesn't follow a letter: ``O'Drennagh-On-Tarn``."""
+    is_done = text.rlike(r"^(?:[A-Z][a-z]*+(?:[ -@]++|\z))*+\z")
     # initcap starts words only after spaces, so each run of letters borrows one.
     spaced = F.regexp_replace(F.lower(text), r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(is_done, text).otherwise(F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", ""))
+
+
+def _or_unknown(cell: Column | str) -> Column:
+    return F.coalesce(F.nullif(trim(cell), F.lit("nan")), F.lit(UNKNOWN))
 
 
 def clean_text(cell: Column | str) -> Column:
     """Trim and lower-case a cell. Null, and the ``nan`` that exporters write for it, become ``unknown``."""
-    return F.lower(F.coalesce(F.nullif(trim(cell), F.lit("nan")), F.lit(UNKNOWN)))
+    return F.lower(_or_unknown(cell))
+
+
+def clean_city(cell: Column | str) -> Column:
+    """Like ``clean_text``, in title case."""
+    return title_case(_or_unknown(cell))
 
 
 def column_name(header: Column) -> Column:

@@ -9,43 +9,38 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.cooccurrence import BASKET, best_partner_candidates, strong_pairs
-from tillroll.operators.frames import as_lookup
+from tillroll.operators.cooccurrence import BASKET, Baskets
+from tillroll.operators.frames import as_lookup, hash_first
 from tillroll.operators.graph import connected_components
 from tillroll.operators.metrics import reportable
 from tillroll.operators.ranking import TOP_COUNT, top_k
 from tillroll.runtime import materialize
 
 
-def basket_lines(sales: DataFrame) -> DataFrame:
-    """One materialised row per basket and product with a positive sale."""
-    sold = reportable(sales).where("sale_amount > 0 AND product_id IS NOT NULL AND store_id IS NOT NULL")
-    return materialize(sold.select(*BASKET, "product_id").distinct())
+def sold_baskets(sales: DataFrame) -> Baskets:
+    """The baskets of products with a positive sale."""
+    return Baskets(reportable(sales).where("sale_amount > 0 AND product_id IS NOT NULL AND store_id IS NOT NULL"))
 
 
-def _basket_count(lines: DataFrame) -> int:
-    return lines.select(*BASKET).distinct().count()
-
-
-def _with_basket_counts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_basket_counts(pairs: DataFrame, baskets: Baskets) -> DataFrame:
     """Add ``product_days`` and ``partner_days``, the number of baskets that hold each side of a pair."""
-    counts = as_lookup(lines.groupBy("product_id").count())
+    counts = as_lookup(baskets.lines().groupBy("product_id").count())
     with_product = pairs.join(counts.toDF("product_id", "product_days"), "product_id")
     return with_product.join(counts.toDF("partner_id", "partner_days"), "partner_id")
 
 
 def co_purchase_pairs(sales: DataFrame, k: int = TOP_COUNT) -> DataFrame:
     """Every product's ``k`` most frequent partners, with the confidence and lift of each pairing."""
-    lines = basket_lines(sales)
-    best = top_k(best_partner_candidates(lines, k), ["product_id"], "shared_days", "partner_id", k)
+    baskets = sold_baskets(sales)
+    best = top_k(baskets.best_partner_candidates(k), ["product_id"], "shared_days", "partner_id", k)
     confidence = F.col("shared_days") / F.col("product_days")
-    return _with_basket_counts(best, lines).select(
+    return _with_basket_counts(best, baskets).select(
         "product_id",
         "rank",
         "partner_id",
         "shared_days",
         confidence.alias("confidence"),
-        (confidence / (F.col("partner_days") / _basket_count(lines))).alias("lift"),
+        (confidence / (F.col("partner_days") / baskets.count)).alias("lift"),
     )
 
 
@@ -55,9 +50,9 @@ def product_bundles(sales: DataFrame, min_shared: int = 3, one_in: int = 5) -> D
     Two products are linked if they share at least ``min_shared`` baskets, and at least one in ``one_in`` of the
     baskets that hold either.
     """
-    lines = basket_lines(sales)
+    baskets = sold_baskets(sales)
     links = materialize(
-        _with_basket_counts(strong_pairs(lines, min_shared, one_in), lines)
+        _with_basket_counts(baskets.strong_pairs(min_shared, one_in), baskets)
         .where(f"shared_days * {one_in:d} >= product_days + partner_days - shared_days")
         .select("product_id", "partner_id")
     )
@@ -78,21 +73,21 @@ def frequent_product_sets(sales: DataFrame, min_support: float = 0.005, min_bask
     ``tail`` of later products that are still able to extend it. Equal tails merge into one weighted row, and no
     combination is formed unless all that it grew from is frequent.
     """
-    lines = basket_lines(sales)
-    basket_count = _basket_count(lines)
-    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * basket_count))
+    baskets = sold_baskets(sales)
+    lines = baskets.lines()
+    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets.count))
 
     frequent = as_lookup(lines.groupBy("product_id").count().where(F.col("count") >= needed).select("product_id"))
     pairs = materialize(
-        strong_pairs(lines.join(frequent, "product_id", "left_semi"), needed).selectExpr(
-            "sort_array(array(product_id, partner_id)) AS products", "shared_days AS basket_count"
-        )
+        Baskets(lines.join(frequent, "product_id", "left_semi"))
+        .strong_pairs(needed)
+        .selectExpr("sort_array(array(product_id, partner_id)) AS products", "shared_days AS basket_count")
     )
     levels = [pairs]
     paired = as_lookup(pairs.select(F.explode("products").alias("product_id")).distinct())
     tails = (
         lines.join(paired, "product_id", "left_semi")
-        .groupBy(*BASKET)
+        .groupBy(*hash_first(*BASKET))
         .agg(F.sort_array(F.collect_list("product_id")).alias("tail"))
         .selectExpr("slice(tail, 1, 0) AS products", "tail", "1L AS weight")
     )
@@ -111,7 +106,7 @@ def frequent_product_sets(sales: DataFrame, min_support: float = 0.005, min_bask
         F.array_join(F.col("products").cast("array<string>"), ",").alias("product_ids"),
         F.size("products").alias("set_size"),
         "basket_count",
-        (F.col("basket_count") / basket_count).alias("support"),
+        (F.col("basket_count") / baskets.count).alias("support"),
     )
 
 

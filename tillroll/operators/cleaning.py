@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_time
 from tillroll.functions.numbers import to_number, to_whole_number
-from tillroll.functions.text import clean_text, title_case
+from tillroll.functions.text import clean_city, clean_text
 from tillroll.operators.groups import Groups, forward_fill, keep_first, per_group
 from tillroll.operators.outliers import FENCE_DISTANCE, repair_action, repair_rules, repaired
 
@@ -79,7 +79,7 @@ def shielded_value(name: str, cell: Column) -> Column:
 
 def cleaned_texts(columns: Sequence[str]) -> list[Column]:
     """Text columns trimmed and in lower case, and ``city`` in title case."""
-    return [(title_case(clean_text(name)) if name == "city" else clean_text(name)).alias(name) for name in columns]
+    return [(clean_city if name == "city" else clean_text)(name).alias(name) for name in columns]
 
 
 def converted_cells(layout: Layout) -> list[Column]:

@@ -21,6 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.frames import hash_first
+from tillroll.runtime import materialize
+
 BASKET = ("store_id", "dt")
 COUNTS_PER_TILE = 20_000_000
 _COUNTS_PER_STEP = 1_000_000
@@ -103,57 +106,66 @@ def _strong(counts: Counts, min_shared: int, one_in: int | None) -> np.ndarray:
     return enough & (counts.shared * one_in >= counts.product_tally + counts.partner_tally - counts.shared)
 
 
-def _stripe_count(lines: DataFrame, counts_per_tile: int) -> int:
-    (work,) = lines.groupBy(*BASKET).count().agg(F.sum(F.pow("count", 2))).first()
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(math.sqrt(max((work or 0) / counts_per_tile, 2 * cores)))
-
-
-def _count_tiles(
-    lines: DataFrame, select: Callable[[Counts], np.ndarray], once_only: int, both_ways: bool, counts_per_tile: int
-) -> DataFrame:
-    def count_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        low, high = _Side.of(tile["low_products"]), _Side.of(tile["high_products"])
-        on_diagonal = key[0] == key[1]
-        found = []
-        for left, right in [(low, high), (high, low)] if both_ways and not on_diagonal else [(low, high)]:
-            for counts in _shared_counts(left, right, once_only):
-                chosen = select(counts)
-                found.append([column[chosen] for column in counts[:3]])
-        product, partner, shared = map(np.concatenate, zip(*found))
-        table = pa.table({"product_id": product, "partner_id": partner, "shared_days": shared})
-        return table.filter(product < partner) if on_diagonal and not both_ways else table
-
-    stripes = _stripe_count(lines, counts_per_tile)
-    pieces = (
-        lines.repartition(*BASKET, F.pmod(F.xxhash64("product_id"), stripes))
-        .groupBy(*BASKET, F.pmod(F.xxhash64("product_id"), stripes))
-        .agg(F.sort_array(F.collect_list("product_id")))
-    )
-    low, high = (pieces.toDF(*BASKET, f"{side}_stripe", f"{side}_products") for side in ("low", "high"))
-    tiles = low.join(high.hint("merge"), list(BASKET)).where("low_stripe <= high_stripe").drop(*BASKET)
-    id_type = lines.schema["product_id"].dataType.simpleString()
-    return tiles.groupBy("low_stripe", "high_stripe").applyInArrow(
-        count_tile, f"product_id {id_type}, partner_id {id_type}, shared_days bigint"
-    )
-
-
-def best_partner_candidates(lines: DataFrame, k: int, counts_per_tile: int = COUNTS_PER_TILE) -> DataFrame:
-    """``product_id``, ``partner_id`` and exact ``shared_days``, including each product's ``k`` best partners.
-
-    ``lines`` has one row per basket and product. Partners with equal counts are preferred by ascending id.
-    """
-    return _count_tiles(lines, partial(_best, k=k), k + 1, True, counts_per_tile)
-
-
-def strong_pairs(
-    lines: DataFrame, min_shared: int, one_in: int | None = None, counts_per_tile: int = COUNTS_PER_TILE
-) -> DataFrame:
-    """Each pair that shares at least ``min_shared`` baskets, once, with its exact ``shared_days``.
-
-    ``one_in`` lets tiles discard pairs that evidently share fewer than one in that many of the baskets holding
-    either. A tile doesn't see all baskets, so the caller still has to apply that test.
-    """
-    if min_shared < 2:
-        raise ValueError("Pairs must share at least two baskets; every two products of a basket share one.")
-    return _count_tiles(lines, partial(_strong, min_shared=min_shared, one_in=one_in), 0, False, counts_per_tile)
+class Baskets:
+    """The baskets of some sales lines, materialised as one sorted array of products per basket and stripe."""
+
+    def __init__(self, lines: DataFrame, counts_per_tile: int = COUNTS_PER_TILE) -> None:
+        """``lines`` has the basket's columns and ``product_id``, none of them null. Repeats don't matter."""
+        sizes = lines.groupBy(*BASKET).agg(F.expr("least(count(*), approx_count_distinct(product_id, 0.2)) AS size"))
+        self.count, work = sizes.selectExpr("count(*)", "coalesce(sum(pow(size, 2)), 0)").first()
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        self._stripes = math.ceil(math.sqrt(max(work / counts_per_tile, cores)))
+        self._id_type = lines.schema["product_id"].dataType.simpleString()
+        self._pieces = materialize(
+            lines.groupBy(*hash_first(*BASKET), F.pmod(F.hash("product_id"), self._stripes).alias("stripe"))
+            .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+            .select(*BASKET, "stripe", "products")
+        )
+
+    def lines(self) -> DataFrame:
+        """One row per basket and product."""
+        return self._pieces.select(*BASKET, F.explode("products").alias("product_id"))
+
+    def best_partner_candidates(self, k: int) -> DataFrame:
+        """``product_id``, ``partner_id`` and exact ``shared_days``, including each product's ``k`` best partners.
+
+        Partners with equal counts are preferred by ascending id.
+        """
+        return self._count_tiles(partial(_best, k=k), once_only=k + 1, both_ways=True)
+
+    def strong_pairs(self, min_shared: int, one_in: int | None = None) -> DataFrame:
+        """Each pair that shares at least ``min_shared`` baskets, once, with its exact ``shared_days``.
+
+        ``one_in`` lets tiles discard pairs that evidently share fewer than one in that many of the baskets holding
+        either. A tile doesn't see all baskets, so the caller still has to apply that test.
+        """
+        if min_shared < 2:
+            raise ValueError("Pairs must share at least two baskets; every two products of a basket share one.")
+        return self._count_tiles(partial(_strong, min_shared=min_shared, one_in=one_in), once_only=0, both_ways=False)
+
+    def _count_tiles(self, select: Callable[[Counts], np.ndarray], once_only: int, both_ways: bool) -> DataFrame:
+        def count_tile(tile: pa.Table) -> pa.Table:
+            low, high = _Side.of(tile["low_products"]), _Side.of(tile["high_products"])
+            on_diagonal = tile["on_diagonal"][0].as_py()
+            found = []
+            for left, right in [(low, high), (high, low)] if both_ways and not on_diagonal else [(low, high)]:
+                for counts in _shared_counts(left, right, once_only):
+                    chosen = select(counts)
+                    found.append((counts.product[chosen], counts.partner[chosen], counts.shared[chosen]))
+            product, partner, shared = map(np.concatenate, zip(*found))
+            table = pa.table({"product_id": product, "partner_id": partner, "shared_days": shared})
+            return table.filter(product < partner) if on_diagonal and not both_ways else table
+
+        low, high = (self._pieces.toDF(*BASKET, side, f"{side}_products") for side in ("low", "high"))
+        tiles = (
+            low.join(high.hint("merge"), list(BASKET))
+            .where("low <= high")
+            .selectExpr(
+                "int(high * (high + 1) div 2 + low) AS tile", "low = high AS on_diagonal", "low_products", "high_products"
+            )
+        )
+        return (
+            tiles.repartitionById(self._stripes * (self._stripes + 1) // 2, "tile")
+            .groupBy("tile")
+            .applyInArrow(count_tile, f"product_id {self._id_type}, partner_id {self._id_type}, shared_days bigint")
+        )

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from tillroll.functions.csv import MISSING_TOKENS, has_unclosed_quote, split_fields, split_records
 from tillroll.functions.dates import parse_time
 from tillroll.functions.keys import cleaned_key
-from tillroll.functions.numbers import to_number
-from tillroll.functions.text import clean_text, column_name, title_case
+from tillroll.functions.numbers import is_number, to_number
+from tillroll.functions.text import clean_city, clean_text, column_name
 from tillroll.operators.cleaning import (
     ALWAYS_NUMERIC,
     ID_COLUMNS,
@@ -119,7 +119,7 @@ def column_roles(parsed: DataFrame) -> DataFrame:
             raw_name.alias("raw_name"),
             F.get("columns", position).alias("column_name"),
             (F.col("row_count") - F.size(cells)).alias("missing_count"),
-            F.size(F.filter(cells, lambda cell: to_number(cell).isNotNull())).cast("bigint").alias("number_count"),
+            F.size(F.filter(cells, is_number)).cast("bigint").alias("number_count"),
         )
 
     columns = _usable(parsed).select(*FILE, "row_count", F.inline(F.transform("header", describe)))
@@ -170,8 +170,8 @@ def clean_files(parsed: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
         return F.expr(f"filter(columns, (name, position) -> _roles[position] = '{role}')")
 
     def text_cell(name: Column, position: Column) -> Column:
-        text = clean_text(F.get("cells", position))
-        return F.when(name == "city", title_case(text)).otherwise(text)
+        cell = F.get("cells", position)
+        return F.when(name == "city", clean_city(cell)).otherwise(clean_text(cell))
 
     def fixed_cell(place: int) -> Column:
         return F.expr(f"get(cells, _fixed_at[{place}])")

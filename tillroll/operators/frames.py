@@ -22,6 +22,15 @@ def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def hash_first(*keys: Column | str) -> list[Column | str]:
+    """The same grouping as ``keys``, but quicker to sort by.
+
+    Spark's sort compares the first eight bytes of the first key and unpacks rows only on a tie. File names and report
+    types nearly always tie there; a hash doesn't.
+    """
+    return [F.xxhash64(*keys), *keys] if keys else []
+
+
 def decimals_as_doubles(frame: DataFrame) -> DataFrame:
     """Convert exact results to doubles, as the last step before they are shown."""
     names = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
@@ -48,7 +57,7 @@ def as_lookup(frame: DataFrame) -> DataFrame:
 def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that comes last by ``order`` for each key. Each task sends only its own last row to the shuffle."""
     others = [name for name in frame.columns if name not in (*keys, *order)]
-    newest = frame.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_newest"))
+    newest = frame.groupBy(*hash_first(*keys)).agg(F.max(F.struct(*order, *others)).alias("_newest"))
     return newest.select(*keys, "_newest.*").select(*frame.columns)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import as_lookup
+from tillroll.operators.frames import MAX_BROADCAST_ROWS, as_lookup
 from tillroll.runtime import materialize
 
 
@@ -18,24 +20,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("a", "b").where("a <> b")
     links = materialize(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    # There are never more links than at the start, so one count decides how all passes join.
+    prepare = F.broadcast if links.count() <= MAX_BROADCAST_ROWS else as_lookup
     while not _forms_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(_large_star(links, prepare), prepare))
     return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
 
 
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return as_lookup(links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest")))
+    return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Move every node's larger neighbours to its lowest neighbour."""
-    moved = links.join(_lowest_neighbours(links, "low"), "low", "left")
-    return moved.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
+    moved = links.join(prepare(_lowest_neighbours(links, "low")), "low", "left")
+    return moved.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Move every node's smaller neighbours to the lowest of them."""
-    moved = links.join(_lowest_neighbours(links, "high"), "high")
+    moved = links.join(prepare(_lowest_neighbours(links, "high")), "high")
     return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import as_lookup, join_null_safe
+from tillroll.operators.frames import as_lookup, hash_first, join_null_safe
+from tillroll.runtime import materialize
 
 # Session settings: the most rows of one group that a task takes whole, and the most oversized groups that are
 # singled out by name and get their summaries by broadcast.
@@ -44,7 +45,7 @@ class Groups:
         """Give each row its group's summary."""
         keys = [self.key, *also_on]
         if not self.split:
-            return rows.join(summaries.hint("merge"), keys, "left")
+            return rows.join(summaries.hint("shuffle_hash"), keys, "left")
         if self.few:
             return rows.join(F.broadcast(summaries), keys, "left")
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _SALTS))
@@ -82,9 +83,9 @@ def forward_fill(rows: DataFrame, groups: Groups, column: str, order: str = "row
 def _with_value_above(rows: DataFrame, key: str, order: str, column: str, bits: Sequence[int]) -> DataFrame:
     """Add ``_above``, the last value before each row: from its own block, or else from the blocks before that."""
 
-    def last_before(*partition: str):
-        before = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(column, ignorenulls=True).over(before)
+    def last_before(*partition: str) -> Column:
+        in_order = Window.partitionBy(*hash_first(*partition)).orderBy(order)
+        return F.last(column, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
     if not bits:
         return rows.withColumn("_above", last_before(key))
@@ -96,8 +97,8 @@ def _with_value_above(rows: DataFrame, key: str, order: str, column: str, bits:
     )
     carried = _with_value_above(ends, key, block, column, bits[1:]).select(key, block, F.col("_above").alias("_carry"))
     return (
-        blocked.withColumn("_above", last_before(key, block))
-        .join(carried, [key, block])
+        blocked.join(carried.hint("shuffle_hash"), [key, block])
+        .withColumn("_above", last_before(key, block))
         .select(*rows.columns, F.coalesce("_above", "_carry").alias("_above"))
     )
 
@@ -114,12 +115,12 @@ def with_first_copy(
     """Add the lowest ``order`` among the group's rows that equal this one in ``alike``, null equal to null."""
     same = [groups.key, *alike]
     if not groups.split:
-        return rows.withColumn(name, F.min(order).over(Window.partitionBy(*same)))
+        return rows.withColumn(name, F.min(order).over(Window.partitionBy(*hash_first(*same))))
 
-    blocked = rows.withColumn("_block", F.shiftright(order, _BLOCK_BITS[0]))
+    blocked = materialize(rows).withColumn("_block", F.shiftright(order, _BLOCK_BITS[0]))
     firsts = (
         blocked.groupBy(*same, "_block")
         .agg(F.min(order).alias(name))
-        .withColumn(name, F.min(name).over(Window.partitionBy(*same)))
+        .withColumn(name, F.min(name).over(Window.partitionBy(*hash_first(*same))))
     )
     return join_null_safe(blocked, firsts, [*same, "_block"]).drop("_block")

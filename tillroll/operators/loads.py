@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType
 
 from tillroll.functions.conditions import reading
 from tillroll.functions.dates import time_literal
-from tillroll.operators.frames import as_lookup
+from tillroll.operators.frames import hash_first, latest
 
 LOAD = ("source_file", "loaded_at")
 
@@ -53,19 +53,14 @@ def superseded_totals(loaded: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
-def latest_loads(arrived: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """All rows of each upload's latest load. A load that is on both sides is taken once, from ``arrived``."""
-    rows = arrived.withColumn("_arrived", F.lit(True))
-    if stored is not None:
-        rows = rows.unionByName(stored.withColumn("_arrived", F.lit(False)))
-    winners = (
-        rows.select(*LOAD, "_arrived")
-        .distinct()
-        .groupBy("source_file")
-        .agg(F.max(F.struct("loaded_at", "_arrived")).alias("load"))
-        .select("source_file", "load.*")
-    )
-    return rows.join(as_lookup(winners), [*LOAD, "_arrived"], "left_semi").select(*arrived.columns)
+def load_verdicts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """One row per load and side (``has_arrived``), telling whether it ``is_kept`` as its upload's latest.
+
+    A load that is on both sides is kept once, from ``arrived``.
+    """
+    loads = stored.selectExpr(*LOAD, "false AS has_arrived").union(arrived.selectExpr(*LOAD, "true")).distinct()
+    winners = latest(loads, ["source_file"], ["loaded_at", "has_arrived"]).withColumn("is_kept", F.lit(True))
+    return loads.join(winners, loads.columns, "left").fillna(False, "is_kept")
 
 
 def distinct_sales(sales: DataFrame) -> DataFrame:
@@ -75,11 +70,9 @@ def distinct_sales(sales: DataFrame) -> DataFrame:
     """
     values = [name for name in sales.columns if name not in LOAD]
     doubles = [field.name for field in sales.schema if isinstance(field.dataType, DoubleType)]
-    # Keeping the earliest load makes this a sort-based aggregate. Leading with a hash settles nearly all comparisons
-    # on one number.
     return (
         sales.withColumns({name: reading(name) + 0.0 for name in doubles})
-        .groupBy(F.xxhash64(*values).alias("_hash"), *values)
+        .groupBy(*hash_first(*values))
         .agg(F.min(F.struct("loaded_at", "source_file")).alias("first"), F.count("*").alias("copy_count"))
         .select("first.source_file", "first.loaded_at", *values, "copy_count")
     )

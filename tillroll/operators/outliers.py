@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import EXACT_LIMIT, EXACT_TYPE, interpolate, round_half_even
+from tillroll.operators.frames import hash_first
 from tillroll.operators.groups import Groups
 from tillroll.operators.ranking import running_total
 from tillroll.runtime import materialize
@@ -29,9 +30,16 @@ def _units(decimal: str) -> str:
 class SortedColumns:
     """The columns of groups that fit one task, each as one sorted array."""
 
+    _INLIERS = "slice(_sorted, _low_count + 1, int(_inlier_count))"
+    inlier_sum = f"aggregate({_INLIERS}, 0D, (total, value) -> total + value)"
+    inlier_units = _units(
+        f"""aggregate({_INLIERS}, cast(0 AS decimal(37,12)),
+                      (total, value) -> cast(total + try_cast(value AS {EXACT_TYPE}) AS decimal(37,12)))"""
+    )
+
     def __init__(self, rows: DataFrame, groups: Groups) -> None:
         self.sizes = (
-            rows.groupBy(groups.key)
+            rows.groupBy(*hash_first(groups.key))
             .agg(F.collect_list("numbers").alias("_records"))
             .selectExpr(
                 groups.key,
@@ -47,25 +55,21 @@ class SortedColumns:
         return stats.withColumns({name: F.expr(f"get(_sorted, int({rank}))") for name, rank in ranks.items()})
 
     def with_inliers(self, stats: DataFrame) -> DataFrame:
-        return stats.selectExpr(
+        counted = stats.selectExpr(
             "*",
-            "bigint(size(filter(_sorted, value -> value < lower_fence))) AS _low_count",
-            "filter(_sorted, value -> value >= lower_fence AND value <= upper_fence) AS _inliers",
-        ).selectExpr(
-            "*",
-            "bigint(size(_inliers)) AS _inlier_count",
-            _units(
-                f"""aggregate(_inliers, cast(0 AS decimal(37,12)),
-                              (total, value) -> cast(total + try_cast(value AS {EXACT_TYPE}) AS decimal(37,12)))"""
-            )
-            + " AS _inlier_units",
-            "aggregate(_inliers, 0D, (total, value) -> total + value / value_count) AS _inlier_share",
+            "if(get(_sorted, 0) < lower_fence, size(filter(_sorted, value -> value < lower_fence)), 0) AS _low_count",
+            """if(try_element_at(_sorted, -1) > upper_fence, size(filter(_sorted, value -> value > upper_fence)), 0)
+               AS _high_count""",
         )
+        return counted.selectExpr("*", "value_count - _low_count - _high_count AS _inlier_count")
 
 
 class RankedCounts:
     """The columns of oversized groups, as one row per distinct value with its count and rank."""
 
+    inlier_sum = "_inlier_sum"
+    inlier_units = "_inlier_units"
+
     def __init__(self, counts: DataFrame, groups: Groups) -> None:
         """``counts`` has the group's key, ``position``, ``value`` (null for missing cells) and ``weight``."""
         column = [groups.key, "position"]
@@ -77,7 +81,7 @@ class RankedCounts:
 
     @classmethod
     def of_rows(cls, rows: DataFrame, groups: Groups) -> RankedCounts:
-        cells = rows.select(groups.key, F.posexplode("numbers").alias("position", "value"))
+        cells = rows.select(groups.key, F.posexplode_outer("numbers").alias("position", "value"))
         return cls(cells.groupBy(*cells.columns).agg(F.count("*").alias("weight")), groups)
 
     def _aggregate(self, stats: DataFrame, **aggregates: str) -> DataFrame:
@@ -95,7 +99,7 @@ class RankedCounts:
             _low_count="sum(if(value < lower_fence, weight, 0))",
             _inlier_count=f"sum(if({inside}, weight, 0))",
             _inlier_units=f"try_sum(if({inside}, {units}, NULL))",
-            _inlier_share=f"sum(if({inside}, value / value_count * weight, NULL))",
+            _inlier_sum=f"sum(if({inside}, value * weight, NULL))",
         )
 
 
@@ -155,29 +159,28 @@ def repair_values(values: Distribution, distance: float = FENCE_DISTANCE) -> Dat
             "outlier_count": F.expr("value_count - _inlier_count"),
         }
     )
-    return _with_rounded_mean(replaced)
+    return _with_rounded_mean(replaced, values)
 
 
-def _with_rounded_mean(stats: DataFrame) -> DataFrame:
-    """Divide in whole numbers, so that a mean of exactly half a cent is recognised as a tie."""
-    has_gaps = "value_count > 0 AND value_count < cell_count"
+def _with_rounded_mean(stats: DataFrame, values: Distribution) -> DataFrame:
+    """Round the floating mean, unless it is within its error of half a cent. Then divide in whole numbers."""
+    size = "greatest(-lower_fence, upper_fence)"
+    is_close_call = f"abs(pmod(_rough * 100, 1) - 0.5) <= value_count * {size} * 1e-13 AND {size} < {EXACT_LIMIT}"
     replacements = f"try_multiply({_units(f'try_cast(median AS {EXACT_TYPE})')}, outlier_count)"
     return (
         stats.selectExpr(
             "*",
-            f"""if({has_gaps} AND greatest(-lower_fence, upper_fence) < {EXACT_LIMIT},
-                   try_add(_inlier_units, {replacements}), NULL) AS _total""",
+            f"""if(value_count BETWEEN 1 AND cell_count - 1,
+                   ({values.inlier_sum} + median * outlier_count) / value_count, NULL) AS _rough""",
             f"nullif(value_count, 0) * {_UNITS_PER_CENT}BD AS _divisor",
         )
+        .selectExpr("*", f"if({is_close_call}, try_add({values.inlier_units}, {replacements}), NULL) AS _total")
         .selectExpr("*", "pmod(_total, _divisor) AS _rest")
         .selectExpr("*", "cast((_total - _rest) / _divisor AS decimal(20,0)) AS _cents")
         .selectExpr(
             "*",
-            f"""CASE WHEN 2 * _rest > _divisor OR (2 * _rest = _divisor AND _cents % 2 <> 0)
-                     THEN double((_cents + 1) * 0.01)
-                     WHEN _cents IS NOT NULL THEN double(_cents * 0.01)
-                     WHEN {has_gaps} THEN bround(_inlier_share + median / value_count * outlier_count, 2)
-                END AS mean""",
+            """coalesce(double((_cents + int(2 * _rest + pmod(_cents, 2) > _divisor)) * 0.01), bround(_rough, 2))
+               AS mean""",
         )
     )
 
@@ -196,7 +199,11 @@ def is_outlier(value: Column, rule: Column) -> Column:
 
 def repaired(value: Column, rule: Column) -> Column:
     """The median for an outlier, the mean for a gap, otherwise the value; all to two places."""
-    return F.coalesce(round_half_even(F.when(is_outlier(value, rule), rule["median"]).otherwise(value)), rule["mean"])
+    return (
+        F.when(value.isNull(), rule["mean"])
+        .when(is_outlier(value, rule), round_half_even(rule["median"]))
+        .otherwise(round_half_even(value))
+    )
 
 
 def repair_action(value: Column, rule: Column) -> Column:
@@ -212,7 +219,7 @@ def repair_action(value: Column, rule: Column) -> Column:
 def outlier_cells(rows: DataFrame, groups: Groups, distance: float = FENCE_DISTANCE) -> DataFrame:
     """One row per outlying cell: ``row_no``, ``position``, ``value``, ``side`` and the unrounded ``replacement``."""
     ruled = groups.attach(rows, repair_rules(rows, groups, distance))
-    cells = ruled.select(groups.key, "row_no", "rules", F.posexplode("numbers").alias("position", "value"))
+    cells = ruled.select(groups.key, "row_no", "rules", F.posexplode_outer("numbers").alias("position", "value"))
     value, rule = F.col("value"), F.get("rules", F.col("position"))
     return cells.where(is_outlier(value, rule)).select(
         groups.key,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillroll.functions.dates import day_literal, is_folder_day, is_one_of, month_label
+from tillroll.operators.frames import with_computed
 
 WEEKLY, MONTHLY = REPORT_TYPES = ("weekly", "monthly")
 # A period is identified by its start, which never moves. Its label follows the latest date while the period is open.
@@ -35,8 +36,7 @@ def check_report_types(report_types: Sequence[str]) -> None:
 
 def has_valid_date(sales: DataFrame) -> Column:
     """Whether ``dt``, as a date or as a day folder's name, is a real day. Never null."""
-    day = F.col("dt")
-    return day.isNotNull() if isinstance(sales.schema["dt"].dataType, DateType) else is_folder_day(day)
+    return F.isnotnull("dt") if isinstance(sales.schema["dt"].dataType, DateType) else is_folder_day("dt")
 
 
 def valid_dates(sales: DataFrame) -> DataFrame:
@@ -49,11 +49,15 @@ def in_range(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
     return valid_dates(sales).where(F.col("dt").between(day_literal(first_day), day_literal(last_day)))
 
 
-def rows_per_day(sales: DataFrame) -> DataFrame:
-    """``row_count`` per date, with null for all invalid ones. Names are counted first, so each is parsed once."""
+def _named_days(sales: DataFrame) -> DataFrame:
+    """The date, or null, and the ``count`` of each distinct ``dt``. Counting first means that each is parsed once."""
     names = sales.groupBy("dt").count()
-    day = F.when(has_valid_date(names), F.col("dt").try_cast("date"))
-    return names.groupBy(day.alias("dt")).agg(F.sum("count").alias("row_count"))
+    return with_computed(names, "dt", F.when(has_valid_date(names), F.col("dt").try_cast("date")))
+
+
+def rows_per_day(sales: DataFrame) -> DataFrame:
+    """``row_count`` per date, with null for all invalid ones."""
+    return _named_days(sales).groupBy("dt").agg(F.sum("count").alias("row_count"))
 
 
 def date_bounds(sales: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ class Calendar:
     ) -> Calendar:
         """The calendar of a sales table. Weeks start on its first day unless ``anchor`` pins them."""
         check_report_types(report_types)
-        first_day, last_day = valid_dates(sales.select("dt").distinct()).agg(F.min("dt"), F.max("dt")).first()
+        first_day, last_day = _named_days(sales).agg(F.min("dt"), F.max("dt")).first()
         return cls(anchor or first_day, last_day, tuple(dict.fromkeys(report_types)))
 
     def require_sales(self) -> Calendar:
@@ -162,7 +166,7 @@ class TouchedPeriods:
 
     @classmethod
     def by(cls, sales: DataFrame, calendar: Calendar) -> TouchedPeriods:
-        days = valid_dates(sales.select("dt").distinct())
+        days = _named_days(sales).where("dt IS NOT NULL")
         periods = calendar.assign(days).select(*PERIOD).distinct().select("*", full_period_end())
         return cls(tuple(sorted(map(tuple, periods.collect()))))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import join_null_safe
+from tillroll.operators.frames import hash_first, join_null_safe
 from tillroll.runtime import materialize
 
 TOP_COUNT = 10
@@ -15,7 +15,8 @@ TOP_COUNT = 10
 
 def best_first(measure: str, key: str) -> list[Column]:
     """The order of every ranking: highest measure first, ties to the lowest key, nulls last in both."""
-    return [F.desc_nulls_last(measure), F.asc_nulls_last(key)]
+    # Comparing wide decimals allocates, so their order as doubles goes first and settles nearly every comparison.
+    return [F.col(measure).cast("double").desc_nulls_last(), F.desc_nulls_last(measure), F.asc_nulls_last(key)]
 
 
 def top_k(frame: DataFrame, by: Sequence[str], measure: str, key: str, k: int = TOP_COUNT) -> DataFrame:
@@ -23,7 +24,7 @@ def top_k(frame: DataFrame, by: Sequence[str], measure: str, key: str, k: int =
 
     Spark applies the limit before the shuffle too, so a group arrives as at most ``k`` rows per task.
     """
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*best_first(measure, key)))
+    rank = F.row_number().over(Window.partitionBy(*hash_first(*by)).orderBy(*best_first(measure, key)))
     return frame.withColumn("rank", rank).where(F.col("rank") <= k)
 
 

@@ -35,6 +35,7 @@ class PartitionCatalog:
 
         A folder is registered as of its newest file, so a file that the listing just missed counts as new next time.
         """
+        self._store.recover()
         changes = materialize(partition_changes(objects, self.read()))
         self._register(changes.where("action IN ('added', 'refreshed')"), "newest_file_at", is_new=True)
         return changes

@@ -32,6 +32,7 @@ class InsightStore:
         Returns one row per stored key with its ``action``: ``inserted``, ``replaced`` or ``kept``. A failed request
         never erases a narrative.
         """
+        self._store.recover()
         is_newer = F.expr("written_at IS NULL OR called_at > written_at")
         compared = materialize(
             newest_narratives(calls).join(self.read().select(*OBJECT, "written_at"), list(OBJECT), "full")

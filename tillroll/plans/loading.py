@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators.loads import latest_loads
+from tillroll.operators.frames import as_lookup
+from tillroll.operators.loads import LOAD, load_verdicts
 from tillroll.operators.periods import has_valid_date, valid_dates
 from tillroll.sources.sales_table import SalesTable
-from tillroll.sources.store import Store, shard_of
+from tillroll.sources.store import Store
 from tillroll.sources.tables import SCHEMAS
 
 
@@ -20,15 +22,27 @@ def load_sales(sales: DataFrame, table: SalesTable, undated_path: str) -> None:
 class LatestLoads:
     """A sales table in which an upload that is sent again replaces its earlier loads.
 
-    It is stored by upload and not by day, because a corrected file may cover other days than the first one did.
+    It is stored by the week of loading. New loads go to new folders, and of the old folders only those that hold a
+    superseded load are rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = SCHEMAS["sales_history"]) -> None:
-        self._store = Store(spark, path, schema, {"shard": shard_of(spark, path, ["source_file"])})
-
-    def merge(self, loads: DataFrame) -> None:
-        """Merge whole loads, in any order. Merging one again changes nothing."""
-        self._store.merge(latest_loads(loads), lambda stored, arrived: latest_loads(arrived, stored))
+        self._store = Store(spark, path, schema, {"load_week": F.trunc(F.to_date("loaded_at"), "week")})
 
     def read(self) -> DataFrame:
         return self._store.read()
+
+    def merge(self, arrived: DataFrame) -> None:
+        """Merge whole loads, in any order. Merging one again changes nothing."""
+        self._store.recover()
+        verdicts = as_lookup(load_verdicts(self.read(), arrived))
+        touched = self._store.partitions_of(verdicts.where("has_arrived = is_kept"))
+        kept = verdicts.where("is_kept")
+
+        def latest_loads(stored: DataFrame) -> DataFrame:
+            rows = stored.selectExpr("*", "false AS has_arrived").unionByName(
+                arrived.selectExpr("*", "true AS has_arrived")
+            )
+            return rows.join(kept, [*LOAD, "has_arrived"], "left_semi").select(*stored.columns)
+
+        self._store.rewrite(touched, latest_loads, emptied=touched - self._store.partitions_of(kept))

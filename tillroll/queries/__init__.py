@@ -4,3 +4,22 @@ Each query takes a session and that folder, and returns a DataFrame with amounts
 writes to ``output``, or to a scratch folder if none is given. Beside each module, a ``_sql`` module states the same
 results in DuckDB's SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tillroll.queries import analysis, cleaning, publishing, reports, storage
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name."""
+    return {
+        name: function
+        for module in (cleaning, storage, reports, analysis, publishing)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from tillroll.sources.folders import Folder
 from tillroll.sources.tables import read_partitioned, write_partitioned
 
 _SHARDS_MARKER = "_shards-"
+_BACKUPS = "_backups"
 
 
 def shard_of(spark: SparkSession, path: str, keys: Sequence[str]) -> Column:
@@ -32,14 +33,14 @@ def shard_of(spark: SparkSession, path: str, keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Store:
-    """A table that one job at a time merges into. A merge rewrites only the partitions that its rows fall into.
+    """A table that one job at a time changes. A change rewrites only the partitions that it concerns.
 
     Spark replaces a partition by removing it and then moving the new one in. So that a stop between the two loses
-    nothing, the merged rows are staged first, and the next merge starts by finishing any stage that was left.
+    nothing, the partitions are copied aside first, and the next change starts by restoring any copy that was left.
 
     Attributes:
         schema: the stored columns, as DDL.
-        partitions: the folder levels, each computed from a row's key.
+        partitions: the folder levels, each computed from a row.
     """
 
     spark: SparkSession
@@ -48,13 +49,10 @@ class Store:
     partitions: Mapping[str, Column]
 
     def read(self) -> DataFrame:
-        return self._read(self.path).drop(*self.partitions)
-
-    def is_empty(self) -> bool:
-        return not Folder(self.spark, self.path).names(f"{next(iter(self.partitions))}=*")
+        return self._read_placed().drop(*self.partitions)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
-        """Insert or replace rows, which must have distinct ``keys``. A stored row that is newer stays."""
+        """Insert or replace rows. Their ``keys`` are distinct and decide the partition. A newer stored row stays."""
 
         def newer(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             both = stored.withColumn("_arrived", F.lit(False)).unionByName(arrived.withColumn("_arrived", F.lit(True)))
@@ -64,37 +62,58 @@ class Store:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions of ``rows`` by ``combine(their stored rows, rows)``. An empty store takes ``rows``."""
-        stages = Folder(self.spark, self.path) / "_staged"
-        self._finish_stages(stages)
-        if self.is_empty():
-            self._replace(self._placed(rows))
+        self.recover()
+        if not self._folder.names(f"{next(iter(self.partitions))}=*"):
+            self._replace(rows)
             return
-
         rows = materialize(rows)
-        partition = F.concat_ws("/", *self.partitions)
-        touched = [name for (name,) in self._placed(rows).select(partition).distinct().collect()]
-        if not touched:
+        self.rewrite(self.partitions_of(rows), lambda stored: combine(stored, rows))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The folders, such as ``month=2024-03``, that rows belong in."""
+        return {name for (name,) in self._placed(rows).select(self._folder_name()).distinct().collect()}
+
+    def rewrite(
+        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], emptied: Collection[str] = ()
+    ) -> None:
+        """Replace the rows of some partitions by ``change(those rows)``, which leaves none in the ``emptied`` ones."""
+        if not partitions:
+            return
+        existing = [name for name in partitions if (self._folder / name).exists()]
+        stored = self._read_placed().where(self._folder_name().isin(existing)).drop(*self.partitions)
+        if not existing:
+            self._replace(change(stored))
             return
-        stored = self._read(self.path).where(partition.isin(touched)).drop(*self.partitions)
-        with stages.new_stage() as stage:
-            self._placed(combine(stored, rows)).write.parquet(stage.path)
-            stage.mark("_COMPLETE")
-            self._replace(self._read(stage.path))
-            stage.mark("_APPLIED")
-
-    def _finish_stages(self, stages: Folder) -> None:
-        for name in stages.names():
-            stage = stages / name
-            if (stage / "_COMPLETE").exists() and not (stage / "_APPLIED").exists():
-                self._replace(self._read(stage.path))
-                stage.mark("_APPLIED")
+        with (self._folder / _BACKUPS).new_stage() as backup:
+            stored.write.parquet(backup.path)
+            backup.mark("_COMPLETE")
+            before = read_partitioned(self.spark, backup.path, self.schema)
+            self._replace(change(before))
+            for name in emptied:
+                before.limit(0).write.mode("overwrite").parquet((self._folder / name).path)
+            backup.mark("_OBSOLETE")
+
+    def recover(self) -> None:
+        """Undo a change that stopped half-way. Its job makes it again when it is restarted."""
+        for name in (self._folder / _BACKUPS).names():
+            backup = self._folder / _BACKUPS / name
+            if (backup / "_COMPLETE").exists() and not (backup / "_OBSOLETE").exists():
+                self._replace(read_partitioned(self.spark, backup.path, self.schema))
+                backup.mark("_OBSOLETE")
+
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def _folder_name(self) -> Column:
+        return F.format_string("/".join(f"{name}=%s" for name in self.partitions), *self.partitions)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: value.cast("string") for name, value in self.partitions.items()})
 
-    def _read(self, path: str) -> DataFrame:
+    def _read_placed(self) -> DataFrame:
         schema = ", ".join([self.schema, *(f"{name} string" for name in self.partitions)])
-        return read_partitioned(self.spark, path, schema)
+        return read_partitioned(self.spark, self.path, schema)
 
     def _replace(self, rows: DataFrame) -> None:
-        write_partitioned(rows, self.path, list(self.partitions), replace=True)
+        write_partitioned(self._placed(rows), self.path, list(self.partitions), replace=True)

@@ -44,6 +44,8 @@ FORMAT_OPTIONS = {
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     },
 }
+# Folders are hashed into at least this many shuffle partitions, so that few of them land in the same one.
+_MIN_WRITE_SLOTS = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,6 +53,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder, as a stream with the columns of an input table."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+
+
 def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
     """List partition folders with one task per core. Spark's default is one task per folder."""
     cores = spark.sparkContext.defaultParallelism
@@ -78,7 +85,8 @@ def write_partitioned(
 
     Rebalancing gives an ordinary folder one file, and spreads a dominant one over as many tasks as its size needs.
     """
-    writer = rows.hint("rebalance", *by).write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+    slots = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_SLOTS)
+    writer = rows.hint("rebalance", slots, *by).write.format(file_format).options(**FORMAT_OPTIONS[file_format])
     writer = writer.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "dynamic")
     # Creating hundreds of files takes time even when they hold few bytes, so little data mustn't mean few tasks.
     with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}):

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillroll.functions.csv import MISSING_TOKENS
 from tillroll.functions.keys import INSIGHT_FOLDER
+from tillroll.functions.text import WHITE_SPACE
 from tillroll.sources.files import read_files, watch_files, with_empty_files
+from tillroll.sources.tables import SCHEMAS
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
@@ -47,6 +51,44 @@ def watch_uploads(spark: SparkSession, folder: str, max_files: int | None = None
     return _as_uploads(watch_files(spark, folder, max_files=max_files))
 
 
+def normalize_columns(rows: DataFrame) -> DataFrame:
+    """Give columns their standard names: trimmed, lower case, ``_`` for each space, and ``dt`` for ``date``.
+
+    Raises:
+        ValueError: if that leaves no date column, or the same name twice.
+    """
+    names = [name.strip(WHITE_SPACE).lower().replace(" ", "_") for name in rows.columns]
+    names = ["dt" if name == "date" else name for name in names]
+    if "dt" not in names or len(set(names)) < len(names):
+        raise ValueError(f"An upload needs a date column and distinct column names, not {rows.columns}.")
+    return rows.toDF(*names)
+
+
+def read_standard_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of any size as standard-layout upload rows, with null for the columns that they lack.
+
+    Unlike ``read_uploads`` this splits a file among tasks, so all files must have the same header and no line breaks
+    inside quotes. ``row_no`` is the byte offset of a row's split plus its place in the split, which keeps file order.
+    """
+    raw = spark.read.options(header=True, escape='"', enforceSchema=False).csv(path)
+    placed = normalize_columns(
+        raw.selectExpr(
+            "*",
+            "_metadata.file_path AS _file",
+            "_metadata.file_block_start AS _split",
+            "monotonically_increasing_id() AS _read_as",
+        )
+    )
+    place = F.row_number().over(Window.partitionBy("_split", "_file").orderBy("_read_as"))
+
+    def cell(name: str) -> Column:
+        text = F.col(name) if name in placed.columns else F.lit(None).cast("string")
+        return F.when(~text.isin(*MISSING_TOKENS), text).alias(name)
+
+    cells = map(cell, StructType.fromDDL(SCHEMAS["upload_rows"]).names[2:])
+    return placed.select(F.col("_file").alias("source_file"), (F.col("_split") + place).alias("row_no"), *cells)
+
+
 def read_insight_files(spark: SparkSession, bucket: str, bucket_name: str) -> DataFrame:
     """The insight files of the bucket at the path ``bucket``, one row each."""
     return _as_insights(read_files(spark, bucket, INSIGHT_FOLDER), bucket_name)
