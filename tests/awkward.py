@@ -176,16 +176,16 @@ def model_calls(pick: random.Random) -> list[dict]:
         {
             "call_id": call,
             "run_id": pick.randrange(3),
-            "bucket_name": pick.choice("abxy"),
+            "bucket_name": pick.choice("abcdex"),
             **pick.choice(
                 ({"report_type": "weekly", "report_date": "2024-01-03"}, {"report_type": "monthly", "report_date": "2024-01"})
             ),
             "model_rank": pick.randint(1, 3),
-            "called_at": START + timedelta(seconds=pick.choice((1, 2, 2, 2.25))),
+            "called_at": START + timedelta(seconds=pick.choice((0, 1, 2, 2.25, 9))),
             "error_text": pick.choice((None, None, "", f"error {call}")),
             "response": pick.choice((*replies, replies[0], replies[0][:-2], "{}", None)),
         }
-        for call in range(70)
+        for call in range(110)
     ]
     return rows + rows[::4]
 

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +37,13 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence])
     return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
+def sale(dt: object, product_id: int | None = 1, amount: object = 1, **others: object) -> dict:
+    """A row of the sales history."""
+    money = None if amount is None else Decimal(str(amount))
+    usual = {"source_file": "a.csv", "loaded_at": datetime(2024, 1, 1), "store_id": 1, "city_id": 1}
+    return usual | {"dt": str(dt), "product_id": product_id, "sale_amount": money} | others
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     """Make a folder of input tables. Those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -89,3 +101,21 @@ def files_below(folder: Path | str) -> dict[str, bytes]:
     paths = [path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file()]
     visible = [path for path in paths if not any(part.startswith(("_", ".")) for part in path.parts)]
     return {str(path): (Path(folder) / path).read_bytes() for path in visible}
+
+
+class Stopped(Exception):
+    """Stands for the application dying at a chosen point."""
+
+
+@contextmanager
+def stop_once(owner: object, step: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to die on reaching ``owner.step``, or just ``after`` that step has done its work."""
+    original = getattr(owner, step)
+
+    def stop(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped on purpose")
+
+    with mock.patch.object(owner, step, stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield

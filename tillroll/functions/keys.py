@@ -24,7 +24,9 @@ def _joined(*parts: Column | str) -> Column:
 
 def url_decode(key: Column) -> Column:
     """Decode a key from a storage notice. A ``%`` that starts no escape stays as it is."""
-    return F.url_decode(F.regexp_replace(key, "%(?![0-9A-Fa-f]{2})", "%25"))
+    escaped = F.regexp_replace(key, "%(?![0-9A-Fa-f]{2})", "%25")
+    # Unicode asks for one replacement character per byte of an encoded surrogate; Java gives one for all three.
+    return F.url_decode(F.regexp_replace(escaped, "(?i)%ED(?=%[AB])", "%FF"))
 
 
 def cleaned_key(upload_key: Column, uploaded_at: Column, day: Column) -> Column:

@@ -50,7 +50,7 @@ def to_whole_number(cell: Column) -> Column:
     size, exact = F.abs(text.cast("double")), text.try_cast("decimal(38,19)")
     return (
         F.when(cell.rlike(r"^\d{1,18}+(?:\.0*+)?+\z"), F.substring_index(cell, ".", 1).cast("bigint"))
-        .when(size == 0, 0)
+        .when(text.rlike(r"^[-+.0]++(?:[eE]|\z)"), 0)
         .when(size.between(1, 1e19) & (exact == F.floor(exact)), exact.try_cast("bigint"))
     )
 

@@ -95,7 +95,8 @@ def converted_cells(layout: Layout) -> list[Column]:
 def repair_rows(rows: DataFrame, groups: Groups, distance: float = FENCE_DISTANCE) -> DataFrame:
     """Fill ``sold_at`` from above and repair ``numbers``, keeping every row."""
     ruled = groups.attach(forward_fill(rows, groups, "sold_at"), repair_rules(rows, groups, distance))
-    return ruled.withColumn("numbers", F.zip_with("numbers", "rules", repaired)).drop("rules")
+    numbers = F.when(F.size("numbers") > 0, F.zip_with("numbers", "rules", repaired)).otherwise(F.col("numbers"))
+    return ruled.withColumn("numbers", numbers).drop("rules")
 
 
 def surviving_rows(rows: DataFrame, groups: Groups, distance: float = FENCE_DISTANCE) -> DataFrame:

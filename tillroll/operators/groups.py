@@ -123,4 +123,4 @@ def with_first_copy(
         .agg(F.min(order).alias(name))
         .withColumn(name, F.min(name).over(Window.partitionBy(*hash_first(*same))))
     )
-    return join_null_safe(blocked, firsts, [*same, "_block"]).drop("_block")
+    return join_null_safe(blocked, firsts.hint("shuffle_hash"), [*same, "_block"]).drop("_block")

@@ -46,6 +46,7 @@ def announced_reports(notices: DataFrame, brand: str = keys.BRAND) -> DataFrame:
     report = tuple(map(F.col, REPORT))
     return (
         insights.select(*OBJECT)
+        .dropna()
         .distinct()
         .withColumns(keys.insight_report(F.col("object_key")))
         .withColumns(

@@ -46,7 +46,7 @@ def running_total(
     )
     so_far = Window.partitionBy(*by, "_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = banded.withColumn(name, F.sum(weight).over(so_far))
-    return join_null_safe(within, offsets, [*by, "_band"]).select(
+    return join_null_safe(within, offsets.hint("shuffle_hash"), [*by, "_band"]).select(
         *frame.columns, (F.col(name) + F.col("_offset")).alias(name)
     )
 

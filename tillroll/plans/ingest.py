@@ -94,13 +94,14 @@ def run_ingest(
     layout: Layout = STANDARD_LAYOUT,
     manifest: DataFrame | None = None,
 ) -> Ingestion:
-    """Ingest the new CSV files below ``input_folder``.
+    """Ingest the new CSV files below ``input_folder``. Files older than all new ones are listed but not opened.
 
     A ``manifest`` with ``path``, ``file_id``, ``object_key`` and ``uploaded_at`` overrides the files' own names and
     times.
     """
     ingestion = Ingestion(spark, output, table_name, layout)
-    ingestion.ingest(
-        read_uploads(spark, input_folder) if manifest is None else read_listed_files(input_folder, manifest)
-    )
+    if manifest is not None:
+        ingestion.ingest(read_listed_files(input_folder, manifest))
+    elif oldest_new := ingestion.log.unseen(read_uploads(spark, input_folder)).agg(F.min("uploaded_at")).first()[0]:
+        ingestion.ingest(read_uploads(spark, input_folder, since=oldest_new))
     return ingestion

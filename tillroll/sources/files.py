@@ -9,6 +9,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from datetime import datetime
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_time
 from tillroll.sources.folders import Folder
+from tillroll.sources.tables import listing_by_core
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -36,12 +38,20 @@ def _as_objects(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def read_files(spark: SparkSession, folder: str, prefix: str = "", since: datetime | None = None) -> DataFrame:
     """The non-empty files below ``folder/prefix``: ``object_key``, ``size_bytes``, ``last_modified`` and ``body``.
 
-    Files are opened only if ``body`` is used, so this also serves as a listing.
+    A file is opened only if ``body`` is used and it was modified at or after ``since``, so this is also a listing.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(posixpath.join(folder, prefix))
+    with listing_by_core(spark):
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = reader.load(posixpath.join(folder, prefix))
+    if since:
+        files = files.where(f"modificationTime >= TIMESTAMP '{since.isoformat()}Z'")
     return _as_objects(files, folder)
 
 
@@ -53,13 +63,21 @@ def watch_files(spark: SparkSession, folder: str, prefix: str = "", max_files: i
     return _as_objects(reader.load(posixpath.join(folder, prefix)), folder)
 
 
-def with_empty_files(files: DataFrame, folder: str) -> DataFrame:
-    """Add to ``read_files`` the files of no bytes, which Spark lists but never scans. Their time isn't known."""
-    spark, root = files.sparkSession, _root(files.sparkSession, folder)
-    keys = [unquote(urlsplit(uri).path).removeprefix(root) for uri in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"object_key": pa.array(keys, pa.string())}))
-    empty = listed.join(files.select("object_key"), "object_key", "left_anti")
-    return files.unionByName(empty.selectExpr("*", "0L AS size_bytes", "'' AS body"), allowMissingColumns=True)
+def empty_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """The files of no bytes, in the columns of ``read_files``. Spark's file index has them, but no scan does."""
+    scanned, root, uri = read_files(spark, folder, prefix), _root(spark, folder), Folder(spark, folder).uri
+    keys = [unquote(urlsplit(path).path).removeprefix(root) for path in scanned.inputFiles()]
+    indexed = spark.createDataFrame(pa.table({"object_key": pa.array(keys, pa.string())}))
+
+    @F.arrow_udf("timestamp_ntz")
+    def modified(keys: pa.Array) -> pa.Array:
+        file_system, path = _file_system(uri)
+        found = file_system.get_file_info([posixpath.join(path, key) for key in keys.to_pylist()])
+        return pa.array([info.mtime_ns // 1_000_000 for info in found], pa.timestamp("ms")).cast(pa.timestamp("us"))
+
+    return indexed.join(scanned, "object_key", "left_anti").withColumns(
+        {"size_bytes": F.lit(0).cast("bigint"), "last_modified": modified("object_key"), "body": F.lit("")}
+    )
 
 
 def write_files(files: DataFrame, folder: str) -> int:
@@ -67,10 +85,10 @@ def write_files(files: DataFrame, folder: str) -> int:
 
     A file appears whole or not at all and takes the place of one with the same key, so retries are harmless.
     """
-    uri = re.sub("^s3[an]:", "s3:", Folder(files.sparkSession, folder).uri)
+    uri = Folder(files.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        file_system, root = _file_system(uri)
         created = set()
         for batch in batches:
             for key, body in zip(*batch.to_pydict().values()):

@@ -8,13 +8,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import is_one_of
 from tillroll.runtime import materialize
 from tillroll.sources.folders import Folder
-from tillroll.sources.tables import FORMAT_OPTIONS, listing_by_core, read_partitioned, write_partitioned
+from tillroll.sources.tables import READ_OPTIONS, listing_by_core, read_partitioned, write_partitioned
 
 
 def _quoted(text: str) -> str:
@@ -48,8 +47,8 @@ class SalesTable:
     schema: StructType | None = None
 
     def __post_init__(self) -> None:
-        if self.file_format not in FORMAT_OPTIONS:
-            raise ValueError(f"Unknown storage format {self.file_format!r}; use {' or '.join(FORMAT_OPTIONS)}.")
+        if self.file_format not in READ_OPTIONS:
+            raise ValueError(f"Unknown storage format {self.file_format!r}; use {' or '.join(READ_OPTIONS)}.")
 
     def read(self) -> DataFrame:
         return read_partitioned(self.spark, self.path, self.schema, self.file_format)
@@ -78,7 +77,7 @@ class SalesTable:
         """Create the catalog table if need be, and add every day folder that it doesn't know."""
         fields = (self.schema or self.read().schema).fields
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
-        options = {**FORMAT_OPTIONS[self.file_format], "path": Folder(self.spark, self.path).qualified}
+        options = {**READ_OPTIONS[self.file_format], "path": Folder(self.spark, self.path).qualified}
         listed = ", ".join(f"{key} {_quoted(value)}" for key, value in options.items())
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(self.name)}) ({columns})

@@ -31,19 +31,19 @@ SCHEMAS = {
         called_at timestamp_ntz, error_text string, response string""",
 }
 
-# The storage formats, with the options under which every value comes back as it was written.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    },
+# The storage formats, with the options under which every value comes back as it was written. In CSV a null is an
+# empty field and an empty text is "", which the reader tells apart only if its null token is something else.
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"nullValue": "\uffff"}}
 # Folders are hashed into at least this many shuffle partitions, so that few of them land in the same one.
 _MIN_WRITE_SLOTS = 64
 
@@ -68,7 +68,7 @@ def read_partitioned(
     spark: SparkSession, path: str, schema: StructType | str | None, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a folder. With a schema, a folder that doesn't exist yet is an empty table."""
-    reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
+    reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
     if schema is not None:
         if not Folder(spark, path).exists():
             row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -86,7 +86,7 @@ def write_partitioned(
     Rebalancing gives an ordinary folder one file, and spreads a dominant one over as many tasks as its size needs.
     """
     slots = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_SLOTS)
-    writer = rows.hint("rebalance", slots, *by).write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+    writer = rows.hint("rebalance", slots, *by).write.format(file_format).options(**WRITE_OPTIONS[file_format])
     writer = writer.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "dynamic")
     # Creating hundreds of files takes time even when they hold few bytes, so little data mustn't mean few tasks.
     with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}):

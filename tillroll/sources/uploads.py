@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillroll.functions.csv import MISSING_TOKENS
 from tillroll.functions.keys import INSIGHT_FOLDER
 from tillroll.functions.text import WHITE_SPACE
-from tillroll.sources.files import read_files, watch_files, with_empty_files
+from tillroll.sources.files import empty_files, read_files, watch_files
 from tillroll.sources.tables import SCHEMAS
 
 
@@ -41,9 +43,12 @@ def read_listed_files(folder: str, manifest: DataFrame) -> DataFrame:
     return manifest.join(bodies.hint("merge"), "path", "left").drop("path")
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files below a folder, one row each. A file that is sent again has a new time, so a new ``file_id``."""
-    return _as_uploads(with_empty_files(read_files(spark, folder), folder))
+def read_uploads(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
+    """The CSV files below a folder, one row each. Those uploaded before ``since`` may be left out.
+
+    A file that is sent again has a new time, and so a new ``file_id``.
+    """
+    return _as_uploads(read_files(spark, folder, since=since).unionByName(empty_files(spark, folder)))
 
 
 def watch_uploads(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -91,7 +96,8 @@ def read_standard_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_insight_files(spark: SparkSession, bucket: str, bucket_name: str) -> DataFrame:
     """The insight files of the bucket at the path ``bucket``, one row each."""
-    return _as_insights(read_files(spark, bucket, INSIGHT_FOLDER), bucket_name)
+    files = read_files(spark, bucket, INSIGHT_FOLDER).unionByName(empty_files(spark, bucket, INSIGHT_FOLDER))
+    return _as_insights(files, bucket_name)
 
 
 def watch_insight_files(spark: SparkSession, bucket: str, bucket_name: str) -> DataFrame:
