@@ -69,10 +69,9 @@ def test_a_link_needs_three_baskets_and_a_fifth_of_either(spark):
     ]
 
 
-@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
-def test_components_of_long_chains_hubs_and_cycles(spark, monkeypatch, broadcast_rows):
-    for module in (frames, graph):
-        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
+def test_components_of_long_chains_hubs_and_cycles(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     nodes = random.Random(3).sample(range(-1000, 1000), 500)
     chain, star, cycle = nodes[:300], nodes[300:490], nodes[490:]
     edges = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle)]

@@ -13,12 +13,13 @@ import pytest
 from tests.support import assert_same_table, files_below, frame, plan_of, run_sql, sale, tuples
 from tillroll.functions.markdown import SECTIONS
 from tillroll.operators import metrics
+from tillroll.operators.narration import narrate
 from tillroll.operators.periods import Calendar, NoSalesError, period_coverage, valid_dates
 from tillroll.operators.report import period_report
 from tillroll.plans.reports import run_reports
 from tillroll.plans.restatement import TopSellerReports
 from tillroll.queries import reports, reports_sql
-from tillroll.sources.narrators import ChatModel, Request
+from tillroll.sources.narrators import OFFLINE_NARRATORS, ChatModel, Request
 from tillroll.sources.sales_table import SalesTable
 
 NOW = datetime(2024, 5, 1, 12)
@@ -106,6 +107,13 @@ def test_the_offline_narrator_covers_every_period_and_names_its_leader(spark, aw
         assert f"Product {leaders[period] or 'unknown'} led" in text
 
 
+def test_a_tight_token_limit_falls_back_to_a_terser_narrator(spark, awkward_dir):
+    prompts = reports.build_report_prompts(spark, awkward_dir).where("report_date = '2024-01'")
+    limits = prompts.drop("max_tokens").selectExpr("*", "explode(array(500, 250, 130, 10)) AS max_tokens")
+    models = tuples(narrate(limits, OFFLINE_NARRATORS), "model")
+    assert models == [("offline-full",), ("offline-headlines",), ("offline-short",), (None,)]
+
+
 def test_the_job_writes_an_export_and_an_insight_per_period(spark, tmp_path):
     narrators = [stand_in("first", fails_on="2024-04-12"), stand_in("second"), stand_in("third")]
     run_reports(frame(spark, "sales_history", TWO_WEEKS), str(tmp_path), ["weekly"], narrators, NOW)

@@ -64,7 +64,7 @@ def test_a_dominant_partition_is_written_by_several_tasks(spark, skewed, tmp_pat
 
 
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, skewed, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 160)
     small, large = (skewed.join(frames.as_lookup(spark.range(size).toDF("upload")), "upload") for size in (10, 11))
     assert "BroadcastHashJoin" in plan_of(small)
     assert "Broadcast" not in plan_of(large)

@@ -74,6 +74,11 @@ def month_label(day: Column | str) -> Column:
     return F.substring(F.to_date(day).cast("string"), 1, 7)
 
 
+def month_named_in(text: Column | str) -> Column:
+    """The first ``yyyy-MM`` in a name, or ``other``. New names cluster in a few months, so it partitions well."""
+    return F.coalesce(F.regexp_substr(text, F.lit(r"\d{4}-(?:0[1-9]|1[012])")), F.lit("other"))
+
+
 def day_literal(day: date | None) -> Column:
     """A date constant. It goes to the JVM as text, which keeps very early years intact."""
     return F.lit(day and day.isoformat()).cast("date")

@@ -71,7 +71,8 @@ def frequent_product_sets(sales: DataFrame, min_support: float = 0.005, min_bask
 
     Sets grow by one product per pass, in ascending order of id. Each set carries, per basket that holds it, the
     ``tail`` of later products that are still able to extend it. Equal tails merge into one weighted row, and no
-    combination is formed unless all that it grew from is frequent.
+    combination is formed unless all that it grew from is frequent. A tail holds only frequent products, so however
+    large its basket is, it has at most the average basket's size divided by ``min_support``.
     """
     baskets = sold_baskets(sales)
     lines = baskets.lines()

@@ -5,8 +5,9 @@ are hashed into stripes, and a tile covers one stripe against another. Spark cut
 routes the pieces to the tiles. A tile has everything needed for its exact counts, and passes on only those that
 matter: each product's best partners, or the counts above a threshold.
 
-The number of stripes follows from the measured work, so tiles keep their size as the data grows. A dominant
-product or a huge basket is spread over a whole row of tiles.
+The number of stripes follows from the measured work, so tiles and pieces keep their size as the data grows. A huge
+basket is spread over all tiles. A dominant product is spread over a row of them, and its many equal pairs of pieces
+are merged into one weighted row before they get there.
 """
 
 from __future__ import annotations
@@ -60,36 +61,38 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
 
 
-def _shared_counts(left: _Side, right: _Side, once_only: int) -> Iterator[Counts]:
+def _shared_counts(left: _Side, right: _Side, weights: np.ndarray, once_only: int) -> Iterator[Counts]:
     """Count the baskets of each left product by right partner, a few products at a time.
 
-    A product's largest basket isn't walked. It only adds one to the partners that the other baskets turn up, and
-    offers its first ``once_only`` members. So a partner can be missing only if it shares that one basket alone, and
-    a basket of any size costs no more than its length.
+    A product's largest basket isn't walked, unless it stands for several. It only adds one to the partners that the
+    other baskets turn up, and offers its first ``once_only`` members. So a partner can be missing only if it shares
+    that one basket alone, and a huge basket costs no more than its length.
     """
     by_product = np.lexsort((-right.sizes[left.basket_of], left.members))
     products, baskets = left.members[by_product], left.basket_of[by_product]
     firsts = _run_starts(products)
-    largest = baskets[firsts]
+    skipped = np.where(weights[baskets[firsts]] == 1, baskets[firsts], -1)
     lengths = right.sizes[baskets]
-    lengths[firsts] = np.minimum(lengths[firsts], once_only)
+    lengths[firsts] = np.where(skipped < 0, lengths[firsts], np.minimum(lengths[firsts], once_only))
 
     width = len(right.ids)
     is_unwalked = np.arange(len(right.members)) - right.starts[right.basket_of] >= once_only
     unwalked = np.r_[(right.basket_of * width + right.members)[is_unwalked], np.iinfo(np.int64).max]
-    left_tally, right_tally = np.bincount(left.members), np.bincount(right.members)
+    left_tally, right_tally = (np.bincount(side.members, weights[side.basket_of]) for side in (left, right))
 
     offsets = np.cumsum(lengths) - lengths
     cuts = np.r_[firsts[_run_starts(offsets[firsts] // _COUNTS_PER_STEP)], len(products)]
-    for step in map(slice, cuts[:-1], cuts[1:]):
-        walk = np.repeat(right.starts[baskets[step]] - (offsets[step] - offsets[step.start]), lengths[step])
-        cells = np.repeat(products[step] * width, lengths[step]) + right.members[walk + np.arange(len(walk))]
-        cells, shared = np.unique(cells, return_counts=True)
+    for first, end in zip(cuts[:-1], cuts[1:]):
+        line = np.repeat(np.arange(first, end), lengths[first:end])
+        walk = right.starts[baskets[line]] + np.arange(len(line)) - (offsets[line] - offsets[first])
+        cells, cell_of = np.unique(products[line] * width + right.members[walk], return_inverse=True)
         product, partner = np.divmod(cells, width)
-        probes = largest[product] * width + partner
+        probes = skipped[product] * width + partner
+        shared = np.bincount(cell_of, weights[baskets[line]]).astype(np.int64)
         shared += unwalked[np.searchsorted(unwalked, probes)] == probes
         counts = Counts(left.ids[product], right.ids[partner], shared, left_tally[product], right_tally[partner])
-        yield Counts(*(column[counts.product != counts.partner] for column in counts))
+        is_pair = counts.product != counts.partner
+        yield Counts(*(column[is_pair] for column in counts))
 
 
 def _best(counts: Counts, k: int) -> np.ndarray:
@@ -149,7 +152,7 @@ class Baskets:
             on_diagonal = tile["on_diagonal"][0].as_py()
             found = []
             for left, right in [(low, high), (high, low)] if both_ways and not on_diagonal else [(low, high)]:
-                for counts in _shared_counts(left, right, once_only):
+                for counts in _shared_counts(left, right, tile["count"].to_numpy(), once_only):
                     chosen = select(counts)
                     found.append((counts.product[chosen], counts.partner[chosen], counts.shared[chosen]))
             product, partner, shared = map(np.concatenate, zip(*found))
@@ -159,10 +162,10 @@ class Baskets:
         low, high = (self._pieces.toDF(*BASKET, side, f"{side}_products") for side in ("low", "high"))
         tiles = (
             low.join(high.hint("merge"), list(BASKET))
-            .where("low <= high")
-            .selectExpr(
-                "int(high * (high + 1) div 2 + low) AS tile", "low = high AS on_diagonal", "low_products", "high_products"
-            )
+            .where("low < high OR (low = high AND size(low_products) > 1)")
+            .withColumns({"tile": F.expr("int(high * (high + 1) div 2 + low)"), "on_diagonal": F.expr("low = high")})
+            .groupBy("tile", "on_diagonal", "low_products", "high_products")
+            .count()
         )
         return (
             tiles.repartitionById(self._stripes * (self._stripes + 1) // 2, "tile")

@@ -9,6 +9,7 @@ Its records then go their separate ways, like those of any other upload.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ from tillroll.operators.cleaning import (
     surviving_rows,
 )
 from tillroll.operators.frames import with_computed
-from tillroll.operators.groups import Groups, per_group
+from tillroll.operators.groups import split_by_size
+from tillroll.runtime import materialize
 
 FILE = ("file_id", "object_key", "uploaded_at")
 OK = "ok"
@@ -161,6 +163,19 @@ def clean_files(parsed: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
     schema doesn't depend on what stores send. A numeric column of the layout that holds words is cleaned as text;
     its numbers come out unrepaired and its text goes to ``other_texts``.
     """
+    results = []
+    for files, groups in split_by_size(_usable(parsed), "file_id", F.sum("row_count")):
+        records = _records(_with_positions(files, layout))
+        if groups.split:
+            rows = materialize(_converted(records.repartition("file_id", "row_no"), layout))
+        else:
+            rows = _converted(records, layout).repartition("file_id")
+        results.append(surviving_rows(rows, groups, layout.fence_distance))
+    return _by_layout(reduce(DataFrame.unionByName, results), layout)
+
+
+def _with_positions(files: DataFrame, layout: Layout) -> DataFrame:
+    """Work out once per file which columns are numbers and which are text, and where each stands."""
 
     def role_of(name: Column, position: Column) -> Column:
         has_words = F.exists(_column_cells(position), lambda cell: to_number(cell).isNull())
@@ -169,15 +184,8 @@ def clean_files(parsed: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
     def names_with(role: str) -> Column:
         return F.expr(f"filter(columns, (name, position) -> _roles[position] = '{role}')")
 
-    def text_cell(name: Column, position: Column) -> Column:
-        cell = F.get("cells", position)
-        return F.when(name == "city", clean_city(cell)).otherwise(clean_text(cell))
-
-    def fixed_cell(place: int) -> Column:
-        return F.expr(f"get(cells, _fixed_at[{place}])")
-
-    files = (
-        with_computed(_usable(parsed), "_roles", F.transform("columns", role_of))
+    return (
+        with_computed(files, "_roles", F.transform("columns", role_of))
         .withColumns({"number_names": names_with("numeric"), "text_names": names_with("text")})
         .select(
             *FILE,
@@ -189,22 +197,27 @@ def clean_files(parsed: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
             _positions(F.lit(["date", *layout.shielded])).alias("_fixed_at"),
         )
     )
-    converted = _records(files).select(
+
+
+def _converted(records: DataFrame, layout: Layout) -> DataFrame:
+    def text_cell(name: Column, position: Column) -> Column:
+        cell = F.get("cells", position)
+        return F.when(name == "city", clean_city(cell)).otherwise(clean_text(cell))
+
+    def fixed_cell(place: int) -> Column:
+        return F.expr(f"get(cells, _fixed_at[{place}])")
+
+    return records.select(
         *FILE,
         "row_no",
         parse_time(fixed_cell(0)).alias("sold_at"),
         *(shielded_value(name, fixed_cell(place)).alias(name) for place, name in enumerate(layout.shielded, 1)),
         "number_names",
-        F.transform("_numbers_at", lambda position: to_number(F.get("cells", position))).alias("numbers"),
+        F.transform(F.expr("transform(_numbers_at, position -> get(cells, position))"), to_number).alias("numbers"),
         "text_names",
         F.zip_with("text_names", "_texts_at", text_cell).alias("texts"),
     )
 
-    def clean(rows: DataFrame, groups: Groups) -> DataFrame:
-        return surviving_rows(rows, groups, layout.fence_distance)
-
-    return _by_layout(per_group(converted, "file_id", clean), layout)
-
 
 def _by_layout(cleaned: DataFrame, layout: Layout) -> DataFrame:
     def numeric(name: str) -> Column:

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import ArrayType, DecimalType, StringType, StructField
 
 from tillroll.runtime import materialize
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -44,14 +44,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(others), matches, how).drop(*others.values())
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure whether a table of numbers, dates, texts and arrays of numbers is small enough to broadcast."""
+
+    def width(field: StructField) -> str:
+        if isinstance(field.dataType, StringType):
+            return f"16L + coalesce(octet_length({field.name}), 0)"
+        return f"16L + 8L * coalesce(array_size({field.name}), 0)" if isinstance(field.dataType, ArrayType) else "16L"
+
+    (size,) = frame.selectExpr(f"coalesce(sum({' + '.join(map(width, frame.schema))}), 0)").first()
+    return size <= MAX_BROADCAST_BYTES
+
+
 def as_lookup(frame: DataFrame) -> DataFrame:
-    """Prepare a table of narrow rows for a join with rows whose keys may be skewed.
+    """Prepare a table for a join with rows whose keys may be skewed.
 
-    It is broadcast if a count shows that it is small. If not, having been materialised puts a plain shuffle on both
-    sides of the join, which is the shape in which adaptive execution splits hot keys.
+    It is broadcast if it proves small. If not, having been materialised puts a plain shuffle on both sides of the
+    join, which is the shape in which adaptive execution splits hot keys.
     """
     stored = materialize(frame)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 
 
 def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import MAX_BROADCAST_ROWS, as_lookup
+from tillroll.operators.frames import as_lookup, fits_broadcast
 from tillroll.runtime import materialize
 
 
@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("a", "b").where("a <> b")
     links = materialize(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
-    # There are never more links than at the start, so one count decides how all passes join.
-    prepare = F.broadcast if links.count() <= MAX_BROADCAST_ROWS else as_lookup
+    # There are never more links than at the start, so one measurement decides how all passes join.
+    prepare = F.broadcast if fits_broadcast(links) else as_lookup
     while not _forms_stars(links):
         links = materialize(_small_star(_large_star(links, prepare), prepare))
     return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,16 +54,16 @@ class Groups:
         return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
-def per_group(rows: DataFrame, key: str, work: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
-    """Apply ``work`` to the ordinary and to the oversized groups of ``rows``, and unite the results."""
+def split_by_size(rows: DataFrame, key: str, size: Column) -> list[tuple[DataFrame, Groups]]:
+    """The rows of the ordinary groups and, if there are any, of those whose aggregate ``size`` is over the limit."""
     settings = rows.sparkSession.conf
     whole_rows = int(settings.get(WHOLE_ROWS_SETTING, str(DEFAULT_WHOLE_ROWS)))
     most_listed = int(settings.get(LISTED_GROUPS_SETTING, str(DEFAULT_LISTED_GROUPS)))
 
-    oversized = rows.groupBy(key).count().where(F.col("count") > whole_rows).select(key)
+    oversized = rows.groupBy(key).agg(size.alias("_size")).where(F.col("_size") > whole_rows).select(key)
     listed = [row[key] for row in oversized.take(most_listed + 1)]
     if not listed:
-        return work(rows.repartition(key), Groups(key))
+        return [(rows, Groups(key))]
 
     few = len(listed) <= most_listed
     if few:
@@ -71,7 +72,14 @@ def per_group(rows: DataFrame, key: str, work: Callable[[DataFrame, Groups], Dat
     else:
         names = as_lookup(oversized)
         ordinary, large = rows.join(names, key, "left_anti"), rows.join(names, key, "left_semi")
-    return work(ordinary.repartition(key), Groups(key)).unionByName(work(large, Groups(key, split=True, few=few)))
+    return [(ordinary, Groups(key)), (large, Groups(key, split=True, few=few))]
+
+
+def per_group(rows: DataFrame, key: str, work: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+    """Apply ``work`` to the ordinary and to the oversized groups of ``rows``, and unite the results."""
+    parts = split_by_size(rows, key, F.count("*"))
+    results = [work(part if groups.split else part.repartition(key), groups) for part, groups in parts]
+    return reduce(DataFrame.unionByName, results)
 
 
 def forward_fill(rows: DataFrame, groups: Groups, column: str, order: str = "row_no") -> DataFrame:

@@ -62,7 +62,7 @@ def forecast_product_sales(sales: DataFrame, weeks: int = 4, held_out: bool = Fa
         "product_id",
         F.date_add(start, 7 * F.col("week")).alias("week_start"),
         "actual_sales",
-        (blend * F.col("recent") + (1 - blend) * F.col("usual")).alias("predicted_sales"),
+        (F.col("usual") + blend * (F.col("recent") - F.col("usual"))).alias("predicted_sales"),
     )
     return forecast if held_out else forecast.drop("actual_sales")
 

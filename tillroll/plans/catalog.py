@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_named_in
 from tillroll.operators.listings import PARTITION, partition_changes
 from tillroll.runtime import materialize
-from tillroll.sources.store import Store, shard_of
+from tillroll.sources.store import Store
 
 SCHEMA = """bucket_name string, dt string, registered_at timestamp_ntz, is_new boolean, announced_files bigint,
             first_announced_at timestamp_ntz"""
@@ -21,7 +22,7 @@ class PartitionCatalog:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._store = Store(spark, path, SCHEMA, {"shard": shard_of(spark, path, PARTITION)})
+        self._store = Store(spark, path, SCHEMA, {"month": month_named_in("dt")})
 
     def read(self) -> DataFrame:
         return self._store.read()

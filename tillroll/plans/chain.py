@@ -70,7 +70,8 @@ class Chain:
         self.table.append_missing(self._conformed(cleaned.withColumn("loaded_at", time_literal(now))), ROW)
         reports = run_reports(self.table.read(), self._bucket, REPORT_TYPES, narrators, now)
         documents = run_documents(self._spark, self._bucket, f"{self._bucket}/documents", self._bucket_name)
-        return ChainRun(reports, documents, run_digest(documents.listing(), f"{self._bucket}/outbox", now))
+        digest = run_digest(documents.listing(reports.narratives), f"{self._bucket}/outbox", now)
+        return ChainRun(reports, documents, digest)
 
     def upload_share(self, calendar: Calendar) -> DataFrame:
         """Each period's top sellers with their ``row_count``, and the ``new_rows`` among those that uploads added."""

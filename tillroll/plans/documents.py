@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_named_in
 from tillroll.functions.keys import BRAND, INSIGHT_FOLDER
 from tillroll.functions.markdown import document_text
 from tillroll.operators.insights import OBJECT, VERSION_ORDER, build_documents, explode_lines
 from tillroll.operators.periods import REPORT, REPORT_TYPES
 from tillroll.sources.folders import Folder
-from tillroll.sources.store import Store, shard_of
+from tillroll.sources.store import Store
 from tillroll.sources.uploads import read_insight_files
 
 SCHEMA = """bucket_name string, object_key string, written_at timestamp_ntz, version_id bigint, status string,
@@ -25,7 +26,7 @@ class DocumentStore:
         report_type = F.col("report_type")
         partitions = {
             "reports": F.when(report_type.isin(*REPORT_TYPES), report_type).otherwise("other"),
-            "shard": shard_of(spark, path, OBJECT),
+            "month": month_named_in("object_key"),
         }
         self._store = Store(spark, path, SCHEMA, partitions)
         self._brand = brand
@@ -49,9 +50,9 @@ class DocumentStore:
         lines = explode_lines(self._store.read(), F.col("lines"))
         return lines.select(*OBJECT, "line_no", "version_id", *REPORT, "kind", "text", "in_section")
 
-    def listing(self) -> DataFrame:
-        """The documents as a listing of objects, from which a digest can be built."""
-        documents = self._store.read().where("status = 'ok'")
+    def listing(self, reports: DataFrame) -> DataFrame:
+        """The documents of some reports as a listing of objects, from which a digest can be built."""
+        documents = self._store.read().where("status = 'ok'").join(reports, list(REPORT), "left_semi")
         return documents.groupBy("bucket_name", F.col("document_key").alias("object_key")).agg(
             F.max("written_at").alias("last_modified")
         )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import utc_stamp
+from tillroll.functions.dates import month_named_in, utc_stamp
 from tillroll.operators.insights import OBJECT, current_versions, insight_json
 from tillroll.operators.model_calls import newest_narratives
 from tillroll.runtime import materialize
-from tillroll.sources.store import Store, shard_of
+from tillroll.sources.store import Store
 from tillroll.sources.tables import SCHEMAS
 
 
@@ -17,7 +17,7 @@ class InsightStore:
     """One JSON document per bucket and key, in the shape that the document job reads."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._store = Store(spark, path, SCHEMAS["insight_files"], {"shard": shard_of(spark, path, OBJECT)})
+        self._store = Store(spark, path, SCHEMAS["insight_files"], {"month": month_named_in("object_key")})
 
     def read(self) -> DataFrame:
         return self._store.read()

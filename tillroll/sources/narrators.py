@@ -9,6 +9,8 @@ import urllib.request
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
+_CHARACTERS_PER_TOKEN = 4
+
 
 class Request(NamedTuple):
     system_message: str
@@ -57,9 +59,13 @@ class ChatModel:
 
 @dataclass(frozen=True)
 class TemplateNarrator:
-    """An offline narrator that restates the prompt's tables under the five headings. It makes a safe last resort."""
+    """An offline narrator that restates the prompt's tables under the five headings.
+
+    It refuses a request whose token limit it would exceed, so that a terser narrator can take over.
+    """
 
-    name: str = "template"
+    name: str
+    max_bullets: int
 
     def narrate(self, request: Request) -> str:
         tables = [
@@ -81,10 +87,17 @@ class TemplateNarrator:
             ],
             "Strategic Recommendations": [f"Keep product {product} in stock, above all in city {city}."],
         }
-        return "\n\n".join(
-            "\n".join([f"### {heading}", *(f"- {line}" for line in lines or ["Nothing to report."])])
+        text = "\n\n".join(
+            "\n".join([f"### {heading}", *(f"- {line}" for line in lines[: self.max_bullets] or ["Nothing to report."])])
             for heading, lines in sections.items()
         )
+        if len(text) > _CHARACTERS_PER_TOKEN * request.max_tokens:
+            raise ValueError(f"the narrative doesn't fit {request.max_tokens} tokens")
+        return text
 
 
-OFFLINE_NARRATORS = (TemplateNarrator(),)
+OFFLINE_NARRATORS = (
+    TemplateNarrator("offline-full", max_bullets=11),
+    TemplateNarrator("offline-short", max_bullets=3),
+    TemplateNarrator("offline-headlines", max_bullets=1),
+)

@@ -13,24 +13,9 @@ from tillroll.runtime import materialize
 from tillroll.sources.folders import Folder
 from tillroll.sources.tables import read_partitioned, write_partitioned
 
-_SHARDS_MARKER = "_shards-"
 _BACKUPS = "_backups"
 
 
-def shard_of(spark: SparkSession, path: str, keys: Sequence[str]) -> Column:
-    """A partition for rows that have no natural one: a hash of ``keys``, with one shard per core of the cluster.
-
-    The number of shards is recorded in the table's folder when it is first used, so keys never move.
-    """
-    folder = Folder(spark, path)
-    if recorded := folder.names(f"{_SHARDS_MARKER}*"):
-        shards = int(recorded[0].removeprefix(_SHARDS_MARKER))
-    else:
-        shards = spark.sparkContext.defaultParallelism
-        folder.mark(f"{_SHARDS_MARKER}{shards}")
-    return F.pmod(F.xxhash64(*keys), shards)
-
-
 @dataclass(frozen=True)
 class Store:
     """A table that one job at a time changes. A change rewrites only the partitions that it concerns.
