@@ -43,7 +43,8 @@ CSV_BODIES = (
     "a b,A_B,dt\n1,2,3\n",
     "day,sale_amount\n2024-04-04,1\n",
     "dt,quantity\nsoon,1\nlater,2",
-    "sale_amount,dt,hours_sale,shelf\n1,bad,[0],3\n2,2024-04-04,[0],\n2,2024-04-04,[0] ,3\n2,2024-04-04,[1],3\n900,,x,3\n",
+    "sale_amount,dt,hours_sale,shelf\n1,bad,[0],3\n2,2024-04-04,[0],\n"
+    "2,2024-04-04,[0] ,3\n2,2024-04-04,[1],3\n900,,x,3\n",
     "dt,discount,city\n2024-04-04 09:00,none,1\n2024-04-04 10:00,0.50,2\n2024-04-04 10:00,0.5,2\n",
     "dt,note\n2024-04-04,lone\rreturn\n,\n",
 )
@@ -53,6 +54,7 @@ NARRATIVES = (
     "Executive Summary\r\nSales Highlights::\r\n\xa0\r\n· · Consumer Behavior now\r\nExternal Influences\r\n"
     "    Strategic Recommendations\r\n`PRODUCT 1` and product `2`.0, byproduct 3, product  4, product 1",
     "Sales Highlights\nExecutive Summary\n** **\n***a** `b` `c\n# ## x:\nproduct 1234567890123456789 product 099",
+    "Returns took **-0.01**, about 0.0; city 3.0 and product 1.0 made 1,234.50, up 12.5% or 0.125. So 0.01.",
     "---",
     "",
 )
@@ -65,12 +67,28 @@ INSIGHT_KEYS = (
 )
 OBJECT_KEYS = (
     *INSIGHT_KEYS,
-    *("raw/a.csv", "retail-cleaned-data/dt=2024-04-04/", "retail-cleaned-data/dt=/a", "Retail-cleaned-data/dt=1/a"),
-    *("retail-cleaned-data/dt=2024-04-04/a.csv", "retail-cleaned-data/dt=2024-04-04/b/c", "retail-cleaned-data/dt=?//"),
-    *("actual-sales/weekly/actual_2024-01-03.csv", "actual-sales/monthly/actual_2024-01.csv", "actual-sales/weekly/a_1.csv"),
-    *("pdf-reports/weekly/Retail_Weekly_2024-01-03.pdf", "pdf-reports/monthly/Retail_Monthly_2024-01.pdf"),
-    *("pdf-reports/weekly/Retail_Monthly_2024-01.pdf", "pdf-reports/monthly/biweekly.pdf", "pdf-reports/weekly/a.PDF"),
-    *("pdf-reports/weekly/old/é_1.pdf.pdf", "pdf-reports/weekly/ｚ.pdf", "pdf-reports/weekly/😀.pdf", "pdf-reports/a.pdf"),
+    "raw/",
+    "raw/x/raw_É_1.csv",
+    "retail-cleaned-data/dt=2024-4-4/cleaned_2024-04-05_10-00-00_2024-04-04_é_1.csv",
+    "raw/a.csv",
+    "retail-cleaned-data/dt=2024-04-04/",
+    "retail-cleaned-data/dt=/a",
+    "Retail-cleaned-data/dt=1/a",
+    "retail-cleaned-data/dt=2024-04-04/a.csv",
+    "retail-cleaned-data/dt=2024-04-04/b/c",
+    "retail-cleaned-data/dt=?//",
+    "actual-sales/weekly/actual_2024-01-03.csv",
+    "actual-sales/monthly/actual_2024-01.csv",
+    "actual-sales/weekly/a_1.csv",
+    "pdf-reports/weekly/Retail_Weekly_2024-01-03.pdf",
+    "pdf-reports/monthly/Retail_Monthly_2024-01.pdf",
+    "pdf-reports/weekly/Retail_Monthly_2024-01.pdf",
+    "pdf-reports/monthly/biweekly.pdf",
+    "pdf-reports/weekly/a.PDF",
+    "pdf-reports/weekly/old/é_1.pdf.pdf",
+    "pdf-reports/weekly/ｚ.pdf",
+    "pdf-reports/weekly/😀.pdf",
+    "pdf-reports/a.pdf",
 )
 
 

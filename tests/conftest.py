@@ -4,8 +4,7 @@ import pytest
 
 from tests import awkward
 from tests.support import write_tables
-from tillroll.operators.groups import LISTED_GROUPS_SETTING, WHOLE_ROWS_SETTING
-from tillroll.runtime import build_session, session_settings
+from tillroll.runtime import MAX_LISTED_GROUPS, MAX_WHOLE_ROWS, build_session, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +34,7 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture(
-    params=[{}, {WHOLE_ROWS_SETTING: 3}, {WHOLE_ROWS_SETTING: 3, LISTED_GROUPS_SETTING: 1}],
+    params=[{}, {MAX_WHOLE_ROWS.key: 3}, {MAX_WHOLE_ROWS.key: 3, MAX_LISTED_GROUPS.key: 1}],
     ids=["whole", "split", "split and salted"],
 )
 def any_group_size(spark, request):

@@ -88,7 +88,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(tuples(actual), tuples(expected))
 
 

@@ -10,9 +10,10 @@ from itertools import combinations, permutations
 import pytest
 
 from tests.support import assert_same_rows, frame, sale, tuples
-from tillroll.operators import baskets, cooccurrence, frames, graph
+from tillroll.operators import baskets, cooccurrence, graph
 from tillroll.operators.cooccurrence import Baskets
 from tillroll.operators.ranking import top_k
+from tillroll.runtime import MAX_BROADCAST_BYTES, session_settings
 
 
 def random_baskets(seed):
@@ -70,13 +71,13 @@ def test_a_link_needs_three_baskets_and_a_fifth_of_either(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
-def test_components_of_long_chains_hubs_and_cycles(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+def test_components_of_long_chains_hubs_and_cycles(spark, broadcast_bytes):
     nodes = random.Random(3).sample(range(-1000, 1000), 500)
     chain, star, cycle = nodes[:300], nodes[300:490], nodes[490:]
     edges = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle)]
     expected = [(node, min(part)) for part in (chain, star, cycle) for node in part]
-    assert tuples(graph.connected_components(frame(spark, "a bigint, b bigint", edges))) == sorted(expected)
+    with session_settings(spark, {MAX_BROADCAST_BYTES.key: broadcast_bytes}):
+        assert tuples(graph.connected_components(frame(spark, "a bigint, b bigint", edges))) == sorted(expected)
 
 
 def test_frequent_sets_match_counting_all_subsets(spark):

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from tests import awkward, brute_force
 from tests.support import assert_same_rows, frame, tuples, write_tables
 from tillroll.operators.cleaning import HOURLY_COLUMNS, IDS_AND_FLAG, STANDARD_LAYOUT, TEXT_COLUMNS, Layout, clean_sales
-from tillroll.operators.groups import WHOLE_ROWS_SETTING
 from tillroll.operators.recleaning import repair_until_stable
 from tillroll.queries import cleaning
-from tillroll.runtime import session_settings
+from tillroll.runtime import MAX_WHOLE_ROWS, session_settings
 from tillroll.sources.uploads import read_standard_csv
 
 DIRTY_FILE = """\
@@ -155,7 +154,7 @@ def test_repeated_repair_matches_brute_force(spark, whole_rows):
         totals = [float(sum(side)) if start else None for side in (start, current)]
         expected.append((upload, len(start), passes, sum(a != b for a, b in zip(start, current)), *totals))
     assert max(row[2] for row in expected) > 2
-    with session_settings(spark, {WHOLE_ROWS_SETTING: whole_rows}):
+    with session_settings(spark, {MAX_WHOLE_ROWS.key: whole_rows}):
         assert_same_rows(tuples(repair_until_stable(frame(spark, "upload_rows", rows))), expected)
 
 

@@ -37,7 +37,10 @@ def test_the_jobs_read_each_others_output(run, inbox, tmp_path, flags, leader):
     sales = tmp_path / "retail-cleaned-data"
     assert run("report", "--sales", sales, "--output", tmp_path, "--mode", "weekly", "monthly") == {"periods": 3, "narrated": 3}
     assert files_below(tmp_path / "actual-sales")["weekly/actual_2024-04-10.csv"].endswith(b"\n" + leader + b",2.50")
-    assert run("documents", "--input", tmp_path, "--output", tmp_path / "documents") == {"ok": 3}
+    assert run("documents", "--input", tmp_path, "--output", tmp_path) == {"ok": 3}
+    digest = ["digest", "--input", tmp_path, "--from-files", "--output", tmp_path / "outbox"]
+    assert run(*digest) == {"messages": 1, "documents": 3}
+    assert run(*digest, "--recent-only", "--as-of", "2001-01-01T10:00+02:00") == {"messages": 0, "documents": 0}
     streamed = ["--output", tmp_path / "streamed", "--checkpoint", tmp_path / "state"]
     assert run("stream-documents", "--input", tmp_path, "--from-files", *streamed) == {"batches": 1}
 
@@ -46,14 +49,6 @@ def test_chain(run, inbox, tmp_path):
     assert run("chain", "--input", inbox, "--output", tmp_path / "bucket") == {"periods": 3, "narrated": 3, "documents": 3}
 
 
-def test_digest_of_a_buckets_files(run, tmp_path):
-    (tmp_path / "bucket/pdf-reports/weekly").mkdir(parents=True)
-    (tmp_path / "bucket/pdf-reports/weekly/Retail_Weekly_2024-04-10.pdf").write_text("a stand-in for a document")
-    command = ["digest", "--input", tmp_path / "bucket", "--from-files", "--output", tmp_path / "outbox"]
-    assert run(*command) == {"messages": 1, "documents": 1}
-    assert run(*command, "--recent-only", "--as-of", "2001-01-01T10:00+02:00") == {"messages": 0, "documents": 0}
-
-
 def test_catalog_publish_and_query(spark, run, awkward_dir, tmp_path):
     listing, known = f"{awkward_dir}/bucket_objects.parquet", f"{awkward_dir}/catalog_partitions.parquet"
     assert {"added", "empty"} <= run("catalog", "--input", listing, "--known", known, "--output", tmp_path / "a").keys()

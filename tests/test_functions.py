@@ -140,8 +140,8 @@ def test_class_edges_and_missing_readings(spark, column, label, classes):
 
 def test_csv_splitting_matches_brute_force(spark):
     def split(body):
-        records = csv.split_records(body)
-        return F.when(~F.exists(records, csv.has_unclosed_quote), F.transform(records, csv.split_fields))
+        content = csv.without_byte_order_mark(body)
+        return F.when(~csv.ends_in_quote(content), F.transform(csv.split_records(content), csv.split_fields))
 
     long_field = '"' + 'a""\n' * 50_000 + '",' + "b," * 20_000
     bodies = random_texts(["a", " ", ",", ",", '"', '"', "\n", "\r\n", "\r", "\t", "\ufeff", "\u2028"], 6000, 12)

@@ -11,10 +11,13 @@ import pytest
 from tests import awkward, brute_force
 from tests.support import files_below, frame, stop_once, tuples
 from tillroll.operators.cleaning import HOURLY_COLUMNS, IDS_AND_FLAG, STANDARD_LAYOUT
-from tillroll.operators.csv_uploads import clean_files, cleaned_schema, parse_files, records_by_name
-from tillroll.plans.ingest import UploadLog, run_ingest
-from tillroll.runtime import materialize
+from tillroll.operators.csv_parsing import parse_files
+from tillroll.operators.csv_uploads import clean_files, cleaned_schema, column_roles, records_by_name
+from tillroll.plans.ingest import Ingestion, UploadLog, run_ingest
+from tillroll.runtime import CSV_BLOCK_BYTES, session_settings
 from tillroll.sources.sales_table import scratch_table_name
+from tillroll.sources.uploads import watch_uploads
+from tillroll.streaming.uploads import start_ingest
 
 SENT_AT = datetime(2024, 4, 9, 8, 7, 6)
 
@@ -27,7 +30,7 @@ def upload(folder, key, body, sent_at=SENT_AT):
 
 
 def parsed(spark, bodies):
-    return materialize(parse_files(frame(spark, "upload_files", [(n, "a.csv", SENT_AT, body) for n, body in enumerate(bodies)])))
+    return parse_files(frame(spark, "upload_files", [(n, "a.csv", SENT_AT, body) for n, body in enumerate(bodies)]))
 
 
 def random_file(pick):
@@ -42,19 +45,56 @@ def random_file(pick):
 
 def test_columns_are_bound_by_name(spark):
     bodies = ["dt,a,b\n1,2,NA\n\n4\n", 'B, Date \n" x\n",6', "a,b\n7,8"]
-    assert tuples(records_by_name(parsed(spark, bodies), ["date", "a", "b"])) == [
+    assert tuples(records_by_name(parsed(spark, bodies).pieces, ["date", "a", "b"])) == [
         (0, 1, "1", "2", None),
         (0, 2, "4", None, None),
         (1, 1, "6", None, " x\n"),
     ]
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 12, 1])
+def test_parsing_matches_brute_force_wherever_blocks_end(spark, block_bytes):
+    pick = random.Random(6)
+    starts = ("dt,a,b\n", '\ufeff\n \n"DT\n",a,b\r\n', "dt,a\n", "")
+    parts = ("1", "2", "x", "NA", ",", '"', '"a\n\n"', '""', "\n", "\n", "\r\n", " ", "\ufeff")
+    bodies = [*awkward.CSV_BODIES, *(pick.choice(starts) + "".join(pick.choices(parts, k=25)) for _ in range(400))]
+    with session_settings(spark, {CSV_BLOCK_BYTES.key: block_bytes}):
+        files = parsed(spark, bodies)
+
+    statuses, cells, roles = [], [], []
+    for file_id, (status, names, records) in enumerate(map(brute_force.read_csv, bodies)):
+        statuses.append((file_id, status, len(records) if status == "ok" else None))
+        cells += [(file_id, row["row_no"], row["date"], row.get("a"), row.get("b")) for row in records]
+        if "a" in names:
+            numbers = [brute_force.number(row["a"]) is not None for row in records if row["a"]]
+            roles.append((file_id, "numeric" if all(numbers) else "text", len(records) - len(numbers), sum(numbers)))
+    assert tuples(files.statuses, "file_id", "status", "row_count") == statuses
+    assert tuples(records_by_name(files.pieces, ["date", "a", "b"])) == cells
+    described = column_roles(files.pieces).where("column_name = 'a'")
+    assert tuples(described, "file_id", "role", "missing_count", "number_count") == roles
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_large_files_are_read_in_blocks(spark, tmp_path, as_stream):
+    good = "dt,sale_amount,note\r\n" + "".join(f'2024-04-04,1,"é {n}\n{"x" * 9 * n}"\r\n' for n in range(40))
+    cut_off = good.encode()[:-9]
+    for name, body in {"good": good.encode(), "cut": cut_off, "small": b"dt\n2024-04-04"}.items():
+        upload(tmp_path / "in", f"{name}.csv", body)
+    inbox, ingestion = str(tmp_path / "in"), Ingestion(spark, str(tmp_path / "out"))
+    with session_settings(spark, {CSV_BLOCK_BYTES.key: 100, "spark.sql.sources.binaryFile.maxLength": 100}):
+        if as_stream:
+            start_ingest(watch_uploads(spark, inbox), ingestion, str(tmp_path / "state")).awaitTermination()
+        else:
+            run_ingest(spark, inbox, str(tmp_path / "out"))
+
+    assert tuples(ingestion.day_totals()) == [(date(2024, 4, 4), 2, 41, 40.0, None)]
+    copies = files_below(tmp_path / "out/rejected/unreadable")
+    assert len(copies) > 50 and b"".join(copies[key] for key in sorted(copies)) == cut_off
+
+
 def test_any_layout_is_cleaned_like_brute_force(spark, any_group_size):
     pick = random.Random(4)
     bodies = [*awkward.CSV_BODIES, *(random_file(pick) for _ in range(25))]
-    files = parsed(spark, bodies)
-    assert tuples(files, "file_id", "status") == [(n, brute_force.read_csv(body)[0]) for n, body in enumerate(bodies)]
-
     expected = {}
     for file_id, body in enumerate(bodies):
         _, names, records = brute_force.read_csv(body)
@@ -64,7 +104,7 @@ def test_any_layout_is_cleaned_like_brute_force(spark, any_group_size):
         for row in brute_force.clean(records, "date", numeric, texts):
             expected[file_id, row["row_no"]] = {name: value for name, value in row.items() if name not in HOURLY_COLUMNS}
 
-    cleaned = clean_files(files)
+    cleaned = clean_files(parsed(spark, bodies).pieces)
     assert cleaned.schema.simpleString() == cleaned_schema().simpleString()
     actual = {(row.file_id, row.row_no): row.asDict() | row.other_numbers | row.other_texts for row in cleaned.collect()}
     assert actual.keys() == expected.keys()

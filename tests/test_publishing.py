@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime
 
 import pytest
@@ -14,6 +15,7 @@ from tillroll.plans.chain import Chain
 from tillroll.plans.digest import run_digest
 from tillroll.plans.documents import run_documents
 from tillroll.plans.insights import InsightStore
+from tillroll.sources.pdf import MARGIN, PAGE_HEIGHT, render_pdf
 from tillroll.sources.sales_table import SalesTable, scratch_table_name
 from tillroll.sources.tables import read_table
 from tillroll.sources.uploads import read_insight_files
@@ -61,13 +63,13 @@ def test_publishing_stores_json_and_a_rerun_changes_nothing(spark, awkward_dir,
 
 
 def test_the_document_job_records_bad_files_and_replaces_documents(spark, tmp_path):
-    bucket, output = tmp_path / "bucket", tmp_path / "documents"
+    bucket, output = tmp_path / "bucket", tmp_path / "output"
     assert run_documents(spark, str(bucket), str(output), "b").documents().isEmpty()
     put_insight(bucket, "weekly/report_2024-04-10.json", json.dumps({"llm_summary": "one\ntwo\nthree"}, indent=2))
     put_insight(bucket, "monthly/report_2024-04.json", '{"llm_summary": "cut o')
     put_insight(bucket, "monthly/report_2024-05.json", "")
     put_insight(bucket, "readme.json", "{}")
-    run_documents(spark, str(bucket), str(output), "b")
+    run_documents(spark, str(bucket), str(output), "b", brand="Acme")
     put_insight(bucket, "weekly/report_2024-04-10.json", json.dumps({"llm_summary": "# Summary\n---\n- **new**"}))
     documents = run_documents(spark, str(bucket), str(output), "b", brand="Acme")
 
@@ -75,7 +77,23 @@ def test_the_document_job_records_bad_files_and_replaces_documents(spark, tmp_pa
         ("Acme Weekly Report · 2024-04-10", "pdf-reports/weekly/Acme_Weekly_2024-04-10.pdf", "Summary\n• new")
     ]
     assert tuples(documents.errors(), "status") == [("bad_json",), ("bad_json",), ("bad_key",)]
-    assert {key.split("/")[0] for key in files_below(output)} == {"reports=weekly", "reports=monthly", "reports=other"}
+    assert {key.split("/")[0] for key in files_below(output / "documents")} == {"reports=weekly", "reports=monthly", "reports=other"}
+    assert list(files_below(output / "pdf-reports")) == ["weekly/Acme_Weekly_2024-04-10.pdf"]
+
+
+def test_a_pdf_holds_every_word_on_pages_that_its_index_finds():
+    words = [f"word{number}" for number in range(2000)]
+    lines = [{"kind": "bullet", "text": " ".join(words), "in_section": True}, {"kind": "heading", "text": "Café (😀)"}]
+    pdf = render_pdf("A · B", lines).decode("ascii")
+
+    rows = re.findall(r"(\d+) Td <(\w*)> Tj", pdf)
+    text = " ".join(bytes.fromhex(row).decode("cp1252") for _, row in rows)
+    assert text.split() == ["A", "·", "B", "•", *words, "Café", "()"]
+    assert all(MARGIN <= int(height) <= PAGE_HEIGHT - MARGIN for height, _ in rows)
+    assert pdf.count("/Type /Page ") == 4
+    assert pdf[int(pdf.split()[-2]) :].startswith("xref")
+    for number, start in enumerate(re.findall(r"(\d{10}) 00000 n", pdf), 1):
+        assert pdf[int(start) :].startswith(f"{number} 0 obj")
 
 
 def test_a_digest_run_replaces_only_its_own_day(spark, tmp_path):
@@ -122,6 +140,6 @@ def test_the_chain_appends_nothing_twice_after_a_stop(spark, tmp_path, owner, st
         ("2024-04-03", 2, 1, 1),
         ("2024-04-04", 7, 2, 1),
     ]
-    assert len(files_below(tmp_path / "actual-sales")) == len(files_below(tmp_path / "llm-insights")) == 4
+    assert [len(files_below(tmp_path / name)) for name in ("actual-sales", "llm-insights", "pdf-reports")] == [4] * 3
     assert finished.documents.lines().where("kind = 'subheading'").count() == 16
     assert (finished.digest.document_count, finished.digest.messages.count()) == (4, 1)

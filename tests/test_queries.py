@@ -7,10 +7,9 @@ from importlib import import_module
 import pytest
 
 from tests.support import assert_same_table, data_dir, plan_of, run_sql
-from tillroll.operators.groups import WHOLE_ROWS_SETTING
 from tillroll.operators.periods import NoSalesError
 from tillroll.queries import all_queries
-from tillroll.runtime import session_settings
+from tillroll.runtime import MAX_WHOLE_ROWS, session_settings
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -46,7 +45,7 @@ def test_matches_sql_on_awkward_tables(spark, awkward_dir, name):
 
 @pytest.mark.parametrize("name", PER_GROUP)
 def test_matches_sql_when_groups_are_split(spark, awkward_dir, name):
-    with session_settings(spark, {WHOLE_ROWS_SETTING: 4}):
+    with session_settings(spark, {MAX_WHOLE_ROWS.key: 4}):
         assert_same_table(QUERIES[name](spark, awkward_dir).toArrow(), run_sql(STATEMENTS[name], awkward_dir))
 
 

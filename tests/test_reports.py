@@ -94,7 +94,8 @@ def test_prompts_hold_their_tables_and_then_ask_for_the_sections(spark, awkward_
         before, after = row["prompt"].split(row["data_block"])
         assert row["report_type"] in before and "never invent" in before
         assert sorted(SECTIONS, key=after.index) == list(SECTIONS)
-        assert (row["system_message"], row["max_tokens"], row["temperature"]) == ("You are a retail data analyst.", 500, 0.7)
+        assert row["system_message"] == "You are a retail data analyst."
+        assert (row["max_tokens"], row["temperature"]) == (500, 0.7)
 
 
 def test_the_offline_narrator_covers_every_period_and_names_its_leader(spark, awkward_dir):

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support import files_below, plan_of, tuples
 from tillroll.operators import frames
-from tillroll.operators.groups import WHOLE_ROWS_SETTING, forward_fill, per_group, with_first_copy
+from tillroll.operators.groups import forward_fill, per_group, with_first_copy
 from tillroll.operators.ranking import running_total
-from tillroll.runtime import scratch_folder, session_settings, shared_folder
+from tillroll.runtime import MAX_BROADCAST_BYTES, MAX_WHOLE_ROWS, scratch_folder, session_settings, shared_folder
 from tillroll.sources.tables import write_partitioned
 
 ROWS = 600_000
@@ -21,14 +21,15 @@ ROWS = 600_000
 @pytest.fixture
 def skewed(spark):
     """Rows of which group 0 has two thirds, with a value on only a few of them."""
-    with session_settings(spark, {WHOLE_ROWS_SETTING: 10_000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_settings(spark, {MAX_WHOLE_ROWS.key: 10_000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
         yield spark.range(ROWS).selectExpr(
             "if(id % 3 = 0, id % 100, 0) AS upload", "id AS row_no", "if(id % 70001 = 7, id, NULL) AS value"
         )
 
 
 def largest_task(rows):
-    return rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("result")).toPandas()["rows"].max()
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("result"))
+    return max(task.rows for task in tasks.collect())
 
 
 def assert_equal_and_spread(rows, expected):
@@ -49,7 +50,8 @@ def test_first_copies(skewed):
 
 
 def test_running_total_with_a_null_group(skewed):
-    rows, order, weight = skewed.withColumn("upload", F.nullif("upload", F.lit(0))), F.desc("row_no"), F.col("row_no") % 5
+    rows = skewed.withColumn("upload", F.nullif("upload", F.lit(0)))
+    order, weight = F.desc("row_no"), F.col("row_no") % 5
     whole = F.sum(weight).over(Window.partitionBy("upload").orderBy(order))
     assert_equal_and_spread(running_total(rows, ["upload"], [order], weight, "result"), rows.withColumn("result", whole))
 
@@ -63,9 +65,9 @@ def test_a_dominant_partition_is_written_by_several_tasks(spark, skewed, tmp_pat
     assert others.count(1) >= 95
 
 
-def test_a_lookup_is_broadcast_only_if_it_is_small(spark, skewed, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 160)
-    small, large = (skewed.join(frames.as_lookup(spark.range(size).toDF("upload")), "upload") for size in (10, 11))
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, skewed):
+    with session_settings(spark, {MAX_BROADCAST_BYTES.key: 160}):
+        small, large = (skewed.join(frames.as_lookup(spark.range(size).toDF("upload")), "upload") for size in (10, 11))
     assert "BroadcastHashJoin" in plan_of(small)
     assert "Broadcast" not in plan_of(large)
 

@@ -48,7 +48,8 @@ def feeder(spark, tmp_path):
         def feed(rows):
             (tmp_path / "inbox").mkdir(exist_ok=True)
             pq.write_table(arrow_table(table, rows), tmp_path / "inbox" / f"{uuid.uuid4().hex}.parquet")
-            start(watch_table(spark, str(tmp_path / "inbox"), table), target, str(tmp_path / "state")).awaitTermination()
+            stream = watch_table(spark, str(tmp_path / "inbox"), table)
+            start(stream, target, str(tmp_path / "state")).awaitTermination()
 
         return feed
 
@@ -148,7 +149,8 @@ def test_city_totals_count_late_rows_and_each_store_once(spark, output, feeder):
 
 def test_only_the_newest_version_of_an_insight_has_lines(spark, output, feeder):
     def version(number, name, written, text):
-        return number, "b", f"llm-insights/weekly/report_{name}.json", day(written), text and json.dumps({"llm_summary": text})
+        body = text and json.dumps({"llm_summary": text})
+        return number, "b", f"llm-insights/weekly/report_{name}.json", day(written), body
 
     documents = DocumentStore(spark, output)
     feed = feeder("insight_files", start_documents, documents)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.keys import DOCUMENT_FOLDER
 from tillroll.operators.cleaning import IDS_AND_FLAG, STANDARD_LAYOUT, Layout
 from tillroll.operators.periods import REPORT_TYPES
 from tillroll.plans.catalog import PartitionCatalog, run_catalog_refresh
@@ -114,14 +115,14 @@ def publish(spark: SparkSession, args: Namespace) -> Summary:
 
 
 def documents(spark: SparkSession, args: Namespace) -> Summary:
-    """Turn the insight files of a bucket into documents."""
+    """Turn the insight files of a bucket into styled documents and PDF files."""
     return _counts(run_documents(spark, args.input, args.output, args.bucket_name).documents(), "status")
 
 
 def digest(spark: SparkSession, args: Namespace) -> Summary:
     """Put a digest of each bucket's report documents into the outbox."""
     if args.from_files:
-        objects = read_files(spark, args.input).drop("body").withColumn("bucket_name", F.lit(args.bucket_name))
+        objects = read_files(spark, args.input, DOCUMENT_FOLDER).withColumn("bucket_name", F.lit(args.bucket_name))
     else:
         objects = _parquet(spark, args.input, "bucket_objects")
     run = run_digest(objects, args.output, args.as_of, args.recent_only, args.max_entries)

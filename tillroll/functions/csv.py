@@ -38,15 +38,24 @@ _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_QUOTED}"?+)?+{_PLAIN}'
 
 
+def without_byte_order_mark(text: Column | str) -> Column:
+    return F.regexp_replace(text, "^\ufeff", "")
+
+
 def split_records(text: Column) -> Column:
-    """The records of a file, without a byte-order mark, line ends or blank lines. An open quote takes all the rest."""
-    body = F.regexp_replace(text, "^\ufeff", "")
-    records = F.regexp_extract_all(body, F.lit(rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"), 1)
+    """The records of a text, without line ends or blank lines. A quote that is never closed takes all the rest."""
+    records = F.regexp_extract_all(text, F.lit(rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"), 1)
     return F.filter(records, lambda record: record.rlike(r"[^ \t]"))
 
 
-def has_unclosed_quote(record: Column) -> Column:
-    return record.rlike(rf'^(?:{_FIELD},)*+"{_QUOTED}\z')
+def ends_in_quote(text: Column) -> Column:
+    """Whether a text that starts with a record ends inside a quoted field."""
+    return text.rlike(rf'^(?:{_FIELD}(?:,|\r?\n))*+"{_QUOTED}\z')
+
+
+def or_missing(cell: Column) -> Column:
+    """Null for a cell that spells a missing value."""
+    return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
 
 def _unquote(field: Column) -> Column:

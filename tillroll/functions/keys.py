@@ -29,13 +29,23 @@ def url_decode(key: Column) -> Column:
     return F.url_decode(F.regexp_replace(escaped, "(?i)%ED(?=%[AB])", "%FF"))
 
 
+def upload_name(upload_key: Column) -> Column:
+    """What remains of an upload's key in the names of its cleaned files."""
+    return F.lower(remove(F.substring_index(upload_key, "/", -1), "raw_"))
+
+
 def cleaned_key(upload_key: Column, uploaded_at: Column, day: Column) -> Column:
     """The lineage name of one upload's rows for one day."""
-    name = F.lower(remove(F.substring_index(upload_key, "/", -1), "raw_"))
-    text = day.cast("string")
+    text, name = day.cast("string"), upload_name(upload_key)
     return _joined(f"{CLEANED_FOLDER}dt=", text, "/cleaned_", file_stamp(uploaded_at), "_", text, "_", name)
 
 
+def cleaned_from(key: Column) -> Column:
+    """The ``upload_name`` in a lineage name; null for other keys."""
+    lineage = rf"(?s)^{CLEANED_FOLDER}dt=[^/]+/cleaned_(?:[0-9-]+_){{3}}(.+)"
+    return F.nullif(F.regexp_extract(key, lineage, 1), F.lit(""))
+
+
 def partition_value(key: Column) -> Column:
     """The ``dt`` of a cleaned data file; null for folder markers and all other keys."""
     return F.nullif(F.regexp_extract(key, f"(?s)^{CLEANED_FOLDER}dt=([^/]+)/.", 1), F.lit(""))

@@ -1,10 +1,4 @@
-"""Validating, describing and cleaning uploaded CSV files of any layout.
-
-The input has one row per file: ``file_id``, ``object_key``, ``uploaded_at`` and the text in ``body``. Spark's CSV
-reader can't serve here, because it binds the columns of all files by position and can't tell an unclosed quote from
-a short record. Quotes make a file readable only from its start, so each is split into cells within its own row.
-Its records then go their separate ways, like those of any other upload.
-"""
+"""Reading, describing and cleaning uploads of any layout, from the ``pieces`` that ``parse_files`` gives."""
 
 from __future__ import annotations
 
@@ -15,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.csv import MISSING_TOKENS, has_unclosed_quote, split_fields, split_records
 from tillroll.functions.dates import parse_time
 from tillroll.functions.keys import cleaned_key
 from tillroll.functions.numbers import is_number, to_number
-from tillroll.functions.text import clean_city, clean_text, column_name
+from tillroll.functions.text import clean_city, clean_text
 from tillroll.operators.cleaning import (
     ALWAYS_NUMERIC,
     ID_COLUMNS,
@@ -28,105 +21,60 @@ from tillroll.operators.cleaning import (
     shielded_value,
     surviving_rows,
 )
-from tillroll.operators.frames import with_computed
+from tillroll.operators.csv_parsing import FILE, column_cells
 from tillroll.operators.groups import split_by_size
 from tillroll.runtime import materialize
 
-FILE = ("file_id", "object_key", "uploaded_at")
-OK = "ok"
-
-
-def parse_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``status``, raw ``header``, standard ``columns``, and ``records`` with null for missing cells.
-
-    The status is the first that applies of ``empty``, ``unreadable`` (an unclosed quote, or a record wider than the
-    header), ``duplicate_column``, ``no_date`` and ``ok``. Only ``ok`` files get a ``column_count`` and ``row_count``,
-    and only the others keep their ``body``.
-    """
-    lines = with_computed(files, "_lines", split_records(F.coalesce("body", F.lit(""))))
-    table = with_computed(lines, "_table", F.transform("_lines", split_fields)).withColumn("header", F.get("_table", 0))
-    named = with_computed(table, "columns", F.transform("header", column_name))
-
-    too_wide = F.array_max(F.transform("_table", F.array_size)) > F.size("header")
-    status = (
-        F.when(F.size("_lines") == 0, "empty")
-        .when(has_unclosed_quote(F.try_element_at("_lines", F.lit(-1))) | too_wide, "unreadable")
-        .when(F.size(F.array_distinct("columns")) < F.size("columns"), "duplicate_column")
-        .when(~F.array_contains("columns", "date"), "no_date")
-        .otherwise(OK)
-    )
-    records = F.transform(
-        F.slice("_table", 2, F.size("_table")),
-        lambda cells: F.transform(cells, lambda cell: F.when(~cell.isin(*MISSING_TOKENS), cell)),
-    )
-    is_ok = F.col("status") == OK
-    return with_computed(named, "status", status).select(
-        *FILE,
-        "status",
-        F.when(~is_ok, F.col("body")).alias("body"),
-        F.when(is_ok, F.size("header")).alias("column_count"),
-        F.when(is_ok, F.size("_table").cast("bigint") - 1).alias("row_count"),
-        "header",
-        "columns",
-        F.when(is_ok, records).alias("records"),
-    )
-
-
-def _usable(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == OK)
-
 
 def _positions(names: Column | str) -> Column:
     """Where each name stands among the file's columns, counted from 0; -1 if the file lacks it."""
     return F.transform(names, lambda name: (F.array_position("columns", name) - 1).cast("int"))
 
 
-def _records(files: DataFrame) -> DataFrame:
+def _records(pieces: DataFrame) -> DataFrame:
     """One row per record, with its ``row_no`` from 1 and its ``cells``."""
-    records = files.select("*", F.posexplode("records").alias("_index", "cells"))
-    return records.withColumn("row_no", F.col("_index").cast("bigint") + 1).drop("records", "_index")
+    records = pieces.selectExpr("*", "posexplode(records) AS (_index, cells)")
+    return records.selectExpr("*", "rows_before + _index + 1 AS row_no").drop("records", "rows_before", "_index")
 
 
-def records_by_name(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The records of all usable files as one table, with each of ``names`` bound by the file's own header."""
-    files = _usable(parsed).select("file_id", "records", _positions(F.lit(list(names))).alias("_at"))
+def records_by_name(pieces: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records of all files as one table, with each of ``names`` bound by the file's own header."""
+    bound = pieces.select("file_id", "rows_before", "records", _positions(F.lit(list(names))).alias("_at"))
     cells = [F.expr(f"get(cells, _at[{place}])").alias(name) for place, name in enumerate(names)]
-    return _records(files).select("file_id", "row_no", *cells)
+    return _records(bound).select("file_id", "row_no", *cells)
 
 
-def _column_cells(position: Column) -> Column:
-    """The non-missing cells of one column of a file."""
-    return F.filter(F.transform("records", lambda cells: F.get(cells, position)), lambda cell: cell.isNotNull())
-
-
-def _role(name: Column, has_words: Column) -> Column:
+def _role(name: Column, position: Column) -> Column:
     return (
         F.when(name == "date", "date")
         .when(name.isin(*ALWAYS_NUMERIC), "numeric")
-        .when(has_words, "text")
+        .when(F.array_contains("word_positions", position), "text")
         .otherwise("numeric")
     )
 
 
-def column_roles(parsed: DataFrame) -> DataFrame:
-    """One row per usable file and column, with its names, its counts and its ``role``.
+def column_roles(pieces: DataFrame) -> DataFrame:
+    """One row per file and column, with its names, its counts and its ``role``.
 
     The role is ``date``, ``numeric`` or ``text``. A single word makes a column text, in that file only.
     """
 
-    def describe(raw_name: Column, position: Column) -> Column:
-        cells = _column_cells(position)
+    def describe(name: Column, position: Column) -> Column:
+        cells = column_cells(position)
         return F.struct(
             (position + 1).alias("position"),
-            raw_name.alias("raw_name"),
-            F.get("columns", position).alias("column_name"),
-            (F.col("row_count") - F.size(cells)).alias("missing_count"),
-            F.size(F.filter(cells, is_number)).cast("bigint").alias("number_count"),
+            F.get("header", position).alias("raw_name"),
+            name.alias("column_name"),
+            _role(name, position).alias("role"),
+            (F.size("records") - F.size(cells)).alias("missing"),
+            F.size(F.filter(cells, is_number)).alias("numbers"),
         )
 
-    columns = _usable(parsed).select(*FILE, "row_count", F.inline(F.transform("header", describe)))
-    has_words = F.col("missing_count") + F.col("number_count") < F.col("row_count")
-    return columns.withColumn("role", _role(F.col("column_name"), has_words)).drop("row_count")
+    return (
+        pieces.select("file_id", "uploaded_at", F.inline(F.transform("columns", describe)))
+        .groupBy("file_id", "uploaded_at", "position", "raw_name", "column_name", "role")
+        .agg(F.sum("missing").alias("missing_count"), F.sum("numbers").alias("number_count"))
+    )
 
 
 def merged_schema(roles: DataFrame) -> DataFrame:
@@ -155,17 +103,16 @@ def cleaned_schema(layout: Layout = STANDARD_LAYOUT) -> StructType:
     return StructType.fromDDL(", ".join(columns))
 
 
-def clean_files(parsed: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """The surviving rows of all usable files, each file cleaned by its own columns and statistics.
+def clean_files(pieces: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """The surviving rows of all files, each file cleaned by its own columns and statistics.
 
-    ``parsed`` is read several times and should be materialised. The layout's columns come out under their names, as
-    null where a file lacks them. All others are kept in the maps ``other_numbers`` and ``other_texts``, so the
-    schema doesn't depend on what stores send. A numeric column of the layout that holds words is cleaned as text;
-    its numbers come out unrepaired and its text goes to ``other_texts``.
+    The layout's columns come out under their names, as null where a file lacks them. All others are kept in the maps
+    ``other_numbers`` and ``other_texts``, so the schema doesn't depend on what stores send. A numeric column of the
+    layout that holds words is cleaned as text; its numbers come out unrepaired and its text goes to ``other_texts``.
     """
     results = []
-    for files, groups in split_by_size(_usable(parsed), "file_id", F.sum("row_count")):
-        records = _records(_with_positions(files, layout))
+    for part, groups in split_by_size(pieces, "file_id", F.sum(F.size("records"))):
+        records = _records(_with_positions(part, layout))
         if groups.split:
             rows = materialize(_converted(records.repartition("file_id", "row_no"), layout))
         else:
@@ -174,21 +121,21 @@ def clean_files(parsed: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
     return _by_layout(reduce(DataFrame.unionByName, results), layout)
 
 
-def _with_positions(files: DataFrame, layout: Layout) -> DataFrame:
-    """Work out once per file which columns are numbers and which are text, and where each stands."""
+def _with_positions(pieces: DataFrame, layout: Layout) -> DataFrame:
+    """Work out once per piece which columns are numbers and which are text, and where each stands."""
 
     def role_of(name: Column, position: Column) -> Column:
-        has_words = F.exists(_column_cells(position), lambda cell: to_number(cell).isNull())
-        return F.when(name.isin(*layout.shielded), "shielded").otherwise(_role(name, has_words))
+        return F.when(name.isin(*layout.shielded), "shielded").otherwise(_role(name, position))
 
     def names_with(role: str) -> Column:
         return F.expr(f"filter(columns, (name, position) -> _roles[position] = '{role}')")
 
     return (
-        with_computed(files, "_roles", F.transform("columns", role_of))
+        pieces.withColumn("_roles", F.transform("columns", role_of))
         .withColumns({"number_names": names_with("numeric"), "text_names": names_with("text")})
         .select(
             *FILE,
+            "rows_before",
             "records",
             "number_names",
             "text_names",

@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, StringType, StructField
 
-from tillroll.runtime import materialize
-
-MAX_BROADCAST_BYTES = 32 * 2**20
+from tillroll.runtime import MAX_BROADCAST_BYTES, materialize
 
 
 def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -53,7 +51,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
         return f"16L + 8L * coalesce(array_size({field.name}), 0)" if isinstance(field.dataType, ArrayType) else "16L"
 
     (size,) = frame.selectExpr(f"coalesce(sum({' + '.join(map(width, frame.schema))}), 0)").first()
-    return size <= MAX_BROADCAST_BYTES
+    return size <= MAX_BROADCAST_BYTES.of(frame.sparkSession)
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:

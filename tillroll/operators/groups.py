@@ -15,12 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import as_lookup, hash_first, join_null_safe
-from tillroll.runtime import materialize
-
-# Session settings: the most rows of one group that a task takes whole, and the most oversized groups that are
-# singled out by name and get their summaries by broadcast.
-WHOLE_ROWS_SETTING, DEFAULT_WHOLE_ROWS = "spark.tillroll.groups.maxWholeRows", 200_000
-LISTED_GROUPS_SETTING, DEFAULT_LISTED_GROUPS = "spark.tillroll.groups.maxListed", 1_000
+from tillroll.runtime import MAX_LISTED_GROUPS, MAX_WHOLE_ROWS, materialize
 
 # Row numbers are unique within a group, so a block holds at most 2**14 rows. Two more levels of 25 bits each bound
 # the summaries of blocks, however sparse the 64-bit numbers are.
@@ -56,10 +51,7 @@ class Groups:
 
 def split_by_size(rows: DataFrame, key: str, size: Column) -> list[tuple[DataFrame, Groups]]:
     """The rows of the ordinary groups and, if there are any, of those whose aggregate ``size`` is over the limit."""
-    settings = rows.sparkSession.conf
-    whole_rows = int(settings.get(WHOLE_ROWS_SETTING, str(DEFAULT_WHOLE_ROWS)))
-    most_listed = int(settings.get(LISTED_GROUPS_SETTING, str(DEFAULT_LISTED_GROUPS)))
-
+    whole_rows, most_listed = MAX_WHOLE_ROWS.of(rows.sparkSession), MAX_LISTED_GROUPS.of(rows.sparkSession)
     oversized = rows.groupBy(key).agg(size.alias("_size")).where(F.col("_size") > whole_rows).select(key)
     listed = [row[key] for row in oversized.take(most_listed + 1)]
     if not listed:

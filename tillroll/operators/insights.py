@@ -12,10 +12,12 @@ from tillroll.functions.dates import parse_utc_stamp, utc_stamp
 from tillroll.functions.json import as_string, parse_object
 from tillroll.functions.keys import BRAND, document_key, document_title, insight_report
 from tillroll.functions.markdown import SECTIONS, styled_lines
+from tillroll.functions.text import remove
 from tillroll.operators.frames import latest, with_computed
 from tillroll.operators.metrics import product_store_days, product_totals
 from tillroll.operators.periods import PERIOD, REPORT, Calendar
 from tillroll.operators.ranking import top_k
+from tillroll.operators.report import period_report
 from tillroll.runtime import materialize
 
 OBJECT = ("bucket_name", "object_key")
@@ -23,6 +25,8 @@ VERSION_ORDER = ("written_at", "version_id")
 INSIGHT_FIELDS = ("report_type", "report_date", "generated_on", "llm_summary")
 
 _PRODUCT_MENTION = r"(?<!\p{L})(?i:product) (\d{1,18})(?!\d)"
+# The group holds an amount. The other branches use up ids, percentages and longer fractions, and leave it empty.
+_FIGURE = r"(?i:product|city) [\d.]+|[\d.]++%|\d++\.\d{3,}|(\d++(?:,\d{3})*+\.\d\d?)|\d+"
 
 
 def insight_json(generated_at: Column) -> Column:
@@ -151,3 +155,30 @@ def product_check(files: DataFrame, sales: DataFrame) -> DataFrame:
         .join(periods, list(REPORT), "left")
         .selectExpr("version_id", "product_id", "mention_count", verdict)
     )
+
+
+def figure_check(files: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every amount that a narrative quotes, with its ``mention_count`` and a ``verdict`` from the period's report.
+
+    An amount has one or two decimals and is neither an id nor a percentage. It is ``supported`` if one of the
+    report's values rounds to it, whatever the sign; otherwise ``unsupported``, or ``unknown_period``.
+    """
+    quoted = F.regexp_extract_all(F.translate("llm_summary", "*`", ""), F.lit(_FIGURE), 1)
+    mentions = (
+        _narratives(files)
+        .select("version_id", *REPORT, F.explode(quoted).alias("figure"))
+        .where("figure <> ''")
+        .groupBy("version_id", *REPORT, remove("figure", ",").alias("figure"))
+        .agg(F.count("*").alias("mention_count"))
+    )
+    spellings = "array(string(abs(value)), string(round(abs(value), 1)))"
+    shown = (
+        period_report(sales, Calendar.spanning(sales))
+        .groupBy(*REPORT)
+        .agg(F.expr(f"flatten(collect_list({spellings})) AS figures"))
+    )
+    verdict = """CASE WHEN figures IS NULL THEN 'unknown_period' WHEN array_contains(figures, figure) THEN 'supported'
+                      ELSE 'unsupported' END AS verdict"""
+    # A report has under fifty values, so the calendar bounds the broadcast.
+    checked = mentions.join(F.broadcast(shown), list(REPORT), "left")
+    return checked.selectExpr("version_id", "figure", "mention_count", verdict)

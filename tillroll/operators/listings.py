@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import keys
 from tillroll.functions.dates import time_literal
 from tillroll.functions.text import remove
-from tillroll.operators.frames import joined_in_order
+from tillroll.operators.frames import as_lookup, joined_in_order
 from tillroll.operators.groups import Groups, per_group
 from tillroll.operators.periods import MONTHLY, REPORT, WEEKLY
 from tillroll.operators.ranking import number_rows
@@ -146,3 +146,33 @@ def reconcile_reports(objects: DataFrame, brand: str = keys.BRAND) -> DataFrame:
                     ELSE 'complete' END AS status""",
         )
     )
+
+
+def reconcile_uploads(objects: DataFrame, announced: DataFrame) -> DataFrame:
+    """Every raw upload with its ``cleaned_files``, and a ``status`` that says whether its sales reached the table.
+
+    The status is ``cleaned``, ``stale`` (sent again since it was cleaned), ``failed`` (among the ``announced``
+    objects, but without a cleaned file) or ``unnoticed``.
+    """
+    key = F.col("object_key")
+    is_upload = key.startswith(keys.RAW_FOLDER) & ~key.endswith("/")
+    uploads = objects.where(is_upload).withColumn("name", keys.upload_name(key))
+    outputs = (
+        data_files(objects)
+        .groupBy("bucket_name", keys.cleaned_from(key).alias("name"))
+        .agg(F.count("*").alias("files"), F.max("last_modified").alias("cleaned_at"))
+    )
+    notices = announced.where(is_upload).selectExpr("bucket_name", "object_key", "true AS noticed")
+    return (
+        uploads.join(as_lookup(outputs), ["bucket_name", "name"], "left")
+        .join(notices.distinct(), ["bucket_name", "object_key"], "left")
+        .selectExpr(
+            "bucket_name",
+            "object_key",
+            "last_modified AS uploaded_at",
+            "coalesce(files, 0) AS cleaned_files",
+            "cleaned_at",
+            """CASE WHEN cleaned_at >= last_modified THEN 'cleaned' WHEN cleaned_at IS NOT NULL THEN 'stale'
+                    WHEN noticed THEN 'failed' ELSE 'unnoticed' END AS status""",
+        )
+    )

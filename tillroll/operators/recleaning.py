@@ -81,7 +81,7 @@ def _settle_in_task(counts: DataFrame) -> DataFrame:
 
     known = F.when(F.col("value").isNotNull(), F.struct("value", "weight"))
     collected = counts.groupBy(UPLOAD).agg(F.collect_list(known).alias("counts"))
-    return collected.select(UPLOAD, settle("counts.value", "counts.weight").alias("outcome")).select(UPLOAD, "outcome.*")
+    return collected.withColumn("outcome", settle("counts.value", "counts.weight")).select(UPLOAD, "outcome.*")
 
 
 def _settle_across_tasks(counts: DataFrame, groups: Groups) -> DataFrame:

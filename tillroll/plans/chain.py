@@ -38,7 +38,7 @@ class ChainRun(NamedTuple):
 
 
 class Chain:
-    """One bucket with its sales table, exports, insights, ``documents`` and ``outbox``."""
+    """One bucket with its sales table, exports, insights, documents and ``outbox``."""
 
     def __init__(self, spark: SparkSession, bucket: str, bucket_name: str, table_name: str | None = None) -> None:
         self.table = SalesTable(spark, f"{bucket}/{CLEANED_FOLDER}", table_name, schema=StructType.fromDDL(SALES_SCHEMA))
@@ -69,7 +69,7 @@ class Chain:
         cleaned = clean_sales(uploads, STANDARD_LAYOUT.shielding(IDS_AND_FLAG))
         self.table.append_missing(self._conformed(cleaned.withColumn("loaded_at", time_literal(now))), ROW)
         reports = run_reports(self.table.read(), self._bucket, REPORT_TYPES, narrators, now)
-        documents = run_documents(self._spark, self._bucket, f"{self._bucket}/documents", self._bucket_name)
+        documents = run_documents(self._spark, self._bucket, self._bucket, self._bucket_name)
         digest = run_digest(documents.listing(reports.narratives), f"{self._bucket}/outbox", now)
         return ChainRun(reports, documents, digest)
 

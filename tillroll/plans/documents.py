@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_named_in
 from tillroll.functions.keys import BRAND, INSIGHT_FOLDER
 from tillroll.functions.markdown import document_text
+from tillroll.operators.frames import latest
 from tillroll.operators.insights import OBJECT, VERSION_ORDER, build_documents, explode_lines
 from tillroll.operators.periods import REPORT, REPORT_TYPES
+from tillroll.sources.files import write_files
 from tillroll.sources.folders import Folder
+from tillroll.sources.pdf import render_pdf
 from tillroll.sources.store import Store
 from tillroll.sources.uploads import read_insight_files
 
@@ -52,15 +56,29 @@ class DocumentStore:
 
     def listing(self, reports: DataFrame) -> DataFrame:
         """The documents of some reports as a listing of objects, from which a digest can be built."""
-        documents = self._store.read().where("status = 'ok'").join(reports, list(REPORT), "left_semi")
-        return documents.groupBy("bucket_name", F.col("document_key").alias("object_key")).agg(
-            F.max("written_at").alias("last_modified")
-        )
+        documents = self._by_document_key().join(reports, list(REPORT), "left_semi")
+        return documents.selectExpr("bucket_name", "document_key AS object_key", "written_at AS last_modified")
+
+    def write_pdfs(self, bucket: str, bucket_name: str) -> int:
+        """Write each document of a bucket to its key below the folder ``bucket``, and return their number."""
+
+        @F.arrow_udf("binary")
+        def pdf(titles: pa.Array, lines: pa.Array) -> pa.Array:
+            return pa.array(map(render_pdf, titles.to_pylist(), lines.to_pylist()), pa.binary())
+
+        documents = self._by_document_key().where(F.col("bucket_name") == bucket_name)
+        files = documents.select(F.col("document_key").alias("object_key"), pdf("title", "lines").alias("body"))
+        return write_files(files, bucket)
+
+    def _by_document_key(self) -> DataFrame:
+        """Oddly named insights can lead to the same document, which then comes from the newest."""
+        return latest(self._store.read().where("status = 'ok'"), ["bucket_name", "document_key"], VERSION_ORDER)
 
 
 def run_documents(spark: SparkSession, bucket: str, output: str, bucket_name: str, brand: str = BRAND) -> DocumentStore:
-    """Build the documents for the insight files in the folder ``bucket``, and store them in ``output``."""
-    documents = DocumentStore(spark, output, brand)
+    """Turn the insight files in the folder ``bucket`` into ``output/documents`` and ``output/pdf-reports``."""
+    documents = DocumentStore(spark, f"{output}/documents", brand)
     if (Folder(spark, bucket) / INSIGHT_FOLDER).exists():
         documents.publish(read_insight_files(spark, bucket, bucket_name))
+        documents.write_pdfs(output, bucket_name)
     return documents

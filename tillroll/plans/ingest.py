@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.keys import CLEANED_FOLDER
 from tillroll.functions.money import exact_sum
 from tillroll.operators.cleaning import STANDARD_LAYOUT, Layout
-from tillroll.operators.csv_uploads import FILE, OK, clean_files, cleaned_schema, parse_files
-from tillroll.runtime import materialize
+from tillroll.operators.csv_parsing import ParsedFiles, parse_files
+from tillroll.operators.csv_uploads import clean_files, cleaned_schema
 from tillroll.sources.files import write_files
 from tillroll.sources.sales_table import SalesTable
 from tillroll.sources.tables import read_partitioned
@@ -34,12 +34,14 @@ class UploadLog:
         """The files that have no status yet."""
         return files.join(self.statuses(), "file_id", "left_anti")
 
-    def record(self, parsed: DataFrame) -> None:
-        """Copy each rejected file to ``rejected/<status>/<file_id>.csv``, then write every file's status."""
-        copy_key = F.format_string("%s/%d.csv", "status", "file_id")
-        write_files(parsed.where(F.col("status") != OK).withColumn("object_key", copy_key), self.rejected_path)
-        statuses = parsed.select(*FILE, "status", "column_count", "row_count")
-        statuses.hint("rebalance").write.mode("append").parquet(self.status_path)
+    def record(self, parsed: ParsedFiles) -> None:
+        """Copy each rejected file to ``rejected/<status>/<file_id>.csv``, then write every file's status.
+
+        A large file is copied as numbered blocks, which give the original when they are joined.
+        """
+        key = F.expr("concat_ws('.', concat(status, '/', file_id), 'csv', lpad(block_no, 8, '0'))")
+        write_files(parsed.rejected.withColumn("object_key", key), self.rejected_path)
+        parsed.statuses.hint("rebalance").write.mode("append").parquet(self.status_path)
 
 
 class Ingestion:
@@ -58,8 +60,8 @@ class Ingestion:
 
     def ingest(self, files: DataFrame) -> None:
         """Validate, clean and append the files that have no status yet."""
-        parsed = materialize(parse_files(self.log.unseen(files)))
-        self.table.append_missing(clean_files(parsed, self._layout), ["file_id", "row_no"])
+        parsed = parse_files(self.log.unseen(files))
+        self.table.append_missing(clean_files(parsed.pieces, self._layout), ["file_id", "row_no"])
         self.log.record(parsed)
 
     def receipts(self) -> DataFrame:

@@ -32,7 +32,7 @@ class TopSellerReports:
         return read_partitioned(self.spark, self.path, SCHEMA).select(*PERIOD, "rank", "product_id", "total_sales")
 
     def refresh(self, sales: DataFrame, new_sales: DataFrame) -> TouchedPeriods:
-        """Recompute the periods that ``new_sales`` touch from ``sales``, which includes them. Others stay as they are."""
+        """Recompute only the periods that ``new_sales`` touch, from ``sales``, which includes them."""
         calendar = Calendar(self.anchor, last_day=None)
         touched = TouchedPeriods.by(new_sales, calendar)
         if touched:

@@ -52,7 +52,8 @@ def _as_doubles(names: tuple[str, ...]) -> str:
 
 CLEAN_UPLOADS = f"WITH {cleaned_rows(keep_ids=False)} SELECT * REPLACE ({_as_doubles(_IDS + _MEASURES)}) FROM survivors"
 
-CLEAN_UPLOADS_KEEP_IDS = f"WITH {cleaned_rows(keep_ids=True)} SELECT * REPLACE ({_as_doubles(_MEASURES)}) FROM survivors"
+CLEAN_UPLOADS_KEEP_IDS = f"""WITH {cleaned_rows(keep_ids=True)}
+SELECT * REPLACE ({_as_doubles(_MEASURES)}) FROM survivors"""
 
 PARSE_UPLOAD_DATES = f"WITH {_STEPS} SELECT source_file, row_no, parsed_at FROM timed"
 

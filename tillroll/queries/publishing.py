@@ -56,6 +56,11 @@ def check_narrative_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.product_check(_insight_bodies(spark, data_dir), read_table(spark, data_dir, "sales_history"))
 
 
+def check_narrative_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the amounts that narratives quote against the tables that the model was given."""
+    return insights.figure_check(_insight_bodies(spark, data_dir), read_table(spark, data_dir, "sales_history"))
+
+
 def build_report_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn each current insight into a titled, styled document, and store it."""
     documents = DocumentStore(spark, f"{output or scratch_folder(spark, 'documents')}/documents")

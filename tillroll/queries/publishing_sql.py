@@ -150,6 +150,21 @@ LEFT JOIN (SELECT report_type, report_date, product_id, 'ranked' AS as_ranked FR
            UNION SELECT report_type, report_date, product_id, 'ranked' FROM co_purchase_days)
     USING (report_type, report_date, product_id)"""
 
+CHECK_NARRATIVE_FIGURES = rf"""WITH {INSIGHTS}, {REPORTS},
+phrases AS (
+    SELECT version_id, report_type, report_date,
+           unnest(regexp_extract_all(regexp_replace(llm_summary, '[*`]', '', 'g'),
+                                     '(?i)((product|city) )?\d+(,\d{{3}})*(\.\d+)?%?')) AS phrase
+    FROM insights),
+mentions AS (
+    SELECT version_id, report_type, report_date, replace(phrase, ',', '') AS figure, count(*) AS mention_count
+    FROM phrases WHERE regexp_full_match(phrase, '[\d,]+\.\d\d?') GROUP BY ALL)
+SELECT version_id, figure, mention_count,
+       CASE WHEN count(section) = 0 THEN 'unknown_period'
+            WHEN bool_or(figure::DECIMAL(30, 2) = abs(if(figure LIKE '%._', round(value, 1), value))) THEN 'supported'
+            ELSE 'unsupported' END AS verdict
+FROM mentions LEFT JOIN sections USING (report_type, report_date) GROUP BY version_id, figure, mention_count"""
+
 BUILD_REPORT_DOCUMENTS = f"""WITH {INSIGHTS},
 contents AS (
     SELECT version_id, string_agg(if(kind = 'bullet', '• ', '') || text, chr(10) ORDER BY line_no) AS content

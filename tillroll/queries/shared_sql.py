@@ -8,7 +8,8 @@ def trimmed(text: str) -> str:
 
 
 def title_cased(text: str) -> str:
-    return rf"""array_to_string([upper(run[1]) || run[2:] FOR run IN regexp_extract_all(lower({text}), '\pL+|\PL+')], '')"""
+    runs = rf"regexp_extract_all(lower({text}), '\pL+|\PL+')"
+    return f"array_to_string([upper(run[1]) || run[2:] FOR run IN {runs}], '')"
 
 
 def is_number(text: str) -> str:
@@ -30,7 +31,8 @@ def ranked(by: str, measure: str, key: str) -> str:
     return f"row_number() OVER ({partition} ORDER BY {measure} DESC NULLS LAST, {key} NULLS LAST)"
 
 
-FOLDER_DAY = r"CASE WHEN regexp_full_match(dt, '\d{4}-\d\d?-\d\d?') AND dt NOT LIKE '0000%' THEN try_cast(dt AS DATE) END"
+FOLDER_DAY = r"""CASE WHEN regexp_full_match(dt, '\d{4}-\d\d?-\d\d?') AND dt NOT LIKE '0000%'
+                      THEN try_cast(dt AS DATE) END"""
 
 SALES = f"""
 sales AS (
@@ -86,7 +88,8 @@ def half_even(numerator: str, denominator: str) -> str:
 
 def _quadrupled_quantile(values: str, quarters: int) -> str:
     position = f"({quarters} * (len({values}) - 1))"
-    return f"(4 - {position} % 4) * {values}[{position} // 4 + 1] + {position} % 4 * {values}[({position} + 3) // 4 + 1]"
+    below, above = f"{values}[{position} // 4 + 1]", f"{values}[({position} + 3) // 4 + 1]"
+    return f"(4 - {position} % 4) * {below} + {position} % 4 * {above}"
 
 
 # From cells(upload, row_no, column_name, cell) to their repaired values. Numbers are whole millionths.

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.operators import csv_uploads, loads
+from tillroll.operators import csv_uploads, listings, loads
+from tillroll.operators.csv_parsing import parse_files
 from tillroll.operators.frames import decimals_as_doubles
+from tillroll.operators.notices import notice_records
 from tillroll.plans.catalog import run_catalog_refresh
 from tillroll.plans.ingest import UploadLog
 from tillroll.plans.loading import LatestLoads, load_sales
@@ -19,28 +20,25 @@ from tillroll.sources.tables import listing_by_core, read_partitioned, read_tabl
 _NEW_YEAR = datetime(2024, 1, 1)
 
 
-def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_uploads.parse_files(spread(read_table(spark, data_dir, "upload_files")))
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "upload_files"))
 
 
 def upload_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate every uploaded CSV file without loading it, and set the unusable ones aside."""
     log = UploadLog(spark, f"{output or scratch_folder(spark, 'uploads')}/validation")
-    files = log.unseen(spread(read_table(spark, data_dir, "upload_files")))
-    log.record(materialize(csv_uploads.parse_files(files).drop("records")))
+    log.record(parse_files(log.unseen(_files(spark, data_dir))))
     return log.statuses().drop("uploaded_at")
 
 
 def infer_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise each upload's header, and decide which of its columns are numeric and which are text."""
-    return csv_uploads.column_roles(_parsed_files(spark, data_dir)).select(
-        "file_id", "position", "raw_name", "column_name", "role", "missing_count", "number_count"
-    )
+    return csv_uploads.column_roles(parse_files(_files(spark, data_dir)).pieces).drop("uploaded_at")
 
 
 def merge_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive one schema from all uploads, and show where layouts and types drift."""
-    return csv_uploads.merged_schema(csv_uploads.column_roles(_parsed_files(spark, data_dir)))
+    return csv_uploads.merged_schema(csv_uploads.column_roles(parse_files(_files(spark, data_dir)).pieces))
 
 
 def write_sales_partitions(
@@ -71,6 +69,12 @@ def register_sales_partitions(spark: SparkSession, data_dir: str, output: str |
     )
 
 
+def reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the uploads whose sales never reached the day folders, and whether the cleaner was told about them."""
+    announced = notice_records(spread(read_table(spark, data_dir, "storage_events").select("payload")))
+    return listings.reconcile_uploads(read_table(spark, data_dir, "bucket_objects"), announced)
+
+
 def replace_resent_files(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = _NEW_YEAR
 ) -> DataFrame:

@@ -7,12 +7,33 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.folders import Folder
 
 
+class Limit(NamedTuple):
+    """A size at which the jobs change their method, never their result. It can be set on the session."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# The most rows of one upload or bucket that a task takes whole.
+MAX_WHOLE_ROWS = Limit("spark.tillroll.groups.maxWholeRows", 200_000)
+# The most oversized groups that are singled out by name and get their summaries by broadcast.
+MAX_LISTED_GROUPS = Limit("spark.tillroll.groups.maxListed", 1_000)
+# The largest lookup table that is broadcast.
+MAX_BROADCAST_BYTES = Limit("spark.tillroll.lookups.maxBroadcastBytes", 32 * 2**20)
+# CSV files beyond this size are parsed in blocks of about this size.
+CSV_BLOCK_BYTES = Limit("spark.tillroll.csv.blockBytes", 4 * 2**20)
+
+
 def build_session(
     name: str = "tillroll", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

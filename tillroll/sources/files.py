@@ -1,10 +1,11 @@
 """Whole files as rows. A file's ``object_key`` is its path below the folder.
 
-Spark passes over names that start with ``_`` or ``.``, and a file must be smaller than 2 GiB.
+Spark passes over names that start with ``_`` or ``.``. A ``body`` holds up to 2 GiB; see ``in_blocks`` for more.
 """
 
 from __future__ import annotations
 
+import io
 import posixpath
 import re
 import uuid
@@ -80,6 +81,42 @@ def empty_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame
     )
 
 
+def _read_lines(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """The whole lines that begin between two offsets."""
+    with io.BufferedReader(file) as reader:
+        if start:
+            reader.seek(start - 1)
+            reader.readline()
+        text = reader.read(max(end - reader.tell(), 0))
+        return text + reader.readline() if text and not text.endswith(b"\n") else text
+
+
+def in_blocks(files: DataFrame, folder: str, block_bytes: int) -> DataFrame:
+    """Replace each file beyond ``block_bytes`` by blocks of whole lines, which separate tasks read.
+
+    ``files`` comes from ``read_files`` or ``watch_files``. ``block_no`` counts from 0 and is null for a whole file.
+    """
+    uri = Folder(files.sparkSession, folder).uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = _file_system(uri)
+        for batch in batches:
+            for place, row in enumerate(batch.select(["object_key", "block_no"]).to_pylist()):
+                file = file_system.open_input_file(posixpath.join(root, row["object_key"]))
+                body = _read_lines(file, row["block_no"] * block_bytes, (row["block_no"] + 1) * block_bytes)
+                yield batch.take([place]).append_column("body", pa.array([body]))
+
+    is_large = F.col("size_bytes") > block_bytes
+    numbers = F.expr(f"explode(sequence(0, int((size_bytes - 1) div {block_bytes})))")
+    ranges = files.where(is_large).drop("body").withColumn("block_no", numbers)
+    blocks = (
+        ranges.repartition(files.sparkSession.sparkContext.defaultParallelism, "object_key", "block_no")
+        .mapInArrow(read, f"{ranges.schema.toDDL()}, body binary")
+        .withColumn("body", F.col("body").cast("string"))
+    )
+    return files.where(~is_large).unionByName(blocks, allowMissingColumns=True)
+
+
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``body`` to ``folder/object_key`` from the executors, and return the number of files.
 

@@ -88,7 +88,7 @@ class TemplateNarrator:
             "Strategic Recommendations": [f"Keep product {product} in stock, above all in city {city}."],
         }
         text = "\n\n".join(
-            "\n".join([f"### {heading}", *(f"- {line}" for line in lines[: self.max_bullets] or ["Nothing to report."])])
+            "\n- ".join([f"### {heading}", *(lines[: self.max_bullets] or ["Nothing to report."])])
             for heading, lines in sections.items()
         )
         if len(text) > _CHARACTERS_PER_TOKEN * request.max_tokens:

@@ -1,0 +1,72 @@
+"""A document's title and styled lines as a plain PDF.
+
+It uses the built-in Helvetica, so characters outside Western European text, such as emoji, are left out.
+"""
+
+from __future__ import annotations
+
+import textwrap
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import accumulate
+from typing import NamedTuple
+
+
+class Style(NamedTuple):
+    font_size: int
+    indent: int
+    line_height: int
+
+
+# Sizes in points, on an A4 page.
+PAGE_WIDTH, PAGE_HEIGHT, MARGIN = 595, 842, 50
+STYLES = {
+    "title": Style(16, 0, 30),
+    "heading": Style(13, 0, 20),
+    "subheading": Style(11, 5, 16),
+    "bullet": Style(10, 15, 12),
+    "section bullet": Style(10, 35, 12),
+    "blank": Style(10, 0, 10),
+    "rule": Style(10, 0, 0),
+}
+_CHARACTER_WIDTH = 0.52
+
+
+def _rows(title: str, lines: Iterable[Mapping]) -> Iterator[tuple[Style, str]]:
+    for line in [{"kind": "title", "text": title}, *lines]:
+        is_bullet = line["kind"] == "bullet"
+        style = STYLES["section bullet" if is_bullet and line["in_section"] else line["kind"]]
+        width = int((PAGE_WIDTH - 2 * MARGIN - style.indent) / (style.font_size * _CHARACTER_WIDTH))
+        hanging = {"initial_indent": "• ", "subsequent_indent": "  "} if is_bullet else {}
+        yield from ((style, row) for row in textwrap.wrap(line["text"], width, **hanging) or [""])
+
+
+def _pages(rows: Iterable[tuple[Style, str]]) -> list[str]:
+    pages, used = [""], 0
+    for style, text in rows:
+        if used + style.line_height > PAGE_HEIGHT - 2 * MARGIN:
+            pages, used = [*pages, ""], 0
+        x, y = MARGIN + style.indent, PAGE_HEIGHT - MARGIN - used - style.font_size
+        pages[-1] += f"BT /F {style.font_size} Tf {x} {y} Td <{text.encode('cp1252', 'ignore').hex()}> Tj ET\n"
+        used += style.line_height
+    return pages
+
+
+def render_pdf(title: str, lines: Iterable[Mapping]) -> bytes:
+    """The PDF file for lines with ``kind``, ``text`` and ``in_section``. Long lines wrap, and full pages break."""
+    pages = _pages(_rows(title, lines))
+    numbers = range(4, 4 + 2 * len(pages), 2)
+    objects = [
+        "<< /Type /Catalog /Pages 2 0 R >>",
+        f"<< /Type /Pages /Count {len(pages)} /Kids [{' '.join(f'{number} 0 R' for number in numbers)}]"
+        f" /MediaBox [0 0 {PAGE_WIDTH} {PAGE_HEIGHT}] /Resources << /Font << /F 3 0 R >> >> >>",
+        "<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>",
+    ]
+    for number, content in zip(numbers, pages):
+        objects.append(f"<< /Type /Page /Parent 2 0 R /Contents {number + 1} 0 R >>")
+        objects.append(f"<< /Length {len(content)} >>\nstream\n{content}\nendstream")
+
+    parts = ["%PDF-1.4\n", *(f"{number} 0 obj\n{body}\nendobj\n" for number, body in enumerate(objects, 1))]
+    *starts, end = accumulate(map(len, parts))
+    index = f"xref\n0 {len(parts)}\n0000000000 65535 f \n" + "".join(f"{start:010} 00000 n \n" for start in starts)
+    trailer = f"trailer\n<< /Size {len(parts)} /Root 1 0 R >>\nstartxref\n{end}\n%%EOF\n"
+    return "".join([*parts, index, trailer]).encode("ascii")

@@ -8,18 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.csv import MISSING_TOKENS
+from tillroll.functions.csv import or_missing
 from tillroll.functions.keys import INSIGHT_FOLDER
 from tillroll.functions.text import WHITE_SPACE
-from tillroll.sources.files import empty_files, read_files, watch_files
+from tillroll.runtime import CSV_BLOCK_BYTES
+from tillroll.sources.files import empty_files, in_blocks, read_files, watch_files
 from tillroll.sources.tables import SCHEMAS
 
 
-def _as_uploads(files: DataFrame) -> DataFrame:
-    return files.select(
+def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
+    return in_blocks(files, folder, CSV_BLOCK_BYTES.of(files.sparkSession)).select(
         F.xxhash64("object_key", "last_modified").alias("file_id"),
         "object_key",
         F.col("last_modified").alias("uploaded_at"),
+        "block_no",
         "body",
     )
 
@@ -44,16 +46,16 @@ def read_listed_files(folder: str, manifest: DataFrame) -> DataFrame:
 
 
 def read_uploads(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
-    """The CSV files below a folder, one row each. Those uploaded before ``since`` may be left out.
+    """The CSV files below a folder, the large ones in blocks. Those from before ``since`` may be left out.
 
     A file that is sent again has a new time, and so a new ``file_id``.
     """
-    return _as_uploads(read_files(spark, folder, since=since).unionByName(empty_files(spark, folder)))
+    return _as_uploads(read_files(spark, folder, since=since).unionByName(empty_files(spark, folder)), folder)
 
 
 def watch_uploads(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The non-empty CSV files that appear below a folder under a new name, as a stream."""
-    return _as_uploads(watch_files(spark, folder, max_files=max_files))
+    return _as_uploads(watch_files(spark, folder, max_files=max_files), folder)
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -72,8 +74,8 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
 def read_standard_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of any size as standard-layout upload rows, with null for the columns that they lack.
 
-    Unlike ``read_uploads`` this splits a file among tasks, so all files must have the same header and no line breaks
-    inside quotes. ``row_no`` is the byte offset of a row's split plus its place in the split, which keeps file order.
+    This is Spark's own reader, so all files must have the same header and no line breaks inside quotes.
+    ``row_no`` is the byte offset of a row's split plus its place in the split, which keeps file order.
     """
     raw = spark.read.options(header=True, escape='"', enforceSchema=False).csv(path)
     placed = normalize_columns(
@@ -87,8 +89,7 @@ def read_standard_csv(spark: SparkSession, path: str) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("_split", "_file").orderBy("_read_as"))
 
     def cell(name: str) -> Column:
-        text = F.col(name) if name in placed.columns else F.lit(None).cast("string")
-        return F.when(~text.isin(*MISSING_TOKENS), text).alias(name)
+        return (or_missing(F.col(name)) if name in placed.columns else F.lit(None).cast("string")).alias(name)
 
     cells = map(cell, StructType.fromDDL(SCHEMAS["upload_rows"]).names[2:])
     return placed.select(F.col("_file").alias("source_file"), (F.col("_split") + place).alias("row_no"), *cells)
