@@ -173,7 +173,13 @@ def notice(*objects: tuple[str | None, object]) -> str:
 
 
 def storage_events(pick: random.Random) -> list[dict]:
-    encoded = ("retail-cleaned-data/dt%3D2024-04-04/a.csv", "raw%2Fcaf%C3%A9+1%2B2%2541", "llm-insights/100%/%zz%4", 7, None)
+    encoded = (
+        "retail-cleaned-data/dt%3D2024-04-04/a.csv",
+        "raw%2Fcaf%C3%A9+1%2B2%2541",
+        "llm-insights/100%/%zz%4",
+        7,
+        None,
+    )
     payloads = [notice((bucket, key)) for bucket in ("a", "b", None) for key in (*encoded, *OBJECT_KEYS[:12])]
     payloads += [notice(("a", "raw/1"), ("a", None), ("c", encoded[0])), payloads[0][:-3], payloads[0] + "x"]
     payloads += [None, "{}", '{"Records": []}', '{"Records": {}}', '{"Records": [null, 1, {"s3": "x"}]}']
@@ -196,7 +202,10 @@ def model_calls(pick: random.Random) -> list[dict]:
             "run_id": pick.randrange(3),
             "bucket_name": pick.choice("abcdex"),
             **pick.choice(
-                ({"report_type": "weekly", "report_date": "2024-01-03"}, {"report_type": "monthly", "report_date": "2024-01"})
+                (
+                    {"report_type": "weekly", "report_date": "2024-01-03"},
+                    {"report_type": "monthly", "report_date": "2024-01"},
+                )
             ),
             "model_rank": pick.randint(1, 3),
             "called_at": START + timedelta(seconds=pick.choice((0, 1, 2, 2.25, 9))),
@@ -225,7 +234,12 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
             for number, body in enumerate(CSV_BODIES * 2)
         ],
         "bucket_objects": [
-            {"bucket_name": bucket, "object_key": key, "size_bytes": pick.randrange(9), "last_modified": pick.choice(times)}
+            {
+                "bucket_name": bucket,
+                "object_key": key,
+                "size_bytes": pick.randrange(9),
+                "last_modified": pick.choice(times),
+            }
             for bucket in "abcdef"
             for key in OBJECT_KEYS
             if pick.random() < 0.8

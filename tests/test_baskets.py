@@ -24,7 +24,12 @@ def random_baskets(seed):
 
 def as_sales(spark, sets):
     rows = [sale("2024-04-04", product, store_id=store) for store, products in enumerate(sets) for product in products]
-    ignored = [sale("2024-04-04", 900, 0), sale("2024-04-04", None), sale("2024-04-04", 900, store_id=None), sale("?", 900)]
+    ignored = [
+        sale("2024-04-04", 900, 0),
+        sale("2024-04-04", None),
+        sale("2024-04-04", 900, store_id=None),
+        sale("?", 900),
+    ]
     return frame(spark, "sales_history", rows + rows[::7] + ignored)
 
 
@@ -44,14 +49,18 @@ def test_tiles_find_the_best_partners_and_the_strong_pairs(spark, monkeypatch, c
         ranks[product] += 1
         if ranks[product] <= 3:
             best.append((product, partner, shared[product, partner], ranks[product]))
-    assert tuples(top_k(tiled.best_partner_candidates(3), ["product_id"], "shared_days", "partner_id", 3)) == sorted(best)
+    assert tuples(top_k(tiled.best_partner_candidates(3), ["product_id"], "shared_days", "partner_id", 3)) == sorted(
+        best
+    )
 
     strong = [(*sorted(pair), count) for *pair, count in tuples(tiled.strong_pairs(2))]
     assert_same_rows(strong, [(a, b, count) for (a, b), count in shared.items() if a < b and count >= 2])
 
 
 def test_one_huge_basket_is_not_quadratic(spark):
-    huge = spark.range(200_000).selectExpr("'2024-04-04' AS dt", "0L AS store_id", "id AS product_id", "1.00 AS sale_amount")
+    huge = spark.range(200_000).selectExpr(
+        "'2024-04-04' AS dt", "0L AS store_id", "id AS product_id", "1.00 AS sale_amount"
+    )
     sales = huge.union(huge.where("product_id >= 199998").replace(0, 1, "store_id"))
     pairs = baskets.co_purchase_pairs(sales, k=2).where("product_id IN (0, 1, 5, 199999)")
     assert tuples(pairs, "product_id", "rank", "partner_id", "shared_days") == [
@@ -84,6 +93,8 @@ def test_frequent_sets_match_counting_all_subsets(spark):
     pick = random.Random(2)
     sets = [set(pick.choices(range(7, 19), k=pick.randint(1, 7))) for _ in range(194)] + [set(range(8, 15))] * 6
     counts = Counter(part for products in sets for size in range(2, 8) for part in combinations(sorted(products), size))
-    expected = [(",".join(map(str, part)), len(part), count, count / 200) for part, count in counts.items() if count >= 6]
+    expected = [
+        (",".join(map(str, part)), len(part), count, count / 200) for part, count in counts.items() if count >= 6
+    ]
     assert max(row[1] for row in expected) == 7
     assert_same_rows(tuples(baskets.frequent_product_sets(as_sales(spark, sets), min_support=0.03)), expected)

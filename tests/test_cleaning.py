@@ -116,7 +116,9 @@ def test_fences_match_brute_force(spark, awkward_dir, any_group_size):
     for upload, records in by_upload(awkward.tables()["upload_rows"]).items():
         for column in sorted(awkward.NUMERIC):
             values = known_numbers(records, column)
-            expected.append((upload, column, len(values), *(map(float, brute_force.fences(values)) if values else [None] * 4)))
+            expected.append(
+                (upload, column, len(values), *(map(float, brute_force.fences(values)) if values else [None] * 4))
+            )
     assert tuples(cleaning.outlier_fences(spark, awkward_dir)) == expected
 
 
@@ -162,7 +164,9 @@ def test_a_file_that_is_split_among_tasks_keeps_its_order(spark, tmp_path):
     for name in "ab":
         (tmp_path / f"{name}.csv").write_text("Date,Product Id\n" + "".join(f"NA,{line}\n" for line in range(3000)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        rows = read_standard_csv(spark, str(tmp_path)).select("source_file", "row_no", F.col("product_id").cast("int"), "dt")
+        rows = read_standard_csv(spark, str(tmp_path)).select(
+            "source_file", "row_no", F.col("product_id").cast("int"), "dt"
+        )
         read = tuples(rows)
     assert [row[2:] for row in read] == [(line, None) for line in range(3000)] * 2
     assert len({row[:2] for row in read}) == 6000

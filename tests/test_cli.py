@@ -35,7 +35,10 @@ def inbox(tmp_path):
 def test_the_jobs_read_each_others_output(run, inbox, tmp_path, flags, leader):
     assert run("ingest", "--input", inbox, "--output", tmp_path, *flags) == {"ok": 1}
     sales = tmp_path / "retail-cleaned-data"
-    assert run("report", "--sales", sales, "--output", tmp_path, "--mode", "weekly", "monthly") == {"periods": 3, "narrated": 3}
+    assert run("report", "--sales", sales, "--output", tmp_path, "--mode", "weekly", "monthly") == {
+        "periods": 3,
+        "narrated": 3,
+    }
     assert files_below(tmp_path / "actual-sales")["weekly/actual_2024-04-10.csv"].endswith(b"\n" + leader + b",2.50")
     assert run("documents", "--input", tmp_path, "--output", tmp_path) == {"ok": 3}
     digest = ["digest", "--input", tmp_path, "--from-files", "--output", tmp_path / "outbox"]
@@ -46,13 +49,19 @@ def test_the_jobs_read_each_others_output(run, inbox, tmp_path, flags, leader):
 
 
 def test_chain(run, inbox, tmp_path):
-    assert run("chain", "--input", inbox, "--output", tmp_path / "bucket") == {"periods": 3, "narrated": 3, "documents": 3}
+    assert run("chain", "--input", inbox, "--output", tmp_path / "bucket") == {
+        "periods": 3,
+        "narrated": 3,
+        "documents": 3,
+    }
 
 
 def test_catalog_publish_and_query(spark, run, awkward_dir, tmp_path):
     listing, known = f"{awkward_dir}/bucket_objects.parquet", f"{awkward_dir}/catalog_partitions.parquet"
     assert {"added", "empty"} <= run("catalog", "--input", listing, "--known", known, "--output", tmp_path / "a").keys()
-    assert list(run("publish", "--input", f"{awkward_dir}/model_calls.parquet", "--output", tmp_path / "b")) == ["inserted"]
+    assert list(run("publish", "--input", f"{awkward_dir}/model_calls.parquet", "--output", tmp_path / "b")) == [
+        "inserted"
+    ]
     summary = run("query", "sales_date_bounds", "--input", awkward_dir, "--save", tmp_path / "c")
     assert summary == {"columns": spark.read.parquet(str(tmp_path / "c")).columns}
 

@@ -55,7 +55,9 @@ def test_slashed_dates_are_month_first_where_possible(spark):
 
 def test_times_match_brute_force(spark):
     cells = [None, "1582/10/10", "29/2/1900", "2024-01-01 23:59:60", *mutations(awkward.DATES, "0123456789 -/:T,Z+.")]
-    assert dict(zip(cells, evaluate(spark, dates.parse_time, cells))) == {cell: brute_force.time(cell) for cell in cells}
+    assert dict(zip(cells, evaluate(spark, dates.parse_time, cells))) == {
+        cell: brute_force.time(cell) for cell in cells
+    }
 
 
 def test_folder_days_match_brute_force(spark):
@@ -163,7 +165,12 @@ def test_json_validity_matches_the_standard_library(spark):
         document = parse_object(body, ["a"])
         return F.when(document.isNotNull(), F.array(as_string(document["a"])))
 
-    samples = ['{"a": "x\\n\\u00e9", "b": [1, {"c": null}]}', ' {"b": -1.5e3, "a": true}\n', '{"a": "1", "a": "2"}', "{}"]
+    samples = [
+        '{"a": "x\\n\\u00e9", "b": [1, {"c": null}]}',
+        ' {"b": -1.5e3, "a": true}\n',
+        '{"a": "1", "a": "2"}',
+        "{}",
+    ]
     bodies = ['{},"checksum":1}', *mutations(samples, "{}[]\",:'\\ 01ax\n")]
     assert dict(zip(bodies, evaluate(spark, read, bodies))) == {body: expected(body) for body in bodies}
 

@@ -102,11 +102,15 @@ def test_any_layout_is_cleaned_like_brute_force(spark, any_group_size):
         texts = list(has_words - {"date", "sale_amount", "quantity"})
         numeric = [name for name in names if name not in ("date", *texts)]
         for row in brute_force.clean(records, "date", numeric, texts):
-            expected[file_id, row["row_no"]] = {name: value for name, value in row.items() if name not in HOURLY_COLUMNS}
+            expected[file_id, row["row_no"]] = {
+                name: value for name, value in row.items() if name not in HOURLY_COLUMNS
+            }
 
     cleaned = clean_files(parsed(spark, bodies).pieces)
     assert cleaned.schema.simpleString() == cleaned_schema().simpleString()
-    actual = {(row.file_id, row.row_no): row.asDict() | row.other_numbers | row.other_texts for row in cleaned.collect()}
+    actual = {
+        (row.file_id, row.row_no): row.asDict() | row.other_numbers | row.other_texts for row in cleaned.collect()
+    }
     assert actual.keys() == expected.keys()
     assert {key: {name: actual[key][name] for name in row} for key, row in expected.items()} == expected
     assert not any(name in row for row in actual.values() for name in HOURLY_COLUMNS)
@@ -115,7 +119,9 @@ def test_any_layout_is_cleaned_like_brute_force(spark, any_group_size):
 def test_from_folder_to_queryable_days(spark, tmp_path):
     inbox, output = tmp_path / "in box", tmp_path / "out put"
     broken = b'dt,note\n2024-04-04,"caf\xe9'
-    upload(inbox, "north/raw_Région 1+%.CSV", b"Date,product_id,sale_amount\n2024-04-04 09:00,7.0,1\n2024-04-04 10:00,7,2")
+    upload(
+        inbox, "north/raw_Région 1+%.CSV", b"Date,product_id,sale_amount\n2024-04-04 09:00,7.0,1\n2024-04-04 10:00,7,2"
+    )
     upload(inbox, "broken.csv", broken)
     upload(inbox, "nothing é.csv", b"")
     with scratch_table_name(spark) as name:
@@ -149,8 +155,10 @@ def test_a_restart_completes_a_file_that_was_half_appended(spark, tmp_path):
     upload(inbox, "a.csv", b"dt,sale_amount\n2024-04-04,1\n2024-04-05,2\n")
     with stop_once(UploadLog, "record"):
         run_ingest(spark, str(inbox), str(output))
-    (uncommitted,) = (output / "retail-cleaned-data/dt=2024-04-05").glob("*.parquet")
-    uncommitted.unlink()
+    # A job that is killed while committing leaves the rest of its files in Hadoop's staging folder.
+    staged = output / "retail-cleaned-data/_temporary/0/task_202404090000_0001_m_000000"
+    staged.mkdir(parents=True)
+    (output / "retail-cleaned-data/dt=2024-04-05").rename(staged / "dt=2024-04-05")
 
     run = run_ingest(spark, str(inbox), str(output))
     assert tuples(run.table.read(), "row_no", "sale_amount") == [(1, 1.0), (2, 2.0)]
@@ -163,4 +171,6 @@ def test_a_manifest_names_the_files(spark, tmp_path, body):
     schema = "path string, file_id bigint, object_key string, uploaded_at timestamp_ntz"
     manifest = frame(spark, schema, [("blob-1", 42, "raw/a.csv", datetime(2020, 1, 1))])
     run = run_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"), manifest=manifest)
-    assert tuples(run.log.statuses(), "file_id", "object_key", "status") == [(42, "raw/a.csv", "ok" if body else "empty")]
+    assert tuples(run.log.statuses(), "file_id", "object_key", "status") == [
+        (42, "raw/a.csv", "ok" if body else "empty")
+    ]

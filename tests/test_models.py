@@ -55,12 +55,17 @@ def test_a_constant_input_has_no_effect_at_all(spark):
 
 
 def test_reach_is_exact_for_small_counts(spark, folder):
-    assert tuples(analysis.approx_product_reach(spark, folder)) == tuples(run_sql(analysis_sql.EXACT_PRODUCT_REACH, folder))
+    assert tuples(analysis.approx_product_reach(spark, folder)) == tuples(
+        run_sql(analysis_sql.EXACT_PRODUCT_REACH, folder)
+    )
 
 
 def test_large_reach_is_close_and_ignores_repeats(spark):
     sales = spark.range(300_000).selectExpr(
-        "date_add(DATE '2024-01-29', int(id % 6)) AS dt", "id div 6 AS store_id", "1L AS product_id", "1.00 AS sale_amount"
+        "date_add(DATE '2024-01-29', int(id % 6)) AS dt",
+        "id div 6 AS store_id",
+        "1L AS product_id",
+        "1.00 AS sale_amount",
     )
     columns = ("period", "product_days", "store_count")
     estimates = tuples(approx_product_reach(sales), *columns)
@@ -80,7 +85,9 @@ def test_the_forecast_beats_the_worse_baseline(spark, folder):
 
     forecast = analysis.forecast_product_sales(spark, folder).collect()
     trained = [product for product, sums in weeks.items() if min(sums) < 0]
-    assert sorted(row[:2] for row in forecast) == sorted((p, start + timedelta(7 * w)) for p in trained for w in range(4))
+    assert sorted(row[:2] for row in forecast) == sorted(
+        (p, start + timedelta(7 * w)) for p in trained for w in range(4)
+    )
     errors = np.zeros(3)
     for row in forecast:
         sums = weeks[row.product_id]
@@ -116,7 +123,10 @@ def test_held_out_amounts_never_influence_a_prediction(spark, awkward_dir):
     uploads, held_out = read_table(spark, awkward_dir, "upload_rows"), F.col("row_no") % 2 == 0
     tampered = uploads.withColumn("sale_amount", F.when(held_out, "777").otherwise(F.col("sale_amount")))
     first, second = (
-        tuples(predict_amounts(rows, held_out), "source_file", "row_no", "predicted_amount") for rows in (uploads, tampered)
+        tuples(predict_amounts(rows, held_out), "source_file", "row_no", "predicted_amount") for rows in (
+            uploads,
+            tampered,
+        )
     )
     assert first == second
     assert np.isfinite([row[2] for row in first]).all()

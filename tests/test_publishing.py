@@ -77,7 +77,11 @@ def test_the_document_job_records_bad_files_and_replaces_documents(spark, tmp_pa
         ("Acme Weekly Report · 2024-04-10", "pdf-reports/weekly/Acme_Weekly_2024-04-10.pdf", "Summary\n• new")
     ]
     assert tuples(documents.errors(), "status") == [("bad_json",), ("bad_json",), ("bad_key",)]
-    assert {key.split("/")[0] for key in files_below(output / "documents")} == {"reports=weekly", "reports=monthly", "reports=other"}
+    assert {key.split("/")[0] for key in files_below(output / "documents")} == {
+        "reports=weekly",
+        "reports=monthly",
+        "reports=other",
+    }
     assert list(files_below(output / "pdf-reports")) == ["weekly/Acme_Weekly_2024-04-10.pdf"]
 
 
@@ -117,11 +121,15 @@ def test_a_digest_run_replaces_only_its_own_day(spark, tmp_path):
     assert tuples(run_digest(objects, outbox, NOW, max_entries=1).messages, "part", "report_count") == [(1, 1), (2, 1)]
 
 
-@pytest.mark.parametrize(("owner", "stage"), [(SalesTable, "register"), (chain, "run_documents"), (chain, "run_digest")])
+@pytest.mark.parametrize(
+    ("owner", "stage"), [(SalesTable, "register"), (chain, "run_documents"), (chain, "run_digest")]
+)
 def test_the_chain_appends_nothing_twice_after_a_stop(spark, tmp_path, owner, stage):
     history = frame(spark, "sales_history", [sale("2024-04-04", 7, 5), sale("never", 7, 100)])
     cells = {"source_file": "new.csv", "product_id": "7.0", "sale_amount": "2"}
-    uploads = frame(spark, "upload_rows", [cells | {"row_no": 1, "dt": "3/28/2024"}, cells | {"row_no": 2, "dt": "4/4/2024"}])
+    uploads = frame(
+        spark, "upload_rows", [cells | {"row_no": 1, "dt": "3/28/2024"}, cells | {"row_no": 2, "dt": "4/4/2024"}]
+    )
 
     def run(name):
         jobs = Chain(spark, str(tmp_path), "b", name)
@@ -134,7 +142,9 @@ def test_the_chain_appends_nothing_twice_after_a_stop(spark, tmp_path, owner, st
         jobs, finished = run(name)
         assert spark.table(name).count() == 3
 
-    assert tuples(jobs.upload_share(finished.reports.calendar), "report_date", "total_sales", "row_count", "new_rows") == [
+    assert tuples(
+        jobs.upload_share(finished.reports.calendar), "report_date", "total_sales", "row_count", "new_rows"
+    ) == [
         ("2024-03", 2, 1, 1),
         ("2024-04", 7, 2, 1),
         ("2024-04-03", 2, 1, 1),

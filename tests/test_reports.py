@@ -38,7 +38,9 @@ def stand_in(name, fails_on=None):
 
 
 def test_weeks_start_on_the_first_day_and_only_ends_are_clipped(spark):
-    sales = frame(spark, "sales_history", [sale("2024-03-28"), sale("2024-4-12"), sale("2024-04-12"), sale("2024-13-01")])
+    sales = frame(
+        spark, "sales_history", [sale("2024-03-28"), sale("2024-4-12"), sale("2024-04-12"), sale("2024-13-01")]
+    )
     assert tuples(period_coverage(sales)) == [
         ("monthly", "2024-03", date(2024, 3, 1), date(2024, 3, 31), 1, 1, True),
         ("monthly", "2024-04", date(2024, 4, 1), date(2024, 4, 12), 2, 1, True),

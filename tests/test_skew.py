@@ -39,21 +39,27 @@ def assert_equal_and_spread(rows, expected):
 
 
 def test_forward_fill(skewed):
-    filled = per_group(skewed.withColumn("result", F.col("value")), "upload", lambda *part: forward_fill(*part, "result"))
+    filled = per_group(
+        skewed.withColumn("result", F.col("value")), "upload", lambda *part: forward_fill(*part, "result")
+    )
     whole = F.last("value", ignorenulls=True).over(Window.partitionBy("upload").orderBy("row_no"))
     assert_equal_and_spread(filled, skewed.withColumn("result", whole))
 
 
 def test_first_copies(skewed):
     marked = per_group(skewed, "upload", lambda rows, groups: with_first_copy(rows, groups, ["value"], "result"))
-    assert_equal_and_spread(marked, skewed.withColumn("result", F.min("row_no").over(Window.partitionBy("upload", "value"))))
+    assert_equal_and_spread(
+        marked, skewed.withColumn("result", F.min("row_no").over(Window.partitionBy("upload", "value")))
+    )
 
 
 def test_running_total_with_a_null_group(skewed):
     rows = skewed.withColumn("upload", F.nullif("upload", F.lit(0)))
     order, weight = F.desc("row_no"), F.col("row_no") % 5
     whole = F.sum(weight).over(Window.partitionBy("upload").orderBy(order))
-    assert_equal_and_spread(running_total(rows, ["upload"], [order], weight, "result"), rows.withColumn("result", whole))
+    assert_equal_and_spread(
+        running_total(rows, ["upload"], [order], weight, "result"), rows.withColumn("result", whole)
+    )
 
 
 def test_a_dominant_partition_is_written_by_several_tasks(spark, skewed, tmp_path):

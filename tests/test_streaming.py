@@ -123,7 +123,9 @@ def test_live_reports_equal_a_full_recomputation(spark, output, feeder):
         feed(rows[300:600])
     feed(rows[600:])
     sales = frame(spark, "sales_history", rows)
-    assert tuples(reports.read().drop("period_start")) == tuples(period_report(sales, Calendar.spanning(sales, anchor=ANCHOR)))
+    assert tuples(reports.read().drop("period_start")) == tuples(
+        period_report(sales, Calendar.spanning(sales, anchor=ANCHOR))
+    )
 
 
 def test_a_batch_rewrites_its_own_periods_and_the_week_that_was_open(spark, output, feeder):
@@ -144,7 +146,10 @@ def test_city_totals_count_late_rows_and_each_store_once(spark, output, feeder):
     with stop_once(Store, "upsert", after=True):
         feed([sale("2024-4-4", store_id=store_id, loaded_at=day(12)) for store_id in (1, 2, None)])
     feed([sale("2024-04-04", store_id=2, loaded_at=day(4))])
-    assert tuples(store.read()) == [(date(2024, 4, 4), 1, 5, 5, 2, 3, day(12)), (date(2024, 4, 5), None, 1, None, 1, 0, day(5))]
+    assert tuples(store.read()) == [
+        (date(2024, 4, 4), 1, 5, 5, 2, 3, day(12)),
+        (date(2024, 4, 5), None, 1, None, 1, 0, day(5)),
+    ]
 
 
 def test_only_the_newest_version_of_an_insight_has_lines(spark, output, feeder):
@@ -158,7 +163,10 @@ def test_only_the_newest_version_of_an_insight_has_lines(spark, output, feeder):
     with stop_once(DocumentStore, "publish", after=True):
         feed([version(4, "shrinks", 1, "short"), version(5, "early", 2, "stale\nstale")])
     feed([version(6, "breaks", 2, None)])
-    assert tuples(documents.lines(), "report_date", "version_id", "text") == [("early", 2, "newest"), ("shrinks", 4, "short")]
+    assert tuples(documents.lines(), "report_date", "version_id", "text") == [
+        ("early", 2, "newest"),
+        ("shrinks", 4, "short"),
+    ]
     assert tuples(documents.errors(), "version_id", "status") == [(6, "bad_json")]
 
 

@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -229,7 +230,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     try:
         print(json.dumps(args.job(build_session(f"tillroll {args.job.__name__}"), args)))
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
     return 0

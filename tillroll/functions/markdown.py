@@ -82,7 +82,9 @@ def styled_lines(narrative: Column) -> Column:
 def document_text(lines: Column) -> Column:
     """Styled lines as plain text: rules are left out and bullets get their dot."""
     drawn = F.filter(lines, lambda line: line["kind"] != "rule")
-    dotted = F.transform(drawn, lambda line: F.concat(F.when(line["kind"] == "bullet", "• ").otherwise(""), line["text"]))
+    dotted = F.transform(
+        drawn, lambda line: F.concat(F.when(line["kind"] == "bullet", "• ").otherwise(""), line["text"])
+    )
     return F.array_join(dotted, "\n")
 
 

@@ -116,7 +116,9 @@ def digests(files: DataFrame, brand: str = keys.BRAND, max_entries: int | None =
     entries = joined_in_order(F.format_string(ENTRY, *REPORT, "object_key"), DIGEST_ORDER, "")
     subject, greeting, signature = (F.lit(text.format(brand=brand)) for text in (SUBJECT, GREETING, SIGNATURE))
     return parts.groupBy("bucket_name", "part").agg(
-        F.count("*").alias("report_count"), subject.alias("subject"), F.concat(greeting, entries, signature).alias("body")
+        F.count("*").alias("report_count"),
+        subject.alias("subject"),
+        F.concat(greeting, entries, signature).alias("body"),
     )
 
 

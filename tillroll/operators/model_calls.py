@@ -16,7 +16,9 @@ REQUEST = ("run_id", "bucket_name", "report_type", "report_date")
 
 def with_reply(calls: DataFrame, response: Column) -> DataFrame:
     """Add the first choice's ``llm_summary`` and ``finish_reason``, and the token ``usage``; null where absent."""
-    choice = F.try_variant_get("_reply.choices", "$[0]", "struct<finish_reason variant, message struct<content variant>>")
+    choice = F.try_variant_get(
+        "_reply.choices", "$[0]", "struct<finish_reason variant, message struct<content variant>>"
+    )
     return (
         with_computed(calls, "_reply", parse_object(response, ["choices", "usage"]))
         .withColumns(

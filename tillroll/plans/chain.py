@@ -41,7 +41,9 @@ class Chain:
     """One bucket with its sales table, exports, insights, documents and ``outbox``."""
 
     def __init__(self, spark: SparkSession, bucket: str, bucket_name: str, table_name: str | None = None) -> None:
-        self.table = SalesTable(spark, f"{bucket}/{CLEANED_FOLDER}", table_name, schema=StructType.fromDDL(SALES_SCHEMA))
+        self.table = SalesTable(
+            spark, f"{bucket}/{CLEANED_FOLDER}", table_name, schema=StructType.fromDDL(SALES_SCHEMA)
+        )
         self._spark, self._bucket, self._bucket_name = spark, bucket, bucket_name
 
     def import_history(self, sales: DataFrame) -> None:

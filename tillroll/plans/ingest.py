@@ -12,7 +12,7 @@ from tillroll.operators.csv_parsing import ParsedFiles, parse_files
 from tillroll.operators.csv_uploads import clean_files, cleaned_schema
 from tillroll.sources.files import write_files
 from tillroll.sources.sales_table import SalesTable
-from tillroll.sources.tables import read_partitioned
+from tillroll.sources.tables import read_partitioned, write_partitioned
 from tillroll.sources.uploads import read_listed_files, read_uploads
 
 STATUS_SCHEMA = """file_id bigint, object_key string, uploaded_at timestamp_ntz, status string, column_count int,
@@ -41,7 +41,7 @@ class UploadLog:
         """
         key = F.expr("concat_ws('.', concat(status, '/', file_id), 'csv', lpad(block_no, 8, '0'))")
         write_files(parsed.rejected.withColumn("object_key", key), self.rejected_path)
-        parsed.statuses.hint("rebalance").write.mode("append").parquet(self.status_path)
+        write_partitioned(parsed.statuses, self.status_path, by=[])
 
 
 class Ingestion:

@@ -10,13 +10,13 @@ from tillroll.operators.loads import LOAD, load_verdicts
 from tillroll.operators.periods import has_valid_date, valid_dates
 from tillroll.sources.sales_table import SalesTable
 from tillroll.sources.store import Store
-from tillroll.sources.tables import SCHEMAS
+from tillroll.sources.tables import SCHEMAS, write_partitioned
 
 
 def load_sales(sales: DataFrame, table: SalesTable, undated_path: str) -> None:
     """Append sales to their days. Rows whose ``dt`` is no real date go to ``undated_path`` as they are."""
     table.append(valid_dates(sales))
-    sales.where(~has_valid_date(sales)).hint("rebalance").write.mode("append").parquet(undated_path)
+    write_partitioned(sales.where(~has_valid_date(sales)), undated_path, by=[])
 
 
 class LatestLoads:

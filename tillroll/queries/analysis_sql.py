@@ -63,19 +63,22 @@ FROM factors GROUP BY product_id, factor"""
 SALES_BY_CONDITIONS = f"""WITH {SALES}
 SELECT month, coalesce(day_type, 'All') AS day_type, coalesce(weather, 'All') AS weather,
        coalesce(temp_range, 'All') AS temp_range, coalesce(discount_level, 'All') AS discount_level,
-       count(*) AS row_count, sum(sale_amount)::DOUBLE AS total_sales, {mean_in_cents("sale_amount")}::DOUBLE AS avg_sales
+       count(*) AS row_count, sum(sale_amount)::DOUBLE AS total_sales,
+       {mean_in_cents("sale_amount")}::DOUBLE AS avg_sales
 FROM sales GROUP BY month, CUBE (sales.day_type, sales.weather, sales.temp_range, sales.discount_level)"""
 
 APPROX_TOP_SELLERS = f"""WITH {SALES},
 gross AS (
     SELECT month, product_id, sum(sale_amount) AS own, sum(own) OVER (PARTITION BY month) AS whole
     FROM sales WHERE sale_amount > 0 AND product_id IS NOT NULL GROUP BY month, product_id)
-SELECT month, product_id, own::DOUBLE AS estimated_sales, whole::DOUBLE AS month_sales FROM gross WHERE own * 100 >= whole"""
+SELECT month, product_id, own::DOUBLE AS estimated_sales, whole::DOUBLE AS month_sales FROM gross
+WHERE own * 100 >= whole"""
 
 EXACT_PRODUCT_REACH = f"""WITH {SALES}
 SELECT coalesce(month, 'all') AS period, product_id, count(*) AS row_count,
        count(DISTINCT (store_id, dt)) AS product_days, count(DISTINCT store_id) AS store_count
-FROM sales WHERE sale_amount > 0 AND product_id IS NOT NULL AND store_id IS NOT NULL GROUP BY product_id, ROLLUP (month)"""
+FROM sales WHERE sale_amount > 0 AND product_id IS NOT NULL AND store_id IS NOT NULL
+GROUP BY product_id, ROLLUP (month)"""
 
 _PAIRS = f"""{SALES},
 lines AS (

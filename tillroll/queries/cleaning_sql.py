@@ -33,7 +33,8 @@ def cleaned_rows(keep_ids: bool) -> str:
         values["holiday_flag"] = "units / 1e6"
     return f"""{_STEPS},
 wide AS (
-    SELECT upload AS source_file, row_no, {", ".join(f"{_picked(value, name)} AS {name}" for name, value in values.items())}
+    SELECT upload AS source_file, row_no,
+           {", ".join(f"{_picked(value, name)} AS {name}" for name, value in values.items())}
     FROM repaired_cells GROUP BY ALL),
 marked AS (
     SELECT *, min(row_no) OVER (PARTITION BY source_file, sold_at, city, channel, hourly, {", ".join(values)})
@@ -103,7 +104,8 @@ SELECT source_file, row_no, 'duplicate', kept_row_no FROM marked WHERE sold_at I
 UPLOAD_QUALITY_REPORT = f"""WITH {_STEPS},
 amounts AS (SELECT upload AS source_file, row_no, units, side FROM sided WHERE column_name = 'sale_amount'),
 different AS (
-    SELECT source_file, count(*) AS different_rows FROM (SELECT DISTINCT * EXCLUDE (row_no) FROM upload_rows) GROUP BY ALL)
+    SELECT source_file, count(*) AS different_rows FROM (SELECT DISTINCT * EXCLUDE (row_no) FROM upload_rows)
+    GROUP BY ALL)
 SELECT source_file, count(*) AS row_count, count(*) - count(parsed_at) AS bad_dates,
        count(*) - count(sold_at) AS undated_rows, min(parsed_at)::DATE AS first_day, max(parsed_at)::DATE AS last_day,
        count(*) - count(sale_amount) AS null_amounts, count(sale_amount) - count(units) AS junk_amounts,

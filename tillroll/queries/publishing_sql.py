@@ -67,7 +67,8 @@ notices AS (
     SELECT event_id, record_no::INT AS record_no, sent_at, {_string("record", "s3.bucket.name")} AS bucket_name,
            url_decode(regexp_replace(replace(replace({_string("record", "s3.object.key")}, '+', ' '), '%', '%25'),
                                      '%25([0-9A-Fa-f]{{2}})', '%\1', 'g')) AS object_key
-    FROM (SELECT event_id, sent_at, generate_subscripts(records, 1) AS record_no, unnest(records) AS record FROM messages
+    FROM (SELECT event_id, sent_at, generate_subscripts(records, 1) AS record_no, unnest(records) AS record
+          FROM messages
           UNION ALL SELECT event_id, sent_at, 0, NULL FROM messages WHERE coalesce(len(records), 0) = 0))"""
 
 REPORT_FILES = """
@@ -111,7 +112,8 @@ offers AS (
     QUALIFY row_number() OVER (PARTITION BY bucket_name, object_key ORDER BY called_at DESC, call_id DESC) = 1),
 existing AS (SELECT bucket_name, object_key, max(written_at) AS written_at FROM insight_files GROUP BY ALL)
 SELECT bucket_name, object_key,
-       CASE WHEN written_at IS NULL THEN 'inserted' WHEN called_at > written_at THEN 'replaced' ELSE 'kept' END AS action,
+       CASE WHEN written_at IS NULL THEN 'inserted' WHEN called_at > written_at THEN 'replaced'
+           ELSE 'kept' END AS action,
        if(action = 'kept', written_at, called_at) AS updated_at,
        if(action = 'kept', NULL, strftime(called_at, '%Y-%m-%dT%H:%M:%S.%fZ')) AS generated_on,
        if(action = 'kept', NULL, llm_summary) AS llm_summary
@@ -143,7 +145,8 @@ mentions AS (
     FROM phrases WHERE regexp_full_match(phrase, '(?i)product \d{{1,18}}') GROUP BY ALL)
 SELECT version_id, product_id, mention_count, coalesce(as_ranked, as_sold, as_absent, 'unknown_period') AS verdict
 FROM mentions
-LEFT JOIN (SELECT DISTINCT report_type, report_date, 'absent' AS as_absent FROM in_periods) USING (report_type, report_date)
+LEFT JOIN (SELECT DISTINCT report_type, report_date, 'absent' AS as_absent FROM in_periods)
+    USING (report_type, report_date)
 LEFT JOIN (SELECT DISTINCT report_type, report_date, product_id, 'sold' AS as_sold FROM in_periods)
     USING (report_type, report_date, product_id)
 LEFT JOIN (SELECT report_type, report_date, product_id, 'ranked' AS as_ranked FROM top_sellers

@@ -31,7 +31,8 @@ weekly_trend AS (
            count(DISTINCT dt)::INT AS days_covered
     FROM in_periods GROUP BY ALL),
 sections AS (
-    SELECT {_REPORT}, 'top_sellers' AS section, product_id::VARCHAR AS label, rank, total_sales AS value FROM top_sellers
+    SELECT {_REPORT}, 'top_sellers' AS section, product_id::VARCHAR AS label, rank, total_sales AS value
+    FROM top_sellers
     UNION ALL SELECT {_REPORT}, 'sales_by_city', city_id::VARCHAR, rank, total_sales FROM sales_by_city
     UNION ALL SELECT {_REPORT}, 'co_purchase_days', product_id::VARCHAR, rank, product_days FROM co_purchase_days
     UNION ALL SELECT {_REPORT}, 'holiday_sales', day_type, NULL, avg_sales FROM holiday_sales
@@ -71,7 +72,8 @@ FROM sales"""
 
 REPORT_PERIODS = f"""WITH {REPORTS},
 starts AS (
-    SELECT 'weekly' AS report_type, last_day, unnest(generate_series(anchor, last_day, INTERVAL 7 DAY))::DATE AS period_start
+    SELECT 'weekly' AS report_type, last_day,
+           unnest(generate_series(anchor, last_day, INTERVAL 7 DAY))::DATE AS period_start
     FROM bounds
     UNION ALL
     SELECT 'monthly', last_day, unnest(generate_series(date_trunc('month', anchor), last_day, INTERVAL 1 MONTH))::DATE
@@ -111,7 +113,8 @@ CONSISTENT_PRODUCTS = f"""WITH {REPORTS}
 SELECT s.report_type, s.report_date, s.rank AS sales_rank, s.product_id, d.rank AS days_rank,
        total_sales::DOUBLE AS total_sales, product_days
 FROM top_sellers AS s JOIN co_purchase_days AS d
-  ON s.report_type = d.report_type AND s.report_date = d.report_date AND s.product_id IS NOT DISTINCT FROM d.product_id"""
+  ON s.report_type = d.report_type AND s.report_date = d.report_date
+ AND s.product_id IS NOT DISTINCT FROM d.product_id"""
 
 DATE_RANGE_PRODUCT_SALES = f"""WITH {SALES}
 SELECT {ranked("", "sum(sale_amount)", "product_id")} AS rank, product_id, count(*) AS row_count,
@@ -165,6 +168,7 @@ combined AS (
 {periods("combined")}
 SELECT {_REPORT}, {ranked(_REPORT, "total", "product_id")}::INT AS rank, product_id, total::DOUBLE AS total_sales,
        row_count, new_rows
-FROM (SELECT {_REPORT}, product_id, sum(sale_amount) AS total, count(*) AS row_count, count(*) FILTER (is_new) AS new_rows
+FROM (SELECT {_REPORT}, product_id, sum(sale_amount) AS total, count(*) AS row_count,
+             count(*) FILTER (is_new) AS new_rows
       FROM in_periods GROUP BY ALL)
 QUALIFY rank <= 10"""

@@ -63,7 +63,8 @@ MERGE_UPLOAD_SCHEMAS = f"""WITH {CSV_FILES}
 SELECT column_name,
        CASE WHEN column_name = 'date' THEN 'timestamp' WHEN bool_or(role = 'text') THEN 'string'
             ELSE 'double' END AS column_type,
-       count(*) AS file_count, count(*) FILTER (role = 'text') AS text_files, count(DISTINCT raw_name) AS spelling_count,
+       count(*) AS file_count, count(*) FILTER (role = 'text') AS text_files,
+       count(DISTINCT raw_name) AS spelling_count,
        min(uploaded_at) AS first_seen_at, max(uploaded_at) AS last_seen_at
 FROM file_columns GROUP BY column_name"""
 
@@ -73,7 +74,8 @@ SELECT {FOLDER_DAY} AS dt, count(*) AS row_count, count(DISTINCT (source_file, l
 FROM sales_history GROUP BY 1"""
 
 REGISTER_SALES_PARTITIONS = """
-WITH files AS (SELECT *, regexp_extract(object_key, '(?s)^retail-cleaned-data/dt=([^/]+)/.+$', 1) AS dt FROM bucket_objects)
+WITH files AS (SELECT *, regexp_extract(object_key, '(?s)^retail-cleaned-data/dt=([^/]+)/.+$', 1) AS dt
+               FROM bucket_objects)
 SELECT bucket_name, dt,
        CASE WHEN count(registered_at) = 0 THEN 'added' WHEN count(object_key) = 0 THEN 'empty'
             WHEN bool_or(last_modified > registered_at) THEN 'refreshed' ELSE 'unchanged' END AS action,

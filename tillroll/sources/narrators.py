@@ -52,7 +52,9 @@ class ChatModel:
         headers = {"Content-Type": "application/json"}
         if key := os.getenv(self.key_variable):
             headers["Authorization"] = f"Bearer {key}"
-        call = urllib.request.Request(f"{self.base_url.rstrip('/')}/chat/completions", json.dumps(body).encode(), headers)
+        call = urllib.request.Request(
+            f"{self.base_url.rstrip('/')}/chat/completions", json.dumps(body).encode(), headers
+        )
         with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
             return json.load(response)["choices"][0]["message"]["content"]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -88,6 +89,8 @@ def write_partitioned(
     slots = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_SLOTS)
     writer = rows.hint("rebalance", slots, *by).write.format(file_format).options(**WRITE_OPTIONS[file_format])
     writer = writer.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "dynamic")
+    # Hadoop stages all appends under one attempt number, so it would also commit what a killed job left there.
+    writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
     # Creating hundreds of files takes time even when they hold few bytes, so little data mustn't mean few tasks.
     with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}):
         writer.partitionBy(*by).save(path)

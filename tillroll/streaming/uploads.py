@@ -10,6 +10,8 @@ from tillroll.runtime import spread
 from tillroll.streaming.common import start_batches
 
 
-def start_ingest(files: DataFrame, ingestion: Ingestion, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_ingest(
+    files: DataFrame, ingestion: Ingestion, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Validate, clean and append each arriving CSV file exactly once. A bad file only gets its status."""
     return start_batches(files, lambda batch, _: ingestion.ingest(spread(batch)), checkpoint, interval)
