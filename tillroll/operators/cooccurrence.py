@@ -117,7 +117,7 @@ class Baskets:
         sizes = lines.groupBy(*BASKET).agg(F.expr("least(count(*), approx_count_distinct(product_id, 0.2)) AS size"))
         self.count, work = sizes.selectExpr("count(*)", "coalesce(sum(pow(size, 2)), 0)").first()
         cores = lines.sparkSession.sparkContext.defaultParallelism
-        self._stripes = math.ceil(math.sqrt(max(work / counts_per_tile, cores)))
+        self._stripes = math.ceil(math.sqrt(max(work / counts_per_tile, 2 * cores)))
         self._id_type = lines.schema["product_id"].dataType.simpleString()
         self._pieces = materialize(
             lines.groupBy(*hash_first(*BASKET), F.pmod(F.hash("product_id"), self._stripes).alias("stripe"))

@@ -25,7 +25,7 @@ FILE = ("file_id", "object_key", "uploaded_at")
 OK = "ok"
 
 _STATUS = (*FILE, "status", "column_count", "row_count")
-_PIECE = (*FILE, "header", "columns", "word_positions", "rows_before", "records")
+_PIECE = (*FILE, "header", "columns", "rows_before", "records")
 _REJECTED = ("file_id", "status", "block_no", "body")
 
 
@@ -63,11 +63,13 @@ def parse_files(files: DataFrame) -> ParsedFiles:
     whole, blocks = parsed.where(is_whole), parsed.where(~is_whole).select(*FILE, "block_no", "body")
     is_ok = F.col("status") == OK
     ordinary = ParsedFiles(
-        whole.select(*_STATUS), whole.where(is_ok).select(*_PIECE), whole.where(~is_ok).select(*_REJECTED)
+        whole.select(*_STATUS),
+        with_computed(whole.where(is_ok).select(*_PIECE), "word_positions", _word_positions()),
+        whole.where(~is_ok).select(*_REJECTED),
     )
     if not blocks.count():
         return ordinary
-    return ParsedFiles(*map(DataFrame.unionByName, ordinary, _parse_blocks(blocks)))
+    return ParsedFiles(*map(DataFrame.unionByName, ordinary, _parse_blocks(blocks.repartition("file_id", "block_no"))))
 
 
 def column_cells(position: Column) -> Column:
@@ -118,13 +120,14 @@ def _with_status(files: DataFrame) -> DataFrame:
 def _with_records(tables: DataFrame) -> DataFrame:
     """Turn a ``_table`` that follows ``_before`` records of its file, the header among them, into a piece."""
     data = F.expr(f"if(status = '{OK}', slice(_table, if(_before = 0, 2, 1), size(_table)), NULL)")
-    word_positions = F.filter(
-        F.expr("sequence(0, column_count - 1)"),
-        lambda position: F.exists(column_cells(position), lambda cell: to_number(cell).isNull()),
-    )
     records = F.transform(data, lambda cells: F.transform(cells, csv.or_missing))
-    return tables.withColumn("records", records).withColumns(
-        {"rows_before": F.expr("greatest(_before - 1, 0)"), "word_positions": word_positions}
+    return tables.withColumns({"records": records, "rows_before": F.expr("greatest(_before - 1, 0)")})
+
+
+def _word_positions() -> Column:
+    return F.filter(
+        F.expr("sequence(0, size(header) - 1)"),
+        lambda position: F.exists(column_cells(position), lambda cell: to_number(cell).isNull()),
     )
 
 
@@ -181,11 +184,11 @@ def _parse_blocks(blocks: DataFrame) -> ParsedFiles:
 
     usable = outlines.where(F.col("status") == OK)
     pieces = _with_records(tables.select(*piece, "_table").join(usable.hint("merge"), piece))
-    in_any_piece = F.array_distinct(F.flatten(F.collect_set("word_positions").over(whole_file)))
+    in_any_piece = F.array_distinct(F.flatten(F.collect_set(_word_positions()).over(whole_file)))
     words = materialize(pieces.select(*piece, in_any_piece.alias("word_positions")))
     reasons = as_lookup(statuses.where(F.col("status") != OK).select("file_id", "status"))
     return ParsedFiles(
         statuses,
-        pieces.drop("word_positions").join(words.hint("merge"), piece).select(*_PIECE),
+        pieces.join(words.hint("merge"), piece).select(*_PIECE, "word_positions"),
         blocks.join(reasons, "file_id").select(*_REJECTED),
     )

@@ -112,12 +112,8 @@ def clean_files(pieces: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
     """
     results = []
     for part, groups in split_by_size(pieces, "file_id", F.sum(F.size("records"))):
-        records = _records(_with_positions(part, layout))
-        if groups.split:
-            rows = materialize(_converted(records.repartition("file_id", "row_no"), layout))
-        else:
-            rows = _converted(records, layout).repartition("file_id")
-        results.append(surviving_rows(rows, groups, layout.fence_distance))
+        rows = materialize(_converted(_records(_with_positions(part, layout)), layout))
+        results.append(surviving_rows(groups.arrange(rows), groups, layout.fence_distance))
     return _by_layout(reduce(DataFrame.unionByName, results), layout)
 
 

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from tillroll.operators.frames import as_lookup, hash_first, join_null_safe
 from tillroll.runtime import MAX_LISTED_GROUPS, MAX_WHOLE_ROWS, materialize
 
-# Row numbers are unique within a group, so a block holds at most 2**14 rows. Two more levels of 25 bits each bound
-# the summaries of blocks, however sparse the 64-bit numbers are.
-_BLOCK_BITS = (14, 25)
+# Row numbers are unique within a group, so a block holds at most 2**12 rows. Blocks are summarised in blocks of
+# their own, which keeps every window small however sparse the 64-bit numbers are.
+_BLOCK_BITS = (12, 17, 17)
+# Below this size, the extra passes of splitting take longer than one task needs for the whole group.
+_MIN_SPLIT_ROWS = 20_000
 _SALTS = 1024
 
 
@@ -37,6 +39,10 @@ class Groups:
     split: bool = False
     few: bool = False
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring each whole group into one task. Split groups stay spread out."""
+        return rows if self.split else rows.repartition(self.key)
+
     def attach(self, rows: DataFrame, summaries: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
         """Give each row its group's summary."""
         keys = [self.key, *also_on]
@@ -50,10 +56,18 @@ class Groups:
 
 
 def split_by_size(rows: DataFrame, key: str, size: Column) -> list[tuple[DataFrame, Groups]]:
-    """The rows of the ordinary groups and, if there are any, of those whose aggregate ``size`` is over the limit."""
-    whole_rows, most_listed = MAX_WHOLE_ROWS.of(rows.sparkSession), MAX_LISTED_GROUPS.of(rows.sparkSession)
-    oversized = rows.groupBy(key).agg(size.alias("_size")).where(F.col("_size") > whole_rows).select(key)
-    listed = [row[key] for row in oversized.take(most_listed + 1)]
+    """The rows of the ordinary groups and, if there are any, those of the oversized ones.
+
+    A group is oversized if its aggregate ``size`` is too much for one task's memory, or more than a core's share.
+    """
+    spark = rows.sparkSession
+    whole_rows, most_listed = MAX_WHOLE_ROWS.of(spark), MAX_LISTED_GROUPS.of(spark)
+    sizes = rows.rollup(key).agg(size.alias("_size"))
+    largest = dict(map(tuple, sizes.orderBy(F.desc("_size")).take(most_listed + 2)))
+    share = largest.pop(None, 0) / spark.sparkContext.defaultParallelism
+    limit = min(whole_rows, max(share, _MIN_SPLIT_ROWS))
+
+    listed = [name for name, group_size in largest.items() if group_size > limit]
     if not listed:
         return [(rows, Groups(key))]
 
@@ -62,7 +76,7 @@ def split_by_size(rows: DataFrame, key: str, size: Column) -> list[tuple[DataFra
         is_listed = F.col(key).isin(listed)
         ordinary, large = rows.where(~is_listed), rows.where(is_listed)
     else:
-        names = as_lookup(oversized)
+        names = as_lookup(sizes.where(F.col("_size") > limit).select(key).dropna())
         ordinary, large = rows.join(names, key, "left_anti"), rows.join(names, key, "left_semi")
     return [(ordinary, Groups(key)), (large, Groups(key, split=True, few=few))]
 
@@ -70,8 +84,7 @@ def split_by_size(rows: DataFrame, key: str, size: Column) -> list[tuple[DataFra
 def per_group(rows: DataFrame, key: str, work: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
     """Apply ``work`` to the ordinary and to the oversized groups of ``rows``, and unite the results."""
     parts = split_by_size(rows, key, F.count("*"))
-    results = [work(part if groups.split else part.repartition(key), groups) for part, groups in parts]
-    return reduce(DataFrame.unionByName, results)
+    return reduce(DataFrame.unionByName, [work(groups.arrange(part), groups) for part, groups in parts])
 
 
 def forward_fill(rows: DataFrame, groups: Groups, column: str, order: str = "row_no") -> DataFrame:
@@ -92,9 +105,8 @@ def _with_value_above(rows: DataFrame, key: str, order: str, column: str, bits:
 
     block = f"_block_{len(bits)}"
     blocked = rows.withColumn(block, F.shiftright(F.col(order).cast("bigint"), bits[0]))
-    ends = blocked.groupBy(key, block).agg(
-        F.max_by(column, F.when(F.col(column).isNotNull(), F.col(order))).alias(column)
-    )
+    last_value = F.max_by(column, F.when(F.col(column).isNotNull(), F.col(order)))
+    ends = materialize(blocked.groupBy(key, block).agg(last_value.alias(column)))
     carried = _with_value_above(ends, key, block, column, bits[1:]).select(key, block, F.col("_above").alias("_carry"))
     return (
         blocked.join(carried.hint("shuffle_hash"), [key, block])

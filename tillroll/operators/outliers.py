@@ -6,6 +6,8 @@ different layouts can be repaired together. A column is identified by its ``posi
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,27 @@ def _units(decimal: str) -> str:
     return f"cast(try_multiply({decimal}, {_UNITS_PER_ONE}BD) AS decimal(38,0))"
 
 
+class Distribution(Protocol):
+    """The values of each group's columns, as far as the statistics need to see them.
+
+    Attributes:
+        sizes: one row per group and ``position``, with its ``cell_count`` and its ``value_count`` of non-missing cells.
+            The methods add columns to this table.
+        inlier_sum: SQL for the floating sum of the values inside the fences, valid after ``with_inliers``.
+        inlier_units: SQL for their exact sum, in trillionths.
+    """
+
+    sizes: DataFrame
+    inlier_sum: str
+    inlier_units: str
+
+    def with_values_at(self, stats: DataFrame, **ranks: str) -> DataFrame:
+        """Add, under each name, the value whose rank from 0 the SQL expression gives."""
+
+    def with_inliers(self, stats: DataFrame) -> DataFrame:
+        """Add the number of values below the fences (``_low_count``) and between them (``_inlier_count``)."""
+
+
 class SortedColumns:
     """The columns of groups that fit one task, each as one sorted array."""
 
@@ -74,8 +97,8 @@ class RankedCounts:
         """``counts`` has the group's key, ``position``, ``value`` (null for missing cells) and ``weight``."""
         column = [groups.key, "position"]
         self._groups = groups
-        self.ranked = materialize(running_total(counts, column, [F.asc_nulls_last("value")], F.col("weight"), "upto"))
-        self.sizes = self.ranked.groupBy(*column).agg(
+        self._ranked = materialize(running_total(counts, column, [F.asc_nulls_last("value")], F.col("weight"), "upto"))
+        self.sizes = self._ranked.groupBy(*column).agg(
             F.sum("weight").alias("cell_count"), F.expr("sum(if(value IS NULL, 0, weight)) AS value_count")
         )
 
@@ -85,7 +108,7 @@ class RankedCounts:
         return cls(cells.groupBy(*cells.columns).agg(F.count("*").alias("weight")), groups)
 
     def _aggregate(self, stats: DataFrame, **aggregates: str) -> DataFrame:
-        joined = self._groups.attach(self.ranked, stats, also_on=["position"])
+        joined = self._groups.attach(self._ranked, stats, also_on=["position"])
         return joined.groupBy(*stats.columns).agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
 
     def with_values_at(self, stats: DataFrame, **ranks: str) -> DataFrame:
@@ -103,9 +126,6 @@ class RankedCounts:
         )
 
 
-Distribution = SortedColumns | RankedCounts
-
-
 def distribution(rows: DataFrame, groups: Groups) -> Distribution:
     """The values of every numeric column of every group, in the form that suits the groups' size."""
     return RankedCounts.of_rows(rows, groups) if groups.split else SortedColumns(rows, groups)

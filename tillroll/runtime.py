@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.folders import Folder
 
+_OFF_HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class Limit(NamedTuple):
     """A size at which the jobs change their method, never their result. It can be set on the session."""
@@ -44,6 +46,9 @@ def build_session(
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.streaming.stateStore.providerClass": _OFF_HEAP_STATE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",

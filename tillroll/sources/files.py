@@ -23,6 +23,7 @@ from tillroll.sources.folders import Folder
 from tillroll.sources.tables import listing_by_core
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_TASKS_PER_CORE = 8
 
 
 def _root(spark: SparkSession, folder: str) -> str:
@@ -51,6 +52,8 @@ def read_files(spark: SparkSession, folder: str, prefix: str = "", since: dateti
     with listing_by_core(spark):
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         files = reader.load(posixpath.join(folder, prefix))
+    # Spark packs only 32 small files into a task, which then spends most of its time starting up.
+    files = files.coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     if since:
         files = files.where(f"modificationTime >= TIMESTAMP '{since.isoformat()}Z'")
     return _as_objects(files, folder)
