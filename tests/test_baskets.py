@@ -81,8 +81,8 @@ def test_a_link_needs_three_baskets_and_a_fifth_of_either(spark):
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
 def test_components_of_long_chains_hubs_and_cycles(spark, broadcast_bytes):
-    nodes = random.Random(3).sample(range(-1000, 1000), 500)
-    chain, star, cycle = nodes[:300], nodes[300:490], nodes[490:]
+    nodes = random.Random(3).sample(range(-50_000, 50_000), 20_200)
+    chain, star, cycle = nodes[:20_000], nodes[20_000:20_190], nodes[20_190:]
     edges = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle)]
     expected = [(node, min(part)) for part in (chain, star, cycle) for node in part]
     with session_settings(spark, {MAX_BROADCAST_BYTES.key: broadcast_bytes}):

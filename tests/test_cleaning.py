@@ -145,7 +145,10 @@ def test_estimated_quartiles_have_nearly_the_right_rank(spark, tmp_path):
 @pytest.mark.parametrize("whole_rows", [1000, 5])
 def test_repeated_repair_matches_brute_force(spark, whole_rows):
     rows = awkward.upload_rows(random.Random(2)) + amount_uploads(
-        spreading=[str(2**power) for power in range(9)], no_numbers=["junk", None], huge=["1", "1", "1", "1", "1e300"]
+        spreading=[str(2**power) for power in range(9)],
+        long_tail=[f"{1.3**power:.2f}" for power in range(60)],
+        no_numbers=["junk", None],
+        huge=["1", "1", "1", "1", "1e300"],
     )
     expected = []
     for upload, records in by_upload(rows).items():

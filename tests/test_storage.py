@@ -76,6 +76,7 @@ def test_the_latest_load_wins_in_any_order(spark, tmp_path, order):
     for number in (*order, order[0]):
         table.merge(frame(spark, "sales_history", batches[number]))
     assert tuples(table.read(), "source_file", "sale_amount") == [("a", 6), ("a", 6), ("b", 5), ("b", 5)]
+    assert tuples(table.superseded()) == [("a", datetime(2024, 1, 1)), ("a", datetime(2024, 2, 1))]
 
 
 def test_a_new_load_leaves_older_weeks_alone(spark, tmp_path):

@@ -14,7 +14,7 @@ from tillroll.operators.frames import as_lookup, hash_first
 from tillroll.operators.graph import connected_components
 from tillroll.operators.metrics import reportable
 from tillroll.operators.ranking import TOP_COUNT, top_k
-from tillroll.runtime import materialize
+from tillroll.runtime import end_pass, materialize
 
 
 def sold_baskets(sales: DataFrame) -> Baskets:
@@ -95,7 +95,7 @@ def frequent_product_sets(sales: DataFrame, min_support: float = 0.005, min_bask
     tails = _grow(tails)
     while not levels[-1].isEmpty():
         viable = _viable(tails, levels[-1])
-        tails = materialize(_grow(viable).groupBy("products", "tail").agg(F.sum("weight").alias("weight")))
+        tails = end_pass(_grow(viable).groupBy("products", "tail").agg(F.sum("weight").alias("weight")))
         counts = (
             tails.selectExpr("products", "explode(tail) AS added", "weight")
             .groupBy(F.array_append("products", F.col("added")).alias("products"))

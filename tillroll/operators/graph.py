@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import as_lookup, fits_broadcast
-from tillroll.runtime import materialize
+from tillroll.runtime import end_pass, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # There are never more links than at the start, so one measurement decides how all passes join.
     prepare = F.broadcast if fits_broadcast(links) else as_lookup
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links, prepare), prepare))
+        links = end_pass(_small_star(_large_star(links, prepare), prepare))
     return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
 
 

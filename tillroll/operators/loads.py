@@ -10,7 +10,8 @@ from pyspark.sql.types import DoubleType
 
 from tillroll.functions.conditions import reading
 from tillroll.functions.dates import time_literal
-from tillroll.operators.frames import hash_first, latest
+from tillroll.operators.frames import hash_first
+from tillroll.runtime import materialize
 
 LOAD = ("source_file", "loaded_at")
 
@@ -54,13 +55,17 @@ def superseded_totals(loaded: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def load_verdicts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """One row per load and side (``has_arrived``), telling whether it ``is_kept`` as its upload's latest.
-
-    A load that is on both sides is kept once, from ``arrived``.
-    """
-    loads = stored.selectExpr(*LOAD, "false AS has_arrived").union(arrived.selectExpr(*LOAD, "true")).distinct()
-    winners = latest(loads, ["source_file"], ["loaded_at", "has_arrived"]).withColumn("is_kept", F.lit(True))
-    return loads.join(winners, loads.columns, "left").fillna(False, "is_kept")
+    """One row per load of the uploads that ``arrived``: whether it ``has_arrived``, and whether it ``is_latest``."""
+    new = arrived.select(*LOAD).distinct()
+    old = stored.select(*LOAD).distinct().join(new, "source_file", "left_semi")
+    loads = materialize(
+        old.selectExpr("*", "false AS has_arrived")
+        .union(new.selectExpr("*", "true"))
+        .groupBy(*LOAD)
+        .agg(F.bool_or("has_arrived").alias("has_arrived"))
+    )
+    latest = loads.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"), F.lit(True).alias("is_latest"))
+    return loads.join(latest, list(LOAD), "left").fillna(False, "is_latest")
 
 
 def distinct_sales(sales: DataFrame) -> DataFrame:

@@ -31,11 +31,11 @@ def notice_records(notices: DataFrame) -> DataFrame:
 
 
 def route_notices(notices: DataFrame) -> DataFrame:
-    """Each message's records once, with their ``route``. Only ``invalid`` ones keep the ``payload``."""
+    """Each message's records with their ``route``. Only ``invalid`` ones keep the ``payload``."""
     route = F.when(F.col("bucket_name").isNull() | F.col("object_key").isNull(), INVALID)
     for folder, job in ROUTES.items():
         route = route.when(F.col("object_key").startswith(folder), job)
-    routed = notice_records(notices.dropDuplicates(["event_id"])).withColumn("route", route.otherwise("ignore"))
+    routed = notice_records(notices).withColumn("route", route.otherwise("ignore"))
     payload = F.when(F.col("route") == INVALID, F.col("payload"))
     return routed.select("event_id", "record_no", "sent_at", *OBJECT, payload.alias("payload"), "route")
 

@@ -20,7 +20,7 @@ from tillroll.functions.numbers import round_half_even, to_number
 from tillroll.operators.cleaning import UPLOAD
 from tillroll.operators.groups import Groups, per_group
 from tillroll.operators.outliers import FENCE_DISTANCE, RankedCounts, repair_values
-from tillroll.runtime import materialize
+from tillroll.runtime import end_pass, materialize
 
 _OUTCOME = "value_count bigint, round_count int, changed_count bigint, start_total double, final_total double"
 
@@ -95,7 +95,7 @@ def _settle_across_tasks(counts: DataFrame, groups: Groups) -> DataFrame:
             active, materialize(rules.select(UPLOAD, "lower_fence", "upper_fence", "median", "outlier_count"))
         )
         settled.append(ruled.where("outlier_count = 0").select(*active.columns))
-        active = materialize(
+        active = end_pass(
             ruled.where("outlier_count > 0").selectExpr(
                 UPLOAD,
                 "start",

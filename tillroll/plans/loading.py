@@ -23,26 +23,31 @@ class LatestLoads:
     """A sales table in which an upload that is sent again replaces its earlier loads.
 
     It is stored by the week of loading. New loads go to new folders, and of the old folders only those that hold a
-    superseded load are rewritten.
+    superseded load are rewritten. Such a load leaves one marker row behind, as a record that it was received.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = SCHEMAS["sales_history"]) -> None:
-        self._store = Store(spark, path, schema, {"load_week": F.trunc(F.to_date("loaded_at"), "week")})
+        week = F.trunc(F.to_date("loaded_at"), "week")
+        self._store = Store(spark, path, f"{schema}, is_marker boolean", {"load_week": week})
 
     def read(self) -> DataFrame:
-        return self._store.read()
+        return self._store.read().where("NOT is_marker").drop("is_marker")
+
+    def superseded(self) -> DataFrame:
+        """The loads that a later one has replaced."""
+        return self._store.read().where("is_marker").select(*LOAD)
 
     def merge(self, arrived: DataFrame) -> None:
         """Merge whole loads, in any order. Merging one again changes nothing."""
         self._store.recover()
-        verdicts = as_lookup(load_verdicts(self.read(), arrived))
-        touched = self._store.partitions_of(verdicts.where("has_arrived = is_kept"))
-        kept = verdicts.where("is_kept")
+        loads = as_lookup(load_verdicts(self.read(), arrived))
+        latest = loads.where("is_latest")
+        additions = arrived.join(latest, list(LOAD), "left_semi").selectExpr("*", "false AS is_marker")
+        markers = loads.where("NOT is_latest").selectExpr(*LOAD, "true AS is_marker")
+        changed = loads.where("has_arrived OR NOT is_latest")
 
-        def latest_loads(stored: DataFrame) -> DataFrame:
-            rows = stored.selectExpr("*", "false AS has_arrived").unionByName(
-                arrived.selectExpr("*", "true AS has_arrived")
-            )
-            return rows.join(kept, [*LOAD, "has_arrived"], "left_semi").select(*stored.columns)
+        def merged(stored: DataFrame) -> DataFrame:
+            unchanged = stored.join(changed, list(LOAD), "left_anti")
+            return unchanged.unionByName(additions).unionByName(markers, allowMissingColumns=True)
 
-        self._store.rewrite(touched, latest_loads, emptied=touched - self._store.partitions_of(kept))
+        self._store.rewrite(self._store.partitions_of(changed), merged)

@@ -164,7 +164,8 @@ mentions AS (
     FROM phrases WHERE regexp_full_match(phrase, '[\d,]+\.\d\d?') GROUP BY ALL)
 SELECT version_id, figure, mention_count,
        CASE WHEN count(section) = 0 THEN 'unknown_period'
-            WHEN bool_or(figure::DECIMAL(30, 2) = abs(if(figure LIKE '%._', round(value, 1), value))) THEN 'supported'
+            WHEN bool_or(figure::DECIMAL(30, 2) = abs(value)) THEN 'supported'
+            WHEN figure LIKE '%._' AND bool_or(figure::DECIMAL(30, 1) = round(abs(value), 1)) THEN 'supported'
             ELSE 'unsupported' END AS verdict
 FROM mentions LEFT JOIN sections USING (report_type, report_date) GROUP BY version_id, figure, mention_count"""
 

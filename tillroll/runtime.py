@@ -92,6 +92,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def end_pass(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the state that a loop carries from one pass to the next.
+
+    A checkpoint keeps the optimiser's size estimate. Joins multiply estimates, so after ten passes the number has
+    millions of digits and planning stalls. A written table has its real size.
+    """
+    path = f"{scratch_folder(frame.sparkSession, 'pass')}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def spread(frame: DataFrame, *by: str) -> DataFrame:
     """Give a scan with too few splits one partition per core, ahead of costly work on each row."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -58,10 +58,8 @@ class Store:
         """The folders, such as ``month=2024-03``, that rows belong in."""
         return {name for (name,) in self._placed(rows).select(self._folder_name()).distinct().collect()}
 
-    def rewrite(
-        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], emptied: Collection[str] = ()
-    ) -> None:
-        """Replace the rows of some partitions by ``change(those rows)``, which leaves none in the ``emptied`` ones."""
+    def rewrite(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some partitions by ``change(those rows)``, which must leave a row in each of them."""
         if not partitions:
             return
         existing = [name for name in partitions if (self._folder / name).exists()]
@@ -72,10 +70,7 @@ class Store:
         with (self._folder / _BACKUPS).new_stage() as backup:
             stored.write.parquet(backup.path)
             backup.mark("_COMPLETE")
-            before = read_partitioned(self.spark, backup.path, self.schema)
-            self._replace(change(before))
-            for name in emptied:
-                before.limit(0).write.mode("overwrite").parquet((self._folder / name).path)
+            self._replace(change(read_partitioned(self.spark, backup.path, self.schema)))
             backup.mark("_OBSOLETE")
 
     def recover(self) -> None:

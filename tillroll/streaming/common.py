@@ -6,8 +6,9 @@ No job sets a watermark: a store may send a week's sales months late, and they s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,11 +34,25 @@ def start_batches(
     return start(stream.writeStream.outputMode("update").foreachBatch(handle_adaptively), checkpoint, interval)
 
 
+def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on each row once, however much later a copy comes. Rows with equal ``keys`` must be copies.
+
+    Streaming deduplication doesn't combine rows before its shuffle, so a flood of copies would all go to one task.
+    Dropping those within each Arrow batch first thins them out.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(keys))
+
+
 def with_first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add one extra row, marked ``is_first`` and holding only ``keys``, for each combination when it first appears.
 
     Counting those rows is an exact distinct count, which streaming aggregates lack. Its state is one small entry per
     combination, spread over all partitions, where a set per group would grow in one place.
     """
-    firsts = stream.select(*keys).dropDuplicates().withColumn("is_first", F.lit(True))
+    firsts = drop_copies(stream.select(*keys), keys).withColumn("is_first", F.lit(True))
     return stream.withColumn("is_first", F.lit(False)).unionByName(firsts, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from tillroll.operators.listings import PARTITION, data_files
 from tillroll.operators.notices import notice_records, route_notices
 from tillroll.plans.catalog import PartitionCatalog
 from tillroll.sources.tables import read_partitioned
-from tillroll.streaming.common import start, start_batches, with_first_sightings
+from tillroll.streaming.common import drop_copies, start, start_batches, with_first_sightings
 
 QUEUE_SCHEMA = """event_id bigint, record_no int, sent_at timestamp_ntz, bucket_name string, object_key string,
                   payload string, route string"""
@@ -18,8 +18,8 @@ QUEUE_SCHEMA = """event_id bigint, record_no int, sent_at timestamp_ntz, bucket_
 
 def start_routing(notices: DataFrame, queues: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Append each announced object once to its work queue, the folder ``queues/route=<job>``."""
-    writer = route_notices(notices).writeStream.format("parquet").partitionBy("route").option("path", queues)
-    return start(writer, checkpoint, interval)
+    routed = route_notices(drop_copies(notices, ["event_id"]))
+    return start(routed.writeStream.format("parquet").partitionBy("route").option("path", queues), checkpoint, interval)
 
 
 def read_queues(spark: SparkSession, queues: str) -> DataFrame:
