@@ -103,6 +103,11 @@ def end_pass(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def many_tasks(spark: SparkSession) -> int:
+    """Enough tasks to even out unequal work: eight per core, or the session's shuffle partitions if those are more."""
+    return max(8 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(frame: DataFrame, *by: str) -> DataFrame:
     """Give a scan with too few splits one partition per core, ahead of costly work on each row."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_time
+from tillroll.runtime import many_tasks
 from tillroll.sources.folders import Folder
 from tillroll.sources.tables import listing_by_core
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_TASKS_PER_CORE = 8
 
 
 def _root(spark: SparkSession, folder: str) -> str:
@@ -53,7 +53,7 @@ def read_files(spark: SparkSession, folder: str, prefix: str = "", since: dateti
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         files = reader.load(posixpath.join(folder, prefix))
     # Spark packs only 32 small files into a task, which then spends most of its time starting up.
-    files = files.coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    files = files.coalesce(many_tasks(spark))
     if since:
         files = files.where(f"modificationTime >= TIMESTAMP '{since.isoformat()}Z'")
     return _as_objects(files, folder)
@@ -113,7 +113,7 @@ def in_blocks(files: DataFrame, folder: str, block_bytes: int) -> DataFrame:
     numbers = F.expr(f"explode(sequence(0, int((size_bytes - 1) div {block_bytes})))")
     ranges = files.where(is_large).drop("body").withColumn("block_no", numbers)
     blocks = (
-        ranges.repartition(files.sparkSession.sparkContext.defaultParallelism, "object_key", "block_no")
+        ranges.repartition(many_tasks(files.sparkSession), "object_key", "block_no")
         .mapInArrow(read, f"{ranges.schema.toDDL()}, body binary")
         .withColumn("body", F.col("body").cast("string"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.runtime import session_settings
+from tillroll.runtime import many_tasks, session_settings
 from tillroll.sources.folders import Folder
 
 SCHEMAS = {
@@ -45,8 +45,9 @@ _CSV = {
 }
 WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"nullValue": "\uffff"}}
-# Folders are hashed into at least this many shuffle partitions, so that few of them land in the same one.
-_MIN_WRITE_SLOTS = 64
+
+_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,11 +87,21 @@ def write_partitioned(
 
     Rebalancing gives an ordinary folder one file, and spreads a dominant one over as many tasks as its size needs.
     """
-    slots = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_SLOTS)
-    writer = rows.hint("rebalance", slots, *by).write.format(file_format).options(**WRITE_OPTIONS[file_format])
-    writer = writer.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "dynamic")
-    # Hadoop stages all appends under one attempt number, so it would also commit what a killed job left there.
-    writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
-    # Creating hundreds of files takes time even when they hold few bytes, so little data mustn't mean few tasks.
-    with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}):
-        writer.partitionBy(*by).save(path)
+    spark = rows.sparkSession
+    writer = (
+        rows.hint("rebalance", many_tasks(spark), *by)
+        .write.format(file_format)
+        .partitionBy(*by)
+        .mode("overwrite" if replace else "append")
+        .options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS[file_format])
+        # Hadoop stages all appends under one attempt number, so it would also commit what a killed job left there.
+        .option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+    )
+    with session_settings(spark, _write_task_sizes(spark)):
+        writer.save(path)
+
+
+def _write_task_sizes(spark: SparkSession) -> dict[str, str]:
+    """A large cluster wants large files, and a small one wants all its cores busy, even with a few bytes per file."""
+    megabytes = min(max(2 * spark.sparkContext.defaultParallelism, 16), 256)
+    return {_TASK_SIZE: spark.conf.get(_TASK_SIZE, f"{megabytes}m"), _MIN_TASK_SIZE: "4k"}
