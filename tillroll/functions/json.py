@@ -7,21 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
     """A struct of the named fields as variants if ``text`` is exactly one JSON object, otherwise null.
 
-    Spark's parser stops at the first complete value and never sees text after it. The document is therefore wrapped
-    in an envelope that ends with its checksum, and is whole only if the parser gets that far.
+    Spark's parser stops at the first complete value and never sees text after it. The document therefore goes into an
+    array before its checksum, and is whole only if the parser finds exactly those two elements.
     """
-    checksum = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"checksum":'), checksum.cast("string"), F.lit("}"))
-    members = ", ".join(f"`{field}`: variant" for field in fields)
-    parsed = F.from_json(envelope, f"document struct<{members}>, checksum bigint, damage string", _STRICT)
-    whole = F.filter(F.array(parsed), lambda read: read["damage"].isNull() & (read["checksum"] == checksum))
-    return F.get(whole, 0)["document"]
+    checksum = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit("["), text, F.lit(',{"checksum":"'), checksum, F.lit('"}]'))
+    members = ", ".join(f"`{field}`: variant" for field in (*fields, "checksum"))
+    parsed = F.from_json(envelope, f"array<struct<{members}>>", _STRICT)
+
+    def is_whole(read: Column) -> Column:
+        return (F.array_size(read) == 2) & (as_string(F.get(read, 1)["checksum"]) == checksum)
+
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0), 0)
 
 
 def as_string(value: Column) -> Column:
