@@ -61,8 +61,9 @@ class Rule:
 
 
 # Assignments to a telling name, access key ids, and long hexadecimal strings.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=12),
     Rule("access", "AKIA[A-Z0-9]{14,}"),
     Rule("hex", "[0-9a-f]{16,}"),
 )
@@ -123,15 +124,16 @@ class BlobLedger:
         of the rules. It is empty for a null or empty text. All other columns, such as path and commit, pass through
         whatever they hold, except one named like ``output``, which is replaced. Repeated rows each get their findings.
         """
-        return self._with_findings(versions).select(F.col("row").withField(output, F.col("secrets")).alias("row")).select("row.*")
+        return self._with_column(versions, output, F.col("secrets"))
 
     def redact(self, versions: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
         """Like ``scan``, but put ``marker`` in the place of each stretch of ``text`` that findings cover."""
         text, secrets = F.col("row.text"), F.col("secrets")
         cleaned = F.when(F.size(secrets) > 0, _redacted(text, secrets, marker)).otherwise(text)
-        return self._with_findings(versions).select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
+        return self._with_column(versions, "text", cleaned)
 
-    def _with_findings(self, versions: DataFrame) -> DataFrame:
+    def _with_column(self, versions: DataFrame, name: str, value: Column) -> DataFrame:
+        """Set a column to an expression of the whole ``row`` and its ``secrets``."""
         self.update(versions)
         kinds = F.lit([rule.kind for rule in self._rules])
 
@@ -139,13 +141,18 @@ class BlobLedger:
             return span.withField("rule", F.array_position(self._versions, span["rule"]).cast("int"))
 
         def named(span: Column) -> Column:
-            return F.struct(kinds[span["rule"] - 1].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+            kind = kinds[span["rule"] - 1]
+            return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-        recorded = F.transform(F.array_distinct(F.flatten(F.collect_list("found"))), ranked)
-        current = F.transform(F.sort_array(F.filter(recorded, lambda span: span["rule"] > 0)), named)
-        findings = self.read().where("size(found) > 0").groupBy("blob").agg(current.alias("secrets"))
+        def current(spans: Column) -> Column:
+            return F.filter(spans, lambda span, place: (span["rule"] > 0) & ~span.eqNullSafe(F.get(spans, place - 1)))
+
+        recorded = F.sort_array(F.transform(F.flatten(F.collect_list("found")), ranked))
+        by_blob = self.read().where("size(found) > 0").groupBy("blob").agg(recorded.alias("spans"))
+        findings = by_blob.select("blob", F.transform(let(F.col("spans"), current), named).alias("secrets"))
         rows = versions.select(_blob(F.col("text")), F.struct("*").alias("row"))
-        return rows.join(lookup(findings), "blob", "left").withColumn("secrets", F.coalesce("secrets", F.array()))
+        joined = rows.join(lookup(findings), "blob", "left").withColumn("secrets", F.coalesce("secrets", F.array()))
+        return joined.select(F.col("row").withField(name, value).alias("row")).select("row.*")
 
 
 def _blob(text: Column) -> Column:
