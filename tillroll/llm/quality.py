@@ -19,13 +19,14 @@ from tillroll.llm.text_statistics import text_statistics
 from tillroll.runtime import spread
 
 # Each statistic with a transformation that makes it roughly normal, and the least standard deviation that it is given.
-# Without that, one symbol would be infinitely far out in a cohort whose other texts have none.
+# Without that, one symbol would be infinitely far out in a cohort whose other texts have none. The shares of repeats
+# are shrunk by a few imagined lines and words, since one repeated heading says little about a short text.
 _FEATURES = {
     "ln(word_chars / n_words)": 0.05,
     "asin(sqrt(n_symbols / word_chars))": 0.025,
     "asin(sqrt(n_capitals / word_chars))": 0.04,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.1,
-    "asin(sqrt(n_repeat_words / n_words))": 0.1,
+    "asin(sqrt(n_dup_lines / (n_lines + 10)))": 0.1,
+    "asin(sqrt(n_repeat_words / (n_words + 100)))": 0.1,
 }
 _UNITS = 1000
 
