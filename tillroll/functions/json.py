@@ -7,24 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
     """A struct of the named fields as variants if ``text`` is exactly one JSON object, otherwise null.
 
     Spark's parser stops at the first complete value and never sees text after it. The document therefore goes into an
-    array before its checksum, and is whole only if the parser finds exactly those two elements.
+    array between two copies of its checksum, and is whole only if the parser finds exactly those three elements.
     """
     checksum = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit("["), text, F.lit(',{"checksum":"'), checksum, F.lit('"}]'))
-    members = ", ".join(f"`{field}`: variant" for field in (*fields, "checksum"))
-    parsed = F.from_json(envelope, f"array<struct<{members}>>", _STRICT)
+    seal = F.concat(F.lit('{"checksum":"'), checksum, F.lit('"}'))
+    envelope = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    members = "".join(f"`{field}`: variant, " for field in fields)
+    parsed = F.from_json(envelope, f"items array<struct<{members}checksum: string>>, damage string", _STRICT)
 
     def is_whole(read: Column) -> Column:
-        return (F.array_size(read) == 2) & (as_string(F.get(read, 1)["checksum"]) == checksum)
+        first, last = (F.get(read["items"], place)["checksum"] == checksum for place in (0, 2))
+        return read["damage"].isNull() & (F.array_size(read["items"]) == 3) & first & last
 
-    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0), 0)
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0)["items"], 1)
 
 
 def as_string(value: Column) -> Column:
