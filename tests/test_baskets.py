@@ -10,7 +10,7 @@ from itertools import combinations, permutations
 import pytest
 
 from tests.support import assert_same_rows, frame, sale, tuples
-from tillroll.operators import baskets, cooccurrence, graph
+from tillroll.operators import baskets, graph, pair_tiles
 from tillroll.operators.cooccurrence import Baskets
 from tillroll.operators.ranking import top_k
 from tillroll.runtime import MAX_BROADCAST_BYTES, session_settings
@@ -37,9 +37,9 @@ def shared_counts(sets):
     return Counter(pair for products in sets for pair in permutations(products, 2))
 
 
-@pytest.mark.parametrize("counts_per_tile", [10**9, 300])
+@pytest.mark.parametrize("counts_per_tile", [10**9, 15_000, 300, 10])
 def test_tiles_find_the_best_partners_and_the_strong_pairs(spark, monkeypatch, counts_per_tile):
-    monkeypatch.setattr(cooccurrence, "_COUNTS_PER_STEP", 50)
+    monkeypatch.setattr(pair_tiles, "_COUNTS_PER_STEP", 50)
     sets = random_baskets(1)
     lines = [(store, date(2024, 4, 4), product) for store, products in enumerate(sets) for product in products]
     tiled = Baskets(frame(spark, "store_id int, dt date, product_id int", lines), counts_per_tile)
@@ -57,7 +57,26 @@ def test_tiles_find_the_best_partners_and_the_strong_pairs(spark, monkeypatch, c
     assert_same_rows(strong, [(a, b, count) for (a, b), count in shared.items() if a < b and count >= 2])
 
 
-def test_one_huge_basket_is_not_quadratic(spark):
+def test_a_giant_basket_adds_nothing_to_the_tiles_as_it_grows(spark, monkeypatch):
+    route, sent = pair_tiles.Tiles.routed, []
+
+    def measured(tiles):
+        rows, ids = route(tiles).selectExpr("count(*)", "sum(size(low_products) + size(high_products))").first()
+        sent[-1].append((tiles.count, rows, ids))
+        return route(tiles)
+
+    monkeypatch.setattr(pair_tiles.Tiles, "routed", measured)
+    ordinary = spark.range(9000).selectExpr("id % 300 AS store_id", "current_date() AS dt", "id % 1009 AS product_id")
+    for size in (0, 50_000, 100_000):
+        sent.append([])
+        tiled = Baskets(ordinary.union(spark.range(size).selectExpr("-1", "current_date()", "id")))
+        tiled.best_partner_candidates(10), tiled.strong_pairs(3)
+    without_giant, with_giant, with_doubled_giant = sent
+    assert with_giant == with_doubled_giant
+    assert [load for load in with_giant if load[1] > 11**2] == without_giant
+
+
+def test_the_partners_in_one_huge_basket(spark):
     huge = spark.range(200_000).selectExpr(
         "'2024-04-04' AS dt", "0L AS store_id", "id AS product_id", "1.00 AS sale_amount"
     )

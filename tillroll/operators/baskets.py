@@ -9,10 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.cooccurrence import BASKET, Baskets
+from tillroll.operators.cooccurrence import Baskets
 from tillroll.operators.frames import as_lookup, hash_first
 from tillroll.operators.graph import connected_components
 from tillroll.operators.metrics import reportable
+from tillroll.operators.pair_tiles import BASKET
 from tillroll.operators.ranking import TOP_COUNT, top_k
 from tillroll.runtime import end_pass, materialize
 
@@ -24,7 +25,7 @@ def sold_baskets(sales: DataFrame) -> Baskets:
 
 def _with_basket_counts(pairs: DataFrame, baskets: Baskets) -> DataFrame:
     """Add ``product_days`` and ``partner_days``, the number of baskets that hold each side of a pair."""
-    counts = as_lookup(baskets.lines().groupBy("product_id").count())
+    counts = as_lookup(baskets.lines.groupBy("product_id").count())
     with_product = pairs.join(counts.toDF("product_id", "product_days"), "product_id")
     return with_product.join(counts.toDF("partner_id", "partner_days"), "partner_id")
 
@@ -75,7 +76,7 @@ def frequent_product_sets(sales: DataFrame, min_support: float = 0.005, min_bask
     large its basket is, it has at most the average basket's size divided by ``min_support``.
     """
     baskets = sold_baskets(sales)
-    lines = baskets.lines()
+    lines = baskets.lines
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets.count))
 
     frequent = as_lookup(lines.groupBy("product_id").count().where(F.col("count") >= needed).select("product_id"))

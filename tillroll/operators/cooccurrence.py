@@ -1,174 +1,89 @@
-"""Counting the baskets that products share, without making a row for every pair.
+"""Exact counts of the baskets that products share, whatever the size of a basket.
 
-The counts are the sparse matrix product of the basket-by-product table with itself, computed in tiles. Products
-are hashed into stripes, and a tile covers one stripe against another. Spark cuts each basket into its stripes and
-routes the pieces to the tiles. A tile has everything needed for its exact counts, and passes on only those that
-matter: each product's best partners, or the counts above a threshold.
+Ordinary baskets are counted in ``pair_tiles``. A *giant* one, whose pairs alone would fill a tile, stays out of them.
+Instead each product gets the list of giants that hold it, and the tiles add the overlap of two lists to their counts.
+That leaves the pairs that meet only in giants, and few products matter for those:
 
-The number of stripes follows from the measured work, so tiles and pieces keep their size as the data grows. A huge
-basket is spread over all tiles. A dominant product is spread over a row of them, and its many equal pairs of pieces
-are merged into one weighted row before they get there.
+* for best partners, products with the same list are interchangeable, so the smallest few stand in for all;
+* for pairs in several baskets, both products must be in that many giants.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from functools import partial
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import hash_first
+from tillroll.operators.frames import as_lookup
+from tillroll.operators.pair_tiles import BASKET, Question, Tiles
 from tillroll.runtime import materialize
 
-BASKET = ("store_id", "dt")
 COUNTS_PER_TILE = 20_000_000
-_COUNTS_PER_STEP = 1_000_000
-
-
-class _Side(NamedTuple):
-    """One stripe's share of a tile's baskets, with the products numbered from 0 in ascending order."""
-
-    ids: np.ndarray
-    members: np.ndarray
-    basket_of: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-
-    @classmethod
-    def of(cls, pieces: pa.ChunkedArray) -> _Side:
-        lists = pieces.combine_chunks()
-        sizes = lists.value_lengths().to_numpy().astype(np.int64)
-        ids, members = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        return cls(ids, members, np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes, sizes)
-
-
-class Counts(NamedTuple):
-    """Part of a tile, sorted by product and partner. The two tallies count only baskets that reach the tile."""
-
-    product: np.ndarray
-    partner: np.ndarray
-    shared: np.ndarray
-    product_tally: np.ndarray
-    partner_tally: np.ndarray
-
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
 
+class Baskets:
+    """The baskets of some sales lines.
 
-def _shared_counts(left: _Side, right: _Side, weights: np.ndarray, once_only: int) -> Iterator[Counts]:
-    """Count the baskets of each left product by right partner, a few products at a time.
-
-    A product's largest basket isn't walked, unless it stands for several. It only adds one to the partners that the
-    other baskets turn up, and offers its first ``once_only`` members. So a partner can be missing only if it shares
-    that one basket alone, and a huge basket costs no more than its length.
+    Attributes:
+        lines: one row per basket and product.
+        count: the number of baskets.
     """
-    by_product = np.lexsort((-right.sizes[left.basket_of], left.members))
-    products, baskets = left.members[by_product], left.basket_of[by_product]
-    firsts = _run_starts(products)
-    skipped = np.where(weights[baskets[firsts]] == 1, baskets[firsts], -1)
-    lengths = right.sizes[baskets]
-    lengths[firsts] = np.where(skipped < 0, lengths[firsts], np.minimum(lengths[firsts], once_only))
-
-    width = len(right.ids)
-    is_unwalked = np.arange(len(right.members)) - right.starts[right.basket_of] >= once_only
-    unwalked = np.r_[(right.basket_of * width + right.members)[is_unwalked], np.iinfo(np.int64).max]
-    left_tally, right_tally = (np.bincount(side.members, weights[side.basket_of]) for side in (left, right))
-
-    offsets = np.cumsum(lengths) - lengths
-    cuts = np.r_[firsts[_run_starts(offsets[firsts] // _COUNTS_PER_STEP)], len(products)]
-    for first, end in zip(cuts[:-1], cuts[1:]):
-        line = np.repeat(np.arange(first, end), lengths[first:end])
-        walk = right.starts[baskets[line]] + np.arange(len(line)) - (offsets[line] - offsets[first])
-        cells, cell_of = np.unique(products[line] * width + right.members[walk], return_inverse=True)
-        product, partner = np.divmod(cells, width)
-        probes = skipped[product] * width + partner
-        shared = np.bincount(cell_of, weights[baskets[line]]).astype(np.int64)
-        shared += unwalked[np.searchsorted(unwalked, probes)] == probes
-        counts = Counts(left.ids[product], right.ids[partner], shared, left_tally[product], right_tally[partner])
-        is_pair = counts.product != counts.partner
-        yield Counts(*(column[is_pair] for column in counts))
-
-
-def _best(counts: Counts, k: int) -> np.ndarray:
-    starts = _run_starts(counts.product)
-    start_of = np.repeat(starts, np.diff(np.r_[starts, len(counts.product)]))
-    order = np.argsort(start_of * (counts.shared.max(initial=0) + 1) - counts.shared, kind="stable")
-    return order[np.arange(len(order)) - start_of < k]
-
-
-def _strong(counts: Counts, min_shared: int, one_in: int | None) -> np.ndarray:
-    enough = counts.shared >= min_shared
-    if one_in is None:
-        return enough
-    return enough & (counts.shared * one_in >= counts.product_tally + counts.partner_tally - counts.shared)
-
-
-class Baskets:
-    """The baskets of some sales lines, materialised as one sorted array of products per basket and stripe."""
 
     def __init__(self, lines: DataFrame, counts_per_tile: int = COUNTS_PER_TILE) -> None:
         """``lines`` has the basket's columns and ``product_id``, none of them null. Repeats don't matter."""
-        sizes = lines.groupBy(*BASKET).agg(F.expr("least(count(*), approx_count_distinct(product_id, 0.2)) AS size"))
-        self.count, work = sizes.selectExpr("count(*)", "coalesce(sum(pow(size, 2)), 0)").first()
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        self._stripes = math.ceil(math.sqrt(max(work / counts_per_tile, 2 * cores)))
-        self._id_type = lines.schema["product_id"].dataType.simpleString()
-        self._pieces = materialize(
-            lines.groupBy(*hash_first(*BASKET), F.pmod(F.hash("product_id"), self._stripes).alias("stripe"))
-            .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-            .select(*BASKET, "stripe", "products")
-        )
-
-    def lines(self) -> DataFrame:
-        """One row per basket and product."""
-        return self._pieces.select(*BASKET, F.explode("products").alias("product_id"))
+        self.lines = materialize(lines.select(*BASKET, "product_id").distinct())
+        self._counts_per_tile = counts_per_tile
+        sizes = self.lines.groupBy(*BASKET).agg(F.expr("pow(count(*), 2) AS work"))
+        is_giant = F.col("work") > counts_per_tile
+        ordinary_work = F.sum(F.when(is_giant, 0).otherwise(F.col("work")))
+        self.count, giant_count, self._work = sizes.select(F.count("*"), F.count_if(is_giant), ordinary_work).first()
+
+        self._ordinary, self._giant_lines, self._giant_lists = self.lines, None, None
+        if giant_count:
+            giants = as_lookup(sizes.where(is_giant).select(*BASKET, F.monotonically_increasing_id().alias("giant")))
+            self._ordinary = self.lines.join(giants, list(BASKET), "left_anti")
+            self._giant_lines = self.lines.join(giants, list(BASKET))
+            numbers = F.sort_array(F.collect_list("giant")).alias("baskets")
+            self._giant_lists = materialize(self._giant_lines.groupBy("product_id").agg(numbers))
 
     def best_partner_candidates(self, k: int) -> DataFrame:
-        """``product_id``, ``partner_id`` and exact ``shared_days``, including each product's ``k`` best partners.
+        """``product_id``, ``partner_id`` and ``shared_days``, including each product's ``k`` best with exact counts.
 
         Partners with equal counts are preferred by ascending id.
         """
-        return self._count_tiles(partial(_best, k=k), once_only=k + 1, both_ways=True)
+        question = Question.best_partners(k)
+        if self._giant_lists is None:
+            return self._meeting_in_ordinary(question)
+        place = F.row_number().over(Window.partitionBy("baskets").orderBy("product_id"))
+        smallest = materialize(self._giant_lists.withColumn("place", place).where(F.col("place") <= k + 1))
+        last = as_lookup(smallest.groupBy("baskets").agg(F.max("product_id").alias("last")))
+        stand_ins = self._giant_lists.join(last, "baskets").selectExpr("product_id", "least(product_id, last) AS like")
+        partners = as_lookup(self._meeting_in_giants(question, smallest).withColumnRenamed("product_id", "like"))
+        return _best_known(self._meeting_in_ordinary(question), stand_ins.join(partners, "like").drop("like"))
 
     def strong_pairs(self, min_shared: int, one_in: int | None = None) -> DataFrame:
-        """Each pair that shares at least ``min_shared`` baskets, once, with its exact ``shared_days``.
+        """Each pair that shares at least ``min_shared`` baskets, smaller product first, with its ``shared_days``.
 
-        ``one_in`` lets tiles discard pairs that evidently share fewer than one in that many of the baskets holding
-        either. A tile doesn't see all baskets, so the caller still has to apply that test.
+        ``one_in`` lets tiles discard or undercount pairs that evidently share fewer than one in that many of the
+        baskets holding either. A tile doesn't see all baskets, so the caller still has to apply that test.
         """
         if min_shared < 2:
             raise ValueError("Pairs must share at least two baskets; every two products of a basket share one.")
-        return self._count_tiles(partial(_strong, min_shared=min_shared, one_in=one_in), once_only=0, both_ways=False)
-
-    def _count_tiles(self, select: Callable[[Counts], np.ndarray], once_only: int, both_ways: bool) -> DataFrame:
-        def count_tile(tile: pa.Table) -> pa.Table:
-            low, high = _Side.of(tile["low_products"]), _Side.of(tile["high_products"])
-            on_diagonal = tile["on_diagonal"][0].as_py()
-            found = []
-            for left, right in [(low, high), (high, low)] if both_ways and not on_diagonal else [(low, high)]:
-                for counts in _shared_counts(left, right, tile["count"].to_numpy(), once_only):
-                    chosen = select(counts)
-                    found.append((counts.product[chosen], counts.partner[chosen], counts.shared[chosen]))
-            product, partner, shared = map(np.concatenate, zip(*found))
-            table = pa.table({"product_id": product, "partner_id": partner, "shared_days": shared})
-            return table.filter(product < partner) if on_diagonal and not both_ways else table
-
-        low, high = (self._pieces.toDF(*BASKET, side, f"{side}_products") for side in ("low", "high"))
-        tiles = (
-            low.join(high.hint("merge"), list(BASKET))
-            .where("low < high OR (low = high AND size(low_products) > 1)")
-            .withColumns({"tile": F.expr("int(high * (high + 1) div 2 + low)"), "on_diagonal": F.expr("low = high")})
-            .groupBy("tile", "on_diagonal", "low_products", "high_products")
-            .count()
-        )
-        return (
-            tiles.repartitionById(self._stripes * (self._stripes + 1) // 2, "tile")
-            .groupBy("tile")
-            .applyInArrow(count_tile, f"product_id {self._id_type}, partner_id {self._id_type}, shared_days bigint")
-        )
+        question = Question.strong_pairs(min_shared, one_in)
+        if self._giant_lists is None:
+            return self._meeting_in_ordinary(question)
+        in_enough_giants = self._giant_lists.where(F.size("baskets") >= min_shared)
+        return _best_known(self._meeting_in_ordinary(question), self._meeting_in_giants(question, in_enough_giants))
+
+    def _meeting_in_ordinary(self, question: Question) -> DataFrame:
+        return Tiles(self._ordinary, self._work or 0, self._counts_per_tile).answer(question, self._giant_lists)
+
+    def _meeting_in_giants(self, question: Question, products: DataFrame) -> DataFrame:
+        lines = self._giant_lines.join(products, "product_id", "left_semi")
+        (work,) = lines.groupBy("giant").count().selectExpr("coalesce(sum(pow(count, 2)), 0)").first()
+        return Tiles(lines, work, self._counts_per_tile).answer(question)
+
+
+def _best_known(exact: DataFrame, in_giants: DataFrame) -> DataFrame:
+    """A count in giants alone is exact unless the pair also meets in an ordinary basket, where it is counted in full."""
+    pairs = exact.unionByName(in_giants).groupBy("product_id", "partner_id")
+    return pairs.agg(F.max("shared_days").alias("shared_days"))
