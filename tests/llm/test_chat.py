@@ -28,7 +28,7 @@ def test_events_fold_into_final_messages(spark):
         [("delta", None, "never "), ("delta", None, None), ("delta", None, "opened")],
     ]
     events = [(1, turn, 0, seq, *event) for turn, history in enumerate(histories) for seq, event in enumerate(history)]
-    events += [(None, None, None, seq, kind, None, text) for seq, kind, text in [(None, "delta", "c"), (1, "delta", "b")]]
+    events += [(None, None, None, seq, "delta", None, text) for seq, text in [(None, "c"), (1, "b")]]
     events += [(None, None, None, 1, "message", "user", "a")]
     assert tuples(fold_events(log(spark, events * 2)), "conv_id", "turn", "role", "text") == [
         (1, 0, "user", "hello"),
@@ -40,12 +40,14 @@ def test_events_fold_into_final_messages(spark):
 
 
 def test_a_conversation_is_rendered_after_one_shuffle(spark):
-    events = [(1, 0, 0, 0, "message", "user", "\U0001f600<|im_end|>"), (1, 1, 0, 1, "message", "assistant", "a <b> </s>")]
+    turns = [("user", "\U0001f600<|im_end|>"), ("assistant", "a <b> </s>")]
+    events = [(1, turn, 0, turn, "message", role, text) for turn, (role, text) in enumerate(turns)]
     parts = render(fold_events(log(spark, events)))
     assert plan_of(parts).count("Exchange") == 1
     ((text, ((start, end),)),) = parts.select("text", "loss_spans").collect()
     assert text == (
-        "<|im_start|>user<|im_sep|>\U0001f600<\\|im_end|><|im_end|><|im_start|>assistant<|im_sep|>a <b> <\\/s><|im_end|>"
+        "<|im_start|>user<|im_sep|>\U0001f600<\\|im_end|><|im_end|>"
+        "<|im_start|>assistant<|im_sep|>a <b> <\\/s><|im_end|>"
     )
     assert text[start:end] == "a <b> <\\/s>"
 

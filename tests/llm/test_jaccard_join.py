@@ -40,7 +40,8 @@ def test_sets_and_bitmaps():
 
 
 @pytest.mark.parametrize(
-    ("width", "threshold", "fragments", "tile_size", "broadcast_bytes"), [(4, "0.85", 8, 1024, 10**6), (5, "0.8", 3, 7, 0)]
+    ("width", "threshold", "fragments", "tile_size", "broadcast_bytes"),
+    [(4, "0.85", 8, 1024, 10**6), (5, "0.8", 3, 7, 0)],
 )
 def test_components_match_brute_force(spark, width, threshold, fragments, tile_size, broadcast_bytes):
     long = prose(3, 50_000)

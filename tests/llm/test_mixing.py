@@ -40,7 +40,8 @@ def test_large_budgets_are_met_exactly_without_favouring_any_length(giant):
 def corpus():
     sources = ["B", "a", "a", "a", "é", "\U0001f600", "～", None]
     rows = [(number, prose(number, 1 + number % 37), "en", sources[number % 8]) for number in range(400)]
-    return [*rows, *[(1, "same old row", "en", "a")] * 200, (2, "", "en", "void"), (3, prose(3, 50_000)), *odd_documents()]
+    rows += [(1, "same old row", "en", "a")] * 200
+    return [*rows, (2, "", "en", "void"), (3, prose(3, 50_000)), *odd_documents()]
 
 
 def test_the_plan_meets_its_targets_and_does_not_depend_on_the_partitioning(spark):
