@@ -28,7 +28,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that a similarity of 0.8 on five-word shingles links, and repeated rows once."""
+    """Keep the smallest id of each group that 0.8 similarity on five-word shingles links, and repeated rows once."""
     return JaccardJoin(docs, width=5, threshold=0.8).representatives()
 
 
