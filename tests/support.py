@@ -6,7 +6,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
@@ -52,6 +52,13 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def put_file(folder: Path, key: str, body: bytes, modified: datetime = datetime(2024, 4, 9, 8, 7, 6)) -> None:
+    path = folder / key
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(body)
+    os.utime(path, (modified.replace(tzinfo=timezone.utc).timestamp(),) * 2)
+
+
 def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

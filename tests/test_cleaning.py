@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import random
 from datetime import date
+from decimal import Decimal
 from itertools import groupby
 from operator import itemgetter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, frame, tuples, write_tables
+from tests.support import assert_same_rows, frame, plan_of, tuples, write_tables
+from tillroll.operators import recleaning
 from tillroll.operators.cleaning import HOURLY_COLUMNS, IDS_AND_FLAG, STANDARD_LAYOUT, TEXT_COLUMNS, Layout, clean_sales
 from tillroll.operators.recleaning import repair_until_stable
 from tillroll.queries import cleaning
 from tillroll.runtime import MAX_WHOLE_ROWS, session_settings
-from tillroll.sources.uploads import read_standard_csv
+from tillroll.sources.tables import read_table
 
 DIRTY_FILE = """\
- DT ,Product ID,Sale Amount,Holiday Flag,City,hours_sale
+dt,product_id,sale_amount,holiday_flag,city,hours_sale
 bad,1,1,0,boston,[0]
 2024-04-04,2,2,0,  NEW york ,[0]
 ,3,3,0,winston-salem,[0]
@@ -51,9 +53,9 @@ def known_numbers(records, column):
 
 
 @pytest.fixture
-def dirty_upload(spark, tmp_path):
-    (tmp_path / "upload.csv").write_text(DIRTY_FILE)
-    return read_standard_csv(spark, str(tmp_path))
+def dirty_upload(spark):
+    records = ({name: cell or None for name, cell in row.items()} for row in csv.DictReader(DIRTY_FILE.splitlines()))
+    return frame(spark, "upload_rows", [row | {"source_file": "a.csv", "row_no": n} for n, row in enumerate(records)])
 
 
 def test_hand_worked_file(dirty_upload):
@@ -111,6 +113,41 @@ def test_cleaning_matches_brute_force(spark, any_group_size):
     assert tuples(clean_sales(frame(spark, "upload_rows", rows)), "source_file", *columns) == expected
 
 
+def long_decimals():
+    """Uploads with numbers of 13 to 20 digits that lie on a fence or a half cent, or one last digit beside it."""
+    pick, uploads = random.Random(8), {}
+    for digits in range(13, 21):
+        for places in (-3, 2, digits - 1, digits + 4):
+            step = Decimal(1).scaleb(-places)
+            low, high = sorted(2 * pick.randrange(10 ** (digits - 2), 10 ** (digits - 1)) * step for _ in range(2))
+            for nudge in (-step, 0, step):
+                reach = (high - low) * 3 / 2
+                uploads[f"fence {digits} {places} {nudge}"] = [low - reach + nudge, low, low, high, high, high + reach + nudge]
+        for nudge in (-Decimal(1).scaleb(1 - digits), 0, Decimal(1).scaleb(1 - digits)):
+            half, spread = Decimal("2.665") + nudge, pick.randrange(10 ** (digits - 2)) * Decimal(1).scaleb(1 - digits)
+            uploads[f"value {digits} {nudge}"] = [half, -half]
+            uploads[f"mean {digits} {nudge}"] = [half - spread, half + spread]
+            uploads[f"median {digits} {nudge}"] = [half - spread, half + spread] * 2 + [99]
+    return amount_uploads(**{name: [*map(str, values), None] for name, values in uploads.items()})
+
+
+def test_long_decimals_are_cleaned_exactly(spark, any_group_size):
+    rows = long_decimals() + amount_uploads(overflowing=["1.7e308", "1.6e308", "-1.7e308", None])
+    expected = [
+        (upload, place, amount)
+        for upload, records in by_upload(rows).items()
+        for place, amount in enumerate(brute_force.repair([record["sale_amount"] for record in records]))
+    ]
+    assert tuples(clean_sales(frame(spark, "upload_rows", rows)), "source_file", "row_no", "sale_amount") == expected
+
+
+def test_cells_are_read_parsed_and_shuffled_once(spark, awkward_dir):
+    cleaned = clean_sales(read_table(spark, awkward_dir, "upload_rows"))
+    cleaned.collect()
+    final_plan = plan_of(cleaned).split("== Initial Plan ==")[0]
+    assert [final_plan.count(node) for node in ("FileScan", "- Exchange hashpartitioning", "ReusedExchange")] == [1, 1, 1]
+
+
 def test_fences_match_brute_force(spark, awkward_dir, any_group_size):
     expected = []
     for upload, records in by_upload(awkward.tables()["upload_rows"]).items():
@@ -143,8 +180,10 @@ def test_estimated_quartiles_have_nearly_the_right_rank(spark, tmp_path):
 
 
 @pytest.mark.parametrize("whole_rows", [1000, 5])
-def test_repeated_repair_matches_brute_force(spark, whole_rows):
-    rows = awkward.upload_rows(random.Random(2)) + amount_uploads(
+def test_repeated_repair_matches_brute_force(spark, monkeypatch, whole_rows):
+    monkeypatch.setattr(recleaning, "_PASSES_PER_JOB", 4)
+    rows = awkward.upload_rows(random.Random(2)) + long_decimals()
+    rows += amount_uploads(
         spreading=[str(2**power) for power in range(9)],
         long_tail=[f"{1.3**power:.2f}" for power in range(60)],
         no_numbers=["junk", None],
@@ -161,22 +200,3 @@ def test_repeated_repair_matches_brute_force(spark, whole_rows):
     assert max(row[2] for row in expected) > 2
     with session_settings(spark, {MAX_WHOLE_ROWS.key: whole_rows}):
         assert_same_rows(tuples(repair_until_stable(frame(spark, "upload_rows", rows))), expected)
-
-
-def test_a_file_that_is_split_among_tasks_keeps_its_order(spark, tmp_path):
-    for name in "ab":
-        (tmp_path / f"{name}.csv").write_text("Date,Product Id\n" + "".join(f"NA,{line}\n" for line in range(3000)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        rows = read_standard_csv(spark, str(tmp_path)).select(
-            "source_file", "row_no", F.col("product_id").cast("int"), "dt"
-        )
-        read = tuples(rows)
-    assert [row[2:] for row in read] == [(line, None) for line in range(3000)] * 2
-    assert len({row[:2] for row in read}) == 6000
-
-
-@pytest.mark.parametrize("header", ["dt,Date", "day,amount"])
-def test_a_standard_file_needs_exactly_one_date_column(spark, tmp_path, header):
-    (tmp_path / "upload.csv").write_text(f"{header}\n1,2\n")
-    with pytest.raises(ValueError, match="date column"):
-        read_standard_csv(spark, str(tmp_path))

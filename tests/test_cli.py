@@ -7,7 +7,7 @@ import shutil
 
 import pytest
 
-from tests.support import files_below
+from tests.support import files_below, put_file, tuples
 from tillroll import cli
 
 UPLOAD = "dt,product_id,store_id,city_id,sale_amount\n2024-04-04,7,1,1,2.50\n2024-04-12,8,1,1,4\n"
@@ -41,19 +41,30 @@ def test_the_jobs_read_each_others_output(run, inbox, tmp_path, flags, leader):
     }
     assert files_below(tmp_path / "actual-sales")["weekly/actual_2024-04-10.csv"].endswith(b"\n" + leader + b",2.50")
     assert run("documents", "--input", tmp_path, "--output", tmp_path) == {"ok": 3}
-    digest = ["digest", "--input", tmp_path, "--from-files", "--output", tmp_path / "outbox"]
+    digest = ["digest", "--input", tmp_path, "--from-documents", "--output", tmp_path / "outbox"]
     assert run(*digest) == {"messages": 1, "documents": 3}
     assert run(*digest, "--recent-only", "--as-of", "2001-01-01T10:00+02:00") == {"messages": 0, "documents": 0}
     streamed = ["--output", tmp_path / "streamed", "--checkpoint", tmp_path / "state"]
     assert run("stream-documents", "--input", tmp_path, "--from-files", *streamed) == {"batches": 1}
+    live = ["--output", tmp_path / "live", "--checkpoint", tmp_path / "live-state", "--anchor", "2024-04-04"]
+    assert run("stream-reports", "--input", sales, *live) == {"batches": 1}
+    assert files_below(tmp_path / "live/actual-sales") == files_below(tmp_path / "actual-sales")
+    assert run("compact", "--input", sales) == {"files_before": 2, "files_after": 2}
 
 
-def test_chain(run, inbox, tmp_path):
-    assert run("chain", "--input", inbox, "--output", tmp_path / "bucket") == {
-        "periods": 3,
-        "narrated": 3,
-        "documents": 3,
-    }
+def test_the_chain_validates_and_reads_whole_files(spark, run, inbox, tmp_path):
+    (inbox / "notes.csv").write_text('note,dt,sale_amount\n"a\nb",4/4/24,7\nc,4/4/24,7\n')
+    (inbox / "too wide.csv").write_text("dt,sale_amount\n2024-04-04,100,0\n")
+    summary = run("chain", "--input", inbox, "--output", tmp_path / "bucket", "--date-pattern", "M/d/yy")
+    assert summary == {"periods": 3, "narrated": 3, "documents": 3}
+    assert tuples(spark.read.parquet(f"{tmp_path}/bucket/retail-cleaned-data"), "sale_amount") == [(2.5,), (4,), (7,), (7,)]
+    assert len(files_below(tmp_path / "bucket/rejected/unreadable")) == 1
+
+
+def test_export_and_a_digest_of_drawn_documents(run, inbox, tmp_path):
+    assert run("export", "--input", inbox, "--output", tmp_path) == {"ok": 1}
+    put_file(tmp_path, "pdf-reports/weekly/a.pdf", b"")
+    assert run("digest", "--input", tmp_path, "--from-files", "--output", tmp_path / "outbox")["documents"] == 1
 
 
 def test_catalog_publish_and_query(spark, run, awkward_dir, tmp_path):
@@ -84,9 +95,10 @@ def test_a_scheduled_stream_takes_what_is_new_and_stops(run, awkward_dir, inbox,
         inbox.mkdir()
         shutil.copy(f"{awkward_dir}/{table}.parquet", inbox)
     arguments = [*command, "--input", inbox, "--output", tmp_path / "output", "--checkpoint", tmp_path / "state"]
-    assert run(*arguments) == {"batches": 1}
-    assert files_below(tmp_path / "output")
-    assert run(*arguments) == {"batches": 0}
+    assert run(*arguments) == ({"batches": 1} if table else {"ok": 1})
+    written = files_below(tmp_path / "output")
+    assert run(*arguments) == ({"batches": 0} if table else {"ok": 1})
+    assert written and files_below(tmp_path / "output") == written
 
 
 def test_a_refused_run_says_why(run, empty_dir, capsys):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
 from tests.support import frame
-from tillroll.functions import csv, dates, keys, markdown, money, numbers, text
+from tillroll.functions import csv, dates, exact, keys, markdown, money, numbers, text
 from tillroll.functions.conditions import Conditions
 from tillroll.functions.json import as_string, parse_object
 
@@ -102,18 +102,49 @@ def test_whole_numbers_keep_all_64_bits(spark):
 
 
 def test_rounding_sees_decimal_ties(spark):
-    values = [1.015, 1.025, 2.675, -0.125, 0.30000000000000004, 1e307]
-    assert evaluate(spark, numbers.round_half_even, values, "double") == [1.02, 1.02, 2.68, -0.12, 0.3, 1e307]
+    cells = ["1.015", "1.025", "2.675", "-0.125", "0.30000000000000004", "1e307", "2.66500000000000001", "-26650e-4"]
+    cells += ["2.674999999999999999999999", "12345678901234.565", "123456789012345.675", "1e-400", "5e-3", "x", None]
+    rounded = F.expr(exact.let("number", f"{exact.exact_numbers('array(value)')}[0]", exact.to_cents("number")))
+    expected = [None if (number := brute_force.number(cell)) is None else float(round(number, 2)) for cell in cells]
+    assert evaluate(spark, lambda _: rounded["value"], cells) == expected
+
+
+def test_exact_numbers_read_like_doubles_and_sort_like_decimals(spark):
+    cells = random_texts([*"0159.-+eE \xa0d", "1" * 9, "9" * 9, "0" * 9], longest=4)
+    cells = [cell for cell in cells if not re.search(r"[eE].?\d{4}|[\d.]{30}", cell)]
+    read = evaluate(spark, lambda _: F.expr(exact.exact_numbers("array(value)"))[0], cells)
+    assert [number and number["value"] for number in read] == evaluate(spark, numbers.to_number, cells)
+    ordered = sorted({(*number.values(), brute_force.number(cell)) for number, cell in zip(read, cells) if number})
+    assert all(low[:2] < high[:2] and low[2] < high[2] for low, high in zip(ordered, ordered[1:]))
+
+
+def test_further_date_spellings_are_tried_last(spark):
+    patterns = ["M/d/yy", "d/M/yyyy", "M/d/yyyy H:mm", "yyyy-MM-dd'T'HH:mm:ss'Z'", "d. MMMM yy"]
+    cases = {
+        " 4/5/99": datetime(2099, 4, 5),
+        "4/5/2024": datetime(2024, 4, 5),
+        "11/4/2018 0:30": datetime(2018, 11, 4, 0, 30),
+        "2024-04-05T10:00:59Z": datetime(2024, 4, 5, 10, 0, 59),
+        "9. AUGUST 24": datetime(2024, 8, 9),
+    } | dict.fromkeys(["2/30/24", "4/5/024", "4/5/2024 24:00", "2024-04-05T10:00:60Z", "9x August 24", None])
+    assert dict(zip(cases, evaluate(spark, lambda cell: dates.parse_time(cell, patterns), cases))) == cases
+    for unusable in ("yyyy-MM", "yyyy-MM-ddTHH"):
+        with pytest.raises(ValueError, match="date pattern"):
+            dates.parse_time("value", [unusable])
 
 
 def test_means_round_once_and_away_from_zero(spark):
     totals = [(Decimal("2.01"), 2), (Decimal("-2.01"), 2), (Decimal("4999999999999.99"), 10**15), (None, 0)]
-    rows = frame(spark, "total decimal(38,2), count bigint", totals)
+    rows = frame(spark, "total decimal(38,2), count bigint", [*totals, (Decimal(f"{2 * 10**25}.01"), 2)])
     means = rows.select(money.mean_to_cents(F.col("total"), F.col("count")))
-    assert [mean for (mean,) in means.collect()] == [Decimal("1.01"), Decimal("-1.01"), 0, None]
+    expected = [Decimal("1.01"), Decimal("-1.01"), 0, None, Decimal(f"{10**25}.01")]
+    assert [mean for (mean,) in means.collect()] == expected
 
 
-@pytest.mark.parametrize(("values", "total"), [([0.1] * 10, 1.0), ([1e300, 0.1], 1e300), ([None], None)])
+@pytest.mark.parametrize(
+    ("values", "total"),
+    [([0.1] * 10, 1.0), ([1e300, 0.1], 1e300), ([None], None), ([1e20, 0.1, -1e20], 0.1), ([1, 1e-15, -1], 1e-15)],
+)
 def test_exact_sum(spark, values, total):
     assert evaluate(spark, money.exact_sum, values, "double") == [total]
 
@@ -171,7 +202,10 @@ def test_json_validity_matches_the_standard_library(spark):
         '{"a": "1", "a": "2"}',
         "{}",
     ]
-    bodies = ['{},"checksum":1}', *mutations(samples, "{}[]\",:'\\ 01ax\n")]
+    tails = (',"b":2', ',"document":{}', ",{}", ',{"checksum":"1"}]', "]", '],"items":[{},{}')
+    continued = [start + tail for start in (*samples, "null", "[{}]", "") for tail in tails]
+    bodies = ['{},"checksum":1}', '{"checksum": [], "a": "x"}', "[{}]", '""', *continued]
+    bodies += [*mutations(continued[:6], "{}[],"), *mutations(samples, "{}[]\",:'\\ 01ax\n")]
     assert dict(zip(bodies, evaluate(spark, read, bodies))) == {body: expected(body) for body in bodies}
 
 

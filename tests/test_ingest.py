@@ -2,31 +2,30 @@
 
 from __future__ import annotations
 
-import os
+import csv
+import io
 import random
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 import pytest
 
 from tests import awkward, brute_force
-from tests.support import files_below, frame, stop_once, tuples
+from tests.support import files_below, frame, put_file, stop_once, tuples
 from tillroll.operators.cleaning import HOURLY_COLUMNS, IDS_AND_FLAG, STANDARD_LAYOUT
-from tillroll.operators.csv_parsing import parse_files
+from tillroll.operators.csv_parsing import parse_files, whole_records
 from tillroll.operators.csv_uploads import clean_files, cleaned_schema, column_roles, records_by_name
+from tillroll.operators.listings import reconcile_uploads
+from tillroll.plans.export import CsvExport
 from tillroll.plans.ingest import Ingestion, UploadLog, run_ingest
 from tillroll.runtime import CSV_BLOCK_BYTES, session_settings
+from tillroll.sources.files import list_files
 from tillroll.sources.sales_table import scratch_table_name
+from tillroll.sources.tables import SCHEMAS
 from tillroll.sources.uploads import watch_uploads
 from tillroll.streaming.uploads import start_ingest
 
 SENT_AT = datetime(2024, 4, 9, 8, 7, 6)
-
-
-def upload(folder, key, body, sent_at=SENT_AT):
-    path = folder / key
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(body)
-    os.utime(path, (sent_at.replace(tzinfo=timezone.utc).timestamp(),) * 2)
+MANIFEST = "path string, file_id bigint, object_key string, uploaded_at timestamp_ntz"
 
 
 def parsed(spark, bodies):
@@ -74,18 +73,39 @@ def test_parsing_matches_brute_force_wherever_blocks_end(spark, block_bytes):
     assert tuples(described, "file_id", "role", "missing_count", "number_count") == roles
 
 
-@pytest.mark.parametrize("as_stream", [False, True])
-def test_large_files_are_read_in_blocks(spark, tmp_path, as_stream):
+def test_pieces_stay_small_when_nearly_all_line_ends_are_inside_quotes(spark):
+    record = '2024-04-04,"' + "line\n" * 39 + 'end"\n'
+    lines = ("dt,note\n" + record * 50).splitlines(keepends=True)
+    blocks = ["".join(lines[start : start + 10]) for start in range(0, len(lines), 10)]
+    rows = [(1, "a.csv", SENT_AT, body, number) for number, body in enumerate(blocks)]
+    pieces = tuples(whole_records(frame(spark, f"{SCHEMAS['upload_files']}, block_no int", rows)), "piece_no", "text")
+    assert "".join(text for _, text in pieces) == "".join(lines)
+    assert max(len(text) for _, text in pieces) <= max(map(len, blocks)) + len(record)
+
+
+@pytest.mark.parametrize("block_bytes", [10**6, 12])
+def test_validation_alone_stores_no_cells(spark, block_bytes):
+    files = frame(spark, "upload_files", [(n, "a.csv", SENT_AT, body) for n, body in enumerate(awkward.CSV_BODIES)])
+    with session_settings(spark, {CSV_BLOCK_BYTES.key: block_bytes}):
+        validated = parse_files(files, with_records=False)
+    assert tuples(validated.statuses) == tuples(parse_files(files).statuses)
+    assert validated.pieces.where("size(records) > 0").isEmpty()
+
+
+@pytest.mark.parametrize("source", ["folder", "stream", "manifest"])
+def test_large_files_are_read_in_blocks(spark, tmp_path, source):
     good = "dt,sale_amount,note\r\n" + "".join(f'2024-04-04,1,"é {n}\n{"x" * 9 * n}"\r\n' for n in range(40))
     cut_off = good.encode()[:-9]
     for name, body in {"good": good.encode(), "cut": cut_off, "small": b"dt\n2024-04-04"}.items():
-        upload(tmp_path / "in", f"{name}.csv", body)
+        put_file(tmp_path / "in", f"{name}.csv", body)
     inbox, ingestion = str(tmp_path / "in"), Ingestion(spark, str(tmp_path / "out"))
-    with session_settings(spark, {CSV_BLOCK_BYTES.key: 100, "spark.sql.sources.binaryFile.maxLength": 100}):
-        if as_stream:
+    with session_settings(spark, {CSV_BLOCK_BYTES.key: 100}):
+        if source == "stream":
             start_ingest(watch_uploads(spark, inbox), ingestion, str(tmp_path / "state")).awaitTermination()
         else:
-            run_ingest(spark, inbox, str(tmp_path / "out"))
+            listed = [(f"{name}.csv", number, name, SENT_AT) for number, name in enumerate(("good", "cut", "small"))]
+            manifest = frame(spark, MANIFEST, listed) if source == "manifest" else None
+            run_ingest(spark, inbox, str(tmp_path / "out"), manifest=manifest)
 
     assert tuples(ingestion.day_totals()) == [(date(2024, 4, 4), 2, 41, 40.0, None)]
     copies = files_below(tmp_path / "out/rejected/unreadable")
@@ -119,11 +139,11 @@ def test_any_layout_is_cleaned_like_brute_force(spark, any_group_size):
 def test_from_folder_to_queryable_days(spark, tmp_path):
     inbox, output = tmp_path / "in box", tmp_path / "out put"
     broken = b'dt,note\n2024-04-04,"caf\xe9'
-    upload(
+    put_file(
         inbox, "north/raw_Région 1+%.CSV", b"Date,product_id,sale_amount\n2024-04-04 09:00,7.0,1\n2024-04-04 10:00,7,2"
     )
-    upload(inbox, "broken.csv", broken)
-    upload(inbox, "nothing é.csv", b"")
+    put_file(inbox, "broken.csv", broken)
+    put_file(inbox, "nothing é.csv", b"")
     with scratch_table_name(spark) as name:
         run = run_ingest(spark, str(inbox), str(output), name, STANDARD_LAYOUT.shielding(IDS_AND_FLAG))
         assert tuples(spark.table(name), "product_id", "sale_amount") == [(7, 1.0), (7, 2.0)]
@@ -140,19 +160,19 @@ def test_from_folder_to_queryable_days(spark, tmp_path):
 
 def test_a_rerun_adds_only_new_and_resent_files(spark, tmp_path):
     inbox, output = tmp_path / "in", str(tmp_path / "out")
-    upload(inbox, "a.csv", b"dt,sale_amount\n2024-04-04,1\n")
-    upload(inbox, "b.csv", b"dt,sale_amount\n2024-04-04,10\n")
+    put_file(inbox, "a.csv", b"dt,sale_amount\n2024-04-04,1\n")
+    put_file(inbox, "b.csv", b"dt,sale_amount\n2024-04-04,10\n")
     run_ingest(spark, str(inbox), output)
     assert tuples(run_ingest(spark, str(inbox), output).day_totals()) == [(date(2024, 4, 4), 2, 2, 11.0, None)]
 
-    upload(inbox, "a.csv", b"dt,sale_amount\n2024-04-04,1\n", datetime(2024, 4, 10))
-    upload(inbox, "c.csv", b"dt,quantity\n2024-04-04,3\n", datetime(2024, 4, 1))
+    put_file(inbox, "a.csv", b"dt,sale_amount\n2024-04-04,1\n", datetime(2024, 4, 10))
+    put_file(inbox, "c.csv", b"dt,quantity\n2024-04-04,3\n", datetime(2024, 4, 1))
     assert tuples(run_ingest(spark, str(inbox), output).day_totals()) == [(date(2024, 4, 4), 4, 4, 12.0, 3.0)]
 
 
 def test_a_restart_completes_a_file_that_was_half_appended(spark, tmp_path):
     inbox, output = tmp_path / "in", tmp_path / "out"
-    upload(inbox, "a.csv", b"dt,sale_amount\n2024-04-04,1\n2024-04-05,2\n")
+    put_file(inbox, "a.csv", b"dt,sale_amount\n2024-04-04,1\n2024-04-05,2\n")
     with stop_once(UploadLog, "record"):
         run_ingest(spark, str(inbox), str(output))
     # A job that is killed while committing leaves the rest of its files in Hadoop's staging folder.
@@ -167,10 +187,60 @@ def test_a_restart_completes_a_file_that_was_half_appended(spark, tmp_path):
 
 @pytest.mark.parametrize("body", [b"", b"dt\n2024-04-04\n"])
 def test_a_manifest_names_the_files(spark, tmp_path, body):
-    upload(tmp_path / "in", "blob-1", body)
-    schema = "path string, file_id bigint, object_key string, uploaded_at timestamp_ntz"
-    manifest = frame(spark, schema, [("blob-1", 42, "raw/a.csv", datetime(2020, 1, 1))])
+    put_file(tmp_path / "in", "blob-1", body)
+    manifest = frame(spark, MANIFEST, [("blob-1", 42, "raw/a.csv", datetime(2020, 1, 1))])
     run = run_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"), manifest=manifest)
     assert tuples(run.log.statuses(), "file_id", "object_key", "status") == [
         (42, "raw/a.csv", "ok" if body else "empty")
     ]
+
+
+def test_an_upload_that_was_just_ingested_reconciles_as_cleaned(spark, tmp_path):
+    for name in ("a", "resent"):
+        put_file(tmp_path, f"raw/{name}.csv", b"dt\n2024-04-04\n2024-04-05\n")
+    ingestion = run_ingest(spark, f"{tmp_path}/raw", str(tmp_path))
+    put_file(tmp_path, "raw/resent.csv", b"dt\n2024-04-06\n", datetime(2024, 5, 1))
+    objects = list_files(spark, str(tmp_path)).selectExpr("'b' AS bucket_name", "object_key", "last_modified")
+    reconciled = reconcile_uploads(objects, objects, ingestion.lineage("b"))
+    assert tuples(reconciled, "object_key", "cleaned_files", "status") == [
+        ("raw/a.csv", 2, "cleaned"),
+        ("raw/resent.csv", 2, "stale"),
+    ]
+
+
+def test_an_export_has_its_uploads_own_columns_and_survives_a_restart(spark, tmp_path):
+    body = 'Sale Amount,hours_sale,DT,"Note, long",empty\n580,[1],4/5/24,"Say ""Hi""",\n-0.001,,4/6/24, ,\n0.05,,2024-04-06 9:30'
+    files = [(1, "raw/raw_A.csv", SENT_AT, body), (2, "other/a.csv", SENT_AT, "date,quantity\n2024-04-05,1e21")]
+    files += [(3, "x" * 300, SENT_AT, "dt\n2024-04-05"), (4, "bad.csv", SENT_AT, "no date")]
+    export = CsvExport(spark, str(tmp_path), ["M/d/yy"])
+    with stop_once(UploadLog, "record"):
+        export.export(frame(spark, "upload_files", files[:1]))
+    export.export(frame(spark, "upload_files", files))
+
+    header = 'sale_amount,date,"note,_long",empty\n'
+    contents = {
+        "05_a.csv": f'{header}580.0,2024-04-05,"say ""hi""",\n',
+        "06_a.csv": f"{header}0.0,2024-04-06 00:00:00,,\n0.05,2024-04-06 09:30:00,unknown,\n",
+        "05_#2.csv": f"date,quantity\n2024-04-05,{10**21}.0\n",
+        "05_#3.csv": "date\n2024-04-05\n",
+    }
+    assert files_below(tmp_path / "retail-cleaned-data") == {
+        f"dt=2024-04-{name[:2]}/cleaned_2024-04-09_08-07-06_2024-04-{name}": text.encode() for name, text in contents.items()
+    }
+    assert [row[-1] for row in tuples(export.read())] == list(contents.values())
+    assert tuples(export.log.statuses(), "status") == [("no_date",), ("ok",), ("ok",), ("ok",)]
+
+
+def test_exported_files_hold_the_rows_that_the_table_gets(spark, tmp_path):
+    pick = random.Random(9)
+    files = frame(spark, "upload_files", [(number, f"{number}.csv", SENT_AT, random_file(pick)) for number in range(30)])
+    export, written = CsvExport(spark, str(tmp_path)), []
+    export.export(files)
+    for file_id, _, _, row_count, content in tuples(export.read()):
+        records = list(csv.DictReader(io.StringIO(content, newline="")))
+        assert len(records) == row_count
+        for row in records:
+            amount = float(row["sale_amount"]) if row.get("sale_amount") else None
+            written.append((file_id, datetime.fromisoformat(row["date"]), amount, row.get("city")))
+    stored = tuples(clean_files(parse_files(files).pieces), "file_id", "dt", "row_no", "sold_at", "sale_amount", "city")
+    assert written == [(row[0], *row[3:]) for row in stored]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from datetime import datetime
 
 import pytest
@@ -15,7 +14,6 @@ from tillroll.plans.chain import Chain
 from tillroll.plans.digest import run_digest
 from tillroll.plans.documents import run_documents
 from tillroll.plans.insights import InsightStore
-from tillroll.sources.pdf import MARGIN, PAGE_HEIGHT, render_pdf
 from tillroll.sources.sales_table import SalesTable, scratch_table_name
 from tillroll.sources.tables import read_table
 from tillroll.sources.uploads import read_insight_files
@@ -82,22 +80,19 @@ def test_the_document_job_records_bad_files_and_replaces_documents(spark, tmp_pa
         "reports=monthly",
         "reports=other",
     }
-    assert list(files_below(output / "pdf-reports")) == ["weekly/Acme_Weekly_2024-04-10.pdf"]
+    assert tuples(documents.listing(), "object_key") == [("pdf-reports/weekly/Acme_Weekly_2024-04-10.pdf",)]
 
 
-def test_a_pdf_holds_every_word_on_pages_that_its_index_finds():
-    words = [f"word{number}" for number in range(2000)]
-    lines = [{"kind": "bullet", "text": " ".join(words), "in_section": True}, {"kind": "heading", "text": "Café (😀)"}]
-    pdf = render_pdf("A · B", lines).decode("ascii")
+def test_buckets_share_an_outbox_and_an_empty_rerun_lists_nothing(spark, tmp_path):
+    def run(bucket, **options):
+        listing = [(bucket, "pdf-reports/weekly/Retail_Weekly_2024-05-31.pdf", 1, datetime(2024, 6, 1))]
+        return run_digest(frame(spark, "bucket_objects", listing), str(tmp_path), NOW, **options).document_count
 
-    rows = re.findall(r"(\d+) Td <(\w*)> Tj", pdf)
-    text = " ".join(bytes.fromhex(row).decode("cp1252") for _, row in rows)
-    assert text.split() == ["A", "·", "B", "•", *words, "Café", "()"]
-    assert all(MARGIN <= int(height) <= PAGE_HEIGHT - MARGIN for height, _ in rows)
-    assert pdf.count("/Type /Page ") == 4
-    assert pdf[int(pdf.split()[-2]) :].startswith("xref")
-    for number, start in enumerate(re.findall(r"(\d{10}) 00000 n", pdf), 1):
-        assert pdf[int(start) :].startswith(f"{number} 0 obj")
+    assert [run("a"), run("b"), run("a", recent_only=True)] == [1, 1, 0]
+    assert tuples(spark.read.parquet(str(tmp_path)), "bucket_name", "report_count", "subject") == [
+        ("a", 0, None),
+        ("b", 1, "Retail Report Digest"),
+    ]
 
 
 def test_a_digest_run_replaces_only_its_own_day(spark, tmp_path):
@@ -150,6 +145,14 @@ def test_the_chain_appends_nothing_twice_after_a_stop(spark, tmp_path, owner, st
         ("2024-04-03", 2, 1, 1),
         ("2024-04-04", 7, 2, 1),
     ]
-    assert [len(files_below(tmp_path / name)) for name in ("actual-sales", "llm-insights", "pdf-reports")] == [4] * 3
+    assert [len(files_below(tmp_path / name)) for name in ("actual-sales", "llm-insights")] == [4, 4]
     assert finished.documents.lines().where("kind = 'subheading'").count() == 16
     assert (finished.digest.document_count, finished.digest.messages.count()) == (4, 1)
+
+
+def test_huge_amounts_do_not_stop_the_chain(spark, tmp_path):
+    rows = [{"source_file": cell, "row_no": 1, "dt": "2024-04-04", "sale_amount": cell} for cell in ("1e16", "-1e30")]
+    jobs = Chain(spark, str(tmp_path), "b")
+    assert [jobs.run(frame(spark, "upload_rows", rows)).digest.document_count for _ in range(2)] == [2, 2]
+    assert tuples(jobs.table.read(), "sale_amount") == [(10**16,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/set-aside"), "sale_amount", "reason") == [(-1e30, "amount_too_large")]

@@ -17,7 +17,7 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-NEED_SALES = {"sales_date_bounds", "weekly_sales_report", "monthly_sales_report", "uploads_to_digest"}
+NEED_SALES = {"sales_date_bounds", "uploads_to_digest"}
 PER_GROUP = (
     "forward_fill_dates",
     "dropped_upload_rows",

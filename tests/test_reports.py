@@ -16,7 +16,7 @@ from tillroll.operators import metrics
 from tillroll.operators.narration import narrate
 from tillroll.operators.periods import Calendar, NoSalesError, period_coverage, valid_dates
 from tillroll.operators.report import period_report
-from tillroll.plans.reports import run_reports
+from tillroll.plans.reports import run_reports, stored_calendar
 from tillroll.plans.restatement import TopSellerReports
 from tillroll.queries import reports, reports_sql
 from tillroll.sources.narrators import OFFLINE_NARRATORS, ChatModel, Request
@@ -148,6 +148,42 @@ def test_a_rerun_replaces_files_and_a_failed_period_keeps_its_insight(spark, tmp
     ]
 
 
+def test_a_week_that_grew_has_one_export_and_one_insight(spark, tmp_path):
+    for more in ([], [sale("2024-04-13")]):
+        run_reports(frame(spark, "sales_history", TWO_WEEKS + more), str(tmp_path), ["weekly"], [stand_in("a")], NOW)
+    labels = ["2024-04-10", "2024-04-13"]
+    assert sorted(files_below(tmp_path / "actual-sales")) == [f"weekly/actual_{label}.csv" for label in labels]
+    assert sorted(files_below(tmp_path / "llm-insights")) == [f"weekly/report_{label}.json" for label in labels]
+    assert tuples(spark.read.parquet(f"{tmp_path}/narration-log"), "report_date") == [(label,) for label in labels]
+    archived = sorted(key.rpartition("/")[2] for key in files_below(tmp_path / "superseded"))
+    assert archived == ["actual_2024-04-12.csv", "report_2024-04-12.json"]
+
+
+def test_a_reply_without_text_is_logged_as_an_error(spark, tmp_path):
+    mute = SimpleNamespace(name="mute", narrate=lambda request: None)
+    run_reports(frame(spark, "sales_history", TWO_WEEKS), str(tmp_path), ["monthly"], [mute], NOW)
+    assert not files_below(tmp_path / "llm-insights")
+    assert tuples(spark.read.parquet(f"{tmp_path}/narration-log"), "error") == [("mute: empty reply",)]
+
+
+def test_an_amount_that_cannot_be_added_up_is_refused_or_set_aside(spark, tmp_path):
+    sales = frame(spark, "sales_history", TWO_WEEKS).drop("sale_amount")
+    sales = sales.selectExpr("*", "if(product_id <=> 7, 1e300D, 2.5e25D) AS sale_amount")
+    with pytest.raises(Exception, match="too large to report on"):
+        metrics.top_sellers(sales, Calendar.spanning(sales)).collect()
+    results = run_reports(sales, str(tmp_path), ["monthly"]).results
+    assert tuples(results.where("section = 'holiday_sales'"), "value") == [(25 * 10**24,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/set-aside"), "sale_amount", "reason") == [(1e300, "amount_too_large")]
+
+
+def test_the_calendar_of_a_stored_table_reads_only_its_ends(spark, tmp_path):
+    table = SalesTable(spark, str(tmp_path))
+    table.append(valid_dates(frame(spark, "sales_history", TWO_WEEKS)))
+    for inside in (tmp_path / "dt=2024-04-05").glob("*.parquet"):
+        inside.write_bytes(b"deliberately not Parquet")
+    assert stored_calendar(table, table.read(), ["weekly"]) == Calendar(date(2024, 4, 4), date(2024, 4, 12), ("weekly",))
+
+
 def test_the_job_fails_clearly(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown report mode"):
         run_reports(frame(spark, "sales_history", TWO_WEEKS), str(tmp_path), ["daily"])
@@ -161,7 +197,7 @@ def test_more_periods_take_no_more_spark_jobs(spark, tmp_path):
         sales = frame(spark, "sales_history", [sale(date(2020, 1, 1) + timedelta(weeks=n % weeks)) for n in range(200)])
         group = uuid.uuid4().hex
         spark.sparkContext.setJobGroup(group, "counting jobs")
-        run_reports(sales, str(tmp_path), ["weekly"])
+        run_reports(sales, str(tmp_path / group), ["weekly"])
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 

@@ -9,11 +9,13 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import files_below, frame, plan_of, sale, stop_once, tuples
+from tests.support import files_below, frame, put_file, sale, stop_once, tuples
 from tillroll.operators.periods import valid_dates
 from tillroll.plans.catalog import PartitionCatalog, run_catalog_refresh
+from tillroll.plans.compaction import run_compaction
 from tillroll.plans.loading import LatestLoads, load_sales
-from tillroll.sources.files import read_files, write_files
+from tillroll.runtime import materialize
+from tillroll.sources.files import list_files, open_files, read_files, write_files
 from tillroll.sources.sales_table import SalesTable, scratch_table_name
 from tillroll.sources.store import Store
 from tillroll.sources.tables import read_table
@@ -102,15 +104,46 @@ def test_a_second_catalog_refresh_registers_nothing(spark, tmp_path):
 
 
 def test_files_round_trip_under_their_exact_names(spark, tmp_path):
-    files = [("a/dt=1/é +%20.csv.gz", "one\r\n"), ("b.json", "\ufeff😀")]
+    files = [(".a", "1"), ("_b/.c/_d/e/f", ""), ("a/dt=1/é +%20.csv.gz", "one\r\n"), ("b.json", "\ufeff😀")]
     folder = str(tmp_path / "bücket 1")
-    assert write_files(frame(spark, "object_key string, body string", files), folder) == 2
+    assert write_files(frame(spark, "object_key string, body string", files), folder) == 4
     assert tuples(read_files(spark, folder), "object_key", "body") == files
-    listing = read_files(spark, folder).drop("body")
-    assert "content" not in plan_of(listing)
+    listing = list_files(spark, folder)
     assert all(abs((row.last_modified.date() - date.today()).days) <= 1 for row in listing.collect())
 
 
+def test_a_file_that_changed_since_the_listing_waits_for_the_next(spark, tmp_path):
+    for name in "ab":
+        put_file(tmp_path, name, b"one\ntwo\n")
+    listing = materialize(list_files(spark, str(tmp_path)))
+    put_file(tmp_path, "b", b"ten\nsix\n", datetime(2024, 5, 1))
+    assert tuples(open_files(listing), "object_key", "body") == [("a", "one\ntwo\n")]
+    with pytest.raises(Exception, match="changed while it was being read"):
+        open_files(listing, block_bytes=4).collect()
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_compaction_rewrites_only_scattered_days_and_survives_a_stop(spark, tmp_path, file_format):
+    def sales(day, count):
+        return valid_dates(frame(spark, "sales_history", [sale(f"2024-04-0{day}", n % 2) for n in range(count)]))
+
+    with scratch_table_name(spark) as name:
+        table = SalesTable(spark, str(tmp_path), name, file_format)
+        for rows in (sales(1, 4).union(sales(2, 9)).union(sales(3, 2)), sales(3, 2)):
+            table.append(rows)
+        rows, tidy = tuples(spark.table(name)), files_below(tmp_path / "dt=2024-04-01")
+        with stop_once(SalesTable, "_write_full_files"):
+            table.compact(4)
+        shutil.rmtree(tmp_path / "dt=2024-04-02")
+
+        assert tuples(run_compaction(table, 4), "dt", "row_count", "files_after") == [
+            (date(2024, 4, day), count, files) for day, count, files in [(1, 4, 1), (2, 9, 3), (3, 4, 1)]
+        ]
+        assert tuples(spark.table(name)) == rows and files_below(tmp_path / "dt=2024-04-01") == tidy
+        assert table.compact(4) == [] and table.compact(5) == [date(2024, 4, 2)]
+        assert tuples(table.read().groupBy("_metadata.file_path").count(), "count") == [(4,), (4,), (4,), (5,)]
+
+
 @pytest.mark.parametrize("key", ["../escaped", "a/../../escaped", "/"])
 def test_a_key_cannot_leave_the_output_folder(spark, tmp_path, key):
     with pytest.raises(Exception, match="inside the output folder"):

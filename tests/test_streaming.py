@@ -6,6 +6,8 @@ The notices, narratives and damaged files here are made up for the tests.
 from __future__ import annotations
 
 import json
+import os
+import time
 import uuid
 from datetime import date, datetime
 
@@ -13,16 +15,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
-from tests.support import arrow_table, files_below, frame, sale, stop_once, tuples
+from tests.support import arrow_table, files_below, frame, put_file, sale, stop_once, tuples, write_tables
 from tillroll.operators.periods import Calendar
 from tillroll.operators.report import period_report
 from tillroll.plans.catalog import PartitionCatalog
 from tillroll.plans.documents import DocumentStore
 from tillroll.plans.ingest import Ingestion, UploadLog
+from tillroll.plans.reports import Publisher
+from tillroll.runtime import MAX_WHOLE_ROWS, session_settings
 from tillroll.sources.sales_table import scratch_table_name
 from tillroll.sources.store import Store
 from tillroll.sources.tables import watch_table
-from tillroll.sources.uploads import watch_uploads
+from tillroll.sources.uploads import watch_insight_files, watch_uploads
+from tillroll.streaming.actions import NoticeActions, ObjectStore
+from tillroll.streaming.chain import LiveChain
 from tillroll.streaming.notices import read_queues, start_registration, start_routing
 from tillroll.streaming.publishing import mailings_store, start_documents, start_mailings
 from tillroll.streaming.sales import LiveReports, city_days_store, start_city_days, start_period_reports
@@ -31,8 +37,8 @@ from tillroll.streaming.uploads import start_ingest
 ANCHOR = date(2024, 4, 4)
 
 
-def day(number, *time):
-    return datetime(2024, 4, number, *time)
+def day(number, *clock):
+    return datetime(2024, 4, number, *clock)
 
 
 @pytest.fixture
@@ -42,12 +48,16 @@ def output(tmp_path):
 
 @pytest.fixture
 def feeder(spark, tmp_path):
-    """Make a function that delivers rows to a job's watched folder, and runs the job until it has taken them."""
+    """Make a function that delivers rows to a job's watched folder, and runs the job until it has taken them.
+
+    Each file looks a year older than the one before, as a backfill does that was copied with its times.
+    """
 
     def for_job(table, start, target):
         def feed(rows):
             (tmp_path / "inbox").mkdir(exist_ok=True)
-            pq.write_table(arrow_table(table, rows), tmp_path / "inbox" / f"{uuid.uuid4().hex}.parquet")
+            pq.write_table(arrow_table(table, rows), path := tmp_path / "inbox" / f"{uuid.uuid4().hex}.parquet")
+            os.utime(path, (time.time() - 365 * 86_400 * len(os.listdir(path.parent)),) * 2)
             stream = watch_table(spark, str(tmp_path / "inbox"), table)
             start(stream, target, str(tmp_path / "state")).awaitTermination()
 
@@ -77,6 +87,94 @@ def test_uploads_are_appended_once(spark, tmp_path, output):
     assert tuples(ingestion.log.statuses(), "status") == [("ok",), ("ok",), ("ok",), ("unreadable",)]
 
 
+def test_old_overwritten_empty_and_hidden_uploads_all_count_once(spark, tmp_path, output):
+    inbox, ingestion = tmp_path / "inbox", Ingestion(spark, output)
+
+    def run():
+        start_ingest(watch_uploads(spark, str(inbox)), ingestion, str(tmp_path / "state")).awaitTermination()
+
+    put_file(inbox, "a.csv", b"dt,sale_amount\n2024-04-04,1\n", day(9))
+    run()
+    put_file(inbox, "a.csv", b"dt,sale_amount\n2024-04-04,2\n", day(10))
+    put_file(inbox, "empty.csv", b"")
+    put_file(inbox, "old.csv", b"dt,sale_amount\n2024-04-04,3\n", datetime(2023, 12, 1))
+    for key in ("_x.csv", ".y.csv", "_east/z.csv"):
+        put_file(inbox, key, b"dt,sale_amount\n2024-04-04,4\n")
+    run(), run()
+    rows = [(".y.csv", 4), ("_east/z.csv", 4), ("_x.csv", 4), ("a.csv", 1), ("a.csv", 2), ("old.csv", 3)]
+    assert tuples(ingestion.table.read(), "source_file", "sale_amount") == rows
+    statuses = sorted([("empty.csv", "empty"), *((key, "ok") for key, _ in rows)])
+    assert tuples(ingestion.log.statuses(), "object_key", "status") == statuses
+
+
+def test_a_rewritten_insight_file_replaces_its_lines(spark, tmp_path, output):
+    documents = DocumentStore(spark, output)
+    for written, text in ((9, "old\\nlines"), (1, "new")):
+        put_file(tmp_path, "llm-insights/weekly/report_1.json", f'{{"llm_summary": "{text}"}}'.encode(), day(written))
+        start_documents(watch_insight_files(spark, str(tmp_path), "b"), documents, f"{tmp_path}/state").awaitTermination()
+    assert tuples(documents.lines(), "text") == [("new",)]
+
+
+def test_streams_alone_lead_from_a_csv_file_to_styled_lines(spark, tmp_path):
+    chain = LiveChain(spark, str(tmp_path), "b", ANCHOR)
+
+    def deliver(lines, sent):
+        put_file(tmp_path, "raw/a.csv", f"dt,product_id,sale_amount\n{lines}".encode(), day(sent))
+        chain.start(f"{tmp_path}/raw", f"{tmp_path}/state")
+
+    deliver("2024-03-01,7,1\n2024-04-04,7,2", 5)
+    march = (tmp_path / "llm-insights/monthly/report_2024-03.json").read_bytes()
+    with stop_once(Publisher, "publish", after=True):
+        deliver("2024-04-06,8,3", 7)
+    deliver("2024-04-06,8,3", 7)
+
+    periods = chain.periods().toArrow()
+    first, both = "product_id,total_sales\n7,1.00", "product_id,total_sales\n8,3.00\n7,2.00"
+    assert tuples(periods, "report_date", "row_count", "csv_content", "document_key") == [
+        ("2024-03", 1, first, "pdf-reports/monthly/Retail_Monthly_2024-03.pdf"),
+        ("2024-03-06", 1, first, "pdf-reports/weekly/Retail_Weekly_2024-03-06.pdf"),
+        ("2024-04", 2, both, "pdf-reports/monthly/Retail_Monthly_2024-04.pdf"),
+        ("2024-04-06", 2, both, "pdf-reports/weekly/Retail_Weekly_2024-04-06.pdf"),
+    ]
+    for count, summary, content in tuples(periods, "row_count", "llm_summary", "content"):
+        assert f"Product {6 + count} led" in summary and f"Product {6 + count} led" in content
+    assert (tmp_path / "llm-insights/monthly/report_2024-03.json").read_bytes() == march
+    assert chain.ingestion.table.day_names() == ["2024-03-01", "2024-04-04", "2024-04-06"]
+
+
+@pytest.mark.parametrize("whole_rows", [1000, 2])
+def test_a_notice_opens_the_version_of_its_time_once(spark, tmp_path, output, whole_rows):
+    insight = "llm-insights/weekly/report_1.json"
+    sendings = [(1, 2, 1), (2, 4, 10), (3, 4, 100), (4, 9, 1000)]
+    uploads = [(number, "raw/a b.csv", day(sent), f"dt,sale_amount\n2024-04-01,{amount}") for number, sent, amount in sendings]
+    versions = [(1, "b", insight, day(2), "{cut"), (2, "b", insight, day(5), '{"llm_summary": "a\\nb"}')]
+    objects = write_tables(tmp_path / "objects", upload_files=uploads, insight_files=versions)
+    actions = NoticeActions(ObjectStore(spark, objects, "b"), output)
+
+    def deliver(**sent):
+        for name, days in sent.items():
+            rows = [(n, day(n), awkward.notice(("b", "raw/a+b.csv"), ("b", insight), ("c", "raw/a+b.csv"))) for n in days]
+            frame(spark, "storage_events", rows).write.mode("append").parquet(f"{tmp_path}/{name}")
+        streams = {name: watch_table(spark, f"{tmp_path}/{name}", "storage_events") for name in sent}
+        with session_settings(spark, {MAX_WHOLE_ROWS.key: whole_rows}):
+            actions.start(streams, f"{tmp_path}/state")[-1].awaitTermination()
+
+    with stop_once(DocumentStore, "keep_newest", after=True):
+        deliver(north=[6, 6], south=[])
+    deliver(north=[6, 1], south=[3, 4])
+    assert tuples(actions.read().drop("object_key")) == [
+        ("b", 1, "clean", day(3), "ok", 1, 1.0, None),
+        ("b", 1, "document", day(3), "bad_json", 0, None, None),
+        ("b", 2, "document", day(6), "ok", 2, None, "pdf-reports/weekly/Retail_Weekly_1.pdf"),
+        ("b", 3, "clean", day(4), "ok", 1, 100.0, None),
+        ("b", None, "clean", day(1), "missing", 0, None, None),
+        ("b", None, "document", day(1), "missing", 0, None, None),
+        ("c", None, "clean", day(1), "missing", 0, None, None),
+    ]
+    assert tuples(actions.ingestion.table.read(), "sale_amount") == [(1,), (100,)]
+    assert tuples(actions.documents.lines(), "text") == [("a",), ("b",)]
+
+
 def test_notices_are_routed_once(spark, tmp_path, output, feeder):
     feed = feeder("storage_events", start_routing, output)
     first = (1, day(1), awkward.notice(("b", "raw/a+b.csv"), ("b", "llm-insights%2Fx"), ("b", None)))
@@ -171,8 +269,8 @@ def test_only_the_newest_version_of_an_insight_has_lines(spark, output, feeder):
 
 
 def test_a_late_document_joins_the_mailing_that_it_was_due_for(spark, output, feeder):
-    def document(key, *time):
-        return "b", f"pdf-reports/{key}.pdf", 1, day(*time)
+    def document(key, *moment):
+        return "b", f"pdf-reports/{key}.pdf", 1, day(*moment)
 
     outbox = mailings_store(spark, output)
     feed = feeder("bucket_objects", start_mailings, outbox)

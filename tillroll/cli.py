@@ -6,6 +6,7 @@ import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -14,22 +15,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.keys import DOCUMENT_FOLDER
-from tillroll.operators.cleaning import IDS_AND_FLAG, STANDARD_LAYOUT, Layout
+from tillroll.operators.cleaning import REPORTING_LAYOUT, STANDARD_LAYOUT, Layout
 from tillroll.operators.periods import REPORT_TYPES
 from tillroll.plans.catalog import PartitionCatalog, run_catalog_refresh
 from tillroll.plans.chain import Chain
+from tillroll.plans.compaction import run_compaction
 from tillroll.plans.digest import run_digest
 from tillroll.plans.documents import DocumentStore, run_documents
+from tillroll.plans.export import CsvExport
 from tillroll.plans.ingest import Ingestion, run_ingest
 from tillroll.plans.insights import InsightStore
-from tillroll.plans.reports import ReportRun, run_reports
+from tillroll.plans.reports import Publisher, ReportRun, run_reports
 from tillroll.queries import all_queries
 from tillroll.runtime import build_session
-from tillroll.sources.files import read_files
+from tillroll.sources.files import list_files
+from tillroll.sources.folders import Folder
 from tillroll.sources.narrators import OFFLINE_NARRATORS, ChatModel, Narrator
 from tillroll.sources.sales_table import SalesTable
 from tillroll.sources.tables import SCHEMAS, watch_table
-from tillroll.sources.uploads import read_standard_csv, watch_insight_files, watch_uploads
+from tillroll.sources.uploads import list_uploads, watch_insight_files, watch_uploads
+from tillroll.streaming.actions import NoticeActions, ObjectStore
+from tillroll.streaming.chain import LiveChain
 from tillroll.streaming.notices import start_registration, start_routing
 from tillroll.streaming.publishing import mailings_store, start_documents, start_mailings
 from tillroll.streaming.sales import LiveReports, city_days_store, start_city_days, start_period_reports
@@ -49,13 +55,19 @@ _OPTIONS = {
     "table": {"help": "the sales table's name in the catalog"},
     "sales": {"required": True, "help": "the sales table: a path with a slash, or a name in the catalog"},
     "keep-ids": {"action": "store_true", "help": "shield ids and the holiday flag from repair"},
+    "date-pattern": {"action": "append", "default": [], "help": "a further date spelling, such as 'M/d/yy H:mm'"},
+    "max-rows": {"type": int, "default": 500_000, "help": "the most rows in one file"},
     "mode": {"nargs": "+", "choices": REPORT_TYPES, "default": REPORT_TYPES[:1]},
     "model": {"action": "append", "default": [], "help": "a hosted model; repeat it to give the fallback order"},
     "model-url": {"help": "the base address of the models' chat completions endpoint"},
+    "parallel-calls": {"type": int, "default": Publisher.parallel_calls, "help": "the most open model requests"},
+    "notices": {"required": True, "nargs": "+", "help": "folders of notices in Parquet, with different names"},
+    "objects": {"required": True, "help": "the folder with the tables upload_files and insight_files"},
     "known": {"help": "an existing catalog in Parquet, to import first"},
     "history": {"help": "existing sales in Parquet, to import first"},
     "bucket-name": {"default": "retail"},
     "from-files": {"action": "store_true", "help": "the input is a bucket's files, not a table in Parquet"},
+    "from-documents": {"action": "store_true", "help": "the input is the output of the documents job"},
     "as-of": {"type": _utc_time, "help": "the mailing time, by default now"},
     "recent-only": {"action": "store_true", "help": "list only the documents of the last 7 or 30 days"},
     "max-entries": {"type": int, "help": "continue longer digests in further messages"},
@@ -71,7 +83,19 @@ def _parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def _layout(args: Namespace) -> Layout:
-    return STANDARD_LAYOUT.shielding(IDS_AND_FLAG if args.keep_ids else ())
+    layout = REPORTING_LAYOUT if getattr(args, "keep_ids", True) else STANDARD_LAYOUT
+    return replace(layout, date_patterns=tuple(args.date_pattern))
+
+
+def _uploads(spark: SparkSession, args: Namespace) -> str:
+    if not Folder(spark, args.input).exists():
+        raise ValueError(f"There is no folder {args.input}.")
+    return args.input
+
+
+def _arriving_sales(spark: SparkSession, args: Namespace) -> DataFrame:
+    table = SalesTable(spark, args.input)
+    return table.watch() if table.day_names() else watch_table(spark, args.input, "sales_history")
 
 
 def _narrators(args: Namespace) -> Sequence[Narrator]:
@@ -88,14 +112,30 @@ def _report_summary(run: ReportRun) -> Summary:
     return run.narratives.selectExpr("count(*) AS periods", "count(llm_summary) AS narrated").first().asDict()
 
 
-def _awaited(stream: StreamingQuery) -> Summary:
-    stream.awaitTermination()
-    return {"batches": sum(progress.numInputRows > 0 for progress in stream.recentProgress)}
+def _awaited(*streams: StreamingQuery) -> Summary:
+    """Wait until all streams have stopped, or one has failed."""
+    while not all([stream.awaitTermination(1) for stream in streams]):
+        pass
+    return {"batches": sum(progress.numInputRows > 0 for progress in streams[-1].recentProgress)}
 
 
 def ingest(spark: SparkSession, args: Namespace) -> Summary:
     """Validate and clean new CSV uploads, and append them to day folders."""
-    return _counts(run_ingest(spark, args.input, args.output, args.table, _layout(args)).log.statuses(), "status")
+    ingestion = run_ingest(spark, _uploads(spark, args), args.output, args.table, _layout(args))
+    return _counts(ingestion.log.statuses(), "status")
+
+
+def export(spark: SparkSession, args: Namespace) -> Summary:
+    """Validate and clean new CSV uploads, and write each as one CSV file per day."""
+    files = CsvExport(spark, args.output, args.date_pattern)
+    files.export(list_uploads(spark, _uploads(spark, args)))
+    return _counts(files.log.statuses(), "status")
+
+
+def compact(spark: SparkSession, args: Namespace) -> Summary:
+    """Merge the small files in the day folders of a sales table."""
+    days = run_compaction(SalesTable(spark, args.input, args.table), args.max_rows)
+    return days.select(*(F.sum(name).alias(name) for name in ("files_before", "files_after"))).first().asDict()
 
 
 def catalog(spark: SparkSession, args: Namespace) -> Summary:
@@ -106,8 +146,9 @@ def catalog(spark: SparkSession, args: Namespace) -> Summary:
 
 def report(spark: SparkSession, args: Namespace) -> Summary:
     """Compute, export and narrate the reports of all history."""
-    sales = SalesTable(spark, args.sales).read() if "/" in args.sales else spark.table(args.sales)
-    return _report_summary(run_reports(sales, args.output, args.mode, _narrators(args)))
+    sales = SalesTable(spark, args.sales) if "/" in args.sales else spark.table(args.sales)
+    run = run_reports(sales, args.output, args.mode, _narrators(args), parallel_calls=args.parallel_calls)
+    return _report_summary(run)
 
 
 def publish(spark: SparkSession, args: Namespace) -> Summary:
@@ -116,14 +157,16 @@ def publish(spark: SparkSession, args: Namespace) -> Summary:
 
 
 def documents(spark: SparkSession, args: Namespace) -> Summary:
-    """Turn the insight files of a bucket into styled documents and PDF files."""
+    """Turn the insight files of a bucket into styled documents."""
     return _counts(run_documents(spark, args.input, args.output, args.bucket_name).documents(), "status")
 
 
 def digest(spark: SparkSession, args: Namespace) -> Summary:
     """Put a digest of each bucket's report documents into the outbox."""
-    if args.from_files:
-        objects = read_files(spark, args.input, DOCUMENT_FOLDER).withColumn("bucket_name", F.lit(args.bucket_name))
+    if args.from_documents:
+        objects = DocumentStore(spark, f"{args.input}/documents").listing()
+    elif args.from_files:
+        objects = list_files(spark, args.input, DOCUMENT_FOLDER).withColumn("bucket_name", F.lit(args.bucket_name))
     else:
         objects = _parquet(spark, args.input, "bucket_objects")
     run = run_digest(objects, args.output, args.as_of, args.recent_only, args.max_entries)
@@ -131,18 +174,36 @@ def digest(spark: SparkSession, args: Namespace) -> Summary:
 
 
 def chain(spark: SparkSession, args: Namespace) -> Summary:
-    """Run every job in turn on standard-layout CSV uploads of any size."""
-    jobs = Chain(spark, args.output, args.bucket_name, args.table)
+    """Run every job in turn on new CSV uploads."""
+    jobs = Chain(spark, args.output, args.bucket_name, args.table, _layout(args))
     if args.history:
         jobs.import_history(_parquet(spark, args.history, "sales_history"))
-    run = jobs.run(read_standard_csv(spark, args.input), _narrators(args))
+    run = jobs.run_on_folder(_uploads(spark, args), _narrators(args))
     return _report_summary(run.reports) | {"documents": run.digest.document_count}
 
 
 def stream_ingest(spark: SparkSession, args: Namespace) -> Summary:
     """Ingest CSV uploads as they arrive."""
     ingestion = Ingestion(spark, args.output, args.table, _layout(args))
-    return _awaited(start_ingest(watch_uploads(spark, args.input), ingestion, args.checkpoint, args.interval))
+    _awaited(start_ingest(watch_uploads(spark, _uploads(spark, args)), ingestion, args.checkpoint, args.interval))
+    return _counts(ingestion.log.statuses(), "status")
+
+
+def stream_chain(spark: SparkSession, args: Namespace) -> Summary:
+    """Ingest CSV uploads as they arrive, and refresh the exports, insights and documents that they affect."""
+    live = LiveChain(spark, args.output, args.bucket_name, args.anchor, args.table, _narrators(args), _layout(args))
+    _awaited(*live.start(_uploads(spark, args), args.checkpoint, args.interval))
+    return {"uploads": live.ingestion.log.statuses().count(), "documents": live.documents.listing().count()}
+
+
+def stream_actions(spark: SparkSession, args: Namespace) -> Summary:
+    """Clean the uploads, and build the documents of the insights, that notices announce."""
+    actions = NoticeActions(ObjectStore(spark, args.objects, args.bucket_name), args.output, args.table)
+    notices = {path.rstrip("/").rpartition("/")[2]: watch_table(spark, path, "storage_events") for path in args.notices}
+    if len(notices) < len(args.notices):
+        raise ValueError("The folders of --notices need different names.")
+    _awaited(*actions.start(notices, args.checkpoint, args.interval))
+    return _counts(actions.read(), "status")
 
 
 def stream_routes(spark: SparkSession, args: Namespace) -> Summary:
@@ -158,14 +219,14 @@ def stream_catalog(spark: SparkSession, args: Namespace) -> Summary:
 
 
 def stream_reports(spark: SparkSession, args: Namespace) -> Summary:
-    """Keep the seven results of every period current as sales arrive."""
-    sales, reports = watch_table(spark, args.input, "sales_history"), LiveReports(spark, args.output, args.anchor)
-    return _awaited(start_period_reports(sales, reports, args.checkpoint, args.interval))
+    """Keep the seven results, the export and the insight of every period current as sales arrive."""
+    reports = LiveReports(spark, args.output, args.anchor, Publisher(args.output, _narrators(args)))
+    return _awaited(start_period_reports(_arriving_sales(spark, args), reports, args.checkpoint, args.interval))
 
 
 def stream_city_days(spark: SparkSession, args: Namespace) -> Summary:
     """Keep running totals per day and city."""
-    sales = watch_table(spark, args.input, "sales_history")
+    sales = _arriving_sales(spark, args)
     return _awaited(start_city_days(sales, city_days_store(spark, args.output), args.checkpoint, args.interval))
 
 
@@ -205,17 +266,21 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    add(ingest, "input", "output", "table", "keep-ids")
+    add(ingest, "input", "output", "table", "keep-ids", "date-pattern")
+    add(export, "input", "output", "date-pattern")
+    add(compact, "input", "table", "max-rows")
     add(catalog, "input", "output", "known")
-    add(report, "sales", "output", "mode", "model", "model-url")
+    add(report, "sales", "output", "mode", "model", "model-url", "parallel-calls")
     add(publish, "input", "output")
     add(documents, "input", "output", "bucket-name")
-    add(digest, "input", "output", "from-files", "bucket-name", "as-of", "recent-only", "max-entries")
-    add(chain, "input", "output", "history", "table", "bucket-name", "model", "model-url")
-    add(stream_ingest, *_STREAM, "table", "keep-ids")
+    add(digest, "input", "output", "from-documents", "from-files", "bucket-name", "as-of", "recent-only", "max-entries")
+    add(chain, "input", "output", "history", "table", "bucket-name", "date-pattern", "model", "model-url")
+    add(stream_ingest, *_STREAM, "table", "keep-ids", "date-pattern")
+    add(stream_chain, *_STREAM, "anchor", "table", "bucket-name", "date-pattern", "model", "model-url")
+    add(stream_actions, "notices", "objects", "output", "checkpoint", "interval", "bucket-name", "table")
     add(stream_routes, *_STREAM)
     add(stream_catalog, *_STREAM)
-    add(stream_reports, *_STREAM, "anchor")
+    add(stream_reports, *_STREAM, "anchor", "model", "model-url")
     add(stream_city_days, *_STREAM)
     add(stream_documents, *_STREAM, "from-files", "bucket-name")
     add(stream_digests, *_STREAM)

@@ -53,6 +53,11 @@ def ends_in_quote(text: Column) -> Column:
     return text.rlike(rf'^(?:{_FIELD}(?:,|\r?\n))*+"{_QUOTED}\z')
 
 
+def first_record_length(text: Column) -> Column:
+    """The characters up to and including the first line end outside quotes; 0 if there is none."""
+    return F.length(F.regexp_extract(text, rf"^{_FIELD}(?:,{_FIELD})*+\r?\n", 0))
+
+
 def or_missing(cell: Column) -> Column:
     """Null for a cell that spells a missing value."""
     return F.when(~cell.isin(*MISSING_TOKENS), cell)
@@ -68,3 +73,13 @@ def split_fields(record: Column) -> Column:
     """The unquoted fields of a record."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
+
+
+def as_record(fields: Column) -> Column:
+    """A line of fields, in which exactly those with a comma, a quote or a line break are quoted."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(r'[,"\r\n]'), quoted).otherwise(field)
+
+    return F.concat(F.array_join(F.transform(fields, written), ","), F.lit("\n"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -26,6 +27,21 @@ DATE_SPELLINGS = (
     (rf"(?i:{_MONTHS}) \d\d?, {_YEAR}", "MMMM d, yyyy"),
     (rf"\d\d? (?i:{_SHORT_MONTHS}) {_YEAR}", "d MMM yyyy"),
 )
+# The fields that further spellings may use, each with its part of a time and its shape.
+_FIELDS = {
+    "yyyy": ("year", _YEAR),
+    "yy": ("year", r"\d\d"),
+    "MMMM": ("month", f"(?i:{_MONTHS})"),
+    "MMM": ("month", f"(?i:{_SHORT_MONTHS})"),
+    "MM": ("month", r"\d\d"),
+    "M": ("month", r"\d\d?"),
+    "dd": ("day", r"\d\d"),
+    "d": ("day", r"\d\d?"),
+    "HH": ("hour", r"\d\d"),
+    "H": ("hour", r"\d\d?"),
+    "mm": ("minute", r"[0-5]\d"),
+    "ss": ("second", r"[0-5]\d"),
+}
 
 
 def is_folder_day(column: str) -> Column:
@@ -40,8 +56,8 @@ def is_folder_day(column: str) -> Column:
     return F.expr(rf"{is_real} AND ({is_padded} OR {column} RLIKE r'^{_ISO_DAY}\z')")
 
 
-def parse_time(cell: Column | str) -> Column:
-    """The zoneless time that an uploaded date cell names, or null.
+def parse_time(cell: Column | str, further_patterns: Sequence[str] = ()) -> Column:
+    """The zoneless time that an uploaded date cell names, or null. ``further_patterns`` are tried last, in order.
 
     Choosing the pattern by shape costs one parse per cell, where trying each in turn costs an exception per miss.
     """
@@ -49,7 +65,33 @@ def parse_time(cell: Column | str) -> Column:
     parsed = F.when(text.rlike(rf"^{_ISO_TIME}\z"), text.try_cast("timestamp_ntz"))
     for shape, pattern in DATE_SPELLINGS:
         parsed = parsed.when(text.rlike(rf"^{shape}\z"), F.try_to_date(text, pattern).cast("timestamp_ntz"))
-    return parsed
+    return F.coalesce(parsed, *(_parse_by(text, pattern) for pattern in further_patterns))
+
+
+def _parse_by(text: Column, pattern: str) -> Column:
+    """Read a time by a pattern of ``_FIELDS``. ``yy`` is from 2000 on, and letters that stand for themselves are quoted.
+
+    Spark's own patterns won't do: they raise on near misses, and skip the hours that the session's zone lacks.
+
+    Raises:
+        ValueError: if the pattern has other letters, or lacks the year, month or day.
+    """
+    shape, fields = "", []
+    for quoted, letters, _, other in re.findall(r"'([^']*)'|(([A-Za-z])\3*)|(.)", pattern):
+        if letters and letters not in _FIELDS:
+            raise ValueError(f"The date pattern {pattern!r} has {letters!r}, which isn't one of {', '.join(_FIELDS)}.")
+        shape += f"({_FIELDS[letters][1]})" if letters else re.escape(quoted + other)
+        fields += [letters] if letters else []
+
+    parts = dict.fromkeys(("hour", "minute", "second"), F.lit(0))
+    for group, letters in enumerate(fields, 1):
+        spelled = F.regexp_extract(text, rf"^{shape}\z", group)
+        if letters.startswith("MMM"):
+            spelled = F.array_position(F.lit(_SHORT_MONTHS.lower().split("|")), F.lower(F.substring(spelled, 1, 3)))
+        parts[_FIELDS[letters][0]] = spelled.try_cast("int") + (2000 if letters == "yy" else 0)
+    if len(parts) < 6:
+        raise ValueError(f"The date pattern {pattern!r} needs a year, a month and a day.")
+    return F.try_make_timestamp_ntz(*(parts[name] for name in ("year", "month", "day", "hour", "minute", "second")))
 
 
 def parse_utc_stamp(text: Column) -> Column:
@@ -93,8 +135,3 @@ def is_one_of(column: str, days: Iterable[date]) -> Column:
 def time_literal(time: datetime) -> Column:
     """A zoneless constant for a naive UTC time."""
     return F.lit(time.isoformat()).cast("timestamp_ntz")
-
-
-def utc_time(instant: Column) -> Column:
-    """The zoneless UTC time of a zoned timestamp, such as a file's modification time."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(datetime(1970, 1, 1)))

@@ -5,23 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import EXACT_LIMIT, EXACT_TYPE
+# The widest amount of which ten billion can still be added up, and the size from which a number no longer fits it.
+MONEY = "decimal(28,2)"
+MONEY_LIMIT = 1e26
 
 
 def mean_to_cents(total: Column, count: Column) -> Column:
     """A decimal total divided by a count, rounded once to cents with halves away from zero; null for no rows."""
-    cents = F.abs(total * 100).cast("decimal(36,0)")
-    rounded = F.when(count > 0, F.call_function("div", cents * 2 + count, count * 2))
-    return (F.when(total < 0, -rounded).otherwise(rounded).cast("decimal(20,0)") / 100).cast("decimal(20,2)")
+    halves = F.abs(total * 200).cast("decimal(38,0)") + count
+    rounded = F.when(count > 0, (halves - halves % (count * 2)) / (count * 200))
+    return F.when(total < 0, -rounded).otherwise(rounded).cast(MONEY)
 
 
 def exact_sum(value: Column) -> Column:
     """Aggregate doubles by their decimal spellings, so the total doesn't depend on the order of the rows.
 
-    Values too large for a decimal are whole numbers and are added as they are. No values give null.
+    Cents and what lies below them are added apart, which gives 48 digits. Values beyond ``MONEY_LIMIT`` are whole
+    numbers and are added as they are. No values give null.
     """
-    decimals = F.sum(value.try_cast(EXACT_TYPE)).cast("double")
-    huge = F.sum(F.when(F.abs(value) >= EXACT_LIMIT, value))
+    cents = F.sum(value.try_cast(MONEY))
+    below_cents = value.try_cast("decimal(37,22)") - value.try_cast("decimal(17,2)")
+    fractions = F.coalesce(F.sum(below_cents.cast("decimal(22,22)")), F.lit(0))
+    decimals = F.coalesce((cents.try_cast("decimal(17,2)") + fractions).cast("double"), (cents + fractions).cast("double"))
+    huge = F.sum(F.when(F.abs(value) >= MONEY_LIMIT, value))
     return F.coalesce(decimals + huge, decimals, huge)
 
 

@@ -1,8 +1,4 @@
-"""Reading numbers from cells, and decimal arithmetic on them.
-
-Cells are carried as doubles, which are cheap to sort and compare. Arithmetic uses a double's shortest decimal
-spelling, so ``0.1`` is one tenth and a value that lies exactly on a fence or a half cent is seen to lie there.
-"""
+"""Reading numbers from cells."""
 
 from __future__ import annotations
 
@@ -12,13 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import trim
 
 # Spark's cast also accepts NaN, Infinity, hexadecimal and suffixes like 1d, none of which a till means as a number.
-_NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
+NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 # No plain decimal of fewer characters can overflow a double.
 _PLAIN_LENGTH = 300
 
-EXACT_TYPE = "decimal(28,12)"
-EXACT_LIMIT = 1e16
-
 
 def finite(value: Column) -> Column:
     """Null for NaN and the infinities, otherwise the value."""
@@ -27,7 +20,7 @@ def finite(value: Column) -> Column:
 
 def _number_text(cell: Column) -> Column:
     trimmed = trim(cell)
-    return F.when(trimmed.rlike(_NUMBER), trimmed)
+    return F.when(trimmed.rlike(NUMBER), trimmed)
 
 
 def to_number(cell: Column) -> Column:
@@ -53,22 +46,3 @@ def to_whole_number(cell: Column) -> Column:
         .when(text.rlike(r"^[-+.0]++(?:[eE]|\z)"), 0)
         .when(size.between(1, 1e19) & (exact == F.floor(exact)), exact.try_cast("bigint"))
     )
-
-
-def round_half_even(value: Column) -> Column:
-    """Round a double to two places, ties to even. Most values have no more places and skip the decimal detour."""
-    return F.when(F.rint(value * 100) / 100 == value, value).otherwise(F.bround(value, 2))
-
-
-def interpolate(start: str, end: str, share: str) -> Column:
-    """``start + share * (end - start)``, for two double columns and a SQL expression with up to three decimals.
-
-    The arithmetic is decimal when both ends fit 16 digits before and 12 after the point, and floating otherwise.
-    """
-    exact_start, exact_end = (f"try_cast({name} AS {EXACT_TYPE})" for name in (start, end))
-    return F.expr(
-        f"""CASE WHEN {start} = {end} THEN {start}
-                 WHEN double({exact_start}) = {start} AND double({exact_end}) = {end}
-                 THEN double({exact_start} + cast({share} AS decimal(6,3)) * ({exact_end} - {exact_start}))
-                 ELSE {start} + double({share}) * ({end} - {start}) END"""
-    )

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_time
+from tillroll.functions.exact import exact_numbers
 from tillroll.functions.numbers import to_number, to_whole_number
 from tillroll.functions.text import clean_city, clean_text
 from tillroll.operators.groups import Groups, forward_fill, keep_first, per_group
-from tillroll.operators.outliers import FENCE_DISTANCE, repair_action, repair_rules, repaired
+from tillroll.operators.outliers import FENCE_DISTANCE, repair_actions, repair_rules, repaired_numbers
 
 UPLOAD = "source_file"
 ROW = (UPLOAD, "row_no")
@@ -38,6 +39,7 @@ class Layout:
 
     Attributes:
         shielded: numeric columns that are only converted, never repaired, filled or rounded. Ids become bigints.
+        date_patterns: further date spellings such as ``M/d/yy H:mm``, tried in order after the usual ones.
     """
 
     date: str = "dt"
@@ -46,6 +48,7 @@ class Layout:
     hourly: tuple[str, ...] = HOURLY_COLUMNS
     shielded: tuple[str, ...] = ()
     fence_distance: float = FENCE_DISTANCE
+    date_patterns: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if unknown := [name for name in self.shielded if name not in self.numeric]:
@@ -61,11 +64,13 @@ class Layout:
 
 
 STANDARD_LAYOUT = Layout()
+REPORTING_LAYOUT = STANDARD_LAYOUT.shielding(IDS_AND_FLAG)
 
 
 def numbers_of(columns: Sequence[str]) -> Column:
     """The ``numbers`` array that the outlier operators read."""
-    return F.transform(F.array(*columns).cast("array<string>"), to_number).alias("numbers")
+    cells = ", ".join(f"`{name}`" for name in columns)
+    return F.expr(exact_numbers(f"cast(array({cells}) AS array<string>)")).alias("numbers")
 
 
 def name_at(columns: Sequence[str]) -> Column:
@@ -85,7 +90,7 @@ def cleaned_texts(columns: Sequence[str]) -> list[Column]:
 def converted_cells(layout: Layout) -> list[Column]:
     """Everything that cleaning does to a row without looking at other rows."""
     return [
-        parse_time(layout.date).alias("sold_at"),
+        parse_time(layout.date, layout.date_patterns).alias("sold_at"),
         numbers_of(layout.repaired),
         *(shielded_value(name, F.col(name)).alias(name) for name in layout.shielded),
         *cleaned_texts(layout.text + layout.hourly),
@@ -93,9 +98,9 @@ def converted_cells(layout: Layout) -> list[Column]:
 
 
 def repair_rows(rows: DataFrame, groups: Groups, distance: float = FENCE_DISTANCE) -> DataFrame:
-    """Fill ``sold_at`` from above and repair ``numbers``, keeping every row."""
+    """Fill ``sold_at`` from above and repair ``numbers``, which become doubles, keeping every row."""
     ruled = groups.attach(forward_fill(rows, groups, "sold_at"), repair_rules(rows, groups, distance))
-    numbers = F.when(F.size("numbers") > 0, F.zip_with("numbers", "rules", repaired)).otherwise(F.col("numbers"))
+    numbers = F.when(F.size("numbers") > 0, repaired_numbers()).otherwise(F.array())
     return ruled.withColumn("numbers", numbers).drop("rules")
 
 
@@ -109,13 +114,12 @@ def clean_sales(uploads: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFra
     """The rows that survive cleaning, with their time ``sold_at``, their day ``dt`` and no hourly columns."""
 
     def clean(rows: DataFrame, groups: Groups) -> DataFrame:
-        return surviving_rows(rows.select(*ROW, *cells), groups, layout.fence_distance)
+        return surviving_rows(rows, groups, layout.fence_distance)
 
-    cells = converted_cells(layout)
     numbers = {name: F.get("numbers", position) for position, name in enumerate(layout.repaired)}
     ids = [name for name in layout.numeric if name in ID_COLUMNS]
     measures = [name for name in layout.numeric if name not in ID_COLUMNS]
-    cleaned = per_group(uploads, UPLOAD, clean).withColumns(numbers)
+    cleaned = per_group(uploads, UPLOAD, clean, [*ROW, *converted_cells(layout)]).withColumns(numbers)
     return cleaned.select(*ROW, "sold_at", "dt", *ids, *layout.text, *measures)
 
 
@@ -123,11 +127,11 @@ def fill_dates(uploads: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
     """Each row's time after filling, the row it came from (``from_row_no``), and whether it ``was_filled``."""
 
     def fill(rows: DataFrame, groups: Groups) -> DataFrame:
-        parsed = rows.select(*ROW, parse_time(layout.date).alias("sold_at"))
         source = F.when(F.col("sold_at").isNotNull(), F.struct("sold_at", F.col("row_no").alias("from_row_no")))
-        return forward_fill(parsed.select(*ROW, source.alias("source")), groups, "source")
+        return forward_fill(rows.select(*ROW, source.alias("source")), groups, "source")
 
-    filled = per_group(uploads, UPLOAD, fill).select(*ROW, "source.*")
+    sold_at = parse_time(layout.date, layout.date_patterns).alias("sold_at")
+    filled = per_group(uploads, UPLOAD, fill, [*ROW, sold_at]).select(*ROW, "source.*")
     return filled.withColumn("was_filled", F.coalesce(F.col("from_row_no") != F.col("row_no"), F.lit(False)))
 
 
@@ -135,13 +139,10 @@ def repair_columns(uploads: DataFrame, columns: Sequence[str], distance: float =
     """Every row with ``columns`` repaired, and for each a ``<column>_action`` that says what was done."""
 
     def attach_rules(rows: DataFrame, groups: Groups) -> DataFrame:
-        numbers = rows.select(*ROW, numbers_of(columns))
-        return groups.attach(numbers, repair_rules(numbers, groups, distance))
+        return groups.attach(rows, repair_rules(rows, groups, distance))
 
-    ruled = per_group(uploads, UPLOAD, attach_rules).select(
-        *ROW,
-        F.zip_with("numbers", "rules", repaired).alias("values"),
-        F.zip_with("numbers", "rules", repair_action).alias("actions"),
+    ruled = per_group(uploads, UPLOAD, attach_rules, [*ROW, numbers_of(columns)]).select(
+        *ROW, repaired_numbers().alias("values"), repair_actions().alias("actions")
     )
     return ruled.selectExpr(
         *ROW,

@@ -5,7 +5,8 @@ a short record, and reads a file with quoted line breaks in a single task.
 
 An ordinary file is split into cells within its own row. A large one is cut into blocks at line ends. A line end may
 lie inside a quote, so each block works out how it would end either way, and a running count over those answers tells
-where records really start. The blocks are then split in parallel.
+which blocks start inside a record. Each of those hands that record's end to the block before, and all are then split
+in parallel.
 """
 
 from __future__ import annotations
@@ -47,14 +48,15 @@ class ParsedFiles(NamedTuple):
     rejected: DataFrame
 
 
-def parse_files(files: DataFrame) -> ParsedFiles:
+def parse_files(files: DataFrame, with_records: bool = True) -> ParsedFiles:
     """Parse rows with ``file_id``, ``object_key``, ``uploaded_at`` and the text in ``body``, reading them once.
 
-    A file may also come already cut at line ends, as several rows with a ``block_no`` from 0.
+    A file may also come already cut at line ends, as several rows with a ``block_no`` from 0. To validate files without
+    storing their cells, turn ``with_records`` off; the pieces then have no records.
     """
     is_whole = F.isnull("block_no")
-    tables = _with_table(_with_blocks(files), F.when(is_whole, csv.without_byte_order_mark("body")))
-    alone = tables.selectExpr("*", "get(_table, 0) AS header", "0L AS _before", "bigint(size(_table)) AS _total")
+    tables = _with_table(_with_blocks(files), F.when(is_whole, csv.without_byte_order_mark("body")), with_records)
+    alone = tables.selectExpr("*", "_first AS header", "0L AS _before", "_count AS _total")
     parsed = materialize(
         _with_records(_with_status(alone))
         .withColumn("body", F.when(F.col("status") != OK, F.col("body")))
@@ -69,7 +71,8 @@ def parse_files(files: DataFrame) -> ParsedFiles:
     )
     if not blocks.count():
         return ordinary
-    return ParsedFiles(*map(DataFrame.unionByName, ordinary, _parse_blocks(blocks.repartition("file_id", "block_no"))))
+    large = _parse_blocks(blocks.repartition("file_id", "block_no"), with_records)
+    return ParsedFiles(*map(DataFrame.unionByName, ordinary, large))
 
 
 def column_cells(position: Column) -> Column:
@@ -89,11 +92,14 @@ def _with_blocks(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_table(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the ``_table`` of a text's records, its ``_widest`` record, and whether it ``_is_unclosed``."""
+def _with_table(rows: DataFrame, text: Column, with_records: bool) -> DataFrame:
+    """Add a text's ``_table``, the ``_count``, ``_first`` and ``_widest`` of its records, and ``_is_unclosed``."""
     lines = with_computed(rows, "_lines", csv.split_records(F.coalesce(text, F.lit(""))))
     return with_computed(lines, "_table", F.transform("_lines", csv.split_fields)).withColumns(
         {
+            "_table": F.col("_table") if with_records else F.slice("_table", 1, 0),
+            "_count": F.size("_table").cast("bigint"),
+            "_first": F.get("_table", 0),
             "_widest": F.expr("array_max(transform(_table, cells -> size(cells)))"),
             "_is_unclosed": csv.ends_in_quote(F.expr("try_element_at(_lines, -1)")),
         }
@@ -131,8 +137,8 @@ def _word_positions() -> Column:
     )
 
 
-def _whole_records(blocks: DataFrame) -> DataFrame:
-    """Join blocks into numbered pieces of ``text`` that start and end outside quotes.
+def whole_records(blocks: DataFrame) -> DataFrame:
+    """Turn blocks into numbered pieces of ``text`` that hold whole records, each at most a block and a record long.
 
     A file whose last quote stays open is reduced to that quote, since its last piece could have any size.
     """
@@ -146,36 +152,46 @@ def _whole_records(blocks: DataFrame) -> DataFrame:
             "block_no",
             csv.ends_in_quote(text).cast("int").alias("opens"),
             csv.ends_in_quote(F.concat(F.lit('"'), text)).cast("int").alias("stays_open"),
+            csv.first_record_length(F.concat(F.lit('"'), text)).alias("open_length"),
         )
         .selectExpr("*", f"sum(opens) {so_far} AS opened")
         .selectExpr("*", f"(opened - max(if(opens = stays_open, opened - opens, 0)) {so_far}) % 2 AS is_open")
+        # The head of a block belongs to an earlier record. Its length is null if that record doesn't end here.
+        .selectExpr("*", f"if(lag(is_open) {so_far} = 1, nullif(open_length, 0) - 1, 0) AS head")
         .selectExpr(
             "file_id",
             "block_no",
-            f"sum(1 - is_open) {so_far} - (1 - is_open) AS piece_no",
+            "head",
+            f"count(head) {so_far} - 1 AS last_piece",
             "first(is_open) OVER (PARTITION BY file_id ORDER BY block_no DESC) = 1 AS never_closed",
         )
     )
+    parts = """inline(if(head > 0,
+                         array((last_piece - 1 AS piece_no, left(text, head) AS part),
+                               (last_piece AS piece_no, substr(text, head + 1) AS part)),
+                         array((last_piece AS piece_no, text AS part))))"""
     return (
         blocks.join(places.hint("merge"), ["file_id", "block_no"])
         .where("block_no = 0 OR NOT never_closed")
+        .withColumn("text", F.when(F.col("never_closed"), '"').otherwise(text))
+        .selectExpr(*FILE, "block_no", parts)
         .groupBy(*FILE, "piece_no")
-        .agg(joined_in_order(F.when(F.col("never_closed"), '"').otherwise(text), ["block_no"], "").alias("text"))
+        .agg(joined_in_order(F.col("part"), ["block_no"], "").alias("text"))
     )
 
 
-def _parse_blocks(blocks: DataFrame) -> ParsedFiles:
+def _parse_blocks(blocks: DataFrame, with_records: bool) -> ParsedFiles:
     piece = ["file_id", "piece_no"]
-    tables = materialize(_with_table(_whole_records(blocks), F.col("text")).drop("text", "_lines"))
+    tables = materialize(_with_table(whole_records(blocks), F.col("text"), with_records).drop("text", "_lines"))
 
     earlier = Window.partitionBy("file_id").orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
     whole_file = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     outlines = tables.select(
         *FILE,
         "piece_no",
-        F.first(F.get("_table", 0), ignorenulls=True).over(whole_file).alias("header"),
-        F.coalesce(F.sum(F.size("_table")).over(earlier), F.lit(0)).alias("_before"),
-        F.sum(F.size("_table")).over(whole_file).alias("_total"),
+        F.first("_first", ignorenulls=True).over(whole_file).alias("header"),
+        F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_count").over(whole_file).alias("_total"),
         F.max("_widest").over(whole_file).alias("_widest"),
         "_is_unclosed",
     )

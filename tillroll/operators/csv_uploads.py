@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import parse_time
+from tillroll.functions.exact import exact_numbers
 from tillroll.functions.keys import cleaned_key
 from tillroll.functions.numbers import is_number, to_number
 from tillroll.functions.text import clean_city, clean_text
@@ -110,11 +111,17 @@ def clean_files(pieces: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
     ``other_numbers`` and ``other_texts``, so the schema doesn't depend on what stores send. A numeric column of the
     layout that holds words is cleaned as text; its numbers come out unrepaired and its text goes to ``other_texts``.
     """
+    return _by_layout(cleaned_cells(pieces, layout), layout)
+
+
+def cleaned_cells(pieces: DataFrame, layout: Layout, also: Sequence[str] = ()) -> DataFrame:
+    """The surviving rows with their file's own ``numbers`` and ``texts``, the names of both, and the pieces' ``also``."""
     results = []
     for part, groups in split_by_size(pieces, "file_id", F.sum(F.size("records"))):
-        rows = materialize(_converted(_records(_with_positions(part, layout)), layout))
-        results.append(surviving_rows(groups.arrange(rows), groups, layout.fence_distance))
-    return _by_layout(reduce(DataFrame.unionByName, results), layout)
+        rows = _converted(_records(_with_positions(part, layout)), layout, also)
+        rows = materialize(rows) if groups.split else groups.arrange(rows)
+        results.append(surviving_rows(rows, groups, layout.fence_distance))
+    return reduce(DataFrame.unionByName, results)
 
 
 def _with_positions(pieces: DataFrame, layout: Layout) -> DataFrame:
@@ -131,6 +138,7 @@ def _with_positions(pieces: DataFrame, layout: Layout) -> DataFrame:
         .withColumns({"number_names": names_with("numeric"), "text_names": names_with("text")})
         .select(
             *FILE,
+            "columns",
             "rows_before",
             "records",
             "number_names",
@@ -142,7 +150,7 @@ def _with_positions(pieces: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _converted(records: DataFrame, layout: Layout) -> DataFrame:
+def _converted(records: DataFrame, layout: Layout, also: Sequence[str]) -> DataFrame:
     def text_cell(name: Column, position: Column) -> Column:
         cell = F.get("cells", position)
         return F.when(name == "city", clean_city(cell)).otherwise(clean_text(cell))
@@ -152,11 +160,12 @@ def _converted(records: DataFrame, layout: Layout) -> DataFrame:
 
     return records.select(
         *FILE,
+        *also,
         "row_no",
-        parse_time(fixed_cell(0)).alias("sold_at"),
+        parse_time(fixed_cell(0), layout.date_patterns).alias("sold_at"),
         *(shielded_value(name, fixed_cell(place)).alias(name) for place, name in enumerate(layout.shielded, 1)),
         "number_names",
-        F.transform(F.expr("transform(_numbers_at, position -> get(cells, position))"), to_number).alias("numbers"),
+        F.expr(exact_numbers("transform(_numbers_at, position -> get(cells, position))")).alias("numbers"),
         "text_names",
         F.zip_with("text_names", "_texts_at", text_cell).alias("texts"),
     )

@@ -7,6 +7,7 @@ give the same rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import as_lookup, hash_first, join_null_safe
-from tillroll.runtime import MAX_LISTED_GROUPS, MAX_WHOLE_ROWS, materialize
+from tillroll.runtime import MAX_LISTED_GROUPS, MAX_WHOLE_ROWS, materialize, spread
 
 # Row numbers are unique within a group, so a block holds at most 2**12 rows. Blocks are summarised in blocks of
 # their own, which keeps every window small however sparse the 64-bit numbers are.
@@ -40,8 +41,14 @@ class Groups:
     few: bool = False
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each whole group into one task. Split groups stay spread out."""
-        return rows if self.split else rows.repartition(self.key)
+        """Bring each whole group into one task, by one shuffle however often the result is used.
+
+        Spark reuses a shuffle only where all uses read the same columns. Observing a checksum of them all keeps it
+        from pruning each use differently. Split groups stay spread out.
+        """
+        if self.split:
+            return rows
+        return rows.repartition(self.key).observe(f"rows-{uuid.uuid4().hex}", F.bit_xor(F.xxhash64(*rows.columns)))
 
     def attach(self, rows: DataFrame, summaries: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
         """Give each row its group's summary."""
@@ -81,10 +88,20 @@ def split_by_size(rows: DataFrame, key: str, size: Column) -> list[tuple[DataFra
     return [(ordinary, Groups(key)), (large, Groups(key, split=True, few=few))]
 
 
-def per_group(rows: DataFrame, key: str, work: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
-    """Apply ``work`` to the ordinary and to the oversized groups of ``rows``, and unite the results."""
-    parts = split_by_size(rows, key, F.count("*"))
-    return reduce(DataFrame.unionByName, [work(groups.arrange(part), groups) for part, groups in parts])
+def per_group(
+    rows: DataFrame, key: str, work: Callable[[DataFrame, Groups], DataFrame], columns: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Apply ``work`` to the ordinary and to the oversized groups of ``rows``, and unite the results.
+
+    If ``columns`` are given, ``work`` gets just those. They are computed once, before any shuffle.
+    """
+    results = []
+    for part, groups in split_by_size(rows, key, F.count("*")):
+        if columns:
+            part = spread(part).select(*columns)
+            part = materialize(part) if groups.split else part
+        results.append(work(groups.arrange(part), groups))
+    return reduce(DataFrame.unionByName, results)
 
 
 def forward_fill(rows: DataFrame, groups: Groups, column: str, order: str = "row_no") -> DataFrame:

@@ -12,7 +12,7 @@ from tillroll.functions.dates import parse_utc_stamp, utc_stamp
 from tillroll.functions.json import as_string, parse_object
 from tillroll.functions.keys import BRAND, document_key, document_title, insight_report
 from tillroll.functions.markdown import SECTIONS, styled_lines
-from tillroll.functions.text import remove
+from tillroll.functions.money import MONEY
 from tillroll.operators.frames import latest, with_computed
 from tillroll.operators.metrics import product_store_days, product_totals
 from tillroll.operators.periods import PERIOD, REPORT, Calendar
@@ -25,8 +25,9 @@ VERSION_ORDER = ("written_at", "version_id")
 INSIGHT_FIELDS = ("report_type", "report_date", "generated_on", "llm_summary")
 
 _PRODUCT_MENTION = r"(?<!\p{L})(?i:product) (\d{1,18})(?!\d)"
-# The group holds an amount. The other branches use up ids, percentages and longer fractions, and leave it empty.
-_FIGURE = r"(?i:product|city) [\d.]+|[\d.]++%|\d++\.\d{3,}|(\d++(?:,\d{3})*+\.\d\d?)|\d+"
+# A number with what shows it to be an id, a percentage or money, and those of them that are amounts.
+_FIGURE = r"(?i:(?:product|city) |[$€£])?\d++(?:,\d{3})*+(?:\.\d++)?%?"
+_AMOUNT = r"^(?:[$€£]|\d++[,.])[\d,.]++$"
 
 
 def insight_json(generated_at: Column) -> Column:
@@ -83,13 +84,12 @@ def narrative_lines(files: DataFrame) -> DataFrame:
     return lines.select("version_id", "line_no", "kind", "text", "in_section")
 
 
-def build_documents(files: DataFrame, brand: str = BRAND) -> DataFrame:
-    """One document per object, from its current version: ``status``, ``title``, ``document_key`` and ``lines``.
+def document_versions(files: DataFrame, brand: str = BRAND) -> DataFrame:
+    """The document of each version: ``status``, ``title``, ``document_key`` and ``lines``.
 
-    The key, not the body, names the report. A version with a ``bad_key`` or ``bad_json`` gives no document, and an
-    older version never stands in for it.
+    The key, not the body, names the report. A version with a ``bad_key`` or ``bad_json`` gives no document.
     """
-    named = parse_insights(current_versions(files)).withColumns(insight_report(F.col("object_key")))
+    named = parse_insights(files).withColumns(insight_report(F.col("object_key")))
     report_type, report_date = map(F.col, REPORT)
     status = F.when(report_date.isNull(), "bad_key").when(~F.col("is_valid"), "bad_json").otherwise("ok")
     is_ok = F.col("status") == "ok"
@@ -160,25 +160,27 @@ def product_check(files: DataFrame, sales: DataFrame) -> DataFrame:
 def figure_check(files: DataFrame, sales: DataFrame) -> DataFrame:
     """Every amount that a narrative quotes, with its ``mention_count`` and a ``verdict`` from the period's report.
 
-    An amount has one or two decimals and is neither an id nor a percentage. It is ``supported`` if one of the
-    report's values rounds to it, whatever the sign; otherwise ``unsupported``, or ``unknown_period``.
+    An amount has a currency sign, a thousands separator or decimals, and is neither an id nor a percentage. It is
+    ``supported`` if it agrees with one of the report's values, whatever the sign, to the cent or to the fewer places
+    that it is quoted with; otherwise ``unsupported``, or ``unknown_period``.
     """
-    quoted = F.regexp_extract_all(F.translate("llm_summary", "*`", ""), F.lit(_FIGURE), 1)
+    quoted = F.regexp_extract_all(F.translate("llm_summary", "*`", ""), F.lit(_FIGURE), 0)
     mentions = (
         _narratives(files)
         .select("version_id", *REPORT, F.explode(quoted).alias("figure"))
-        .where("figure <> ''")
-        .groupBy("version_id", *REPORT, remove("figure", ",").alias("figure"))
+        .where(F.col("figure").rlike(_AMOUNT))
+        .groupBy("version_id", *REPORT, F.regexp_replace("figure", r"[^\d.]", "").alias("figure"))
         .agg(F.count("*").alias("mention_count"))
     )
-    spellings = "array(string(abs(value)), string(round(abs(value), 1)))"
+    spellings = "array(string(abs(value)), string(round(abs(value), 1)), string(round(abs(value))))"
     shown = (
         period_report(sales, Calendar.spanning(sales))
         .groupBy(*REPORT)
         .agg(F.expr(f"flatten(collect_list({spellings})) AS figures"))
     )
-    verdict = """CASE WHEN figures IS NULL THEN 'unknown_period' WHEN array_contains(figures, figure) THEN 'supported'
-                      ELSE 'unsupported' END AS verdict"""
+    compared = f"if(figure LIKE '%.___%', string(try_cast(figure AS {MONEY})), figure)"
+    verdict = f"""CASE WHEN figures IS NULL THEN 'unknown_period'
+                       WHEN array_contains(figures, {compared}) THEN 'supported' ELSE 'unsupported' END AS verdict"""
     # A report has under fifty values, so the calendar bounds the broadcast.
     checked = mentions.join(F.broadcast(shown), list(REPORT), "left")
     return checked.selectExpr("version_id", "figure", "mention_count", verdict)

@@ -150,17 +150,18 @@ def reconcile_reports(objects: DataFrame, brand: str = keys.BRAND) -> DataFrame:
     )
 
 
-def reconcile_uploads(objects: DataFrame, announced: DataFrame) -> DataFrame:
+def reconcile_uploads(objects: DataFrame, announced: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
     """Every raw upload with its ``cleaned_files``, and a ``status`` that says whether its sales reached the table.
 
     The status is ``cleaned``, ``stale`` (sent again since it was cleaned), ``failed`` (among the ``announced``
-    objects, but without a cleaned file) or ``unnoticed``.
+    objects, but without a cleaned file) or ``unnoticed``. The ingest job keeps lineage names in a column instead of
+    file names, so pass its ``lineage`` as ``receipts``.
     """
     key = F.col("object_key")
     is_upload = key.startswith(keys.RAW_FOLDER) & ~key.endswith("/")
     uploads = objects.where(is_upload).withColumn("name", keys.upload_name(key))
     outputs = (
-        data_files(objects)
+        data_files(objects if receipts is None else objects.unionByName(receipts, allowMissingColumns=True))
         .groupBy("bucket_name", keys.cleaned_from(key).alias("name"))
         .agg(F.count("*").alias("files"), F.max("last_modified").alias("cleaned_at"))
     )

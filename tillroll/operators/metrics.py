@@ -14,17 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.functions.conditions import STANDARD_CONDITIONS, Conditions
-from tillroll.functions.money import mean_to_cents
+from tillroll.functions.money import MONEY, mean_to_cents
 from tillroll.operators.periods import PERIOD, Calendar, in_range, valid_dates
 from tillroll.operators.ranking import TOP_COUNT, best_first, number_rows, top_k
 
 
 def reportable(sales: DataFrame) -> DataFrame:
-    """Sales with a valid date in ``dt`` and a decimal ``sale_amount``. Freshly cleaned amounts are doubles."""
+    """Sales with a valid date in ``dt`` and a decimal ``sale_amount``. Freshly cleaned amounts are doubles.
+
+    An amount beyond ``MONEY_LIMIT`` is an error. The jobs set such rows aside beforehand.
+    """
     dated = valid_dates(sales)
     if isinstance(sales.schema["sale_amount"].dataType, DecimalType):
         return dated
-    return dated.withColumn("sale_amount", F.col("sale_amount").try_cast("decimal(22,2)"))
+    amount = F.nanvl("sale_amount", F.lit(None))
+    refusal = F.raise_error(F.format_string("The sale_amount %s is too large to report on.", amount))
+    return dated.withColumn("sale_amount", F.coalesce(amount.try_cast(MONEY), F.when(amount.isNotNull(), refusal)))
 
 
 def product_store_days(sales: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def _first_answer(request: Request, narrators: Sequence[Narrator]) -> tuple[str
     errors = []
     for narrator in narrators:
         try:
-            return narrator.name, narrator.narrate(request), None
+            summary = narrator.narrate(request)
+            return narrator.name, summary, f"{narrator.name}: empty reply" if summary is None else None
         except Exception as error:
             errors.append(f"{narrator.name}: {error}")
     return None, None, "; ".join(errors)
@@ -56,9 +57,9 @@ def _first_answer(request: Request, narrators: Sequence[Narrator]) -> tuple[str
 def narrate(prompts: DataFrame, narrators: Sequence[Narrator], parallel_calls: int = 4) -> DataFrame:
     """Each period's ``llm_summary`` and ``model``, from the first narrator that doesn't raise.
 
-    If all of them raise, both are null and ``error`` says why; other periods are unaffected. At most
-    ``parallel_calls`` requests are open at once. The answers are materialised, because asking again costs money and
-    gives another text.
+    If all of them raise, or the reply has no text, there is no summary and ``error`` says why; other periods are
+    unaffected. At most ``parallel_calls`` requests are open at once. The answers are materialised, because asking
+    again costs money and gives another text.
     """
     if not narrators:
         raise ValueError("At least one narrator is needed.")

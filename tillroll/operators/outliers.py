@@ -1,6 +1,6 @@
 """Quartile fences, outlier replacement and mean filling, per upload and column.
 
-The operators read an array column ``numbers`` with one double, or null, per numeric column, so that uploads with
+The operators read an array column ``numbers`` with one exact number, or null, per numeric column, so that uploads with
 different layouts can be repaired together. A column is identified by its ``position`` in that array.
 """
 
@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import EXACT_LIMIT, EXACT_TYPE, interpolate, round_half_even
+from tillroll.functions.exact import from_double, in_units, interpolate, quotient_to_cents, to_cents, unit_for_sum
 from tillroll.operators.frames import hash_first
 from tillroll.operators.groups import Groups
 from tillroll.operators.ranking import running_total
@@ -20,14 +20,6 @@ from tillroll.runtime import materialize
 # How many interquartile ranges beyond the quartiles a value may lie.
 FENCE_DISTANCE = 1.5
 
-# Sums are kept as whole numbers of trillionths: multiplying decimals that have a scale would round them.
-_UNITS_PER_ONE = 10**12
-_UNITS_PER_CENT = 10**10
-
-
-def _units(decimal: str) -> str:
-    return f"cast(try_multiply({decimal}, {_UNITS_PER_ONE}BD) AS decimal(38,0))"
-
 
 class Distribution(Protocol):
     """The values of each group's columns, as far as the statistics need to see them.
@@ -36,7 +28,7 @@ class Distribution(Protocol):
         sizes: one row per group and ``position``, with its ``cell_count`` and its ``value_count`` of non-missing cells.
             The methods add columns to this table.
         inlier_sum: SQL for the floating sum of the values inside the fences, valid after ``with_inliers``.
-        inlier_units: SQL for their exact sum, in trillionths.
+        inlier_units: SQL for their exact sum, in the ``_unit`` that ``stats`` names.
     """
 
     sizes: DataFrame
@@ -54,11 +46,9 @@ class SortedColumns:
     """The columns of groups that fit one task, each as one sorted array."""
 
     _INLIERS = "slice(_sorted, _low_count + 1, int(_inlier_count))"
-    inlier_sum = f"aggregate({_INLIERS}, 0D, (total, value) -> total + value)"
-    inlier_units = _units(
-        f"""aggregate({_INLIERS}, cast(0 AS decimal(37,12)),
-                      (total, value) -> cast(total + try_cast(value AS {EXACT_TYPE}) AS decimal(37,12)))"""
-    )
+    inlier_sum = f"aggregate({_INLIERS}, 0D, (total, number) -> total + number.value)"
+    inlier_units = f"""aggregate({_INLIERS}, cast(0 AS decimal(38,0)),
+                                 (total, number) -> total + {in_units("number", "_unit")})"""
 
     def __init__(self, rows: DataFrame, groups: Groups) -> None:
         self.sizes = (
@@ -116,13 +106,12 @@ class RankedCounts:
 
     def with_inliers(self, stats: DataFrame) -> DataFrame:
         inside = "value >= lower_fence AND value <= upper_fence"
-        units = f"try_multiply({_units(f'try_cast(value AS {EXACT_TYPE})')}, weight)"
         return self._aggregate(
             stats,
             _low_count="sum(if(value < lower_fence, weight, 0))",
             _inlier_count=f"sum(if({inside}, weight, 0))",
-            _inlier_units=f"try_sum(if({inside}, {units}, NULL))",
-            _inlier_sum=f"sum(if({inside}, value * weight, NULL))",
+            _inlier_units=f"sum(if({inside}, {in_units('value', '_unit')} * weight, NULL))",
+            _inlier_sum=f"sum(if({inside}, value.value * weight, NULL))",
         )
 
 
@@ -131,123 +120,110 @@ def distribution(rows: DataFrame, groups: Groups) -> Distribution:
     return RankedCounts.of_rows(rows, groups) if groups.split else SortedColumns(rows, groups)
 
 
-def with_fences(quartiles: DataFrame, distance: float = FENCE_DISTANCE) -> DataFrame:
-    """Add ``lower_fence`` and ``upper_fence`` to rows with ``q1`` and ``q3``."""
-    outwards = str(-distance)
-    return quartiles.withColumns(
-        {"lower_fence": interpolate("q1", "q3", outwards), "upper_fence": interpolate("q3", "q1", outwards)}
-    )
+def quantile_place(count: str, quarters: int) -> tuple[str, str, str]:
+    """SQL for the ranks of the two values around a quantile, and for how far it lies from the first to the second."""
+    position = f"{quarters} * ({count} - 1)"
+    return f"{position} div 4", f"({position} + 3) div 4", f"{position} % 4 * 0.25"
+
+
+def fences(q1: str, q3: str, distance: float = FENCE_DISTANCE) -> dict[str, str]:
+    """SQL for the ``lower_fence`` and the ``upper_fence``."""
+    return {"lower_fence": interpolate(q1, q3, str(-distance)), "upper_fence": interpolate(q3, q1, str(-distance))}
+
+
+def _with(stats: DataFrame, **columns: str) -> DataFrame:
+    """Add columns through a generator, so that the optimiser doesn't copy their long expressions to each use."""
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
+    return stats.selectExpr("*", f"inline_outer(array(named_struct({fields})))")
+
+
+def _shown(fenced: DataFrame, key: str) -> DataFrame:
+    doubles = (f"{name}.value AS {name}" for name in ("q1", "q3", "lower_fence", "upper_fence"))
+    return fenced.selectExpr(key, "position", "value_count", *doubles)
 
 
 def iqr_fences(rows: DataFrame, groups: Groups, distance: float = FENCE_DISTANCE) -> DataFrame:
     """Per group and ``position``: ``value_count``, the exact interpolated ``q1`` and ``q3``, and the fences."""
-    fenced = _fenced(distribution(rows, groups), distance)
-    return fenced.select(groups.key, "position", "value_count", "q1", "q3", "lower_fence", "upper_fence")
+    return _shown(_fenced(distribution(rows, groups), distance), groups.key)
+
+
+def _with_quantiles(values: Distribution, stats: DataFrame, skipped: str, count: str, **quarters: int) -> DataFrame:
+    """Add quantiles of the ``count`` values that follow the ``skipped`` lowest ones."""
+    ranks, quantiles = {}, {}
+    for name, place in quarters.items():
+        under, over, share = quantile_place(count, place)
+        ranks |= {f"_under_{name}": f"{skipped} + {under}", f"_over_{name}": f"{skipped} + {over}"}
+        quantiles[name] = interpolate(f"_under_{name}", f"_over_{name}", share)
+    return _with(values.with_values_at(stats, **ranks), **quantiles).drop(*ranks)
 
 
 def _fenced(values: Distribution, distance: float) -> DataFrame:
-    neighbours = values.with_values_at(
-        values.sizes,
-        _under_q1="(value_count - 1) div 4",
-        _over_q1="(value_count + 2) div 4",
-        _under_q3="3 * (value_count - 1) div 4",
-        _over_q3="3 * value_count div 4",
-    )
-    quartiles = neighbours.withColumns(
-        {
-            "q1": interpolate("_under_q1", "_over_q1", "(value_count - 1) % 4 * 0.25"),
-            "q3": interpolate("_under_q3", "_over_q3", "3 * (value_count - 1) % 4 * 0.25"),
-        }
-    )
-    return with_fences(quartiles.drop("_under_q1", "_over_q1", "_under_q3", "_over_q3"), distance)
+    return _with(_with_quantiles(values, values.sizes, "0", "value_count", q1=1, q3=3), **fences("q1", "q3", distance))
 
 
 def repair_values(values: Distribution, distance: float = FENCE_DISTANCE) -> DataFrame:
-    """``iqr_fences`` plus ``outlier_count``, the ``median`` of the inliers, and the ``mean`` that fills gaps.
+    """The fences, the ``median`` of the inliers and its rounded ``replacement`` as exact numbers, ``outlier_count``, and
+    the ``mean`` that fills gaps.
 
     The mean is that of the column after outliers have become the median, rounded half-even to two places. It is
     computed only for columns that have gaps.
     """
-    middles = values.with_values_at(
-        values.with_inliers(_fenced(values, distance)),
-        _under_median="_low_count + (_inlier_count - 1) div 2",
-        _over_median="_low_count + _inlier_count div 2",
-    )
-    replaced = middles.withColumns(
-        {
-            "median": interpolate("_under_median", "_over_median", "0.5"),
-            "outlier_count": F.expr("value_count - _inlier_count"),
-        }
-    )
-    return _with_rounded_mean(replaced, values)
-
-
-def _with_rounded_mean(stats: DataFrame, values: Distribution) -> DataFrame:
-    """Round the floating mean, unless it is within its error of half a cent. Then divide in whole numbers."""
-    size = "greatest(-lower_fence, upper_fence)"
-    is_close_call = f"abs(pmod(_rough * 100, 1) - 0.5) <= value_count * {size} * 1e-13 AND {size} < {EXACT_LIMIT}"
-    replacements = f"try_multiply({_units(f'try_cast(median AS {EXACT_TYPE})')}, outlier_count)"
-    return (
-        stats.selectExpr(
-            "*",
-            f"""if(value_count BETWEEN 1 AND cell_count - 1,
-                   ({values.inlier_sum} + median * outlier_count) / value_count, NULL) AS _rough""",
-            f"nullif(value_count, 0) * {_UNITS_PER_CENT}BD AS _divisor",
-        )
-        .selectExpr("*", f"if({is_close_call}, try_add({values.inlier_units}, {replacements}), NULL) AS _total")
-        .selectExpr("*", "pmod(_total, _divisor) AS _rest")
-        .selectExpr("*", "cast((_total - _rest) / _divisor AS decimal(20,0)) AS _cents")
-        .selectExpr(
-            "*",
-            """coalesce(double((_cents + int(2 * _rest + pmod(_cents, 2) > _divisor)) * 0.01), bround(_rough, 2))
-               AS mean""",
-        )
+    size = "greatest(-lower_fence.value, upper_fence.value)"
+    counted = values.with_inliers(_with(_fenced(values, distance), _unit=unit_for_sum(size, "value_count")))
+    middles = _with_quantiles(values, counted, "_low_count", "_inlier_count", median=2)
+    has_gaps = "value_count BETWEEN 1 AND cell_count - 1"
+    replaced = _with(
+        middles.selectExpr("*", "value_count - _inlier_count AS outlier_count"),
+        replacement=to_cents("median"),
+        _rough=f"if({has_gaps}, ({values.inlier_sum} + median.value * outlier_count) / value_count, NULL)",
     )
+    # The floating mean rounds like the exact one unless it is within its error of half a cent.
+    is_close_call = f"nanvl(abs(pmod(_rough * 100, 1) - 0.5), 0) <= value_count * {size} * 1e-13"
+    total = f"{values.inlier_units} + {in_units('median', '_unit')} * outlier_count"
+    exact = quotient_to_cents(total, "_unit", "value_count")
+    return replaced.selectExpr("*", f"if({is_close_call}, {exact}.value, bround(_rough, 2)) AS mean")
 
 
 def repair_rules(rows: DataFrame, groups: Groups, distance: float = FENCE_DISTANCE) -> DataFrame:
-    """One row per group with ``rules``: for each position, its fences, ``median`` and ``mean``."""
-    rule = F.struct("position", "lower_fence", "upper_fence", "median", "mean")
+    """One row per group with ``rules``: for each position, its ``repair_values``."""
+    rule = F.struct("position", "lower_fence", "upper_fence", "median", "replacement", "mean")
     stats = repair_values(distribution(rows, groups), distance)
     return stats.groupBy(groups.key).agg(F.sort_array(F.collect_list(rule)).alias("rules"))
 
 
-def is_outlier(value: Column, rule: Column) -> Column:
-    """Whether a value lies strictly outside its fences; null for a missing value."""
-    return (value < rule["lower_fence"]) | (value > rule["upper_fence"])
+def _is_outlier(number: str, rule: str) -> str:
+    return f"({number} < {rule}.lower_fence OR {number} > {rule}.upper_fence)"
 
 
-def repaired(value: Column, rule: Column) -> Column:
-    """The median for an outlier, the mean for a gap, otherwise the value; all to two places."""
-    return (
-        F.when(value.isNull(), rule["mean"])
-        .when(is_outlier(value, rule), round_half_even(rule["median"]))
-        .otherwise(round_half_even(value))
+def repaired_numbers() -> Column:
+    """A row's ``numbers`` as doubles after its ``rules``: the median for an outlier, the mean for a gap; to two places."""
+    return F.expr(
+        f"""zip_with(numbers, rules, (number, rule) -> CASE
+                WHEN number IS NULL THEN rule.mean WHEN {_is_outlier("number", "rule")} THEN rule.replacement.value
+                ELSE ({to_cents("number")}).value END)"""
     )
 
 
-def repair_action(value: Column, rule: Column) -> Column:
-    """What ``repaired`` does to a value: ``replaced``, ``kept``, ``imputed``, or ``missing`` if it stays null."""
-    return (
-        F.when(is_outlier(value, rule), "replaced")
-        .when(value.isNotNull(), "kept")
-        .when(rule["mean"].isNotNull(), "imputed")
-        .otherwise("missing")
+def repair_actions() -> Column:
+    """What repair does to each number: ``replaced``, ``kept``, ``imputed``, or ``missing`` if it stays null."""
+    return F.expr(
+        f"""zip_with(numbers, rules, (number, rule) -> CASE
+                WHEN {_is_outlier("number", "rule")} THEN 'replaced' WHEN number IS NOT NULL THEN 'kept'
+                WHEN rule.mean IS NOT NULL THEN 'imputed' ELSE 'missing' END)"""
     )
 
 
 def outlier_cells(rows: DataFrame, groups: Groups, distance: float = FENCE_DISTANCE) -> DataFrame:
     """One row per outlying cell: ``row_no``, ``position``, ``value``, ``side`` and the unrounded ``replacement``."""
     ruled = groups.attach(rows, repair_rules(rows, groups, distance))
-    cells = ruled.select(groups.key, "row_no", "rules", F.posexplode_outer("numbers").alias("position", "value"))
-    value, rule = F.col("value"), F.get("rules", F.col("position"))
-    return cells.where(is_outlier(value, rule)).select(
+    cells = ruled.selectExpr(groups.key, "row_no", "rules", "posexplode_outer(numbers) AS (position, number)")
+    return cells.where(_is_outlier("number", "get(rules, position)")).selectExpr(
         groups.key,
         "row_no",
         "position",
-        "value",
-        F.when(value < rule["lower_fence"], "low").otherwise("high").alias("side"),
-        rule["median"].alias("replacement"),
+        "number.value",
+        "if(number < get(rules, position).lower_fence, 'low', 'high') AS side",
+        "get(rules, position).median.value AS replacement",
     )
 
 
@@ -257,13 +233,14 @@ def approx_iqr_fences(
     """Like ``iqr_fences``, in one pass with mergeable sketches. A quartile's rank is off by at most ``rank_error``."""
     sketches = [
         f"""named_struct('value_count', count(numbers[{position}]), 'quartiles',
-                         percentile_approx(numbers[{position}], array(0.25, 0.75), {round(1 / rank_error)}))"""
+                         percentile_approx(numbers[{position}].value, array(0.25, 0.75), {round(1 / rank_error)}))"""
         for position in range(width)
     ]
     quartiles = (
         rows.groupBy(key)
         .agg(F.expr(f"array({', '.join(sketches)}) AS columns"))
         .select(key, F.posexplode("columns").alias("position", "column"))
-        .selectExpr(key, "position", "column.value_count", "column.quartiles[0] AS q1", "column.quartiles[1] AS q3")
+        .select(key, "position", "column.*")
     )
-    return with_fences(quartiles, distance)
+    quartiles = _with(quartiles, q1=from_double("quartiles[0]"), q3=from_double("quartiles[1]"))
+    return _shown(_with(quartiles, **fences("q1", "q3", distance)), key)

@@ -46,6 +46,9 @@ def valid_dates(sales: DataFrame) -> DataFrame:
 
 def in_range(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The rows between two days, both included. On a table stored by day, only those days are read."""
+    if not isinstance(sales.schema["dt"].dataType, DateType):
+        # Unlike the parsed date, the year at the start of the text can be tested against a file's statistics.
+        sales = sales.where(F.col("dt").between(f"{first_day.year:04d}-", f"{last_day.year:04d}."))
     return valid_dates(sales).where(F.col("dt").between(day_literal(first_day), day_literal(last_day)))
 
 

@@ -21,12 +21,10 @@ def _traced(uploads: DataFrame, layout: Layout, raw: Column) -> DataFrame:
     """Every row after repair, with ``raw`` taken from before it and the ``kept_row_no`` of its first copy."""
 
     def trace(rows: DataFrame, groups: Groups) -> DataFrame:
-        repaired = repair_rows(rows.select(*ROW, raw.alias("raw"), *cells), groups, layout.fence_distance)
-        return with_first_copy(repaired, groups, alike, "kept_row_no")
+        return with_first_copy(repair_rows(rows, groups, layout.fence_distance), groups, alike, "kept_row_no")
 
-    cells = converted_cells(layout)
     alike = ["sold_at", "numbers", *layout.shielded, *layout.text, *layout.hourly]
-    return per_group(uploads, UPLOAD, trace)
+    return per_group(uploads, UPLOAD, trace, [*ROW, raw.alias("raw"), *converted_cells(layout)])
 
 
 def dropped_rows(uploads: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
@@ -51,7 +49,7 @@ def monthly_cleaning_impact(uploads: DataFrame) -> DataFrame:
     """Per month: rows and sales before and after unshielded cleaning, and the ids and holiday flags it altered."""
     watched = ("sale_amount", "product_id", "holiday_flag")
     survives = F.col("row_no") == F.col("kept_row_no")
-    raw_amount, raw_product, raw_flag = (F.get("raw", position) for position in range(len(watched)))
+    raw_amount, raw_product, raw_flag = (F.get("raw", position)["value"] for position in range(len(watched)))
     amount, product, flag = (
         F.when(survives, F.get("numbers", STANDARD_LAYOUT.repaired.index(name))) for name in watched
     )
@@ -78,7 +76,7 @@ def upload_profiles(uploads: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Dat
 
     def profile(rows: DataFrame, groups: Groups) -> DataFrame:
         dates = (
-            rows.select(*ROW, F.to_date(parse_time(layout.date)).alias("day"))
+            rows.select(*ROW, F.to_date(parse_time(layout.date, layout.date_patterns)).alias("day"))
             .groupBy(UPLOAD)
             .agg(
                 F.expr("count_if(day IS NULL) AS bad_dates"),

@@ -1,28 +1,25 @@
 """Outlier repair repeated until nothing changes.
 
 One repair narrows the quartiles, so cleaning a cleaned upload can find new outliers. Every pass removes the smallest
-or the largest value and adds none beyond the others, so the repetition ends.
+or the largest value and adds none beyond the others, so the repetition ends, and a value has moved exactly if it lies
+outside the final range.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections import Counter
-from fractions import Fraction
 from functools import reduce
-from itertools import accumulate
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import round_half_even, to_number
+from tillroll.functions.exact import exact_numbers, in_units, interpolate, let, scaled, to_cents, unit_for_sum
 from tillroll.operators.cleaning import UPLOAD
 from tillroll.operators.groups import Groups, per_group
-from tillroll.operators.outliers import FENCE_DISTANCE, RankedCounts, repair_values
+from tillroll.operators.outliers import RankedCounts, fences, quantile_place, repair_values
 from tillroll.runtime import end_pass, materialize
 
-_OUTCOME = "value_count bigint, round_count int, changed_count bigint, start_total double, final_total double"
+# The repairs that a task makes before Spark looks whether any upload needs more.
+_PASSES_PER_JOB = 50
 
 
 def repair_until_stable(uploads: DataFrame, column: str = "sale_amount") -> DataFrame:
@@ -33,90 +30,95 @@ def repair_until_stable(uploads: DataFrame, column: str = "sale_amount") -> Data
     counts = (
         uploads.groupBy(UPLOAD, column)
         .count()
-        .select(UPLOAD, "count", to_number(F.col(column)).alias("number"))
-        .groupBy(UPLOAD, round_half_even(F.col("number")).alias("value"))
+        .selectExpr(UPLOAD, "count", f"explode_outer({exact_numbers(f'array({column})')}) AS number")
+        .selectExpr(UPLOAD, "count", f"{to_cents('number')} AS value")
+        .groupBy(UPLOAD, "value")
         .agg(F.sum("count").alias("weight"))
     )
-    return per_group(
-        materialize(counts),
-        UPLOAD,
-        lambda rows, groups: _settle_across_tasks(rows, groups) if groups.split else _settle_in_task(rows),
+    return per_group(materialize(counts), UPLOAD, _outcome)
+
+
+def _outcome(start: DataFrame, groups: Groups) -> DataFrame:
+    active, settled = start.withColumn("round_count", F.lit(0)), []
+    while not settled or not active.isEmpty():
+        repaired = end_pass(_repair_across_tasks(active, groups) if groups.split else _repair_in_arrays(active))
+        settled.append(repaired.where("is_stable"))
+        active = repaired.where("NOT is_stable").drop("is_stable")
+
+    both = groups.arrange(reduce(DataFrame.unionByName, settled).unionByName(start, allowMissingColumns=True))
+    bounds = both.groupBy(UPLOAD).agg(
+        F.expr("min(value) FILTER (WHERE is_stable) AS lowest"),
+        F.expr("max(value) FILTER (WHERE is_stable) AS highest"),
+        F.expr(f"{unit_for_sum('max(abs(value.value))', 'sum(weight)')} AS start_unit"),
+        F.expr(f"{unit_for_sum('max(if(is_stable, abs(value.value), 0))', 'sum(weight)')} AS final_unit"),
     )
 
-
-def _quadrupled_quantile(weights: dict[int, int], quarters: int) -> int:
-    """Four times the interpolated quantile at ``quarters / 4``, which is always a whole number."""
-    values = sorted(weights)
-    upto = list(accumulate(weights[value] for value in values))
-    rank, rest = divmod(quarters * (upto[-1] - 1), 4)
-    return (4 - rest) * values[bisect_right(upto, rank)] + rest * values[bisect_right(upto, rank + (rest > 0))]
-
-
-def _settle(values, weights) -> tuple:
-    """Run all passes on one upload's distinct values, in whole cents."""
-    if not len(values):
-        return 0, 0, 0, None, None
-    start = {int(f"{value:.2f}".replace(".", "")): int(weight) for value, weight in zip(values, weights)}
-    moved_to, current, passes = {cents: cents for cents in start}, start, 0
-    while True:
-        q1, q3 = _quadrupled_quantile(current, 1), _quadrupled_quantile(current, 3)
-        reach = int(Fraction(FENCE_DISTANCE) * (q3 - q1))
-        inliers = {cents: weight for cents, weight in current.items() if q1 - reach <= 4 * cents <= q3 + reach}
-        if len(inliers) == len(current):
-            break
-        median = round(Fraction(_quadrupled_quantile(inliers, 2), 4))
-        moved_to = {origin: cents if cents in inliers else median for origin, cents in moved_to.items()}
-        current = Counter(inliers)
-        current[median] += sum(start.values()) - sum(inliers.values())
-        passes += 1
-    changed = sum(weight for cents, weight in start.items() if moved_to[cents] != cents)
-    totals = (float(f"{sum(cents * weight for cents, weight in side.items())}e-2") for side in (start, current))
-    return sum(start.values()), passes, changed, *totals
-
-
-def _settle_in_task(counts: DataFrame) -> DataFrame:
-    @F.pandas_udf(_OUTCOME)
-    def settle(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_settle, values, weights))
-
-    known = F.when(F.col("value").isNotNull(), F.struct("value", "weight"))
-    collected = counts.groupBy(UPLOAD).agg(F.collect_list(known).alias("counts"))
-    return collected.withColumn("outcome", settle("counts.value", "counts.weight")).select(UPLOAD, "outcome.*")
-
-
-def _settle_across_tasks(counts: DataFrame, groups: Groups) -> DataFrame:
-    """One Spark pass per repair, for uploads with too many distinct values for one task."""
-    active = counts.selectExpr(UPLOAD, "value AS start", "value", "weight", "0 AS round_count")
-    settled = []
-    while not active.isEmpty():
-        current = active.groupBy(UPLOAD, "value").agg(F.sum("weight").alias("weight")).withColumn("position", F.lit(0))
-        rules = repair_values(RankedCounts(current, groups))
-        ruled = groups.attach(
-            active, materialize(rules.select(UPLOAD, "lower_fence", "upper_fence", "median", "outlier_count"))
-        )
-        settled.append(ruled.where("outlier_count = 0").select(*active.columns))
-        active = end_pass(
-            ruled.where("outlier_count > 0").selectExpr(
-                UPLOAD,
-                "start",
-                "if(value < lower_fence OR value > upper_fence, bround(median, 2), value) AS value",
-                "weight",
-                "round_count + 1 AS round_count",
-            )
-        )
-
-    def total(value: str) -> str:
-        exact = f"double(try_sum(try_multiply(try_cast({value} AS decimal(18,2)), weight)))"
-        return f"if(max(abs({value})) < 1e16, {exact}, sum({value} * weight))"
+    def total(condition: str, unit: str) -> str:
+        units = f"sum(if({condition}, {in_units('value', unit)} * weight, NULL))"
+        return f"double({scaled(units, f'max({unit})')})"
 
     return (
-        reduce(DataFrame.unionByName, settled)
+        groups.attach(both, bounds)
         .groupBy(UPLOAD)
         .agg(
-            F.expr("sum(if(value IS NULL, 0, weight)) AS value_count"),
+            F.expr("sum(if(is_stable AND value IS NOT NULL, weight, 0)) AS value_count"),
             F.max("round_count").alias("round_count"),
-            F.expr("sum(if(value <> start, weight, 0)) AS changed_count"),
-            F.expr(total("start")).alias("start_total"),
-            F.expr(total("value")).alias("final_total"),
+            F.expr("sum(if(value < lowest OR value > highest, weight, 0)) AS changed_count"),
+            F.expr(total("is_stable IS NULL", "start_unit")).alias("start_total"),
+            F.expr(total("is_stable", "final_unit")).alias("final_total"),
         )
     )
+
+
+def _repair_across_tasks(counts: DataFrame, groups: Groups) -> DataFrame:
+    """One repair of uploads with too many distinct values for one task."""
+    rules = repair_values(RankedCounts(counts.drop("round_count").withColumn("position", F.lit(0)), groups)).selectExpr(
+        UPLOAD, "lower_fence", "upper_fence", "replacement", "outlier_count = 0 AS is_stable"
+    )
+    return (
+        groups.attach(counts, materialize(rules))
+        .groupBy(
+            UPLOAD,
+            F.expr("if(value < lower_fence OR value > upper_fence, replacement, value) AS value"),
+            F.expr("round_count + int(NOT is_stable) AS round_count"),
+            "is_stable",
+        )
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _repair_in_arrays(counts: DataFrame) -> DataFrame:
+    """Many repairs of ordinary uploads, each held as one sorted array of values and weights."""
+
+    def state(cells: str, rounds: str, is_stable: str) -> str:
+        return f"named_struct('cells', {cells}, 'round_count', {rounds}, 'is_stable', {is_stable})"
+
+    quartiles = f"array({_quantile('was.cells', 1)}, {_quantile('was.cells', 3)})"
+    limits = let("quartiles", quartiles, f"array({', '.join(fences('quartiles[0]', 'quartiles[1]').values())})")
+    inliers = let("limits", limits, "filter(was.cells, cell -> cell.value >= limits[0] AND cell.value <= limits[1])")
+    median = let("median", _quantile("inliers", 2), to_cents("median"))
+    moved = f"named_struct('value', {median}, 'weight', {_weight('was.cells')} - {_weight('inliers')})"
+    changed = state(f"sort_array(array_append(inliers, {moved}))", "was.round_count + 1", "false")
+    unchanged = state("inliers", "was.round_count", "true")
+    one_pass = let("inliers", inliers, f"if(size(inliers) < size(was.cells), {changed}, {unchanged})")
+    passes = f"""aggregate(sequence(1, {_PASSES_PER_JOB}), {state("cells", "round_count", "size(cells) = 0")},
+                           (was, ignored) -> if(was.is_stable, was, {one_pass}))"""
+    return (
+        counts.groupBy(UPLOAD, "round_count")
+        .agg(F.expr("sort_array(collect_list(struct(value, weight)) FILTER (WHERE value IS NOT NULL)) AS cells"))
+        .selectExpr(UPLOAD, f"inline_outer(array({passes}))")
+        .selectExpr(UPLOAD, "round_count", "is_stable", "inline_outer(cells)")
+    )
+
+
+def _weight(cells: str) -> str:
+    return f"aggregate({cells}.weight, 0L, (so_far, more) -> so_far + more)"
+
+
+def _quantile(cells: str, quarters: int) -> str:
+    def value_at(rank: str) -> str:
+        passed = "if(state[0] < more, array(-1L, state[1]), array(state[0] - more, state[1] + 1))"
+        return f"{cells}[aggregate({cells}.weight, array({rank}, 0L), (state, more) -> {passed})[1]].value"
+
+    under, over, share = quantile_place("held", quarters)
+    return let("held", _weight(cells), interpolate(value_at(under), value_at(over), share))

@@ -8,27 +8,25 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tillroll.functions.dates import time_literal
 from tillroll.functions.keys import CLEANED_FOLDER
-from tillroll.operators.cleaning import IDS_AND_FLAG, ROW, STANDARD_LAYOUT, clean_sales
+from tillroll.functions.money import MONEY
+from tillroll.operators.cleaning import REPORTING_LAYOUT, ROW, Layout, clean_sales
+from tillroll.operators.csv_uploads import clean_files, cleaned_schema
 from tillroll.operators.periods import PERIOD, REPORT_TYPES, Calendar, valid_dates
 from tillroll.operators.ranking import top_k
 from tillroll.plans.digest import DigestRun, run_digest
 from tillroll.plans.documents import DocumentStore, run_documents
-from tillroll.plans.reports import ReportRun, run_reports
-from tillroll.runtime import utc_now
+from tillroll.plans.ingest import UploadLog
+from tillroll.plans.reports import ReportRun, run_reports, set_aside_huge_amounts
+from tillroll.runtime import materialize, utc_now
 from tillroll.sources.folders import Folder
 from tillroll.sources.narrators import OFFLINE_NARRATORS, Narrator
 from tillroll.sources.sales_table import SalesTable
 from tillroll.sources.tables import write_partitioned
-
-# Rows that came from an upload have its row_no; imported history has none.
-SALES_SCHEMA = """
-    source_file string, row_no bigint, loaded_at timestamp_ntz, sold_at timestamp_ntz,
-    product_id bigint, store_id bigint, city_id bigint, city string, channel string, quantity double,
-    sale_amount decimal(18,2), discount double, holiday_flag double, precpt double, avg_temperature double, dt date"""
+from tillroll.sources.uploads import list_uploads
 
 
 class ChainRun(NamedTuple):
@@ -38,13 +36,25 @@ class ChainRun(NamedTuple):
 
 
 class Chain:
-    """One bucket with its sales table, exports, insights, documents and ``outbox``."""
-
-    def __init__(self, spark: SparkSession, bucket: str, bucket_name: str, table_name: str | None = None) -> None:
-        self.table = SalesTable(
-            spark, f"{bucket}/{CLEANED_FOLDER}", table_name, schema=StructType.fromDDL(SALES_SCHEMA)
-        )
-        self._spark, self._bucket, self._bucket_name = spark, bucket, bucket_name
+    """One bucket with its sales table, upload ``log``, exports, insights, documents and ``outbox``.
+
+    The table holds amounts as decimals. Rows that came from an upload have its ``row_no``; imported history has none.
+    Every stage can be repeated, so after a stop the chain is simply run again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        bucket: str,
+        bucket_name: str,
+        table_name: str | None = None,
+        layout: Layout = REPORTING_LAYOUT,
+    ) -> None:
+        amount = StructField("sale_amount", DataType.fromDDL(MONEY))
+        schema = StructType([amount if field.name == amount.name else field for field in cleaned_schema(layout)])
+        self.table = SalesTable(spark, f"{bucket}/{CLEANED_FOLDER}", table_name, schema=schema)
+        self.log = UploadLog(spark, bucket)
+        self._spark, self._bucket, self._bucket_name, self._layout = spark, bucket, bucket_name, layout
 
     def import_history(self, sales: DataFrame) -> None:
         """Start the sales table from the validly dated rows of an existing one, before the first ``run``.
@@ -62,18 +72,21 @@ class Chain:
     def run(
         self, uploads: DataFrame, narrators: Sequence[Narrator] = OFFLINE_NARRATORS, now: datetime | None = None
     ) -> ChainRun:
-        """Clean and append standard-layout uploads, then rebuild the reports, their documents and the digest.
+        """Clean and append rows of standard-layout uploads, then rebuild the reports, their documents and the digest.
 
-        Every stage can be repeated, so after a stop the chain is simply run again. An upload is known by its
-        ``source_file`` and is appended once.
+        An upload is known by its ``source_file`` and is appended once.
         """
         now = now or utc_now()
-        cleaned = clean_sales(uploads, STANDARD_LAYOUT.shielding(IDS_AND_FLAG))
-        self.table.append_missing(self._conformed(cleaned.withColumn("loaded_at", time_literal(now))), ROW)
-        reports = run_reports(self.table.read(), self._bucket, REPORT_TYPES, narrators, now)
-        documents = run_documents(self._spark, self._bucket, self._bucket, self._bucket_name)
-        digest = run_digest(documents.listing(reports.narratives), f"{self._bucket}/outbox", now)
-        return ChainRun(reports, documents, digest)
+        self._append(clean_sales(uploads, self._layout).withColumn("loaded_at", time_literal(now)), ROW)
+        return self._rebuild(narrators, now)
+
+    def run_on_folder(
+        self, folder: str, narrators: Sequence[Narrator] = OFFLINE_NARRATORS, now: datetime | None = None
+    ) -> ChainRun:
+        """Like ``run``, for the new CSV files of any layout below a folder. Each is validated and gets a status."""
+        files, keys = list_uploads(self._spark, folder), ["file_id", "row_no"]
+        self.log.process(files, lambda pieces: self._append(clean_files(pieces, self._layout), keys))
+        return self._rebuild(narrators, now or utc_now())
 
     def upload_share(self, calendar: Calendar) -> DataFrame:
         """Each period's top sellers with their ``row_count``, and the ``new_rows`` among those that uploads added."""
@@ -89,6 +102,15 @@ class Chain:
         ranked = top_k(totals, PERIOD, "total_sales", "product_id")
         return calendar.labelled(ranked.select("rank", *totals.columns))
 
+    def _append(self, cleaned: DataFrame, keys: Sequence[str]) -> None:
+        fitting = set_aside_huge_amounts(materialize(cleaned), self._bucket)
+        self.table.append_missing(self._conformed(fitting), keys, is_stored=True)
+
+    def _rebuild(self, narrators: Sequence[Narrator], now: datetime) -> ChainRun:
+        reports = run_reports(self.table, self._bucket, REPORT_TYPES, narrators, now)
+        documents = run_documents(self._spark, self._bucket, self._bucket, self._bucket_name)
+        return ChainRun(reports, documents, run_digest(documents.listing(), f"{self._bucket}/outbox", now))
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             *(

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import day_literal
 from tillroll.functions.keys import BRAND
 from tillroll.operators.listings import digests, recent_files, report_files
-from tillroll.runtime import utc_now
-from tillroll.sources.tables import read_partitioned, write_partitioned
+from tillroll.runtime import materialize, utc_now
+from tillroll.sources.store import Store
 
 OUTBOX_SCHEMA = "bucket_name string, part int, report_count bigint, subject string, body string, mailing_day date"
 
@@ -32,14 +32,24 @@ def run_digest(
 ) -> DigestRun:
     """Put one digest per bucket of a listing into the outbox, under the day of ``as_of``.
 
-    A second run on the same day replaces that day's messages. ``recent_only`` lists only weekly documents of the
-    last 7 days and monthly ones of the last 30, and ``max_entries`` continues long digests in further messages.
+    A second run on the same day replaces the messages of the buckets in its listing, and no others. Where it finds
+    nothing to list any more, a row without subject and body takes the message back. ``recent_only`` lists only weekly
+    documents of the last 7 days and monthly ones of the last 30, and ``max_entries`` continues long digests in
+    further messages.
     """
     as_of = as_of or utc_now()
     day = day_literal(as_of.date())
     files = recent_files(report_files(objects), as_of) if recent_only else report_files(objects)
-    messages = digests(files, brand, max_entries).withColumn("mailing_day", day)
-    write_partitioned(messages, outbox, ["mailing_day"], replace=True)
-
-    written = read_partitioned(objects.sparkSession, outbox, OUTBOX_SCHEMA).where(F.col("mailing_day") == day)
-    return DigestRun(written, written.agg(F.sum("report_count")).first()[0] or 0)
+    messages = materialize(digests(files, brand, max_entries).withColumn("mailing_day", day))
+
+    def replaced(stored: DataFrame) -> DataFrame:
+        buckets = objects.select("bucket_name").distinct()
+        silent = buckets.join(stored, "bucket_name", "left_semi").join(messages, "bucket_name", "left_anti")
+        taken_back = silent.withColumns({"part": F.lit(1), "report_count": F.lit(0), "mailing_day": day})
+        kept = stored.join(buckets, "bucket_name", "left_anti")
+        return messages.unionByName(kept).unionByName(taken_back, allowMissingColumns=True)
+
+    store = Store(objects.sparkSession, outbox, OUTBOX_SCHEMA, {"day": F.col("mailing_day")})
+    store.recover()
+    store.rewrite([f"day={as_of.date()}"], replaced)
+    return DigestRun(messages, messages.agg(F.sum("report_count")).first()[0] or 0)

@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_named_in
-from tillroll.functions.keys import BRAND, INSIGHT_FOLDER
+from tillroll.functions.keys import BRAND
 from tillroll.functions.markdown import document_text
 from tillroll.operators.frames import latest
-from tillroll.operators.insights import OBJECT, VERSION_ORDER, build_documents, explode_lines
+from tillroll.operators.insights import OBJECT, VERSION_ORDER, current_versions, document_versions, explode_lines
 from tillroll.operators.periods import REPORT, REPORT_TYPES
-from tillroll.sources.files import write_files
-from tillroll.sources.folders import Folder
-from tillroll.sources.pdf import render_pdf
+from tillroll.runtime import materialize
+from tillroll.sources.files import open_files
 from tillroll.sources.store import Store
-from tillroll.sources.uploads import read_insight_files
+from tillroll.sources.uploads import list_insight_files
 
 SCHEMA = """bucket_name string, object_key string, written_at timestamp_ntz, version_id bigint, status string,
             report_type string, report_date string, title string, document_key string,
             lines array<struct<kind string, text string, in_section boolean>>"""
+_WITHDRAWN = "withdrawn"
 
 
 class DocumentStore:
@@ -37,48 +36,54 @@ class DocumentStore:
 
     def publish(self, files: DataFrame) -> None:
         """Build the documents of some insight versions. Each replaces the stored one whole, unless that is newer."""
-        self._store.upsert(build_documents(files, self._brand), OBJECT, newest_by=VERSION_ORDER)
+        self._store.upsert(document_versions(current_versions(files), self._brand), OBJECT, newest_by=VERSION_ORDER)
+
+    def keep_newest(self, documents: DataFrame) -> None:
+        """Like ``publish``, for ``document_versions`` that are built already."""
+        self._store.upsert(current_versions(documents), OBJECT, newest_by=VERSION_ORDER)
+
+    def follow(self, listing: DataFrame) -> None:
+        """Make the documents match a complete listing of some buckets' insight files.
+
+        Only new and replaced files are opened, however old they look. The documents of missing ones are withdrawn.
+        """
+        self._store.recover()
+        listed, stored = materialize(listing), self._read()
+        built = document_versions(open_files(listed.join(stored, "version_id", "left_anti")), self._brand)
+        in_buckets = stored.join(listed.select("bucket_name").distinct(), "bucket_name", "left_semi")
+        gone = in_buckets.join(listed, list(OBJECT), "left_anti").select(*OBJECT, *REPORT)
+        self._store.upsert(built.unionByName(gone.withColumn("status", F.lit(_WITHDRAWN)), True), OBJECT)
 
     def documents(self) -> DataFrame:
         """Every insight's ``status``, with its document's ``title``, ``document_key`` and ``content`` as text."""
-        return self._store.read().select(
+        return self._read().select(
             *OBJECT, "version_id", "status", "title", "document_key", document_text(F.col("lines")).alias("content")
         )
 
     def errors(self) -> DataFrame:
         """The insights whose current version gave no document, and why."""
-        return self._store.read().where("status <> 'ok'").select(*OBJECT, *VERSION_ORDER, "status")
+        return self._read().where("status <> 'ok'").select(*OBJECT, *VERSION_ORDER, "status")
 
     def lines(self) -> DataFrame:
         """The styled lines of all documents."""
-        lines = explode_lines(self._store.read(), F.col("lines"))
+        lines = explode_lines(self._read(), F.col("lines"))
         return lines.select(*OBJECT, "line_no", "version_id", *REPORT, "kind", "text", "in_section")
 
-    def listing(self, reports: DataFrame) -> DataFrame:
-        """The documents of some reports as a listing of objects, from which a digest can be built."""
-        documents = self._by_document_key().join(reports, list(REPORT), "left_semi")
-        return documents.selectExpr("bucket_name", "document_key AS object_key", "written_at AS last_modified")
-
-    def write_pdfs(self, bucket: str, bucket_name: str) -> int:
-        """Write each document of a bucket to its key below the folder ``bucket``, and return their number."""
-
-        @F.arrow_udf("binary")
-        def pdf(titles: pa.Array, lines: pa.Array) -> pa.Array:
-            return pa.array(map(render_pdf, titles.to_pylist(), lines.to_pylist()), pa.binary())
+    def listing(self) -> DataFrame:
+        """The documents as a listing of objects, from which a digest can be built.
 
-        documents = self._by_document_key().where(F.col("bucket_name") == bucket_name)
-        files = documents.select(F.col("document_key").alias("object_key"), pdf("title", "lines").alias("body"))
-        return write_files(files, bucket)
+        Oddly named insights can lead to the same document, which then comes from the newest.
+        """
+        documents = self._read().where("status = 'ok'").select("bucket_name", "document_key", *VERSION_ORDER)
+        newest = latest(documents, ["bucket_name", "document_key"], VERSION_ORDER)
+        return newest.selectExpr("bucket_name", "document_key AS object_key", "written_at AS last_modified")
 
-    def _by_document_key(self) -> DataFrame:
-        """Oddly named insights can lead to the same document, which then comes from the newest."""
-        return latest(self._store.read().where("status = 'ok'"), ["bucket_name", "document_key"], VERSION_ORDER)
+    def _read(self) -> DataFrame:
+        return self._store.read().where(F.col("status") != _WITHDRAWN)
 
 
 def run_documents(spark: SparkSession, bucket: str, output: str, bucket_name: str, brand: str = BRAND) -> DocumentStore:
-    """Turn the insight files in the folder ``bucket`` into ``output/documents`` and ``output/pdf-reports``."""
+    """Turn the insight files in the folder ``bucket`` into the styled lines in ``output/documents``."""
     documents = DocumentStore(spark, f"{output}/documents", brand)
-    if (Folder(spark, bucket) / INSIGHT_FOLDER).exists():
-        documents.publish(read_insight_files(spark, bucket, bucket_name))
-        documents.write_pdfs(output, bucket_name)
+    documents.follow(list_insight_files(spark, bucket, bucket_name))
     return documents

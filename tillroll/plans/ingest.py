@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,10 @@ from tillroll.functions.money import exact_sum
 from tillroll.operators.cleaning import STANDARD_LAYOUT, Layout
 from tillroll.operators.csv_parsing import ParsedFiles, parse_files
 from tillroll.operators.csv_uploads import clean_files, cleaned_schema
-from tillroll.sources.files import write_files
+from tillroll.sources.files import locate_files, write_files
 from tillroll.sources.sales_table import SalesTable
 from tillroll.sources.tables import read_partitioned, write_partitioned
-from tillroll.sources.uploads import read_listed_files, read_uploads
+from tillroll.sources.uploads import list_uploads, open_uploads
 
 STATUS_SCHEMA = """file_id bigint, object_key string, uploaded_at timestamp_ntz, status string, column_count int,
                    row_count bigint"""
@@ -30,9 +32,18 @@ class UploadLog:
     def statuses(self) -> DataFrame:
         return read_partitioned(self._spark, self.status_path, STATUS_SCHEMA)
 
-    def unseen(self, files: DataFrame) -> DataFrame:
-        """The files that have no status yet."""
-        return files.join(self.statuses(), "file_id", "left_anti")
+    def process(self, files: DataFrame, load: Callable[[DataFrame], None] | None = None) -> None:
+        """Open and validate the files that have no status yet, ``load`` their pieces, and then record them.
+
+        ``files`` is a listing of uploads, or has their bodies.
+        """
+        unseen = files.join(self.statuses(), "file_id", "left_anti")
+        parsed = parse_files(open_uploads(unseen), with_records=load is not None)
+        if parsed.statuses.isEmpty():
+            return
+        if load:
+            load(parsed.pieces)
+        self.record(parsed)
 
     def record(self, parsed: ParsedFiles) -> None:
         """Copy each rejected file to ``rejected/<status>/<file_id>.csv``, then write every file's status.
@@ -52,7 +63,11 @@ class Ingestion:
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, table_name: str | None = None, layout: Layout = STANDARD_LAYOUT
+        self,
+        spark: SparkSession,
+        output: str,
+        table_name: str | None = None,
+        layout: Layout = STANDARD_LAYOUT,
     ) -> None:
         self.table = SalesTable(spark, f"{output}/{CLEANED_FOLDER}", table_name, schema=cleaned_schema(layout))
         self.log = UploadLog(spark, output)
@@ -60,9 +75,13 @@ class Ingestion:
 
     def ingest(self, files: DataFrame) -> None:
         """Validate, clean and append the files that have no status yet."""
-        parsed = parse_files(self.log.unseen(files))
-        self.table.append_missing(clean_files(parsed.pieces, self._layout), ["file_id", "row_no"])
-        self.log.record(parsed)
+        keys = ["file_id", "row_no"]
+        self.log.process(files, lambda pieces: self.table.append_missing(clean_files(pieces, self._layout), keys))
+
+    def lineage(self, bucket_name: str) -> DataFrame:
+        """The lineage names of what was stored, as a listing of objects with their uploads' times."""
+        names = self.table.read().selectExpr("cleaned_key AS object_key", "loaded_at AS last_modified")
+        return names.distinct().withColumn("bucket_name", F.lit(bucket_name))
 
     def receipts(self) -> DataFrame:
         """What each file added to each day. A file that added nothing has one row without a day."""
@@ -96,14 +115,11 @@ def run_ingest(
     layout: Layout = STANDARD_LAYOUT,
     manifest: DataFrame | None = None,
 ) -> Ingestion:
-    """Ingest the new CSV files below ``input_folder``. Files older than all new ones are listed but not opened.
+    """Ingest the new CSV files below ``input_folder``. The others are listed but not opened.
 
     A ``manifest`` with ``path``, ``file_id``, ``object_key`` and ``uploaded_at`` overrides the files' own names and
     times.
     """
     ingestion = Ingestion(spark, output, table_name, layout)
-    if manifest is not None:
-        ingestion.ingest(read_listed_files(input_folder, manifest))
-    elif oldest_new := ingestion.log.unseen(read_uploads(spark, input_folder)).agg(F.min("uploaded_at")).first()[0]:
-        ingestion.ingest(read_uploads(spark, input_folder, since=oldest_new))
+    ingestion.ingest(list_uploads(spark, input_folder) if manifest is None else locate_files(manifest, input_folder))
     return ingestion

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from tillroll.functions.dates import time_literal
-from tillroll.functions.keys import insight_key
+from tillroll.functions.dates import day_literal, time_literal
+from tillroll.functions.keys import export_key, insight_key
+from tillroll.functions.money import MONEY_LIMIT
 from tillroll.operators.insights import insight_json
 from tillroll.operators.narration import build_prompts, narrate
-from tillroll.operators.periods import REPORT, Calendar
+from tillroll.operators.periods import REPORT, WEEKLY, Calendar
 from tillroll.operators.report import period_report, report_top_sellers, top_seller_files
 from tillroll.runtime import materialize, utc_now
-from tillroll.sources.files import write_files
+from tillroll.sources.files import archive_files, write_files
+from tillroll.sources.folders import Folder
 from tillroll.sources.narrators import OFFLINE_NARRATORS, Narrator
-from tillroll.sources.tables import write_partitioned
+from tillroll.sources.sales_table import SalesTable
+from tillroll.sources.store import Store
+from tillroll.sources.tables import read_partitioned, write_partitioned
 
 LOG_FOLDER = "narration-log"
+SUPERSEDED_FOLDER = "superseded"
+SET_ASIDE_FOLDER = "set-aside"
+_LOG_SCHEMA = "report_type string, report_date string, generated_at timestamp_ntz, model string, error string"
 
 
 class ReportRun(NamedTuple):
@@ -37,25 +47,88 @@ def export_top_sellers(top_sellers: DataFrame, bucket: str) -> DataFrame:
 
 
 def write_insights(narratives: DataFrame, bucket: str, generated_at: datetime) -> None:
-    """Write ``llm-insights/<type>/report_<date>.json`` for each narrated period, and log every model and error.
-
-    A period that no model narrated keeps the insight it had.
-    """
-    generated = time_literal(generated_at)
+    """Write ``llm-insights/<type>/report_<date>.json`` for each narrated period. Others keep the insight they had."""
     files = narratives.where(F.col("llm_summary").isNotNull()).select(
-        insight_key(*map(F.col, REPORT)).alias("object_key"), insight_json(generated).alias("body")
+        insight_key(*map(F.col, REPORT)).alias("object_key"), insight_json(time_literal(generated_at)).alias("body")
     )
     write_files(files, bucket)
-    log = narratives.select(*REPORT, generated.alias("generated_at"), "model", "error")
-    write_partitioned(log, f"{bucket}/{LOG_FOLDER}", ["report_type"], replace=True)
+
+
+@dataclass(frozen=True)
+class Publisher:
+    """Turns results into the exports, insights and narration log of the folder ``bucket``.
+
+    Attributes:
+        parallel_calls: the most model requests that are open at once.
+    """
+
+    bucket: str
+    narrators: Sequence[Narrator] = OFFLINE_NARRATORS
+    parallel_calls: int = 4
+
+    def publish(self, results: DataFrame, calendar: Calendar, generated_at: datetime | None = None) -> DataFrame:
+        """Replace the files of the periods in ``results``, and return their narratives.
+
+        A week's label changes while it grows, and when the grid moves. Files under any other of its days are therefore
+        out of date. They are moved to ``superseded/``, since they may have been sent to someone.
+        """
+        generated_at, is_rerun = generated_at or utc_now(), bool(Folder(results.sparkSession, self.bucket).names())
+        export_top_sellers(report_top_sellers(results), self.bucket)
+        narratives = narrate(build_prompts(results), self.narrators, self.parallel_calls)
+        write_insights(narratives, self.bucket, generated_at)
+
+        outdated = _other_labels(narratives, calendar)
+        if is_rerun:
+            keys = F.explode(F.array(*(key(*map(F.col, REPORT)) for key in (export_key, insight_key))))
+            archive = f"{SUPERSEDED_FOLDER}/{generated_at:%Y-%m-%d_%H-%M-%S}_{uuid.uuid4().hex[:8]}"
+            archive_files(outdated.select(keys.alias("object_key")), self.bucket, archive)
+
+        def replaced(logged: DataFrame, entries: DataFrame) -> DataFrame:
+            return logged.join(outdated.union(entries.select(*REPORT)), list(REPORT), "left_anti").unionByName(entries)
+
+        log = Store(results.sparkSession, f"{self.bucket}/{LOG_FOLDER}", _LOG_SCHEMA, {"reports": F.col("report_type")})
+        log.merge(narratives.select(*REPORT, time_literal(generated_at).alias("generated_at"), "model", "error"), replaced)
+        return narratives
+
+
+def _other_labels(reports: DataFrame, calendar: Calendar) -> DataFrame:
+    start = calendar.period_start(WEEKLY, F.col("report_date").try_cast("date"))
+    weeks = reports.where(F.col("report_type") == WEEKLY)
+    days = weeks.withColumn("day", F.explode(F.array(*(F.date_add(start, day).cast("string") for day in range(7)))))
+    return days.where("day <> report_date").selectExpr("report_type", "day AS report_date")
+
+
+def set_aside_huge_amounts(sales: DataFrame, folder: str) -> DataFrame:
+    """The sales whose amounts can be added up. The others go, once and with a ``reason``, to ``folder/set-aside``."""
+    if isinstance(sales.schema["sale_amount"].dataType, DecimalType):
+        return sales
+    is_huge = (F.abs(F.nanvl("sale_amount", F.lit(0.0))) >= MONEY_LIMIT).eqNullSafe(True)
+    row_hash = F.xxhash64(F.to_json(F.struct(*sales.drop("loaded_at").columns)))
+    huge = sales.where(is_huge).withColumns({"row_hash": row_hash, "reason": F.lit("amount_too_large")})
+    if not huge.isEmpty():
+        known = read_partitioned(sales.sparkSession, f"{folder}/{SET_ASIDE_FOLDER}", huge.schema)
+        write_partitioned(huge.join(known, "row_hash", "left_anti"), f"{folder}/{SET_ASIDE_FOLDER}", by=[])
+    return sales.where(~is_huge)
+
+
+def stored_calendar(table: SalesTable, sales: DataFrame, modes: Sequence[str]) -> Calendar:
+    """``Calendar.spanning`` for the rows of a table, which reads only its first and last day if both have rows."""
+    names = table.day_names()
+    try:
+        ends = (date.fromisoformat(min(names)), date.fromisoformat(max(names)))
+    except ValueError:
+        return Calendar.spanning(sales, modes)
+    calendar = Calendar.spanning(sales.where(~F.col("dt").between(*map(day_literal, ends)) | is_one_of("dt", ends)), modes)
+    return calendar if (calendar.anchor, calendar.last_day) == ends else Calendar.spanning(sales, modes)
 
 
 def run_reports(
-    sales: DataFrame,
+    sales: DataFrame | SalesTable,
     bucket: str,
     modes: Sequence[str],
     narrators: Sequence[Narrator] = OFFLINE_NARRATORS,
     generated_at: datetime | None = None,
+    parallel_calls: int = Publisher.parallel_calls,
 ) -> ReportRun:
     """Compute, export and narrate the ``weekly`` or ``monthly`` reports, or both, into the folder ``bucket``.
 
@@ -65,9 +138,8 @@ def run_reports(
         ValueError: if a mode is unknown.
         NoSalesError: if no row has a valid date.
     """
-    calendar = Calendar.spanning(sales, modes).require_sales()
-    results = materialize(period_report(sales, calendar))
-    export_top_sellers(report_top_sellers(results), bucket)
-    narratives = narrate(build_prompts(results), narrators)
-    write_insights(narratives, bucket, generated_at or utc_now())
-    return ReportRun(calendar, results, narratives)
+    is_stored = isinstance(sales, SalesTable)
+    rows = set_aside_huge_amounts(sales.read() if is_stored else sales, bucket)
+    calendar = (stored_calendar(sales, rows, modes) if is_stored else Calendar.spanning(rows, modes)).require_sales()
+    results = materialize(period_report(rows, calendar))
+    return ReportRun(calendar, results, Publisher(bucket, narrators, parallel_calls).publish(results, calendar, generated_at))

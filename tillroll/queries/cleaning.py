@@ -73,30 +73,20 @@ def clean_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute exact quartiles and fences for every numeric column of every upload."""
-    numbers = numbers_of(NUMERIC_COLUMNS)
-    fences = per_group(
-        _uploads(spark, data_dir),
-        UPLOAD,
-        lambda rows, groups: outliers.iqr_fences(rows.select(UPLOAD, numbers), groups),
-    )
+    fences = per_group(_uploads(spark, data_dir), UPLOAD, outliers.iqr_fences, [UPLOAD, numbers_of(NUMERIC_COLUMNS)])
     return fences.select(UPLOAD, name_at(NUMERIC_COLUMNS), *_FENCES)
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quartiles and fences in one pass, without ranking any upload."""
-    cells = spread(_uploads(spark, data_dir).select(UPLOAD, *NUMERIC_COLUMNS), UPLOAD)
+    cells = spread(_uploads(spark, data_dir).select(UPLOAD, *NUMERIC_COLUMNS))
     fences = outliers.approx_iqr_fences(cells.select(UPLOAD, numbers_of(NUMERIC_COLUMNS)), UPLOAD, len(NUMERIC_COLUMNS))
     return fences.select(UPLOAD, name_at(NUMERIC_COLUMNS), *_FENCES)
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every outlying cell with the value that would replace it."""
-    numbers = numbers_of(NUMERIC_COLUMNS)
-    cells = per_group(
-        _uploads(spark, data_dir),
-        UPLOAD,
-        lambda rows, groups: outliers.outlier_cells(rows.select(*ROW, numbers), groups),
-    )
+    cells = per_group(_uploads(spark, data_dir), UPLOAD, outliers.outlier_cells, [*ROW, numbers_of(NUMERIC_COLUMNS)])
     return cells.select(*ROW, name_at(NUMERIC_COLUMNS), "value", "side", "replacement")
 
 

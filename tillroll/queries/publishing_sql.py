@@ -57,12 +57,14 @@ lines AS (
                     OVER (PARTITION BY version_id ORDER BY line_no), false) AS in_section
     FROM styled)"""
 
-# From storage_events to notices, one row per message and record.
-NOTICES = rf"""
+
+def notices(source: str) -> str:
+    """``notices``: the decoded records of the messages in ``source``."""
+    return rf"""
 messages AS (
     SELECT event_id, sent_at, CASE WHEN json_type(document, '$.Records') = 'ARRAY' THEN document -> '$.Records[*]' END
            AS records
-    FROM (SELECT *, {_json("payload")} AS document FROM (SELECT DISTINCT * FROM storage_events))),
+    FROM (SELECT *, {_json("payload")} AS document FROM (SELECT DISTINCT * FROM {source}))),
 notices AS (
     SELECT event_id, record_no::INT AS record_no, sent_at, {_string("record", "s3.bucket.name")} AS bucket_name,
            url_decode(regexp_replace(replace(replace({_string("record", "s3.object.key")}, '+', ' '), '%', '%25'),
@@ -71,6 +73,10 @@ notices AS (
           FROM messages
           UNION ALL SELECT event_id, sent_at, 0, NULL FROM messages WHERE coalesce(len(records), 0) = 0))"""
 
+
+NOTICES = notices("storage_events")
+ALL_NOTICES = notices("(FROM storage_events UNION ALL FROM intake_events)")
+
 REPORT_FILES = """
 report_files AS (
     SELECT bucket_name, object_key, last_modified, string_split(object_key, '/')[2] AS folder,
@@ -157,15 +163,16 @@ CHECK_NARRATIVE_FIGURES = rf"""WITH {INSIGHTS}, {REPORTS},
 phrases AS (
     SELECT version_id, report_type, report_date,
            unnest(regexp_extract_all(regexp_replace(llm_summary, '[*`]', '', 'g'),
-                                     '(?i)((product|city) )?\d+(,\d{{3}})*(\.\d+)?%?')) AS phrase
+                                     '(?i)((product|city) |[$€£])?\d+(,\d{{3}})*(\.\d+)?%?')) AS phrase
     FROM insights),
 mentions AS (
-    SELECT version_id, report_type, report_date, replace(phrase, ',', '') AS figure, count(*) AS mention_count
-    FROM phrases WHERE regexp_full_match(phrase, '[\d,]+\.\d\d?') GROUP BY ALL)
+    SELECT version_id, report_type, report_date, translate(phrase, ',$€£', '') AS figure, count(*) AS mention_count
+    FROM phrases WHERE regexp_full_match(phrase, '([$€£]|\d+[,.])[\d,.]+') GROUP BY ALL)
 SELECT version_id, figure, mention_count,
        CASE WHEN count(section) = 0 THEN 'unknown_period'
             WHEN bool_or(figure::DECIMAL(30, 2) = abs(value)) THEN 'supported'
             WHEN figure LIKE '%._' AND bool_or(figure::DECIMAL(30, 1) = round(abs(value), 1)) THEN 'supported'
+            WHEN figure NOT LIKE '%.%' AND bool_or(figure::DECIMAL(30, 0) = round(abs(value))) THEN 'supported'
             ELSE 'unsupported' END AS verdict
 FROM mentions LEFT JOIN sections USING (report_type, report_date) GROUP BY version_id, figure, mention_count"""
 

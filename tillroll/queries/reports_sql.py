@@ -134,12 +134,6 @@ SELECT {_REPORT}, 'actual-sales/' || report_type || '/actual_' || report_date ||
        AS content
 FROM top_sellers GROUP BY {_REPORT}"""
 
-_SECTIONS = f"WITH {REPORTS} SELECT report_date, section, label, rank, value::DOUBLE AS value FROM sections"
-
-WEEKLY_SALES_REPORT = f"{_SECTIONS} WHERE report_type = 'weekly'"
-
-MONTHLY_SALES_REPORT = f"{_SECTIONS} WHERE report_type = 'monthly'"
-
 
 def _stored_top_ten(condition: str) -> str:
     return f"""

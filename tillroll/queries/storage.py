@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tillroll.operators.csv_parsing import parse_files
 from tillroll.operators.frames import decimals_as_doubles
 from tillroll.operators.notices import notice_records
 from tillroll.plans.catalog import run_catalog_refresh
+from tillroll.plans.export import CsvExport
 from tillroll.plans.ingest import UploadLog
 from tillroll.plans.loading import LatestLoads, load_sales
 from tillroll.runtime import materialize, scratch_folder, spread
@@ -18,6 +20,7 @@ from tillroll.sources.sales_table import SalesTable, scratch_table_name
 from tillroll.sources.tables import listing_by_core, read_partitioned, read_table
 
 _NEW_YEAR = datetime(2024, 1, 1)
+_FURTHER_DATE_PATTERNS = ("M/d/yy", "M/d/yyyy H:mm", "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +30,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate every uploaded CSV file without loading it, and set the unusable ones aside."""
     log = UploadLog(spark, f"{output or scratch_folder(spark, 'uploads')}/validation")
-    log.record(parse_files(log.unseen(_files(spark, data_dir))))
+    log.process(_files(spark, data_dir))
     return log.statuses().drop("uploaded_at")
 
 
@@ -41,6 +44,15 @@ def merge_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_uploads.merged_schema(csv_uploads.column_roles(parse_files(_files(spark, data_dir)).pieces))
 
 
+def export_cleaned_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, date_patterns: Sequence[str] = _FURTHER_DATE_PATTERNS
+) -> DataFrame:
+    """Clean every uploaded CSV file, allowing further date spellings, and write it as one CSV file per day."""
+    export = CsvExport(spark, output or scratch_folder(spark, "export"), date_patterns)
+    export.export(_files(spark, data_dir))
+    return export.read()
+
+
 def write_sales_partitions(
     spark: SparkSession,
     data_dir: str,
@@ -71,8 +83,9 @@ def register_sales_partitions(spark: SparkSession, data_dir: str, output: str |
 
 def reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the uploads whose sales never reached the day folders, and whether the cleaner was told about them."""
-    announced = notice_records(spread(read_table(spark, data_dir, "storage_events").select("payload")))
-    return listings.reconcile_uploads(read_table(spark, data_dir, "bucket_objects"), announced)
+    objects = read_table(spark, data_dir, "bucket_objects").union(read_table(spark, data_dir, "intake_objects"))
+    notices = read_table(spark, data_dir, "storage_events").union(read_table(spark, data_dir, "intake_events"))
+    return listings.reconcile_uploads(objects, notice_records(spread(notices.select("payload"))))
 
 
 def replace_resent_files(

@@ -1,6 +1,6 @@
 """The queries on uploaded files and stored tables in DuckDB's SQL."""
 
-from tillroll.queries.publishing_sql import NOTICES
+from tillroll.queries.publishing_sql import ALL_NOTICES
 from tillroll.queries.shared_sql import FOLDER_DAY, is_number, trimmed, without_nan
 
 # From upload_files to file_status, file_columns and file_cells. Each file is cut into fields with their terminators.
@@ -84,16 +84,17 @@ SELECT bucket_name, dt,
 FROM (SELECT * FROM files WHERE dt <> '') FULL JOIN catalog_partitions USING (bucket_name, dt)
 GROUP BY bucket_name, dt"""
 
-RECONCILE_UPLOADS = f"""WITH {NOTICES},
+RECONCILE_UPLOADS = f"""WITH {ALL_NOTICES},
+objects AS (FROM bucket_objects UNION ALL FROM intake_objects),
 uploads AS (
     SELECT bucket_name, object_key, last_modified AS uploaded_at,
            lower(replace(string_split(object_key, '/')[-1], 'raw_', '')) AS name,
            EXISTS (FROM notices WHERE bucket_name = raw.bucket_name AND object_key = raw.object_key) AS noticed
-    FROM bucket_objects AS raw WHERE object_key LIKE 'raw/%' AND object_key NOT LIKE '%/'),
+    FROM objects AS raw WHERE object_key LIKE 'raw/%' AND object_key NOT LIKE '%/'),
 outputs AS (
     SELECT bucket_name, last_modified,
            regexp_extract(object_key, '^retail-cleaned-data/dt=[^/]+/cleaned_[0-9-]+_[0-9-]+_[0-9-]+_(.+)', 1) AS name
-    FROM bucket_objects WHERE name <> '')
+    FROM objects WHERE name <> '')
 SELECT bucket_name, object_key, uploaded_at, count(last_modified) AS cleaned_files, max(last_modified) AS cleaned_at,
        if(cleaned_files = 0, if(noticed, 'failed', 'unnoticed'), if(cleaned_at < uploaded_at, 'stale', 'cleaned'))
        AS status

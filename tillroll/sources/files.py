@@ -1,6 +1,7 @@
 """Whole files as rows. A file's ``object_key`` is its path below the folder.
 
-Spark passes over names that start with ``_`` or ``.``. A ``body`` holds up to 2 GiB; see ``in_blocks`` for more.
+Folders are listed, and files opened, by the executors. Spark's own file sources won't do: they gather all names in
+one process, pass over empty files and names that start with ``_`` or ``.``, and never notice that a file was replaced.
 """
 
 from __future__ import annotations
@@ -10,78 +11,91 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from datetime import datetime
-from urllib.parse import unquote, urlsplit
+from datetime import datetime, timedelta
+from itertools import batched, groupby
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.functions.dates import utc_time
-from tillroll.runtime import many_tasks
 from tillroll.sources.folders import Folder
-from tillroll.sources.tables import listing_by_core
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# One version of a file. Until it has been listed, an entry without a size stands for a folder.
+_FILE = pa.schema({"folder": pa.string(), "key": pa.string(), "size": pa.int64(), "modified": pa.timestamp("us")})
+_FILE_TYPE = from_arrow_schema(_FILE, prefer_timestamp_ntz=True)
+# The levels of folders that are dealt out anew before each task lists all that lies below its share.
+_DEALT_LEVELS = 2
+_DRAFT = ".tillroll-draft-"
+_BATCH_BYTES = 16 * 2**20
+
+
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def _version(info: FileInfo) -> dict:
+    if info.type != FileType.File:
+        return {"size": None, "modified": None}
+    return {"size": info.size, "modified": datetime(1970, 1, 1) + timedelta(microseconds=info.mtime_ns // 1000)}
+
+
+def _listing(ticks: DataFrame, folder: str, prefix: str) -> DataFrame:
+    """List the folder once for each row of ``ticks``."""
+    uri, cores = Folder(ticks.sparkSession, folder).uri, ticks.sparkSession.sparkContext.defaultParallelism
+
+    def unfolded(entries: DataFrame, recursive: bool) -> DataFrame:
+        def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = _file_system(uri)
+            skipped = len(root.rstrip("/")) + 1
+            for batch in batches:
+                yield batch.filter(batch["size"].is_valid()).cast(_FILE)
+                for key in batch["key"].filter(batch["size"].is_null()).to_pylist():
+                    found = file_system.get_file_info(FileSelector(posixpath.join(root, key), bool(key), recursive))
+                    kinds = (FileType.File,) if recursive else (FileType.File, FileType.Directory)
+                    wanted = (info for info in found if info.type in kinds and not info.base_name.startswith(_DRAFT))
+                    for some in batched(wanted, 10_000):
+                        rows = [{"folder": uri, "key": info.path[skipped:], **_version(info)} for info in some]
+                        yield pa.RecordBatch.from_pylist(rows, _FILE)
+
+        return entries.mapInArrow(unfold, _FILE_TYPE)
+
+    top = F.struct(F.lit(uri), F.lit(prefix.strip("/")), F.lit(None), F.lit(None)).cast(_FILE_TYPE)
+    entries = ticks.select(top.alias("top")).select("top.*")
+    for _ in range(_DEALT_LEVELS):
+        entries = unfolded(entries, recursive=False).repartition(cores, "key")
+    return unfolded(entries, recursive=True).selectExpr(
+        "key AS object_key", "size AS size_bytes", "modified AS last_modified", "struct(*) AS file"
+    )
 
 
-def _root(spark: SparkSession, folder: str) -> str:
-    return unquote(urlsplit(Folder(spark, folder).uri).path).rstrip("/") + "/"
+def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Every file below ``folder/prefix``: ``object_key``, ``size_bytes``, ``last_modified`` and the ``file`` to open."""
+    return _listing(spark.range(1, numPartitions=1), folder, prefix)
 
 
-def _as_objects(files: DataFrame, folder: str) -> DataFrame:
-    path = F.regexp_replace("path", "^[^/]+:(//[^/]*)?", "")
-    return files.select(
-        F.substr(path, F.lit(len(_root(files.sparkSession, folder)) + 1)).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        utc_time(F.col("modificationTime")).alias("last_modified"),
-        F.col("content").cast("string").alias("body"),
-    )
+def watch_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """A stream in which every batch is a fresh ``list_files``.
 
+    The job that reads it knows by key, time and size what it has seen. So no file is too old, and a replaced one is new.
+    """
+    clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return _listing(clock, folder, prefix)
 
-def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
+def locate_files(manifest: DataFrame, folder: str) -> DataFrame:
+    """Replace each row's ``path`` below ``folder`` by the ``file`` that is there now."""
+    uri = Folder(manifest.sparkSession, folder).uri
 
-def read_files(spark: SparkSession, folder: str, prefix: str = "", since: datetime | None = None) -> DataFrame:
-    """The non-empty files below ``folder/prefix``: ``object_key``, ``size_bytes``, ``last_modified`` and ``body``.
+    @F.arrow_udf(_FILE_TYPE)
+    def located(paths: pa.Array) -> pa.Array:
+        (file_system, root), keys = _file_system(uri), paths.to_pylist()
+        found = file_system.get_file_info([posixpath.join(root, key) for key in keys])
+        rows = [{"folder": uri, "key": key, **_version(info)} for key, info in zip(keys, found)]
+        return pa.array(rows, pa.struct(_FILE))
 
-    A file is opened only if ``body`` is used and it was modified at or after ``since``, so this is also a listing.
-    """
-    with listing_by_core(spark):
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        files = reader.load(posixpath.join(folder, prefix))
-    # Spark packs only 32 small files into a task, which then spends most of its time starting up.
-    files = files.coalesce(many_tasks(spark))
-    if since:
-        files = files.where(f"modificationTime >= TIMESTAMP '{since.isoformat()}Z'")
-    return _as_objects(files, folder)
-
-
-def watch_files(spark: SparkSession, folder: str, prefix: str = "", max_files: int | None = None) -> DataFrame:
-    """Like ``read_files``, as a stream that takes each new path once and up to ``max_files`` per batch."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _as_objects(reader.load(posixpath.join(folder, prefix)), folder)
-
-
-def empty_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """The files of no bytes, in the columns of ``read_files``. Spark's file index has them, but no scan does."""
-    scanned, root, uri = read_files(spark, folder, prefix), _root(spark, folder), Folder(spark, folder).uri
-    keys = [unquote(urlsplit(path).path).removeprefix(root) for path in scanned.inputFiles()]
-    indexed = spark.createDataFrame(pa.table({"object_key": pa.array(keys, pa.string())}))
-
-    @F.arrow_udf("timestamp_ntz")
-    def modified(keys: pa.Array) -> pa.Array:
-        file_system, path = _file_system(uri)
-        found = file_system.get_file_info([posixpath.join(path, key) for key in keys.to_pylist()])
-        return pa.array([info.mtime_ns // 1_000_000 for info in found], pa.timestamp("ms")).cast(pa.timestamp("us"))
-
-    return indexed.join(scanned, "object_key", "left_anti").withColumns(
-        {"size_bytes": F.lit(0).cast("bigint"), "last_modified": modified("object_key"), "body": F.lit("")}
-    )
+    return manifest.withColumn("file", located("path")).drop("path")
 
 
 def _read_lines(file: pa.NativeFile, start: int, end: int) -> bytes:
@@ -94,55 +108,107 @@ def _read_lines(file: pa.NativeFile, start: int, end: int) -> bytes:
         return text + reader.readline() if text and not text.endswith(b"\n") else text
 
 
-def in_blocks(files: DataFrame, folder: str, block_bytes: int) -> DataFrame:
-    """Replace each file beyond ``block_bytes`` by blocks of whole lines, which separate tasks read.
+def open_files(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
+    """Replace ``file`` by its ``body``, which is empty if nothing was found. Rows that have a body pass unchanged.
 
-    ``files`` comes from ``read_files`` or ``watch_files``. ``block_no`` counts from 0 and is null for a whole file.
+    With ``block_bytes``, a larger file comes as blocks of whole lines, which separate tasks read. ``block_no`` counts
+    them from 0 and is null for a whole file, which may have up to 2 GiB. A whole file that has changed since it was
+    listed is left to the next listing. One that changes between its blocks fails the job.
     """
-    uri = Folder(files.sparkSession, folder).uri
+    if "body" in files.columns:
+        return files
+
+    def bodies(batch: pa.RecordBatch) -> Iterator[bytes | None]:
+        for uri, rows in groupby(batch.select(["file", "block_no"]).to_pylist(), lambda row: row["file"]["folder"]):
+            file_system, root = _file_system(uri)
+            for file, block_no in (row.values() for row in rows):
+                path, is_whole = posixpath.join(root, file["key"]), block_no is None
+                span = (0, file["size"]) if is_whole else (block_no * block_bytes, (block_no + 1) * block_bytes)
+                try:
+                    body = _read_lines(file_system.open_input_file(path), *span) if file["size"] else b""
+                except FileNotFoundError:
+                    body = None
+                is_current = _version(file_system.get_file_info(path)).items() <= file.items()
+                if not is_whole and not is_current:
+                    raise OSError(f"{file['key']} changed while it was being read. Run the job again.")
+                yield body if is_current else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _file_system(uri)
         for batch in batches:
-            for place, row in enumerate(batch.select(["object_key", "block_no"]).to_pylist()):
-                file = file_system.open_input_file(posixpath.join(root, row["object_key"]))
-                body = _read_lines(file, row["block_no"] * block_bytes, (row["block_no"] + 1) * block_bytes)
-                yield batch.take([place]).append_column("body", pa.array([body]))
-
-    is_large = F.col("size_bytes") > block_bytes
-    numbers = F.expr(f"explode(sequence(0, int((size_bytes - 1) div {block_bytes})))")
-    ranges = files.where(is_large).drop("body").withColumn("block_no", numbers)
-    blocks = (
-        ranges.repartition(many_tasks(files.sparkSession), "object_key", "block_no")
+            waiting, size = [], 0
+            for end, body in enumerate(bodies(batch), 1):
+                waiting.append(body)
+                size += len(body or b"")
+                if size >= _BATCH_BYTES or end == len(batch):
+                    yield batch[end - len(waiting) : end].append_column("body", pa.array(waiting, pa.binary()))
+                    waiting, size = [], 0
+
+    numbers = f"if(file.size > {block_bytes}, sequence(0, int((file.size - 1) div {block_bytes})), NULL)"
+    ranges = files.selectExpr("*", f"{f'explode_outer({numbers})' if block_bytes else 'int(NULL)'} AS block_no")
+    return (
+        ranges.repartition(files.sparkSession.sparkContext.defaultParallelism, "file.key", "block_no")
         .mapInArrow(read, f"{ranges.schema.toDDL()}, body binary")
+        .where("body IS NOT NULL")
         .withColumn("body", F.col("body").cast("string"))
+        .drop("file", *([] if block_bytes else ["block_no"]))
     )
-    return files.where(~is_large).unionByName(blocks, allowMissingColumns=True)
 
 
-def write_files(files: DataFrame, folder: str) -> int:
+def read_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Like ``list_files``, with each file's ``body``."""
+    return open_files(list_files(spark, folder, prefix))
+
+
+def _inside(root: str, key: str) -> str:
+    if {"", ".", ".."} & set(key.split("/")):
+        raise ValueError(f"The key {key!r} doesn't name a file inside the output folder.")
+    return posixpath.join(root, key)
+
+
+def write_files(files: DataFrame, folder: str, order: str | None = None) -> int:
     """Write each row's ``body`` to ``folder/object_key`` from the executors, and return the number of files.
 
-    A file appears whole or not at all and takes the place of one with the same key, so retries are harmless.
+    With ``order``, a file is the bodies of all rows with its key in that order, and may be larger than memory. A file
+    appears whole or not at all and takes the place of one with the same key, so retries are harmless.
     """
     uri = Folder(files.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _file_system(uri)
-        created = set()
-        for batch in batches:
-            for key, body in zip(*batch.to_pydict().values()):
-                if {"", ".", ".."} & set(key.split("/")):
-                    raise ValueError(f"The key {key!r} doesn't name a file inside the output folder.")
-                parent, name = posixpath.split(posixpath.join(root, key))
-                if parent not in created:
-                    file_system.create_dir(parent)
-                    created.add(parent)
-                draft = f"{parent}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft, compression=None) as stream:
+        created, written = set(), 0
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for key, parts in groupby(rows, lambda row: row[0]) if order else ((row[0], [row]) for row in rows):
+            parent, name = posixpath.split(_inside(root, key))
+            if parent not in created:
+                file_system.create_dir(parent)
+                created.add(parent)
+            draft = f"{parent}/{_DRAFT}{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
+                for _, body in parts:
                     stream.write(body or b"")
-                file_system.move(draft, f"{parent}/{name}")
-            yield pa.record_batch({"written": [batch.num_rows]})
+            file_system.move(draft, f"{parent}/{name}")
+            written += 1
+        yield pa.record_batch({"written": [written]})
+
+    if order:
+        files = files.repartition("object_key").sortWithinPartitions(F.xxhash64("object_key"), "object_key", order)
+    counts = files.select("object_key", F.col("body").cast("binary")).mapInArrow(write, "written bigint")
+    return counts.agg(F.sum("written")).first()[0] or 0
+
 
-    written = files.select("object_key", F.col("body").cast("binary")).mapInArrow(write, "written bigint")
-    return written.agg(F.sum("written")).first()[0] or 0
+def archive_files(files: DataFrame, folder: str, archive: str) -> int:
+    """Move the file at each ``object_key``, if there is one, below ``folder/archive``, and return how many moved."""
+    uri = Folder(files.sparkSession, folder).uri
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = _file_system(uri)
+        for batch in batches:
+            keys = batch["object_key"].to_pylist()
+            found = file_system.get_file_info([_inside(root, key) for key in keys])
+            present = [key for key, info in zip(keys, found) if info.type == FileType.File]
+            for key in present:
+                file_system.create_dir(posixpath.dirname(target := _inside(root, f"{archive}/{key}")))
+                file_system.move(_inside(root, key), target)
+            yield pa.record_batch({"moved": [len(present)]})
+
+    return files.select("object_key").mapInArrow(move, "moved bigint").agg(F.sum("moved")).first()[0] or 0

@@ -36,8 +36,12 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the direct children that match a glob, in order."""
-        found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        return sorted(status.getPath().getName() for status in found)
+        found, apache = self._file_system.globStatus((self / pattern)._hadoop_path), self._spark._jvm.org.apache
+        if not found:
+            return []
+        # Printed as {path,path} in the JVM, the paths come over in one call instead of three each.
+        printed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+        return sorted(f",{printed[1:-1]}".split(f",{found[0].getPath().getParent().toString().rstrip('/')}/")[1:])
 
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
@@ -59,3 +63,8 @@ class Folder:
         stage = self / uuid.uuid4().hex
         yield stage
         self._file_system.delete(stage._hadoop_path, True)
+
+    def unfinished_stages(self) -> list[Folder]:
+        """The stages that were marked ``_COMPLETE`` but never ``_OBSOLETE``, because their job stopped in between."""
+        stages = (self / name for name in self.names())
+        return [stage for stage in stages if (stage / "_COMPLETE").exists() and not (stage / "_OBSOLETE").exists()]

@@ -6,14 +6,27 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import is_one_of
-from tillroll.runtime import materialize
+from tillroll.operators.frames import as_lookup
+from tillroll.runtime import many_tasks, materialize
+from tillroll.sources.files import list_files
 from tillroll.sources.folders import Folder
-from tillroll.sources.tables import READ_OPTIONS, listing_by_core, read_partitioned, write_partitioned
+from tillroll.sources.tables import (
+    READ_OPTIONS,
+    partition_writer,
+    read_partitioned,
+    watch_partitioned,
+    write_partitioned,
+)
+
+_COMPACTIONS = "_compactions"
+_DAY_FOLDERS = "dt=[0-9][0-9][0-9][0-9]-[0-9]*-[0-9]*"
 
 
 def _quoted(text: str) -> str:
@@ -53,22 +66,32 @@ class SalesTable:
     def read(self) -> DataFrame:
         return read_partitioned(self.spark, self.path, self.schema, self.file_format)
 
+    def watch(self) -> DataFrame:
+        """The table's rows as a stream. It takes every new file, so a watched table must not be compacted."""
+        return watch_partitioned(self.spark, self.path, self.schema or self.read().schema, "dt", self.file_format)
+
+    def day_names(self) -> list[str]:
+        """The ``dt`` of each day folder, from one look at the table's own folder."""
+        return [name.removeprefix("dt=") for name in Folder(self.spark, self.path).names(_DAY_FOLDERS)]
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days, beside the rows that those days already have."""
+        self._finish_compaction()
         self.schema = self.schema or rows.schema
         write_partitioned(rows.select(*self.schema.names), self.path, ["dt"], file_format=self.file_format)
         if self.name:
             self.register()
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], is_stored: bool = False) -> None:
         """Append the rows whose ``keys`` their day doesn't hold yet.
 
         Repeating an append adds nothing, and repeating one that stopped half-way adds exactly the rest. The check
-        reads only the key columns of the days concerned.
+        reads only the key columns of the days concerned. The rows are materialised for it, unless ``is_stored``.
         """
         self.schema = self.schema or rows.schema
         if Folder(self.spark, self.path).exists():
-            rows = materialize(rows)
+            self._finish_compaction()
+            rows = rows if is_stored else materialize(rows)
             days = [row.dt for row in rows.select("dt").distinct().collect()]
             rows = rows.join(self.read().where(is_one_of("dt", days)), ["dt", *keys], "left_anti")
         self.append(rows)
@@ -79,9 +102,56 @@ class SalesTable:
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
         options = {**READ_OPTIONS[self.file_format], "path": Folder(self.spark, self.path).qualified}
         listed = ", ".join(f"{key} {_quoted(value)}" for key, value in options.items())
+        table = f"IDENTIFIER({_quoted(self.name)})"
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(self.name)}) ({columns})
+            f"""CREATE TABLE IF NOT EXISTS {table} ({columns})
                 USING {self.file_format} OPTIONS ({listed}) PARTITIONED BY (dt)"""
         )
-        with listing_by_core(self.spark):
-            self.spark.catalog.recoverPartitions(self.name)
+        known = {name.removeprefix("dt=") for (name,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        if added := " ".join(f"PARTITION (dt = {_quoted(day)})" for day in self.day_names() if day not in known):
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+        self.spark.catalog.refreshTable(self.name)
+
+    def file_counts(self) -> DataFrame:
+        """Each day's number of data ``files``."""
+        day = F.regexp_extract("object_key", "^dt=([^/]+)/[^/._][^/]*$", 1).try_cast("date").alias("dt")
+        return list_files(self.spark, self.path).select(day).dropna().groupBy("dt").agg(F.count("*").alias("files"))
+
+    def compact(self, max_rows: int) -> list[date]:
+        """Give each day the fewest files of at most ``max_rows`` rows, and return the days that were rewritten.
+
+        Those days are first copied aside. Spark replaces a day only when all new files are written, and if it is
+        stopped in between, the next compaction or append restores the days from the copy.
+        """
+        if max_rows < 1:
+            raise ValueError("A file needs room for at least one row.")
+        self._finish_compaction()
+        rows = self.read()
+        per_file = rows.groupBy("dt", "_metadata.file_path").count()
+        sizes = per_file.groupBy("dt").agg(F.sum("count").alias("total"), F.max("count").alias("largest"))
+        scattered = sizes.join(self.file_counts(), "dt").where(f"largest > {max_rows:d} OR (files - 1) * {max_rows:d} >= total")
+        days = sorted(day for (day,) in scattered.select("dt").collect())
+        if days:
+            with (Folder(self.spark, self.path) / _COMPACTIONS).new_stage() as copy:
+                rows.where(is_one_of("dt", days)).sortWithinPartitions("dt").write.parquet(copy.path)
+                copy.mark("_COMPLETE")
+                self._write_full_files(self.spark.read.parquet(copy.path), max_rows)
+                copy.mark("_OBSOLETE")
+        if self.name:
+            self.register()
+        return days
+
+    def _write_full_files(self, copy: DataFrame, max_rows: int) -> None:
+        """Number each day's rows through the copy's files, which are sorted by day, and deal them out by the file."""
+        placed = copy.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
+        stretches = placed.groupBy("dt", "_file").agg(F.count("*").alias("rows"), F.max("_index").alias("last"))
+        shift = F.sum("rows").over(Window.partitionBy("dt").orderBy("_file")) - F.col("last") - 1
+        numbered = placed.join(as_lookup(stretches.select("dt", "_file", shift.alias("_shift"))), ["dt", "_file"])
+        dealt = numbered.repartition(many_tasks(self.spark), "dt", F.expr(f"(_index + _shift) div {max_rows:d}"))
+        writer = partition_writer(dealt.select(*copy.columns), ["dt"], replace=True, file_format=self.file_format)
+        writer.option("maxRecordsPerFile", max_rows).save(self.path)
+
+    def _finish_compaction(self) -> None:
+        for copy in (Folder(self.spark, self.path) / _COMPACTIONS).unfinished_stages():
+            write_partitioned(self.spark.read.parquet(copy.path), self.path, ["dt"], True, self.file_format)
+            copy.mark("_OBSOLETE")

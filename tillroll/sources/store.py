@@ -75,11 +75,9 @@ class Store:
 
     def recover(self) -> None:
         """Undo a change that stopped half-way. Its job makes it again when it is restarted."""
-        for name in (self._folder / _BACKUPS).names():
-            backup = self._folder / _BACKUPS / name
-            if (backup / "_COMPLETE").exists() and not (backup / "_OBSOLETE").exists():
-                self._replace(read_partitioned(self.spark, backup.path, self.schema))
-                backup.mark("_OBSOLETE")
+        for backup in (self._folder / _BACKUPS).unfinished_stages():
+            self._replace(read_partitioned(self.spark, backup.path, self.schema))
+            backup.mark("_OBSOLETE")
 
     @property
     def _folder(self) -> Folder:

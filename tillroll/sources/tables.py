@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,7 @@ SCHEMAS = {
         call_id bigint, run_id bigint, bucket_name string, report_type string, report_date string, model_rank int,
         called_at timestamp_ntz, error_text string, response string""",
 }
+SCHEMAS |= {"intake_objects": SCHEMAS["bucket_objects"], "intake_events": SCHEMAS["storage_events"]}
 
 # The storage formats, with the options under which every value comes back as it was written. In CSV a null is an
 # empty field and an empty text is "", which the reader tells apart only if its null token is something else.
@@ -46,6 +47,8 @@ _CSV = {
 WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"nullValue": "\uffff"}}
 
+# Spark's file streams ignore files that are much older than the newest they have seen, by default by a week.
+_ANY_AGE = "3650000d"
 _TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -57,7 +60,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, as a stream with the columns of an input table."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE).parquet(folder)
+
+
+def watch_partitioned(spark: SparkSession, path: str, schema: StructType, by: str, file_format: str = "parquet") -> DataFrame:
+    """The rows that are appended to a folder partitioned ``by`` one column, as a stream.
+
+    Spark settles a stream's partition columns when it starts, and finds none in an empty folder. So the column is
+    read from each file's path.
+    """
+    Folder(spark, path).create()
+    reader = spark.readStream.format(file_format).schema(StructType([field for field in schema if field.name != by]))
+    rows = reader.options(**READ_OPTIONS[file_format], maxFileAge=_ANY_AGE, recursiveFileLookup=True).load(path)
+    value = F.regexp_extract("_metadata.file_path", f"/{by}=([^/]+)/[^/]+$", 1)
+    return rows.withColumn(by, value.try_cast(schema[by].dataType))
 
 
 def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
@@ -88,17 +104,21 @@ def write_partitioned(
     Rebalancing gives an ordinary folder one file, and spreads a dominant one over as many tasks as its size needs.
     """
     spark = rows.sparkSession
-    writer = (
-        rows.hint("rebalance", many_tasks(spark), *by)
-        .write.format(file_format)
+    writer = partition_writer(rows.hint("rebalance", many_tasks(spark), *by), by, replace, file_format)
+    with session_settings(spark, _write_task_sizes(spark)):
+        writer.save(path)
+
+
+def partition_writer(rows: DataFrame, by: Sequence[str], replace: bool, file_format: str) -> DataFrameWriter:
+    """The writer of ``write_partitioned``, for rows that are in the right tasks already."""
+    return (
+        rows.write.format(file_format)
         .partitionBy(*by)
         .mode("overwrite" if replace else "append")
         .options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS[file_format])
         # Hadoop stages all appends under one attempt number, so it would also commit what a killed job left there.
         .option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
     )
-    with session_settings(spark, _write_task_sizes(spark)):
-        writer.save(path)
 
 
 def _write_task_sizes(spark: SparkSession) -> dict[str, str]:

@@ -1,106 +1,60 @@
-"""Reading what stores upload and what models wrote."""
+"""Listings of what stores upload and what models wrote. The jobs open only the files that are new to them.
 
-from __future__ import annotations
+A file is known by its key, time and size, so one that is sent again gets a new id.
+"""
 
-from datetime import datetime
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillroll.functions.csv import or_missing
 from tillroll.functions.keys import INSIGHT_FOLDER
-from tillroll.functions.text import WHITE_SPACE
 from tillroll.runtime import CSV_BLOCK_BYTES
-from tillroll.sources.files import empty_files, in_blocks, read_files, watch_files
-from tillroll.sources.tables import SCHEMAS
+from tillroll.sources.files import list_files, open_files, watch_files
 
+_VERSION = ("object_key", "last_modified", "size_bytes")
 
-def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
-    return in_blocks(files, folder, CSV_BLOCK_BYTES.of(files.sparkSession)).select(
-        F.xxhash64("object_key", "last_modified").alias("file_id"),
-        "object_key",
-        F.col("last_modified").alias("uploaded_at"),
-        "block_no",
-        "body",
-    )
+
+def _as_uploads(files: DataFrame) -> DataFrame:
+    uploaded_at = F.col("last_modified").alias("uploaded_at")
+    return files.select(F.xxhash64(*_VERSION).alias("file_id"), "object_key", uploaded_at, "file")
 
 
 def _as_insights(files: DataFrame, bucket_name: str) -> DataFrame:
     return files.select(
-        F.xxhash64(F.lit(bucket_name), "object_key", "last_modified").alias("version_id"),
+        F.xxhash64(F.lit(bucket_name), *_VERSION).alias("version_id"),
         F.lit(bucket_name).alias("bucket_name"),
         "object_key",
         F.col("last_modified").alias("written_at"),
-        "body",
+        "file",
     )
 
 
-def read_listed_files(folder: str, manifest: DataFrame) -> DataFrame:
-    """Give each row of a manifest the ``body`` of the file at its ``path`` below ``folder``; null if it is empty.
-
-    This is for archives and versioned buckets, whose files have ids, keys and times other than their own names.
-    """
-    bodies = read_files(manifest.sparkSession, folder).select(F.col("object_key").alias("path"), "body")
-    return manifest.join(bodies.hint("merge"), "path", "left").drop("path")
-
-
-def read_uploads(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
-    """The CSV files below a folder, the large ones in blocks. Those from before ``since`` may be left out.
+def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder, whatever its name, size or age."""
+    return _as_uploads(list_files(spark, folder))
 
-    A file that is sent again has a new time, and so a new ``file_id``.
-    """
-    return _as_uploads(read_files(spark, folder, since=since).unionByName(empty_files(spark, folder)), folder)
 
+def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream in which every batch is a fresh ``list_uploads``."""
+    return _as_uploads(watch_files(spark, folder))
 
-def watch_uploads(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The non-empty CSV files that appear below a folder under a new name, as a stream."""
-    return _as_uploads(watch_files(spark, folder, max_files=max_files), folder)
 
+def open_uploads(files: DataFrame) -> DataFrame:
+    """Give listed uploads their ``body``, the large ones in blocks."""
+    return open_files(files, CSV_BLOCK_BYTES.of(files.sparkSession))
 
-def normalize_columns(rows: DataFrame) -> DataFrame:
-    """Give columns their standard names: trimmed, lower case, ``_`` for each space, and ``dt`` for ``date``.
 
-    Raises:
-        ValueError: if that leaves no date column, or the same name twice.
-    """
-    names = [name.strip(WHITE_SPACE).lower().replace(" ", "_") for name in rows.columns]
-    names = ["dt" if name == "date" else name for name in names]
-    if "dt" not in names or len(set(names)) < len(names):
-        raise ValueError(f"An upload needs a date column and distinct column names, not {rows.columns}.")
-    return rows.toDF(*names)
-
-
-def read_standard_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of any size as standard-layout upload rows, with null for the columns that they lack.
-
-    This is Spark's own reader, so all files must have the same header and no line breaks inside quotes.
-    ``row_no`` is the byte offset of a row's split plus its place in the split, which keeps file order.
-    """
-    raw = spark.read.options(header=True, escape='"', enforceSchema=False).csv(path)
-    placed = normalize_columns(
-        raw.selectExpr(
-            "*",
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _split",
-            "monotonically_increasing_id() AS _read_as",
-        )
-    )
-    place = F.row_number().over(Window.partitionBy("_split", "_file").orderBy("_read_as"))
-
-    def cell(name: str) -> Column:
-        return (or_missing(F.col(name)) if name in placed.columns else F.lit(None).cast("string")).alias(name)
-
-    cells = map(cell, StructType.fromDDL(SCHEMAS["upload_rows"]).names[2:])
-    return placed.select(F.col("_file").alias("source_file"), (F.col("_split") + place).alias("row_no"), *cells)
+def list_insight_files(spark: SparkSession, bucket: str, bucket_name: str) -> DataFrame:
+    """The insight files of the bucket at the path ``bucket``, one row each."""
+    return _as_insights(list_files(spark, bucket, INSIGHT_FOLDER), bucket_name)
 
 
 def read_insight_files(spark: SparkSession, bucket: str, bucket_name: str) -> DataFrame:
-    """The insight files of the bucket at the path ``bucket``, one row each."""
-    files = read_files(spark, bucket, INSIGHT_FOLDER).unionByName(empty_files(spark, bucket, INSIGHT_FOLDER))
-    return _as_insights(files, bucket_name)
+    """Like ``list_insight_files``, with each file's ``body``."""
+    return open_files(list_insight_files(spark, bucket, bucket_name))
 
 
 def watch_insight_files(spark: SparkSession, bucket: str, bucket_name: str) -> DataFrame:
-    """The insight files that appear in a bucket under a new name, as a stream."""
+    """A stream in which every batch is a fresh ``list_insight_files``."""
     return _as_insights(watch_files(spark, bucket, INSIGHT_FOLDER), bucket_name)

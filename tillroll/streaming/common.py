@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.runtime import session_settings
+from tillroll.sources.tables import read_partitioned, write_partitioned
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -34,6 +35,16 @@ def start_batches(
     return start(stream.writeStream.outputMode("update").foreachBatch(handle_adaptively), checkpoint, interval)
 
 
+def add_to_ledger(rows: DataFrame, path: str, day: Column | str, batch_id: int) -> DataFrame:
+    """Store a batch's rows by the ``month`` of their day, and return the whole ledger.
+
+    Each ``batch`` has folders of its own, so a replay overwrites what it wrote before.
+    """
+    entries = rows.withColumns({"month": F.trunc(F.to_date(day), "month"), "batch": F.lit(batch_id).cast("bigint")})
+    write_partitioned(entries, path, ["month", "batch"], replace=True)
+    return read_partitioned(rows.sparkSession, path, entries.schema)
+
+
 def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on each row once, however much later a copy comes. Rows with equal ``keys`` must be copies.
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillroll.operators.listings import PARTITION, data_files
 from tillroll.operators.notices import notice_records, route_notices
 from tillroll.plans.catalog import PartitionCatalog
-from tillroll.sources.tables import read_partitioned
+from tillroll.sources.tables import read_partitioned, watch_partitioned
 from tillroll.streaming.common import drop_copies, start, start_batches, with_first_sightings
 
 QUEUE_SCHEMA = """event_id bigint, record_no int, sent_at timestamp_ntz, bucket_name string, object_key string,
@@ -27,6 +28,11 @@ def read_queues(spark: SparkSession, queues: str) -> DataFrame:
     return read_partitioned(spark, queues, QUEUE_SCHEMA)
 
 
+def watch_queues(spark: SparkSession, queues: str) -> DataFrame:
+    """The entries of all queues as a stream."""
+    return watch_partitioned(spark, queues, StructType.fromDDL(QUEUE_SCHEMA), "route")
+
+
 def start_registration(
     notices: DataFrame, catalog: PartitionCatalog, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:

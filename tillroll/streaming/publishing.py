@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import month_label
+from tillroll.functions.dates import is_one_of, month_label
 from tillroll.operators.frames import joined_in_order
 from tillroll.operators.listings import DIGEST_ORDER, next_mailing, report_files
 from tillroll.plans.documents import DocumentStore
 from tillroll.sources.store import Store
-from tillroll.streaming.common import start_batches
+from tillroll.streaming.common import add_to_ledger, start_batches
 
 MAILING = ("bucket_name", "mailing_at")
 MAILINGS_SCHEMA = """bucket_name string, mailing_at timestamp_ntz, weekly_count bigint, monthly_count bigint,
@@ -21,8 +21,12 @@ MAILINGS_SCHEMA = """bucket_name string, mailing_at timestamp_ntz, weekly_count
 def start_documents(
     insights: DataFrame, documents: DocumentStore, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Turn each arriving insight version into a document, unless a newer version has arrived before it."""
-    return start_batches(insights, lambda batch, _: documents.publish(batch), checkpoint, interval)
+    """Turn each arriving insight version into a document, unless a newer version has arrived before it.
+
+    ``insights`` is a stream of versions with their ``body``, or comes from ``watch_insight_files``.
+    """
+    take = documents.publish if "body" in insights.columns else documents.follow
+    return start_batches(insights, lambda batch, _: take(batch), checkpoint, interval)
 
 
 def mailings_store(spark: SparkSession, path: str) -> Store:
@@ -31,15 +35,22 @@ def mailings_store(spark: SparkSession, path: str) -> Store:
 
 
 def start_mailings(objects: DataFrame, outbox: Store, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """List each arriving report document in its bucket's digest for the first Friday mailing after it was written."""
-    mailings = (
-        report_files(objects)
-        .withColumn("mailing_at", next_mailing(F.col("last_modified")))
-        .groupBy(*MAILING)
-        .agg(
+    """List each arriving report document in its bucket's digest for the first Friday mailing after it was written.
+
+    The stream has no state. Documents go to a ledger beside the outbox, from which the touched mailings are rebuilt.
+    """
+
+    def add_batch(files: DataFrame, batch_id: int) -> None:
+        ledger = add_to_ledger(files, f"{outbox.path}/_ledger/documents", "mailing_at", batch_id)
+        arrived = ledger.where(F.col("batch") == batch_id)
+        months = [month for (month,) in arrived.select("month").distinct().collect()]
+        touched = ledger.where(is_one_of("month", months)).join(arrived.select(*MAILING).distinct(), list(MAILING))
+        mailings = touched.groupBy(*MAILING).agg(
             F.expr("count_if(NOT is_monthly) AS weekly_count"),
             F.expr("count_if(is_monthly) AS monthly_count"),
             joined_in_order(F.col("object_key"), DIGEST_ORDER, "\n").alias("object_keys"),
         )
-    )
-    return start_batches(mailings, lambda changed, _: outbox.upsert(changed, MAILING), checkpoint, interval)
+        outbox.upsert(mailings, MAILING)
+
+    due = report_files(objects).withColumn("mailing_at", next_mailing(F.col("last_modified")))
+    return start_batches(due.select(*MAILING, *DIGEST_ORDER), add_batch, checkpoint, interval)

@@ -13,9 +13,10 @@ from tillroll.functions.dates import day_literal, month_label
 from tillroll.operators.metrics import merge_store_days, product_store_days, reportable
 from tillroll.operators.periods import PERIOD, Calendar, TouchedPeriods
 from tillroll.operators.report import city_condition_days, sections_from_rollups
+from tillroll.plans.reports import Publisher, set_aside_huge_amounts
 from tillroll.sources.store import Store
 from tillroll.sources.tables import read_partitioned, write_partitioned
-from tillroll.streaming.common import start_batches, with_first_sightings
+from tillroll.streaming.common import add_to_ledger, start_batches, with_first_sightings
 
 RESULTS_SCHEMA = """report_type string, period_start date, report_date string, section string, label string,
                     rank int, value decimal(38,2)"""
@@ -29,24 +30,32 @@ class LiveReports:
     """The seven results of every period, with the daily rollups that they are rebuilt from.
 
     A top ten can't be updated from its own rows, since a late sale may lift any product into it. So each batch adds
-    its rollups to a ledger, and the periods it touches are recomputed from the ledger. A batch writes under its own
-    number, so a replay overwrites what it wrote before.
+    its rollups to a ledger, and the periods it touches are recomputed from the ledger.
 
     Attributes:
         anchor: a day on which a week starts.
+        publisher: writes the export and the insight of each period that a batch changes.
     """
 
     spark: SparkSession
     path: str
     anchor: date
+    publisher: Publisher | None = None
 
     def read(self) -> DataFrame:
         results = read_partitioned(self.spark, f"{self.path}/results", RESULTS_SCHEMA)
         return results.select(*PERIOD, "report_date", "section", "label", "rank", "value")
 
+    def row_counts(self) -> DataFrame:
+        """Each stored period with its ``report_date`` and the ``row_count`` of its sales."""
+        days = read_partitioned(self.spark, f"{self.path}/product-days", "dt date, row_count bigint")
+        counts = Calendar(self.anchor, None).assign(days).groupBy(*PERIOD).agg(F.sum("row_count").alias("row_count"))
+        return self.read().select(*PERIOD, "report_date").distinct().join(counts, list(PERIOD))
+
     def add_batch(self, sales: DataFrame, batch_id: int) -> None:
-        products = self._record(product_store_days(sales), "product-days", batch_id)
-        cities = self._record(city_condition_days(sales), "city-days", batch_id)
+        sales = set_aside_huge_amounts(sales, self.path)
+        products = add_to_ledger(product_store_days(sales), f"{self.path}/product-days", "dt", batch_id)
+        cities = add_to_ledger(city_condition_days(sales), f"{self.path}/city-days", "dt", batch_id)
 
         last_day, last_day_before = cities.selectExpr("max(dt)", f"max(if(batch < {batch_id:d}, dt, NULL))").first()
         calendar = Calendar(self.anchor, last_day)
@@ -65,12 +74,8 @@ class LiveReports:
             {"report_date": calendar.report_date(), "value": F.col("value").cast("decimal(38,2)")}
         )
         write_partitioned(results, f"{self.path}/results", PERIOD, replace=True)
-
-    def _record(self, rollup: DataFrame, name: str, batch_id: int) -> DataFrame:
-        """Add a batch's rollup to its ledger and return the whole ledger."""
-        entries = rollup.withColumns({"month": F.trunc("dt", "month"), "batch": F.lit(batch_id).cast("bigint")})
-        write_partitioned(entries, f"{self.path}/{name}", ["month", "batch"], replace=True)
-        return read_partitioned(self.spark, f"{self.path}/{name}", entries.schema)
+        if self.publisher:
+            self.publisher.publish(self.read().where(touched.hold_period()), calendar)
 
 
 def start_period_reports(

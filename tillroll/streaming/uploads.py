@@ -13,5 +13,8 @@ from tillroll.streaming.common import start_batches
 def start_ingest(
     files: DataFrame, ingestion: Ingestion, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Validate, clean and append each arriving CSV file exactly once. A bad file only gets its status."""
+    """Validate, clean and append each arriving CSV file exactly once. A bad file only gets its status.
+
+    ``files`` comes from ``watch_uploads``, or is a stream of whole files with their ``body``.
+    """
     return start_batches(files, lambda batch, _: ingestion.ingest(spread(batch)), checkpoint, interval)
