@@ -122,7 +122,8 @@ def long_decimals():
             low, high = sorted(2 * pick.randrange(10 ** (digits - 2), 10 ** (digits - 1)) * step for _ in range(2))
             for nudge in (-step, 0, step):
                 reach = (high - low) * 3 / 2
-                uploads[f"fence {digits} {places} {nudge}"] = [low - reach + nudge, low, low, high, high, high + reach + nudge]
+                lower, upper = low - reach + nudge, high + reach + nudge
+                uploads[f"fence {digits} {places} {nudge}"] = [lower, low, low, high, high, upper]
         for nudge in (-Decimal(1).scaleb(1 - digits), 0, Decimal(1).scaleb(1 - digits)):
             half, spread = Decimal("2.665") + nudge, pick.randrange(10 ** (digits - 2)) * Decimal(1).scaleb(1 - digits)
             uploads[f"value {digits} {nudge}"] = [half, -half]
@@ -145,7 +146,8 @@ def test_cells_are_read_parsed_and_shuffled_once(spark, awkward_dir):
     cleaned = clean_sales(read_table(spark, awkward_dir, "upload_rows"))
     cleaned.collect()
     final_plan = plan_of(cleaned).split("== Initial Plan ==")[0]
-    assert [final_plan.count(node) for node in ("FileScan", "- Exchange hashpartitioning", "ReusedExchange")] == [1, 1, 1]
+    for node in ("FileScan", "- Exchange hashpartitioning", "ReusedExchange"):
+        assert final_plan.count(node) == 1
 
 
 def test_fences_match_brute_force(spark, awkward_dir, any_group_size):

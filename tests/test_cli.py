@@ -57,7 +57,8 @@ def test_the_chain_validates_and_reads_whole_files(spark, run, inbox, tmp_path):
     (inbox / "too wide.csv").write_text("dt,sale_amount\n2024-04-04,100,0\n")
     summary = run("chain", "--input", inbox, "--output", tmp_path / "bucket", "--date-pattern", "M/d/yy")
     assert summary == {"periods": 3, "narrated": 3, "documents": 3}
-    assert tuples(spark.read.parquet(f"{tmp_path}/bucket/retail-cleaned-data"), "sale_amount") == [(2.5,), (4,), (7,), (7,)]
+    stored = spark.read.parquet(f"{tmp_path}/bucket/retail-cleaned-data")
+    assert tuples(stored, "sale_amount") == [(2.5,), (4,), (7,), (7,)]
     assert len(files_below(tmp_path / "bucket/rejected/unreadable")) == 1
 
 

@@ -209,7 +209,8 @@ def test_an_upload_that_was_just_ingested_reconciles_as_cleaned(spark, tmp_path)
 
 
 def test_an_export_has_its_uploads_own_columns_and_survives_a_restart(spark, tmp_path):
-    body = 'Sale Amount,hours_sale,DT,"Note, long",empty\n580,[1],4/5/24,"Say ""Hi""",\n-0.001,,4/6/24, ,\n0.05,,2024-04-06 9:30'
+    body = 'Sale Amount,hours_sale,DT,"Note, long",empty\n580,[1],4/5/24,"Say ""Hi""",\n'
+    body += "-0.001,,4/6/24, ,\n0.05,,2024-04-06 9:30"
     files = [(1, "raw/raw_A.csv", SENT_AT, body), (2, "other/a.csv", SENT_AT, "date,quantity\n2024-04-05,1e21")]
     files += [(3, "x" * 300, SENT_AT, "dt\n2024-04-05"), (4, "bad.csv", SENT_AT, "no date")]
     export = CsvExport(spark, str(tmp_path), ["M/d/yy"])
@@ -225,7 +226,8 @@ def test_an_export_has_its_uploads_own_columns_and_survives_a_restart(spark, tmp
         "05_#3.csv": "date\n2024-04-05\n",
     }
     assert files_below(tmp_path / "retail-cleaned-data") == {
-        f"dt=2024-04-{name[:2]}/cleaned_2024-04-09_08-07-06_2024-04-{name}": text.encode() for name, text in contents.items()
+        f"dt=2024-04-{name[:2]}/cleaned_2024-04-09_08-07-06_2024-04-{name}": text.encode()
+        for name, text in contents.items()
     }
     assert [row[-1] for row in tuples(export.read())] == list(contents.values())
     assert tuples(export.log.statuses(), "status") == [("no_date",), ("ok",), ("ok",), ("ok",)]
@@ -233,7 +235,7 @@ def test_an_export_has_its_uploads_own_columns_and_survives_a_restart(spark, tmp
 
 def test_exported_files_hold_the_rows_that_the_table_gets(spark, tmp_path):
     pick = random.Random(9)
-    files = frame(spark, "upload_files", [(number, f"{number}.csv", SENT_AT, random_file(pick)) for number in range(30)])
+    files = frame(spark, "upload_files", [(n, f"{n}.csv", SENT_AT, random_file(pick)) for n in range(30)])
     export, written = CsvExport(spark, str(tmp_path)), []
     export.export(files)
     for file_id, _, _, row_count, content in tuples(export.read()):

@@ -181,7 +181,8 @@ def test_the_calendar_of_a_stored_table_reads_only_its_ends(spark, tmp_path):
     table.append(valid_dates(frame(spark, "sales_history", TWO_WEEKS)))
     for inside in (tmp_path / "dt=2024-04-05").glob("*.parquet"):
         inside.write_bytes(b"deliberately not Parquet")
-    assert stored_calendar(table, table.read(), ["weekly"]) == Calendar(date(2024, 4, 4), date(2024, 4, 12), ("weekly",))
+    calendar = stored_calendar(table, table.read(), ["weekly"])
+    assert calendar == Calendar(date(2024, 4, 4), date(2024, 4, 12), ("weekly",))
 
 
 def test_the_job_fails_clearly(spark, tmp_path):

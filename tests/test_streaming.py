@@ -111,7 +111,8 @@ def test_a_rewritten_insight_file_replaces_its_lines(spark, tmp_path, output):
     documents = DocumentStore(spark, output)
     for written, text in ((9, "old\\nlines"), (1, "new")):
         put_file(tmp_path, "llm-insights/weekly/report_1.json", f'{{"llm_summary": "{text}"}}'.encode(), day(written))
-        start_documents(watch_insight_files(spark, str(tmp_path), "b"), documents, f"{tmp_path}/state").awaitTermination()
+        insights = watch_insight_files(spark, str(tmp_path), "b")
+        start_documents(insights, documents, f"{tmp_path}/state").awaitTermination()
     assert tuples(documents.lines(), "text") == [("new",)]
 
 
@@ -146,14 +147,15 @@ def test_streams_alone_lead_from_a_csv_file_to_styled_lines(spark, tmp_path):
 def test_a_notice_opens_the_version_of_its_time_once(spark, tmp_path, output, whole_rows):
     insight = "llm-insights/weekly/report_1.json"
     sendings = [(1, 2, 1), (2, 4, 10), (3, 4, 100), (4, 9, 1000)]
-    uploads = [(number, "raw/a b.csv", day(sent), f"dt,sale_amount\n2024-04-01,{amount}") for number, sent, amount in sendings]
+    uploads = [(n, "raw/a b.csv", day(sent), f"dt,sale_amount\n2024-04-01,{amount}") for n, sent, amount in sendings]
     versions = [(1, "b", insight, day(2), "{cut"), (2, "b", insight, day(5), '{"llm_summary": "a\\nb"}')]
     objects = write_tables(tmp_path / "objects", upload_files=uploads, insight_files=versions)
     actions = NoticeActions(ObjectStore(spark, objects, "b"), output)
 
     def deliver(**sent):
         for name, days in sent.items():
-            rows = [(n, day(n), awkward.notice(("b", "raw/a+b.csv"), ("b", insight), ("c", "raw/a+b.csv"))) for n in days]
+            payload = awkward.notice(("b", "raw/a+b.csv"), ("b", insight), ("c", "raw/a+b.csv"))
+            rows = [(number, day(number), payload) for number in days]
             frame(spark, "storage_events", rows).write.mode("append").parquet(f"{tmp_path}/{name}")
         streams = {name: watch_table(spark, f"{tmp_path}/{name}", "storage_events") for name in sent}
         with session_settings(spark, {MAX_WHOLE_ROWS.key: whole_rows}):

@@ -69,7 +69,7 @@ def parse_time(cell: Column | str, further_patterns: Sequence[str] = ()) -> Colu
 
 
 def _parse_by(text: Column, pattern: str) -> Column:
-    """Read a time by a pattern of ``_FIELDS``. ``yy`` is from 2000 on, and letters that stand for themselves are quoted.
+    """Read a time by a pattern of ``_FIELDS``. ``yy`` is from 2000 on, and literal letters are quoted.
 
     Spark's own patterns won't do: they raise on near misses, and skip the hours that the session's zone lacks.
 

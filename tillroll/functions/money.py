@@ -26,7 +26,8 @@ def exact_sum(value: Column) -> Column:
     cents = F.sum(value.try_cast(MONEY))
     below_cents = value.try_cast("decimal(37,22)") - value.try_cast("decimal(17,2)")
     fractions = F.coalesce(F.sum(below_cents.cast("decimal(22,22)")), F.lit(0))
-    decimals = F.coalesce((cents.try_cast("decimal(17,2)") + fractions).cast("double"), (cents + fractions).cast("double"))
+    narrow, wide = ((whole + fractions).cast("double") for whole in (cents.try_cast("decimal(17,2)"), cents))
+    decimals = F.coalesce(narrow, wide)
     huge = F.sum(F.when(F.abs(value) >= MONEY_LIMIT, value))
     return F.coalesce(decimals + huge, decimals, huge)
 

@@ -84,6 +84,6 @@ class Baskets:
 
 
 def _best_known(exact: DataFrame, in_giants: DataFrame) -> DataFrame:
-    """A count in giants alone is exact unless the pair also meets in an ordinary basket, where it is counted in full."""
+    """A count in giants alone is exact unless the pair also meets in an ordinary basket, which counts it in full."""
     pairs = exact.unionByName(in_giants).groupBy("product_id", "partner_id")
     return pairs.agg(F.max("shared_days").alias("shared_days"))

@@ -115,7 +115,7 @@ def clean_files(pieces: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
 
 
 def cleaned_cells(pieces: DataFrame, layout: Layout, also: Sequence[str] = ()) -> DataFrame:
-    """The surviving rows with their file's own ``numbers`` and ``texts``, the names of both, and the pieces' ``also``."""
+    """The surviving rows with their file's own ``numbers`` and ``texts``, their names, and the pieces' ``also``."""
     results = []
     for part, groups in split_by_size(pieces, "file_id", F.sum(F.size("records"))):
         rows = _converted(_records(_with_positions(part, layout)), layout, also)

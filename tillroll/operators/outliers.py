@@ -162,7 +162,7 @@ def _fenced(values: Distribution, distance: float) -> DataFrame:
 
 
 def repair_values(values: Distribution, distance: float = FENCE_DISTANCE) -> DataFrame:
-    """The fences, the ``median`` of the inliers and its rounded ``replacement`` as exact numbers, ``outlier_count``, and
+    """The exact fences, the ``median`` of the inliers and its rounded ``replacement``, the ``outlier_count``, and
     the ``mean`` that fills gaps.
 
     The mean is that of the column after outliers have become the median, rounded half-even to two places. It is
@@ -196,7 +196,7 @@ def _is_outlier(number: str, rule: str) -> str:
 
 
 def repaired_numbers() -> Column:
-    """A row's ``numbers`` as doubles after its ``rules``: the median for an outlier, the mean for a gap; to two places."""
+    """A row's ``numbers`` after its ``rules``, as doubles: the median for an outlier, the mean for a gap; rounded."""
     return F.expr(
         f"""zip_with(numbers, rules, (number, rule) -> CASE
                 WHEN number IS NULL THEN rule.mean WHEN {_is_outlier("number", "rule")} THEN rule.replacement.value

@@ -87,7 +87,8 @@ class Publisher:
             return logged.join(outdated.union(entries.select(*REPORT)), list(REPORT), "left_anti").unionByName(entries)
 
         log = Store(results.sparkSession, f"{self.bucket}/{LOG_FOLDER}", _LOG_SCHEMA, {"reports": F.col("report_type")})
-        log.merge(narratives.select(*REPORT, time_literal(generated_at).alias("generated_at"), "model", "error"), replaced)
+        generated = time_literal(generated_at).alias("generated_at")
+        log.merge(narratives.select(*REPORT, generated, "model", "error"), replaced)
         return narratives
 
 
@@ -118,7 +119,8 @@ def stored_calendar(table: SalesTable, sales: DataFrame, modes: Sequence[str]) -
         ends = (date.fromisoformat(min(names)), date.fromisoformat(max(names)))
     except ValueError:
         return Calendar.spanning(sales, modes)
-    calendar = Calendar.spanning(sales.where(~F.col("dt").between(*map(day_literal, ends)) | is_one_of("dt", ends)), modes)
+    first, last = map(day_literal, ends)
+    calendar = Calendar.spanning(sales.where((F.col("dt") <= first) | (F.col("dt") >= last)), modes)
     return calendar if (calendar.anchor, calendar.last_day) == ends else Calendar.spanning(sales, modes)
 
 
@@ -142,4 +144,5 @@ def run_reports(
     rows = set_aside_huge_amounts(sales.read() if is_stored else sales, bucket)
     calendar = (stored_calendar(sales, rows, modes) if is_stored else Calendar.spanning(rows, modes)).require_sales()
     results = materialize(period_report(rows, calendar))
-    return ReportRun(calendar, results, Publisher(bucket, narrators, parallel_calls).publish(results, calendar, generated_at))
+    narratives = Publisher(bucket, narrators, parallel_calls).publish(results, calendar, generated_at)
+    return ReportRun(calendar, results, narratives)

@@ -71,14 +71,14 @@ def _listing(ticks: DataFrame, folder: str, prefix: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """Every file below ``folder/prefix``: ``object_key``, ``size_bytes``, ``last_modified`` and the ``file`` to open."""
+    """Every file below ``folder/prefix``: ``object_key``, ``size_bytes``, ``last_modified``, the ``file`` to open."""
     return _listing(spark.range(1, numPartitions=1), folder, prefix)
 
 
 def watch_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """A stream in which every batch is a fresh ``list_files``.
 
-    The job that reads it knows by key, time and size what it has seen. So no file is too old, and a replaced one is new.
+    Its reader knows by key, time and size what it has seen. So no file is too old, and a replaced one is new.
     """
     clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     return _listing(clock, folder, prefix)

@@ -129,7 +129,8 @@ class SalesTable:
         rows = self.read()
         per_file = rows.groupBy("dt", "_metadata.file_path").count()
         sizes = per_file.groupBy("dt").agg(F.sum("count").alias("total"), F.max("count").alias("largest"))
-        scattered = sizes.join(self.file_counts(), "dt").where(f"largest > {max_rows:d} OR (files - 1) * {max_rows:d} >= total")
+        needs_it = f"largest > {max_rows:d} OR (files - 1) * {max_rows:d} >= total"
+        scattered = sizes.join(self.file_counts(), "dt").where(needs_it)
         days = sorted(day for (day,) in scattered.select("dt").collect())
         if days:
             with (Folder(self.spark, self.path) / _COMPACTIONS).new_stage() as copy:

@@ -63,7 +63,9 @@ def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE).parquet(folder)
 
 
-def watch_partitioned(spark: SparkSession, path: str, schema: StructType, by: str, file_format: str = "parquet") -> DataFrame:
+def watch_partitioned(
+    spark: SparkSession, path: str, schema: StructType, by: str, file_format: str = "parquet"
+) -> DataFrame:
     """The rows that are appended to a folder partitioned ``by`` one column, as a stream.
 
     Spark settles a stream's partition columns when it starts, and finds none in an empty folder. So the column is
