@@ -55,7 +55,7 @@ def test_a_conversation_is_rendered_after_one_shuffle(spark):
 @pytest.mark.parametrize("template", [Template(), Template("<s>", "[INST]", "</s>", ("[/INST]",))])
 def test_hostile_texts_make_the_round_trip_in_any_number_of_parts(spark, template):
     pick = random.Random(2)
-    pieces = [*template.controls, *"<[\\\n$﻿\U0001f600", "\\\\", "/s>", "s>", "INST]", "|im_end|>"]
+    pieces = [*template.controls, *"<[\\\n$\ufeff\U0001f600", "\\\\", "/s>", "s>", "INST]", "|im_end|>"]
 
     def text():
         return "".join(pick.choices(pieces, k=pick.randint(0, 9))) or None

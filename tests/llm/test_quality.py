@@ -20,7 +20,7 @@ BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat
 
 def test_statistics_match_brute_force(spark):
     pick = random.Random(1)
-    parts = ["a ", "a ", "b ", "b\n", "\n", "\r\n", "#|", " ", "\U0001f600", " ", "\x0b"]
+    parts = ["a ", "a ", "b ", "b\n", "\n", "\r\n", "#|", "\u00a0", "\U0001f600", "\u2028", "\x0b"]
     rows = [(number, "".join(pick.choices(parts, k=number % 40))) for number in range(400)]
     repeated = " ".join(f"r{number}" for number in range(13))
     rows += [(500 + extra, f"{repeated} {prose(1, 25 + extra)} {repeated}") for extra in (0, 1)]
@@ -32,7 +32,8 @@ def test_statistics_match_brute_force(spark):
 
 
 def test_chi_square_cutoffs_match_the_tables():
-    assert [chi_square_cutoff(0.05, degrees) for degrees in (1, 2, 5)] == pytest.approx([3.841, 5.991, 11.070], abs=1e-3)
+    cutoffs = [chi_square_cutoff(0.05, degrees) for degrees in (1, 2, 5)]
+    assert cutoffs == pytest.approx([3.841, 5.991, 11.070], abs=1e-3)
 
 
 def test_a_cluster_of_outliers_does_not_move_the_estimate(spark):

@@ -30,7 +30,8 @@ def test_spans_match_the_standard_library(spark, tmp_path, broadcast_bytes):
     rows += [(-1, "token=secret: abcdefghijklmnop"), (-2, f"é {HEX} " * 30_000), *odd_documents()]
     with session_settings(spark, {MAX_BROADCAST_BYTES.key: broadcast_bytes}):
         scanned = BlobLedger(spark, str(tmp_path / "ledger"), BASE_RULES).scan(documents(spark, rows))
-        assert_same_rows(findings(scanned, "doc_id"), [(doc_id, brute_force.base_secrets(text)) for doc_id, text in rows])
+        expected = [(doc_id, brute_force.base_secrets(text)) for doc_id, text in rows]
+        assert_same_rows(findings(scanned, "doc_id"), expected)
 
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
@@ -41,7 +42,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     versions = frame(spark, VERSIONS, [*history, ("a", 5, f"{ACCESS} pin 1234")])
     assert ledger.update(versions) == 3
 
-    changed = BlobLedger(spark, str(tmp_path), [Rule("pin", r"pin \d+"), BASE_RULES[1], replace(BASE_RULES[2], min_length=17)])
+    rules = [Rule("pin", r"pin \d+"), BASE_RULES[1], replace(BASE_RULES[2], min_length=17)]
+    changed = BlobLedger(spark, str(tmp_path), rules)
     assert changed.update(versions) == 4 * 2
     assert [row for row in findings(changed.scan(versions), "path", "commit") if row[2]] == [
         ("a", 5, [("access", 0, 20), ("pin", 21, 29)])
@@ -59,7 +61,7 @@ def test_findings_come_from_the_ledger_and_count_once(spark, tmp_path):
 def test_redaction_covers_overlapping_spans_once_and_keeps_all_else(spark, tmp_path):
     key = "-----BEGIN PRIVATE KEY-----\nmade up\n-----END PRIVATE KEY-----"
     cases = {
-        f"﻿\U0001f600 token='x{HEX}y'﻿ {ACCESS}": "﻿\U0001f600 #'﻿ #",
+        f"\ufeff\U0001f600 token='x{HEX}y'\ufeff {ACCESS}": "\ufeff\U0001f600 #'\ufeff #",
         f"{key} postgres://me:madeup@host": "# postgres#host",
         f"ghp_{'Z' * 36}, xoxb-{'Z' * 12}, eyJ{'Z' * 9}.eyJ{'Z' * 9}.{'Z' * 9}.": "#, #, #.",
         "a token: short, https://host:80/path": "a token: short, https://host:80/path",

@@ -20,7 +20,7 @@ from tillroll.llm.pieces import PieceCodec, SentencePiece
 from tillroll.llm.queries import COUNTING_TOKENIZER, PIECE_MODEL, tokenizer_path
 from tillroll.llm.token_counts import TokenCounter, token_count
 
-PARTS = [*"  \n\t.,'1é中", "the", "ing", "'s", "aaa", "Σ", "é", "가", "\U0001f9ff", "\x00", " " * 19]
+PARTS = [*"  \n\t.,'1é中", "the", "ing", "'s", "aaa", "Σ", "e\u0301", "\u1100\u1161", "\U0001f9ff", "\x00", " " * 19]
 SPECIAL = ["<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "<|startoftext|>", "<|endof"]
 
 
@@ -99,7 +99,7 @@ def test_odd_documents_make_the_round_trip(spark):
         [(doc_id, (text or "").replace(MARKER, " "), doc_id != 2, True) for doc_id, text in rows],
     )
     odd_ids = frame(spark, "ids array<int>", [(None,), ([1, 272, None, 2],), ([3 + 0xC3],)])
-    assert tuples(odd_ids.select(model.decode("ids"))) == [("",), ("the",), ("�",)]
+    assert tuples(odd_ids.select(model.decode("ids"))) == [("",), ("the",), ("\ufffd",)]
     assert queries.encode_documents(documents(spark, [])).collect() == []
 
 
@@ -107,7 +107,7 @@ def test_odd_documents_make_the_round_trip(spark):
 @pytest.mark.parametrize(("chunk", "overlap"), [(40, 1), (90, 45), (10_000, 128)])
 def test_spliced_counts_equal_those_of_whole_texts(name, chunk, overlap):
     definition = Path(tokenizer_path(name)).read_text("utf-8")
-    texts = garbled([*PARTS, *SPECIAL, "x" * 70, "́" * 40, "!" * 50], 300, 150) + ["", " " * 900, "y" * 900]
+    texts = garbled([*PARTS, *SPECIAL, "x" * 70, "\u0301" * 40, "!" * 50], 300, 150) + ["", " " * 900, "y" * 900]
     expected = [len(one) for one in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
     assert list(TokenCounter(definition, chunk, overlap).count(pa.array(texts))[0]) == expected
 

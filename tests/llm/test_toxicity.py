@@ -57,7 +57,8 @@ def test_disguised_insults_are_caught_and_clean_texts_are_left_alone(spark, mode
     disguised = ["Nitwit!", "n.i.t.w.i.t", "b u f f o o n", "blockkhead", "numb-skull", "buffooon", "numbzskull"]
     toxic = [f"{prose(5000, 9)} {word} {prose(5001, 9)}" for word in disguised] + [f"{prose(5002, 99_000)} nitwit"]
     clean = [*(prose(seed, 80) for seed in range(6000, 6050)), *(text for _, text in odd_documents()), "a block"]
-    scores = [score for _, score in tuples(documents(spark, enumerate(toxic + clean)).select("doc_id", model.score("text")))]
+    scored = documents(spark, enumerate(toxic + clean)).select("doc_id", model.score("text"))
+    scores = [score for _, score in tuples(scored)]
     assert all(0.5 < score <= 1 for score in scores[: len(toxic)]), scores
     assert all(0 <= score < 0.5 for score in scores[len(toxic) :]), scores
     assert documents(spark, []).select(model.score("text")).collect() == []
@@ -79,6 +80,6 @@ def test_held_out_accuracy_is_reached_with_the_held_out_labels_spoiled(spark, tm
     shutil.copy(f"{folder}/documents.parquet", tmp_path)
 
     scored = tuples(queries.toxicity_scores(spark, str(tmp_path)), "doc_id", "held_out", "predicted")
-    outcomes = Counter((truth[doc_id], predicted) for doc_id, held_out, predicted in scored if held_out and doc_id in truth)
+    outcomes = Counter((truth[doc_id], guess) for doc_id, held_out, guess in scored if held_out and doc_id in truth)
     assert outcomes.total() == len(truth)
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0]) and outcomes[0, 1] <= 0.01 * outcomes[0, 0]

@@ -96,7 +96,7 @@ def row_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 
 
 def parcels(buckets: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    """One row per ``bucket`` with its values as arrays. Shuffled as rows, small values would cost several times more."""
+    """One row per ``bucket`` with its values as arrays. As rows, small values cost several times more to shuffle."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts, lengths = runs(buckets[order])
     packed = {name: lists(values.take(order), offsets_of(lengths)) for name, values in columns.items()}

@@ -62,7 +62,7 @@ class Template:
     def __post_init__(self) -> None:
         openers, rests = {control[:1] for control in self.controls}, [control[1:] for control in self.controls]
         if not all(rests) or "\\" in "".join(self.controls) or openers & set("".join(rests)):
-            raise ValueError("Control strings need two characters, no backslash, and first characters found only there.")
+            raise ValueError("Control strings need two characters, no backslash, and a first one found only there.")
 
     @property
     def controls(self) -> tuple[str, ...]:

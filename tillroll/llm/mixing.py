@@ -68,13 +68,15 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     In the order in which the sources would run out, each one proposes the level at which it and all later ones would
     share what the earlier ones leave. The highest proposal is the level that uses up the budget.
     """
-    weighted = stored(_with_weights(sources, recipe.weights).withColumn("most", F.col("source_size") * recipe.max_epochs))
+    most = F.col("source_size") * recipe.max_epochs
+    weighted = stored(_with_weights(sources, recipe.weights).withColumn("most", most))
     size, weight = weighted.select(F.sum("source_size"), F.sum("weight")).first()
     order = [F.col("most") / F.col("weight"), "source"]
     so_far = running_total(weighted.where("weight > 0"), [], order, F.col("most"), "most_so_far")
     so_far = running_total(so_far, [], order, F.col("weight"), "weight_so_far")
     left = F.lit(recipe.share * (size or 0)) - (F.col("most_so_far") - F.col("most"))
-    (level,) = so_far.select(F.max(F.try_divide(left, F.lit(weight) - F.col("weight_so_far") + F.col("weight")))).first()
+    weight_left = F.lit(weight) - (F.col("weight_so_far") - F.col("weight"))
+    (level,) = so_far.select(F.max(F.try_divide(left, weight_left))).first()
     return weighted.select("source", "source_size", F.least("most", F.col("weight") * (level or 0.0)).alias("target"))
 
 

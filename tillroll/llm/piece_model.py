@@ -70,7 +70,8 @@ class PieceModel:
         def surface(piece: Piece) -> bytes:
             if piece.kind == BYTE:
                 return bytes.fromhex(piece.text[3:5])
-            return {CONTROL: b"", UNKNOWN: self.unknown_surface}.get(piece.kind, piece.text.replace(MARKER, " ").encode())
+            spelled = piece.text.replace(MARKER, " ").encode()
+            return {CONTROL: b"", UNKNOWN: self.unknown_surface}.get(piece.kind, spelled)
 
         return list(map(surface, self.pieces))
 

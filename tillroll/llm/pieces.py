@@ -114,11 +114,12 @@ class PieceCodec:
         pieces = self._surfaces.take(ids.flatten()).fill_null(b"")
         joined = pc.binary_join(lists(pieces, offsets_of(ids.value_lengths().fill_null(0).to_numpy())), b"")
         prefix = b" " if self._model.adds_prefix else b""
-        return pa.array([text.removeprefix(prefix).decode(errors="replace") for text in joined.to_pylist()], pa.string())
+        texts = [text.removeprefix(prefix).decode(errors="replace") for text in joined.to_pylist()]
+        return pa.array(texts, pa.string())
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts at, and drop, the first space after each word; the model puts it back. Also gives each text's offset."""
+    """The texts cut at the first space after each word, which the model puts back, and each text's offset."""
     data, offsets = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE) & (data[:-1] != MARKER.encode()[-1])

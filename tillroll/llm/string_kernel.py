@@ -38,7 +38,7 @@ class _Spelling:
         self._room = np.minimum(np.repeat(self.offsets[1:], sizes) - np.arange(self.offsets[-1]), 99).astype(np.int8)
 
     def subsequences(self) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """For each way to pick characters: its slot at every position, whether it fits into the word, and its weight."""
+        """For each way to pick characters: its slot at every position, whether it fits the word, and its weight."""
         size = self.offsets[-1]
         stack = [(self._codes[:size] * _HASH_BASE, 1, 1)]
         while stack:
@@ -65,7 +65,8 @@ def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words' normalised feature vectors, as the word, slot and value of each entry."""
     spelling = _Spelling(words)
     owners, norms = np.repeat(np.arange(len(words)), np.diff(spelling.offsets)), spelling.norms()
-    entries = [(owners[fits], slots[fits], weight / norms[owners[fits]]) for slots, fits, weight in spelling.subsequences()]
+    picked = ((owners[fits], slots[fits], weight) for slots, fits, weight in spelling.subsequences())
+    entries = [(rows, slots, weight / norms[rows]) for rows, slots, weight in picked]
     return tuple(map(np.concatenate, zip(*entries)))
 
 
@@ -112,7 +113,9 @@ class KernelMachine:
         return {name: value for name, value in vars(self).items() if name != "_weights"}
 
 
-def train_machine(words: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: int, passes: int = 4) -> KernelMachine:
+def train_machine(
+    words: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: int, passes: int = 4
+) -> KernelMachine:
     """Fit words with ``signs`` of 1 or -1 by squared hinge loss, each weighed by its cost.
 
     Nearly all negative words lie far from the boundary. So a pass trains on a working set, and adds to it the words

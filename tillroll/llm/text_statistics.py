@@ -43,11 +43,13 @@ def _repeated_words(words: Column) -> Column:
     shifts = range(_WINDOW_WORDS)
 
     def window(_: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *(words[start + shift] for shift in shifts)).alias("text"), start.alias("start"))
+        text = F.concat_ws(" ", *(words[start + shift] for shift in shifts))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(windows: Column) -> Column:
         def is_repeated(one: Column, place: Column) -> Column:
-            return (one["text"] == F.get(windows, place - 1)["text"]) | (one["text"] == F.get(windows, place + 1)["text"])
+            before, after = (F.get(windows, place + step)["text"] for step in (-1, 1))
+            return (one["text"] == before) | (one["text"] == after)
 
         starts = F.filter(windows, is_repeated)["start"]
         places = F.transform(starts, lambda start: F.array(*(start + shift for shift in shifts)))

@@ -120,7 +120,8 @@ class TokenCounter:
         tokens, chunks, widenings, cut = 0, 1, 0, self._chunk_chars
         while left.end < len(text):
             right = _Chunk(self._tokenizer, text, cut, left.end + self._chunk_chars)
-            ours, theirs = (side.inner_pre_tokens(cut + self._margin, left.end - self._margin) for side in (left, right))
+            overlap = (cut + self._margin, left.end - self._margin)
+            ours, theirs = left.inner_pre_tokens(*overlap), right.inner_pre_tokens(*overlap)
             seam = next((pre_token for pre_token in ours if pre_token in theirs), None)
             if seam is None:
                 left, widenings = _Chunk(self._tokenizer, text, left.start, 2 * left.end - cut), widenings + 1
