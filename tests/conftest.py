@@ -1,9 +1,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests import awkward
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 from tillroll.runtime import MAX_LISTED_GROUPS, MAX_WHOLE_ROWS, build_session, session_settings
 
 
@@ -41,3 +42,16 @@ def any_group_size(spark, request):
     """Run a test with groups taken whole, and with nearly all of them treated as oversized."""
     with session_settings(spark, request.param):
         yield
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of everything that a test writes or checkpoints, which the plan of its result doesn't show."""
+    plans, write, checkpoint = [], DataFrame.write.fget, DataFrame.checkpoint
+
+    def recording(action):
+        return lambda frame: plans.append(plan_of(frame)) or action(frame)
+
+    monkeypatch.setattr(DataFrame, "write", property(recording(write)))
+    monkeypatch.setattr(DataFrame, "checkpoint", recording(checkpoint))
+    return plans

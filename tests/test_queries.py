@@ -28,12 +28,12 @@ PER_GROUP = (
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_sample_tables(spark, name):
+def test_matches_sql_on_sample_tables(spark, stored_plans, name):
     folder = data_dir("sf0.001")
     result = QUERIES[name](spark, folder)
     assert_same_table(result.toArrow(), run_sql(STATEMENTS[name], folder))
     for slow_node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_node not in plan_of(result)
+        assert slow_node not in "".join([plan_of(result), *stored_plans])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
