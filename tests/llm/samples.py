@@ -33,7 +33,8 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
     """Null and repeated ids and rows, and texts that are null, empty, blank, periodic or outside the basic plane."""
     shared = prose(900, 70)
     return [
-        *[(900, None), (901, ""), (902, " \t\r\n\x0b\x0c"), (903, "one"), (904, "ONE"), (905, "a\u00a0b \x00 \U0001f600")],
+        *[(900, None), (901, ""), (902, " \t\r\n\x0b\x0c"), (903, "one"), (904, "ONE")],
+        (905, "a\u00a0b \x00 \U0001f600"),
         *[(906, shared), (906, shared), (906, prose(901, 70)), (907, shared), (-908, prose(902, 60))],
         *[(None, prose(902, 60)), (None, prose(903, 60)), (None, None), (909, "ab" * 400), (2**62, "ba" * 300 + "c")],
     ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -73,11 +74,12 @@ def test_an_empty_table(spark):
     assert keep_good_documents(documents(spark, [])).collect() == []
 
 
-def test_the_query_agrees_with_the_labels_of_the_sample_table(spark):
+def test_the_query_agrees_with_the_labels_of_the_sample_table_and_runs_no_python(spark, stored_plans):
     folder = data_dir("sf0.01")
     result = queries.quality_verdicts(spark, folder).toArrow()
     expected = [(row["doc_id"], *brute_force.base_statistics(row["text"])) for row in read_rows(folder, "documents")]
     assert_same_rows(tuples(result, *BASE), expected)
+    assert stored_plans and not re.search("Python|Arrow|Pandas", "".join(stored_plans))
 
     quality = {row["doc_id"]: row["quality"] for row in read_rows(folder, "labels")}
     verdicts = tuples(result, "doc_id", "base_failed", "kept")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from dataclasses import replace
 
 import pytest
@@ -77,7 +78,7 @@ def test_an_empty_table(spark, tmp_path):
     assert BlobLedger(spark, str(tmp_path / "new")).scan(documents(spark, [])).collect() == []
 
 
-def test_the_query_on_the_sample_table(spark):
+def test_the_query_on_the_sample_table_runs_no_python(spark, stored_plans):
     expected = []
     for doc_id, text in sample_texts():
         spans = brute_force.base_secrets(text)
@@ -85,3 +86,4 @@ def test_the_query_on_the_sample_table(spark):
         counts = (sum(span[0] == rule.kind for span in spans) for rule in BASE_RULES)
         expected.append((doc_id, *counts, brute_force.sha256(listed), listed))
     assert_same_rows(tuples(queries.secret_findings(spark, data_dir("sf0.001"))), expected)
+    assert stored_plans and not re.search("Python|Arrow|Pandas", "".join(stored_plans))

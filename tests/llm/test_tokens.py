@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import struct
+import subprocess
+import sys
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from tillroll.llm import piece_model, queries
 from tillroll.llm.piece_model import MARKER, PieceModel
 from tillroll.llm.pieces import PieceCodec, SentencePiece
 from tillroll.llm.queries import COUNTING_TOKENIZER, PIECE_MODEL, tokenizer_path
+from tillroll.llm.steps import broadcast_object
 from tillroll.llm.token_counts import TokenCounter, token_count
 
 PARTS = [*"  \n\t.,'1é中", "the", "ing", "'s", "aaa", "Σ", "e\u0301", "\u1100\u1161", "\U0001f9ff", "\x00", " " * 19]
@@ -85,6 +88,15 @@ def test_a_disagreement_is_reported_and_the_original_wins(bpe_model):
     assert ids.to_pylist() == sentencepiece.SentencePieceProcessor(model_proto=bpe_model).encode(texts)
 
 
+def test_a_broadcast_codec_works_where_the_package_is_missing(spark, bpe_model, tmp_path):
+    shared = broadcast_object(spark, PieceCodec(bpe_model))
+    script = """if True:
+        import pickle, sys, pyarrow
+        sys.modules["tillroll"] = None
+        print(pickle.load(open(sys.argv[1], "rb")).encode(pyarrow.array(["the"]))[0].to_pylist())"""
+    assert subprocess.check_output([sys.executable, "-c", script, shared._path], cwd=tmp_path) == b"[[272]]\n"
+
+
 def test_other_kinds_of_model_are_refused():
     with pytest.raises(ValueError, match="unigram and BPE"):
         PieceModel.parse(unigram_model(1, 1) + message((2, message((3, 4)))))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import bucket_of, parcels, row_slices, runs, scrambled, unpacked
-from tillroll.llm.steps import stored
+from tillroll.llm.steps import broadcast_object, stored
 
 _SLICE_BYTES = 4 * 2**20
 # The occurrences that a task holds at once. The number of buckets grows with the corpus.
@@ -78,7 +78,7 @@ class Census:
             .orderBy(F.desc("count"), "short")
             .limit(_MAX_FREQUENT)
         )
-        self.frequent = texts.sparkSession.sparkContext.broadcast(Frequent(most_frequent.toArrow()))
+        self.frequent = broadcast_object(texts.sparkSession, Frequent(most_frequent.toArrow()))
 
     def shared(self) -> DataFrame:
         """The occurrences of fingerprints that several documents have, all of one document in the same ``bucket``.

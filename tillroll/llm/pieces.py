@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.arrays import byte_strings, flat_bytes, lists, offsets_of, text_slices
 from tillroll.llm.piece_model import MARKER, PieceModel
+from tillroll.llm.steps import broadcast_object
 
 _SLICE_BYTES = 8 * 2**20
 _BATCH_BYTES = 2**16
@@ -34,7 +35,7 @@ class SentencePiece:
     def __init__(self, spark: SparkSession, path: str, threads: int = 2) -> None:
         content = Path(path).read_bytes()
         PieceModel.parse(content)
-        self._codec = spark.sparkContext.broadcast(PieceCodec(content, threads))
+        self._codec = broadcast_object(spark, PieceCodec(content, threads))
 
     def encode(self, text: Column | str) -> Column:
         """A struct of the text's ``token_ids``, without begin or end tokens, and two checks.

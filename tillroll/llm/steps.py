@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from contextlib import AbstractContextManager
+from typing import NamedTuple
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +44,15 @@ def lookup(frame: DataFrame) -> DataFrame:
     """Store one side of a join. It is broadcast if it proves small, and shuffled with hot keys split if not."""
     table = stored(frame)
     return F.broadcast(table) if is_small(table) else table.hint("merge")
+
+
+class _WithCode(NamedTuple):
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size with the code of its class, so that executors need no copy of the package."""
+    return spark.sparkContext.broadcast(_WithCode(value))

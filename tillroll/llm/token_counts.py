@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.arrays import offsets_of, split_words, sums, text_slices
+from tillroll.llm.steps import broadcast_object
 
 _SLICE_BYTES = 16 * 2**20
 _BATCH_BYTES = 2**12
@@ -41,7 +42,7 @@ def token_count(
     ``n_widenings`` how often an overlap was doubled. A null or empty text has no tokens. The tokenizer's memory is
     bounded by the chunk size or the longest pre-token.
     """
-    shared = spark.sparkContext.broadcast(TokenCounter(Path(path).read_text("utf-8"), chunk_chars, overlap_chars))
+    shared = broadcast_object(spark, TokenCounter(Path(path).read_text("utf-8"), chunk_chars, overlap_chars))
 
     @F.arrow_udf("n_tokens bigint, n_chunks bigint, n_widenings bigint")
     def count_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
