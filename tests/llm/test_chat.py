@@ -61,8 +61,8 @@ def test_hostile_texts_make_the_round_trip_in_any_number_of_parts(spark, templat
         return "".join(pick.choices(pieces, k=pick.randint(0, 9))) or None
 
     rows = [(pick.choice((1, 1, 1, n)), n, pick.choice(("user", "assistant", text())), text()) for n in range(-9, 900)]
-    rows += [(None, None, "assistant", "é<s>" * 50_000), (None, 5, None, None)]
-    events = log(spark, [(conv_id, turn, None, 0, "message", role, text) for conv_id, turn, role, text in rows])
+    rows += [(None, None, "assistant", "é<s>" * 50_000), (None, 5, None, None), *[(None, 5, "user", "again")] * 2]
+    events = log(spark, [(*row[:2], -place, 0, "message", *row[2:]) for place, row in enumerate(rows)])
     parts = render(fold_events(events, section_turns=100), template, part_chars=2000)
 
     assert parts.where("conv_id = 1").count() > 15 and parts.where("conv_id = 1 AND length(text) > 2400").isEmpty()

@@ -1,7 +1,7 @@
 """From logs of chat events to training text with a loss mask.
 
 A log has ``conv_id``, ``turn``, ``message_id``, ``seq``, ``kind``, ``role`` and ``text``. The first three name a
-message, and messages are in the order of turn and id. A message's events apply in the order of ``seq``:
+message, whose events apply in the order of ``seq``:
 
 ==============  ===========================================================
 ``message``     opens the message with its first text
@@ -110,11 +110,12 @@ def fold_events(events: DataFrame, section_turns: int = 256) -> DataFrame:
 def render(messages: DataFrame, template: Template = Template(), part_chars: int = 2**20) -> DataFrame:
     """Format folded messages as rows of ``conv_id``, ``section``, ``part``, ``text`` and ``loss_spans``.
 
-    A conversation is its parts in the order of section and part, nulls last; nearly all have just one. A part holds
+    Messages are in the order of turn, nulls last, and those that share a turn in the order of role and text. A
+    conversation is its parts in the order of section and part, nulls last; nearly all have just one. A part holds
     whole turns, however long, and ends with the one that passes ``part_chars``. The spans have a ``start`` and an
-    exclusive ``end`` in code points of the part's text.
+    exclusive ``end`` in code points of the part's text. No messages give no rows.
     """
-    order = (F.isnull("turn"), "turn", F.isnull("message_id"), "message_id")
+    order = (F.isnull("turn"), "turn", "role", "body", "message_id")
     head = F.concat(F.lit(template.start), template.escape(F.col("role")), F.lit(template.separator))
     pieces = messages.withColumns({"head": head, "body": template.escape(F.col("text"))}).withColumn(
         "size", F.length("head") + F.length("body") + len(template.end)
