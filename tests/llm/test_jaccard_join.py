@@ -56,7 +56,7 @@ def test_every_link_is_listed_and_one_on_the_threshold_counts(spark):
     links = tuples(JaccardJoin(documents(spark, rows), 4, 0.85, tile_size=16).links())
     expected = brute_force.jaccard_links([brute_force.shingles(text, 4) for _, text in rows], "0.85")
     assert sorted(sorted(link[:2]) for link in links) == sorted(sorted((rows[a][0], rows[b][0])) for a, b in expected)
-    assert [link for link in links if link[0] < 0] == [(-1, -2, 0.85)]
+    assert [link for link in links if link[0] < 0] == [(-2, -1, 0.85)]
 
 
 def test_large_groups_of_copies_cost_linearly_many_comparisons(spark, monkeypatch):

@@ -65,7 +65,7 @@ class JaccardJoin:
         )
         self._sets = stored(_cut_sets(texts.join(lookup(entries.select("key").distinct()), "key"), width, fragments))
 
-        originals = self._sets.groupBy("digest").agg(F.min("key").alias("original"))
+        originals = lookup(self._sets.groupBy("digest").agg(F.min("key").alias("original")))
         self._copies = stored(self._sets.select("key", "digest").join(originals, "digest").drop("digest"))
         self._members = stored(entries.join(self._copies.where("key = original"), "key", "left_semi"))
 
@@ -82,7 +82,7 @@ class JaccardJoin:
         return self._corpus.without(self._heads.where("key <> head.key").select("key"))
 
     def links(self) -> DataFrame:
-        """Every link between different sets, as ``doc_id``, ``other_id`` and their ``similarity``.
+        """Every link between different sets, as ``doc_id``, the later ``other_id`` and their ``similarity``.
 
         Of documents with equal sets one takes part, and the others are linked just to that one. Unlike the
         components, this can grow with the square of a group of near copies.
@@ -93,9 +93,10 @@ class JaccardJoin:
         return (
             self._verified(stored(self._open_pairs(apart, likeliest=False)))
             .unionByName(copies)
-            .join(ids.toDF("a", "doc_id"), "a")
-            .join(ids.toDF("b", "other_id"), "b")
-            .select("doc_id", "other_id", "similarity")
+            .join(ids.toDF("a", "id_a"), "a")
+            .join(ids.toDF("b", "id_b"), "b")
+            .selectExpr("array_sort(array(id_a, id_b)) AS ids", "similarity")
+            .selectExpr("ids[0] AS doc_id", "ids[1] AS other_id", "similarity")
         )
 
     @cached_property
@@ -202,11 +203,10 @@ def _blocks(table: pa.Table, threshold: Fraction) -> pa.Table:
     needed = -(-sizes * threshold.numerator // threshold.denominator)
     prefixes = np.maximum(shared - needed + 1, 0)
     documents, rarest = np.repeat(np.arange(len(starts)), prefixes), order[ranges(starts, prefixes)]
-    documents, blocks = np.unique(np.stack([documents, leaders[rarest]])[:, runs(documents, leaders[rarest])[0]], axis=1)
-    oddness = 1 - shared / sizes
-    return pa.table(
-        {"block": blocks, "key": keys[order[starts[documents]]], "size": sizes[documents], "oddness": oddness[documents]}
-    )
+    changes, _ = runs(documents, leaders[rarest])
+    documents, blocks = np.unique([documents[changes], leaders[rarest[changes]]], axis=1)
+    described = pa.table({"key": keys[order[starts]], "size": sizes, "oddness": 1 - shared / sizes})
+    return described.take(documents).add_column(0, "block", [blocks])
 
 
 def _cut_sets(texts: DataFrame, width: int, fragments: int) -> DataFrame:
