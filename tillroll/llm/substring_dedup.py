@@ -17,6 +17,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -165,25 +167,31 @@ def _first_owners(fragments: pa.Array, ids: np.ndarray) -> tuple[pa.Array, np.nd
 def _deal_fragments(texts: DataFrame, frequent: Broadcast[Frequent], length: int, buckets: int) -> DataFrame:
     """Cut out the marked fragments and address them to their buckets.
 
-    A fragment that a smaller id has in the same slice is settled already, and travels without its bytes.
+    A fragment that a smaller id has in the same slice is settled already, and travels without its bytes. The
+    others overlap and add up to several times their text, so each parcel's are joined and compressed.
     """
 
     def deal_slice(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         (data, offsets), keys, ids = flat_bytes(batch["text"]), batch["key"].to_numpy(), batch["doc_id"].to_numpy()
+        compressor = zstandard.ZstdCompressor(level=1)
 
         def is_settled(found: _Runs) -> np.ndarray:
             _, owners, codes = _first_owners(found.fragments(data, length), ids[found.rows])
             return owners[codes] < ids[found.rows]
 
         def addressed(found: _Runs, settled: bool) -> pa.RecordBatch:
-            return parcels(
+            contents = {} if settled else {"fragments": found.fragments(data, length)}
+            packed = parcels(
                 bucket_of(scrambled(keys[found.rows]) if settled else found.routes, buckets),
                 key=keys[found.rows],
                 start=(found.starts - offsets[found.rows]).astype(np.int32),
                 size=(found.windows + length - 1).astype(np.int32),
                 doc_id=ids[found.rows],
-                fragment=pa.nulls(len(found.rows), pa.binary()) if settled else found.fragments(data, length),
+                **contents,
             )
+            joined = [None] * len(packed) if settled else pc.binary_join(packed["fragments"], b"").to_pylist()
+            compressed = pa.array([content and compressor.compress(content) for content in joined], pa.binary())
+            return packed.drop_columns(list(contents)).append_column("fragments", compressed)
 
         found = _anchored_runs(data, offsets, length)
         first_runs = np.searchsorted(found.rows, np.arange(len(keys)))
@@ -208,7 +216,7 @@ def _deal_fragments(texts: DataFrame, frequent: Broadcast[Frequent], length: int
             yield from deal_slice(batch)
 
     ranked = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(_LAST_ID)))
-    return ranked.mapInArrow(deal, f"{_RANGES}, doc_id array<bigint>, fragment array<binary>")
+    return ranked.mapInArrow(deal, f"{_RANGES}, doc_id array<bigint>, fragments binary")
 
 
 def _window_owners(data: np.ndarray, offsets: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
@@ -224,10 +232,11 @@ def _window_owners(data: np.ndarray, offsets: np.ndarray, owners: np.ndarray, le
 def _covered_ranges(table: pa.Table, length: int, buckets: int) -> pa.Table:
     """The ranges of one bucket's fragments that repeat a smaller id's text, addressed to their documents."""
     keys, starts, sizes, ids = unpacked(table, "key", "start", "size", "doc_id")
-    fragments = table["fragment"].combine_chunks().flatten()
-    settled = fragments.is_null().to_numpy(zero_copy_only=False)
+    settled = np.repeat(table["fragments"].is_null().to_numpy(), pc.list_value_length(table["key"]).to_numpy())
     sent = np.flatnonzero(~settled)
-    distinct, owners, codes = _first_owners(fragments.drop_null(), ids[sent])
+    joined = b"".join(map(zstandard.ZstdDecompressor().decompress, table["fragments"].drop_null().to_pylist()))
+    fragments = arrays.byte_strings(np.frombuffer(joined, np.uint8), offsets_of(sizes[sent]))
+    distinct, owners, codes = _first_owners(fragments, ids[sent])
     data, offsets = flat_bytes(distinct)
 
     windows = sizes[sent] - length + 1
