@@ -40,11 +40,19 @@ def from_double(value: str) -> str:
 
 
 def interpolate(start: str, end: str, share: str) -> str:
-    """``start + share * (end - start)``, for a share with up to three decimals."""
+    """``start + share * (end - start)``, for a share with up to three decimals.
+
+    Nearly all ends are modest numbers of millionths, which doubles can add exactly and much faster.
+    """
+    low, high = (f"rint(_ends[{place}].value * 1e6D)" for place in (0, 1))
+    billionths = f"(1000 * {low} + rint(1000 * double({share})) * ({high} - {low}))"
+    is_plain = f"""_ends = array({_number(f"{low} / 1e6D")}, {_number(f"{high} / 1e6D")})
+                   AND greatest(1000 * abs({low}), 1000 * abs({high}), abs({billionths})) < 1e{_DOUBLE_DIGITS}D"""
     unit = f"{_unit('greatest(abs(_ends[0].value), abs(_ends[1].value))')} + 2"
     total = f"_wholes[0] + cast({share} AS decimal(6,3)) * (_wholes[1] - _wholes[0])"
     wholes = f"transform(_ends, _end -> {in_units('_end', '_step')})"
     between = let("_step", unit, let("_wholes", wholes, _spelled_by(scaled(total, "_step"))))
+    between = f"if({is_plain}, {_number(f'{billionths} / 1e9D + 0D')}, {between})"
     return let("_ends", f"array({start}, {end})", f"if(_ends[0] <> _ends[1], {between}, _ends[0])")
 
 
