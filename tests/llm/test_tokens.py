@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from tests.llm.samples import documents, odd_documents, prose, sample_texts
 from tests.support import assert_same_rows, data_dir, frame, tuples
 from tillroll.llm import piece_model, queries
+from tillroll.llm.arrays import Memo
 from tillroll.llm.piece_model import MARKER, PieceModel
 from tillroll.llm.pieces import PieceCodec, SentencePiece
 from tillroll.llm.queries import COUNTING_TOKENIZER, PIECE_MODEL, tokenizer_path
@@ -80,6 +81,14 @@ def test_encoding_by_word_and_decoding_match_the_original(bpe_model, options):
     assert codec.decode(ids).to_pylist() == [original.decode(one) for one in ids.to_pylist()]
 
 
+def test_a_full_memo_still_gives_every_value():
+    computed = []
+    memo = Memo(lambda words: computed.extend(words.to_pylist()) or words, limit=20)
+    for words in (["a", "b"], ["c", "a"], ["d" * 9, "b"], [], ["d" * 9, "c"]):
+        assert memo(pa.array(words, pa.string())).to_pylist() == words
+    assert computed == ["a", "b", "c", "d" * 9, "d" * 9]
+
+
 def test_a_disagreement_is_reported_and_the_original_wins(bpe_model):
     codec = PieceCodec(bpe_model)
     codec._rebuilt.add_tokens(["stumble"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -77,6 +77,31 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, codes[is_word], offsets_of(is_word)[pieces.offsets.to_numpy()]
 
 
+class Memo:
+    """What a function gave for the words that a worker met first, up to ``limit`` bytes of them.
+
+    Frequent words come early, so nothing needs to be evicted.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], limit: int = 2**24) -> None:
+        self._compute, self._limit = compute, limit
+        self._words = pa.array([], pa.string())
+        self._values = compute(self._words)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The function's values for distinct words."""
+        words = words.cast(pa.string())
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        values = pa.concat_arrays([self._values, self._compute(new)])
+        if self._words.nbytes + new.nbytes <= self._limit:
+            self._words, self._values = pa.concat_arrays([self._words, new]), values
+        return values.take(places)
+
+
 def _cuts(texts: pa.Array, size: int) -> Iterable[tuple[int, int]]:
     starts, _ = runs(offsets_of(pc.binary_length(texts).to_numpy())[:-1] // size)
     return pairwise([*starts, len(texts)])

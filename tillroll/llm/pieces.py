@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding as column functions, on the ``tokenizers`` library.
 
-The model file is read once and broadcast, and every task rebuilds it. No piece of a usual model reaches across a
-space, so a task encodes only the distinct words of its texts, in multithreaded batches. That also makes it affordable
+The model file is read once and broadcast, and every worker rebuilds it. No piece of a usual model reaches across a
+space, so a worker encodes only the words that are new to it, in multithreaded batches. That also makes it affordable
 to verify every one of them against the ``sentencepiece`` library.
 """
 
@@ -20,13 +20,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.arrays import byte_strings, flat_bytes, lists, offsets_of, text_slices
+from tillroll.llm.arrays import Memo, byte_strings, flat_bytes, lists, offsets_of, text_slices
 from tillroll.llm.piece_model import MARKER, PieceModel
 from tillroll.llm.steps import broadcast_object
 
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _BATCH_BYTES = 2**16
 _SPACE = ord(" ")
+_IDS = pa.list_(pa.int32())
 
 
 class SentencePiece:
@@ -94,22 +95,31 @@ class PieceCodec:
     def _surfaces(self) -> pa.Array:
         return pa.array(self._model.surfaces())
 
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo(self._encode_words)
+
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, pa.BooleanArray]:
         """Each text's ids, and whether both libraries gave them."""
         words, offsets = _words(texts) if self._model.keeps_words_apart else (texts, np.arange(len(texts) + 1))
         coded = words.dictionary_encode()
-        encoded, differs = [], []
-        for batch in text_slices([coded.dictionary], _BATCH_BYTES):
+        encoded = self._memo(coded.dictionary)
+        by_word = encoded.field("ids").take(coded.indices)
+        wrong_words = pc.indices_nonzero(encoded.field("differs").take(coded.indices)).to_numpy()
+        parity = np.diff(np.searchsorted(wrong_words, offsets)) == 0
+        return lists(by_word.values, by_word.offsets.to_numpy()[offsets]), pa.array(parity)
+
+    def _encode_words(self, words: pa.Array) -> pa.StructArray:
+        encoded, differs = [pa.array([], _IDS)], []
+        for batch in text_slices([words], _BATCH_BYTES):
             strings = batch.to_numpy(zero_copy_only=False).tolist()
             ids = [encoding.ids for encoding in self._rebuilt.encode_batch_fast(strings, add_special_tokens=False)]
-            expected = self._original.encode(strings, num_threads=self._threads)
+            expected = self._original.encode(strings, num_threads=1)
             wrong = [got != wanted for got, wanted in zip(ids, expected)]
-            encoded.append(pa.array(expected if any(wrong) else ids, pa.list_(pa.int32())))
+            encoded.append(pa.array(expected if any(wrong) else ids, _IDS))
             differs += wrong
-        by_word = pa.concat_arrays(encoded).take(coded.indices)
-        wrong_words = np.flatnonzero(np.array(differs)[coded.indices.to_numpy()])
-        parity = np.diff(np.searchsorted(wrong_words, offsets)) == 0
-        return lists(by_word.values, by_word.offsets.to_numpy()[offsets]), pa.array(parity)
+        fields = [pa.concat_arrays(encoded), pa.array(differs, pa.bool_())]
+        return pa.StructArray.from_arrays(fields, ["ids", "differs"])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         pieces = self._surfaces.take(ids.flatten()).fill_null(b"")
