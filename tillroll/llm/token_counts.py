@@ -23,10 +23,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.arrays import offsets_of, split_words, sums, text_slices
+from tillroll.llm.arrays import Memo, offsets_of, split_words, sums, text_slices
 from tillroll.llm.steps import broadcast_object
 
-_SLICE_BYTES = 16 * 2**20
+_SLICE_BYTES = 8 * 2**20
 _BATCH_BYTES = 2**12
 # Words of every sort, to find out whether white space between two of them matters to a tokenizer.
 _PROBE_WORDS = ("the", "New", "York", "'s", "1", "234", ",", "...", "\u00e9t\u00e9", "\u0301", "\u4e2d\u6587")
@@ -106,6 +106,10 @@ class TokenCounter:
         pairs = ((left, gap, right) for left in _PROBE_WORDS for gap in _PROBE_GAPS for right in _PROBE_WORDS)
         return all(ids(gap + left + gap + right + gap) == ids(left) + ids(right) for left, gap, right in pairs)
 
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo(self._count_words)
+
     def count(self, texts: pa.Array) -> np.ndarray:
         """Three rows: each text's number of tokens, of chunks and of widenings."""
         is_long = pc.utf8_length(texts).to_numpy() > self._chunk_chars + self._overlap_chars
@@ -136,9 +140,12 @@ class TokenCounter:
         if not self._ignores_white_space:
             return np.array([len(self._tokenizer.encode(text, add_special_tokens=False)) for text in texts.to_pylist()])
         words, codes, offsets = split_words(texts)
+        return sums(self._memo(words).to_numpy()[codes], offsets)
+
+    def _count_words(self, words: pa.Array) -> pa.Array:
         per_word = [np.zeros(0, np.int64)]
         for batch in text_slices([words], _BATCH_BYTES):
             encoding = self._tokenizer.encode(" ".join(batch.to_numpy(zero_copy_only=False)), add_special_tokens=False)
             bounds = offsets_of(pc.utf8_length(batch).to_numpy() + 1)
             per_word.append(np.diff(np.searchsorted([start for start, _ in encoding.offsets], bounds)))
-        return sums(np.concatenate(per_word)[codes], offsets)
+        return pa.array(np.concatenate(per_word))
