@@ -54,6 +54,8 @@ class SentencePiece:
                 ids, parity = shared.value.encode(texts)
                 round_trip = pc.equal(shared.value.decode(ids), texts)
                 yield pa.StructArray.from_arrays([ids, parity, round_trip], ["token_ids", "parity", "round_trip"])
+                # Arrow holds on to freed memory, and the worker stays alive for later jobs.
+                pa.default_memory_pool().release_unused()
 
         return encode_pieces(text)
 
