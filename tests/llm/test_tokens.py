@@ -81,6 +81,24 @@ def test_encoding_by_word_and_decoding_match_the_original(bpe_model, options):
     assert codec.decode(ids).to_pylist() == [original.decode(one) for one in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("squeezes_spaces", [0, 1])
+def test_a_character_map_normalises_like_the_original(squeezes_spaces):
+    normalizer = sentencepiece.SentencePieceNormalizer(
+        rule_name="nmt_nfkc",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=bool(squeezes_spaces),
+    )
+    content = unigram_model(1, squeezes_spaces) + normalizer.serialized_model_proto()
+    original, codec = sentencepiece.SentencePieceProcessor(model_proto=content), PieceCodec(content)
+    mapped = ["\ufb01", "\uff54he", "\u00a0", "\u3000", "\u00a8"]
+    texts = garbled([*PARTS, *mapped, "\u200b", "\x01"], 3000, 8)
+    assert codec.encode(pa.array(texts))[0].to_pylist() == original.encode(texts)
+
+    ids, parity = codec.encode(pa.array(["\uff54he\u00a0\ufb01n", *garbled([*mapped, " ", "ing"], 300, 8)]))
+    assert all(parity.to_pylist()) and codec.decode(ids)[0].as_py() == "the fin"
+
+
 def test_a_full_memo_still_gives_every_value():
     computed = []
     memo = Memo(lambda words: computed.extend(words.to_pylist()) or words, limit=20)
