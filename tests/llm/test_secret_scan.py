@@ -52,6 +52,17 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert ledger.update(versions) == 0
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10**7, 500, 0])
+def test_each_blob_is_recorded_once_however_few_can_be_listed(spark, tmp_path, broadcast_bytes):
+    old = [(f"file{number}", 1, f"text {number}") for number in range(20)]
+    new = [("single", 2, ACCESS), ("twin", 2, HEX), ("other twin", 2, HEX)]
+    ledger = BlobLedger(spark, str(tmp_path), BASE_RULES)
+    with session_settings(spark, {MAX_BROADCAST_BYTES.key: broadcast_bytes}):
+        assert ledger.update(frame(spark, VERSIONS, [*old, old[0]])) == 20 * 3
+        assert ledger.update(frame(spark, VERSIONS, old + new)) == 2 * 3
+    assert tuples(ledger.read().selectExpr("count(*)", "count(DISTINCT blob)", "sum(size(found))")) == [(22, 22, 2)]
+
+
 def test_findings_come_from_the_ledger_and_count_once(spark, tmp_path):
     versions, ledger = frame(spark, VERSIONS, [("a", 1, HEX), ("b", 9, HEX)]), BlobLedger(spark, str(tmp_path))
     ledger.update(versions)

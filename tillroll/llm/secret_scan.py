@@ -94,27 +94,18 @@ class BlobLedger:
         """Scan what is unseen in the ``text`` column, and return the number of pairs of blob and rule scanned."""
         texts = spread(versions.select("text")).select(_blob(F.col("text")), or_empty("text").alias("text"))
         seen = self.read().groupBy("blob").agg(F.flatten(F.collect_set("scanned")).alias("seen"))
-        pending = stored(
-            texts.select("blob")
-            .distinct()
-            .join(seen, "blob", "left")
-            .select("blob", F.array_except(self._versions, F.coalesce("seen", F.array())).alias("scanned"))
-            .where("size(scanned) > 0")
-        )
-        (pairs,) = pending.select(F.sum(F.size("scanned"))).first()
+        unseen = F.array_except(self._versions, F.coalesce("seen", F.array())).alias("scanned")
+        blobs = stored(texts.groupBy("blob").count().join(seen, "blob", "left").select("blob", "count", unseen))
+        (pairs,) = blobs.select(F.sum(F.size("scanned"))).first()
         if not pairs:
             return 0
-        if is_small(pending.select("blob")):
-            texts = texts.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
 
         def matches(rule: Rule) -> Column:
             return F.when(F.array_contains("scanned", rule.version), rule.matches(F.col("text"))).otherwise(F.array())
 
-        # Each task drops its own copies of a blob before the shuffle.
-        blobs = texts.dropDuplicates(["blob"]).join(pending.hint("merge"), "blob")
+        found = F.concat(*map(matches, self._rules)).alias("found")
         with step_settings(self._spark):
-            entries = blobs.select("blob", "scanned", F.concat(*map(matches, self._rules)).alias("found"))
-            entries.write.mode("append").parquet(self._path)
+            self._to_scan(texts, blobs).select("blob", "scanned", found).write.mode("append").parquet(self._path)
         return pairs
 
     def scan(self, versions: DataFrame, output: str = "secrets") -> DataFrame:
@@ -132,6 +123,29 @@ class BlobLedger:
         cleaned = F.when(F.size(secrets) > 0, _redacted(text, secrets, marker)).otherwise(text)
         return self._with_column(versions, "text", cleaned)
 
+    def _to_scan(self, texts: DataFrame, blobs: DataFrame) -> DataFrame:
+        """One ``text`` for each ``blob`` that lacks rule versions, with those as ``scanned``.
+
+        A first scan meets mostly blobs that are new and come once. If the others can be listed, those are scanned
+        where they lie. A later scan meets mostly known blobs, which stay out of the shuffle if the rest can be listed.
+        """
+
+        def once_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+            # Each task drops its own copies of a blob before the shuffle.
+            return rows.dropDuplicates(["blob"]).join(wanted.drop("count").hint("merge"), "blob")
+
+        def filtered(listed: DataFrame, how: str) -> DataFrame:
+            return texts.join(F.broadcast(listed.select("blob")), "blob", how)
+
+        is_pending = F.size("scanned") > 0
+        others = blobs.where((F.col("count") > 1) | (F.size("scanned") < len(self._rules)))
+        if is_small(others.select("blob")):
+            pending, in_place = others.where(is_pending), filtered(others, "left_anti")
+            moved = once_each(filtered(pending, "left_semi"), pending)
+            return moved.unionByName(in_place.withColumn("scanned", self._versions))
+        pending = blobs.where(is_pending)
+        return once_each(filtered(pending, "left_semi") if is_small(pending.select("blob")) else texts, pending)
+
     def _with_column(self, versions: DataFrame, name: str, value: Column) -> DataFrame:
         """Set a column to an expression of the whole ``row`` and its ``secrets``."""
         self.update(versions)
