@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from itertools import product
 
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_documents, prose
-from tests.support import assert_same_rows, data_dir, read_rows, tuples
+from tests.support import assert_same_rows, data_dir, plan_of, read_rows, tuples
 from tillroll.llm import queries
 from tillroll.llm.knapsack import fit_budget
 from tillroll.llm.mixing import Recipe, mix_documents, plan_mix
+from tillroll.llm.steps import stored
+from tillroll.runtime import MAX_BROADCAST_BYTES, session_settings
 
 
 def test_small_budgets_are_fitted_as_well_as_possible():
@@ -85,3 +88,18 @@ def test_the_query_on_the_sample_table(spark):
     taken = dict(tuples(mix.groupBy("source").sum("taken")))
     assert taken == pytest.approx(brute_force.mix_targets(sizes, (5, 2, 1), 1.5, 2), abs=0.5)
     assert mix.where("taken > 2 * size").isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**7, 0])
+def test_a_cut_among_repeated_rows_takes_the_planned_copies(spark, broadcast_bytes):
+    rows = [(1, "one two three", "en", "twins")] * 10 + [(None, "four", "en", None)] * 8
+    given = documents(spark, [*rows, *((number, "five six") for number in range(10, 30)), (30, None)])
+    with session_settings(spark, {MAX_BROADCAST_BYTES.key: broadcast_bytes}):
+        mixed = mix_documents(given, Recipe({"twins": 30, None: 8, "web": 40}, share=0.5))
+        assert mixed.dtypes == given.dtypes
+        assert dict(tuples(mixed.groupBy("source").count())) == {"twins": 5, None: 4, "web": 10}
+
+
+def test_the_texts_of_a_mix_are_not_shuffled(spark):
+    given = stored(documents(spark, [(number, "word " * (number % 7)) for number in range(50)]))
+    assert not re.search(r"\bExchange\b", plan_of(mix_documents(given, Recipe((1,), share=1.5))))

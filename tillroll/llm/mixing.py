@@ -54,12 +54,19 @@ def plan_mix(documents: DataFrame, recipe: Recipe, size: Column | None = None) -
 def mix_documents(documents: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
     """Each row, with all its columns, as many times as ``plan_mix`` says.
 
-    Of rows with the same id, source, size and text, one stands for all.
+    The plan comes down to one cut in the seeded order per source and length, so texts are chosen where they lie. If
+    a cut falls among rows with the same id, source and text, one of them supplies the extra copies of all.
     """
-    copies = _planned(documents, recipe, size).groupBy("draw").agg(F.sum("copies").alias("copies"))
-    rows = documents.select(_draw(recipe, size), F.struct("*").alias("row")).dropDuplicates(["draw"])
-    taken = rows.join(copies.where("copies > 0").hint("merge"), "draw")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    cuts = lookup(_cuts(_planned(documents, recipe, size)))
+    rows = documents.select("source", _size(size), _draw(recipe, size), F.struct("*").alias("row"))
+    placed = join_null_safe(rows, cuts, ["source", "size"])
+    taken = placed.selectExpr(
+        "row", "CASE WHEN draw < cut.draw THEN cut.most WHEN draw = cut.draw THEN cut.least ELSE beyond END AS copies"
+    )
+    if not cuts.where("cut.surplus > 0").isEmpty():
+        tied = placed.where("cut.surplus > 0 AND draw = cut.draw").select("draw", "row", "cut.surplus")
+        taken = taken.union(tied.dropDuplicates(["draw"]).drop("draw"))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -94,9 +101,26 @@ def _draw(recipe: Recipe, size: Column | None) -> Column:
     return F.unhex(F.md5(F.to_json(F.array(*(field.cast("string") for field in fields))))).alias("draw")
 
 
+def _size(size: Column | None) -> Column:
+    return (word_count("text") if size is None else F.coalesce(size.cast("bigint"), F.lit(0))).alias("size")
+
+
+def _cuts(plan: DataFrame) -> DataFrame:
+    """Per source and length: the last draw that gets the most copies as ``cut``, and the copies ``beyond`` it.
+
+    Rows that share the cut's draw each get its ``least`` copies, and together its ``surplus`` on top.
+    """
+    draws = plan.groupBy("source", "size", "draw").agg(
+        F.max("copies").alias("most"),
+        F.min("copies").alias("least"),
+        F.expr("sum(copies) - count(*) * min(copies) AS surplus"),
+    )
+    cut = F.max(F.struct("most", "draw", "least", "surplus"))
+    return draws.groupBy("source", "size").agg(cut.alias("cut"), F.min("least").alias("beyond"))
+
+
 def _planned(documents: DataFrame, recipe: Recipe, size: Column | None) -> DataFrame:
-    tokens = word_count("text") if size is None else F.coalesce(size.cast("bigint"), F.lit(0))
-    sized = stored(spread(documents).select("doc_id", "source", _draw(recipe, size), tokens.alias("size")))
+    sized = stored(spread(documents).select("doc_id", "source", _draw(recipe, size), _size(size)))
     histogram = stored(sized.groupBy("source", "size").count())
     sources = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
     wanted = join_null_safe(histogram, source_targets(sources, recipe), ["source"])
