@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 import random
+import tracemalloc
+import uuid
 from collections import Counter
 from datetime import date
 from itertools import combinations, permutations
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from tests.support import assert_same_rows, frame, sale, tuples
 from tillroll.operators import baskets, graph, pair_tiles
@@ -117,3 +122,52 @@ def test_frequent_sets_match_counting_all_subsets(spark):
     ]
     assert max(row[1] for row in expected) == 7
     assert_same_rows(tuples(baskets.frequent_product_sets(as_sales(spark, sets), min_support=0.03)), expected)
+
+
+@pytest.fixture
+def tile_memory(spark, monkeypatch, tmp_path):
+    """Gives the most bytes that any tile has allocated so far, with small steps so that small inputs need many."""
+    apply, folder = GroupedData.applyInArrow, str(tmp_path)
+
+    def traced(groups, count, schema):
+        @functools.wraps(count)
+        def measured(tile):
+            tracemalloc.start()
+            pairs = count(tile) if isinstance(tile, pa.Table) else iter(list(count(tile)))
+            still_held, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            with open(f"{folder}/{uuid.uuid4().hex}", "w") as file:
+                file.write(str(peak - still_held))
+            return pairs
+
+        return apply(groups, measured, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", traced)
+    monkeypatch.setattr(pair_tiles, "_COUNTS_PER_STEP", 5_000)
+    monkeypatch.setattr(pair_tiles, "_CHUNK_BYTES", 50_000, raising=False)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1_000}):
+        yield lambda: max(int(path.read_text()) for path in tmp_path.iterdir())
+
+
+def many_baskets(spark):
+    """60,000 baskets, each with the products -2 and -1 and twelve draws from 400 others."""
+    products = "concat(array(-2L, -1L), transform(sequence(1, 12), draw -> pmod(xxhash64(id, draw), 400)))"
+    return spark.range(60_000).selectExpr(
+        "'2024-04-04' AS dt", "id AS store_id", f"explode({products}) AS product_id", "1.00 AS sale_amount"
+    )
+
+
+def test_frequent_sets_are_counted_without_holding_the_baskets(spark, tile_memory):
+    found = baskets.frequent_product_sets(many_baskets(spark))
+    assert tuples(found.where("support > 0.5")) == [("-2,-1", 2, 60_000, 1)]
+    assert tile_memory() < 2 * 2**20
+
+
+def test_a_tile_adds_up_pieces_that_arrive_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(pair_tiles, "_CHUNK_BYTES", 1)
+    sets = random_baskets(4)
+    lines = [(store, date(2024, 4, 4), product) for store, products in enumerate(sets) for product in products]
+    tiled = Baskets(frame(spark, "store_id int, dt date, product_id bigint", lines), 15_000)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        strong = tuples(tiled.strong_pairs(2))
+    assert_same_rows(strong, [(a, b, count) for (a, b), count in shared_counts(sets).items() if a < b and count >= 2])

@@ -7,12 +7,16 @@ only those that matter: each product's best partners, or the counts above a thre
 The number of stripes follows from the measured work, so tiles keep their size as the data grows. The pieces get
 smaller in turn, down to one product each when there are many more stripes than products in a basket. A dominant
 product is spread over a row of tiles, and its many equal pairs of pieces are merged before they get there.
+
+A tile reads its pieces as a stream and keeps one sum per pair of products, so its memory doesn't depend on how many
+baskets there are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +29,8 @@ from tillroll.runtime import materialize
 
 BASKET = ("store_id", "dt")
 _COUNTS_PER_STEP = 1_000_000
+_CHUNK_BYTES = 2 * 2**20
+_LOW_BITS = 2**32 - 1
 
 
 class _Side(NamedTuple):
@@ -71,18 +77,24 @@ class Counts(NamedTuple):
     product_tally: np.ndarray
     partner_tally: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> Counts:
+        return Counts(*(column[chosen] for column in self))
+
+    def mirrored(self) -> Counts:
+        """The same pairs under their partners."""
+        swapped = Counts(self.partner, self.product, self.shared, self.partner_tally, self.product_tally)
+        return swapped.take(np.argsort(self.partner, kind="stable"))
+
 
 class Question(NamedTuple):
     """What tiles pass on.
 
     Attributes:
         select: picks from some counts.
-        once_only: how many of the partners that share just one basket with a product can matter, smallest id first.
         both_ways: whether each pair is wanted under both of its products, or once with the smaller one first.
     """
 
     select: Callable[[Counts], np.ndarray]
-    once_only: int
     both_ways: bool
 
     @classmethod
@@ -93,7 +105,7 @@ class Question(NamedTuple):
             order = np.argsort(start_of * (counts.shared.max(initial=0) + 1) - counts.shared, kind="stable")
             return order[np.arange(len(order)) - start_of < k]
 
-        return cls(select, once_only=k + 1, both_ways=True)
+        return cls(select, both_ways=True)
 
     @classmethod
     def strong_pairs(cls, min_shared: int, one_in: int | None) -> Question:
@@ -103,50 +115,110 @@ class Question(NamedTuple):
                 return enough
             return enough & (counts.shared * one_in >= counts.product_tally + counts.partner_tally - counts.shared)
 
-        return cls(select, once_only=0, both_ways=False)
+        return cls(select, both_ways=False)
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
 
 
-def _shared_counts(
-    left: _Side, right: _Side, weights: np.ndarray, once_only: int, elsewhere: _Elsewhere | None
-) -> Iterator[Counts]:
-    """Count the baskets of each left product by right partner, a few products at a time.
-
-    A product's largest basket isn't walked, unless it stands for several or the product has baskets elsewhere. It
-    only adds one to the partners that the other baskets turn up, and offers its first ``once_only`` members. So a
-    partner can be missing only if it shares that one basket alone.
-    """
-    by_product = np.lexsort((-right.sizes[left.list_of], left.members))
-    products, baskets = left.members[by_product], left.list_of[by_product]
-    firsts = _run_starts(products)
-    is_alone = (weights[baskets[firsts]] == 1) & ~np.isin(left.ids, elsewhere.products if elsewhere else [])
-    skipped = np.where(is_alone, baskets[firsts], -1)
-    lengths = right.sizes[baskets]
-    lengths[firsts] = np.where(skipped < 0, lengths[firsts], np.minimum(lengths[firsts], once_only))
-
-    width = len(right.ids)
-    is_unwalked = np.arange(len(right.members)) - right.starts[right.list_of] >= once_only
-    unwalked = np.r_[(right.list_of * width + right.members)[is_unwalked], np.iinfo(np.int64).max]
-    left_tally, right_tally = (np.bincount(side.members, weights[side.list_of]) for side in (left, right))
-
-    offsets = np.cumsum(lengths) - lengths
-    cuts = np.r_[firsts[_run_starts(offsets[firsts] // _COUNTS_PER_STEP)], len(products)]
-    for first, end in zip(cuts[:-1], cuts[1:]):
-        line = np.repeat(np.arange(first, end), lengths[first:end])
-        walk = right.starts[baskets[line]] + np.arange(len(line)) - (offsets[line] - offsets[first])
-        cells, cell_of = np.unique(products[line] * width + right.members[walk], return_inverse=True)
-        product, partner = np.divmod(cells, width)
-        probes = skipped[product] * width + partner
-        shared = np.bincount(cell_of, weights[baskets[line]]).astype(np.int64)
-        shared += unwalked[np.searchsorted(unwalked, probes)] == probes
-        if elsewhere:
-            shared += elsewhere.shared(left.ids[product], right.ids[partner])
-        counts = Counts(left.ids[product], right.ids[partner], shared, left_tally[product], right_tally[partner])
-        is_pair = counts.product != counts.partner
-        yield Counts(*(column[is_pair] for column in counts))
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches as tables of about ``_CHUNK_BYTES``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _CHUNK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+class _Stripe:
+    """The ``ids`` that one side of a tile has met so far, in ascending order, with the ``tallies`` of their baskets."""
+
+    def __init__(self, id_type: np.dtype) -> None:
+        self.ids, self.tallies = np.zeros(0, id_type), np.zeros(0)
+
+    def add(self, side: _Side, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the new places of the earlier ids, and the places of the side's members."""
+        ids = np.union1d(self.ids, side.ids)
+        moved, members = np.searchsorted(ids, self.ids), np.searchsorted(ids, side.ids)[side.members]
+        tallies = np.bincount(members, weights[side.list_of], len(ids))
+        tallies[moved] += self.tallies
+        self.ids, self.tallies = ids, tallies
+        return moved, members
+
+
+class _Matrix:
+    """The running sums of a tile. A cell is named by its place in the low stripe and, in its low bits, the high one."""
+
+    def __init__(self, id_type: np.dtype, on_diagonal: bool) -> None:
+        self.on_diagonal = on_diagonal
+        self._low, self._high = _Stripe(id_type), _Stripe(id_type)
+        self._cells, self._shared = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, low: _Side, high: _Side, weights: np.ndarray) -> None:
+        """Count the pairs of some baskets, a bounded number at a time even if they are all one product's."""
+        (moved_rows, rows), (moved_columns, columns) = self._low.add(low, weights), self._high.add(high, weights)
+        for cells, _ in self._parts():
+            cells[:] = moved_rows[cells >> 32] << 32 | moved_columns[cells & _LOW_BITS]
+
+        lengths = high.sizes[low.list_of]
+        offsets = np.cumsum(lengths) - lengths
+        for first, end in pairwise([*_run_starts(offsets // _COUNTS_PER_STEP), len(rows)]):
+            baskets, repeats = low.list_of[first:end], lengths[first:end]
+            walk = np.repeat(high.starts[baskets] - offsets[first:end] + offsets[first], repeats)
+            walk += np.arange(len(walk))
+            self._sum(np.repeat(rows[first:end] << 32, repeats) | columns[walk], np.repeat(weights[baskets], repeats))
+
+    def counts(self, elsewhere: _Elsewhere | None) -> Iterator[Counts]:
+        for cells, shared in self._parts():
+            rows, columns = cells >> 32, cells & _LOW_BITS
+            product, partner = self._low.ids[rows], self._high.ids[columns]
+            total = shared + elsewhere.shared(product, partner) if elsewhere else shared
+            counts = Counts(product, partner, total, self._low.tallies[rows], self._high.tallies[columns])
+            yield counts.take(product != partner)
+
+    def _parts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for first in range(0, len(self._cells), _COUNTS_PER_STEP):
+            yield self._cells[first : first + _COUNTS_PER_STEP], self._shared[first : first + _COUNTS_PER_STEP]
+
+    def _sum(self, cells: np.ndarray, weights: np.ndarray) -> None:
+        cells, cell_of = np.unique(cells, return_inverse=True)
+        sums, places = np.bincount(cell_of, weights).astype(np.int64), np.searchsorted(self._cells, cells)
+        known = places < len(self._cells)
+        known[known] = self._cells[places[known]] == cells[known]
+        self._shared[places[known]] += sums[known]
+        self._cells = np.insert(self._cells, places[~known], cells[~known])
+        self._shared = np.insert(self._shared, places[~known], sums[~known])
+
+
+def _count_tile(batches: Iterable[pa.RecordBatch], question: Question) -> Iterator[pa.RecordBatch]:
+    """The wanted pairs of one tile. Rows without a ``count`` name a product's baskets elsewhere."""
+    matrix, notes = None, []
+    for chunk in _chunks(batches):
+        if chunk["count"].null_count:
+            notes.append(chunk.select(["product_id", "baskets"]).filter(chunk["count"].is_null()))
+        pieces = chunk.filter(chunk["count"].is_valid())
+        if len(pieces):
+            low, high = _Side.of(pieces["low_products"]), _Side.of(pieces["high_products"])
+            matrix = matrix or _Matrix(low.ids.dtype, pieces["on_diagonal"][0].as_py())
+            matrix.add(low, high, pieces["count"].to_numpy())
+    if matrix is None:
+        return
+
+    for counts in matrix.counts(_Elsewhere(pa.concat_tables(notes)) if notes else None):
+        if matrix.on_diagonal:
+            views = [counts if question.both_ways else counts.take(counts.product < counts.partner)]
+        else:
+            views = [counts, counts.mirrored()] if question.both_ways else [counts]
+        for view in views:
+            product, partner, shared, *_ = view.take(question.select(view))
+            if not question.both_ways:
+                product, partner = np.minimum(product, partner), np.maximum(product, partner)
+            yield pa.record_batch({"product_id": product, "partner_id": partner, "shared_days": shared})
 
 
 class Tiles:
@@ -184,31 +256,21 @@ class Tiles:
         ``elsewhere`` gives a ``product_id`` the numbers of its other ``baskets``, which then count too.
         """
 
-        def count_tile(tile: pa.Table, others: _Elsewhere | None) -> pa.Table:
-            low, high = _Side.of(tile["low_products"]), _Side.of(tile["high_products"])
-            on_diagonal = len(tile) > 0 and tile["on_diagonal"][0].as_py()
-            found = [(low.ids[:0], low.ids[:0], np.zeros(0, np.int64))]
-            for left, right in [(low, high), (high, low)] if question.both_ways and not on_diagonal else [(low, high)]:
-                for counts in _shared_counts(left, right, tile["count"].to_numpy(), question.once_only, others):
-                    chosen = question.select(counts)
-                    found.append((counts.product[chosen], counts.partner[chosen], counts.shared[chosen]))
-            product, partner, shared = map(np.concatenate, zip(*found))
-            if question.both_ways:
-                return pa.table({"product_id": product, "partner_id": partner, "shared_days": shared})
-            pairs = {"product_id": np.minimum(product, partner), "partner_id": np.maximum(product, partner)}
-            return pa.table(pairs | {"shared_days": shared}).filter((product < partner) | (not on_diagonal))
+        def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _count_tile(batches, question)
 
-        columns = f"product_id {self._id_type}, partner_id {self._id_type}, shared_days bigint"
         routed = self.routed()
-        merged = routed.groupBy(*routed.columns).count()
-        if elsewhere is None:
-            tiles = merged.repartitionById(self.count, "tile").groupBy("tile")
-            return tiles.applyInArrow(lambda tile: count_tile(tile, None), columns)
+        rows = routed.groupBy(*routed.columns).count()
+        if elsewhere is not None:
+            rows = rows.unionByName(self._notes(elsewhere), allowMissingColumns=True)
+        columns = f"product_id {self._id_type}, partner_id {self._id_type}, shared_days bigint"
+        return rows.repartitionById(self.count, "tile").groupBy("tile").applyInArrow(count_tile, columns)
+
+    def _notes(self, elsewhere: DataFrame) -> DataFrame:
+        """Each product's other baskets, once for every tile of its stripe."""
         present = elsewhere.join(self._pieces.selectExpr("explode(products) AS product_id").distinct(), "product_id")
         copies = present.select("*", self._stripe, F.expr(f"explode(sequence(0, {self._stripes - 1})) AS other"))
-        notes = copies.selectExpr(_tile("least(stripe, other)", "greatest(stripe, other)"), "product_id", "baskets")
-        tiles, notes = (side.repartition(self.count, "tile").groupBy("tile") for side in (merged, notes))
-        return tiles.cogroup(notes).applyInArrow(lambda tile, others: count_tile(tile, _Elsewhere(others)), columns)
+        return copies.selectExpr(_tile("least(stripe, other)", "greatest(stripe, other)"), "product_id", "baskets")
 
 
 def _tile(low: str, high: str) -> str:
