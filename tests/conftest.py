@@ -55,3 +55,16 @@ def stored_plans(monkeypatch):
     monkeypatch.setattr(DataFrame, "write", property(recording(write)))
     monkeypatch.setattr(DataFrame, "checkpoint", recording(checkpoint))
     return plans
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Gives the bytes that the test has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    return lambda: total() - before

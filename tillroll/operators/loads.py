@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,11 @@ from pyspark.sql.types import DoubleType
 from tillroll.functions.conditions import reading
 from tillroll.functions.dates import time_literal
 from tillroll.operators.frames import hash_first
-from tillroll.runtime import materialize
+from tillroll.runtime import MAX_BROADCAST_BYTES, materialize
 
 LOAD = ("source_file", "loaded_at")
+# What a word of a Bloom filter and its number cost in a broadcast.
+_WORD_BYTES = 32
 
 
 def split_at(sales: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -71,13 +74,32 @@ def load_verdicts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 def distinct_sales(sales: DataFrame) -> DataFrame:
     """One row per distinct sale across all loads, with the load of its earliest copy and its ``copy_count``.
 
-    NaN counts as null, and negative zero as zero.
+    NaN counts as null, and negative zero as zero. Only sales that may have a copy are shuffled whole, so ``sales`` is
+    read more than once and must give the same rows each time.
     """
     values = [name for name in sales.columns if name not in LOAD]
     doubles = [field.name for field in sales.schema if isinstance(field.dataType, DoubleType)]
-    return (
-        sales.withColumns({name: reading(name) + 0.0 for name in doubles})
-        .groupBy(*hash_first(*values))
+    unique, others = _split_off_unique(sales.withColumns({name: reading(name) + 0.0 for name in doubles}), values)
+    merged = (
+        others.groupBy(*hash_first(*values))
         .agg(F.min(F.struct("loaded_at", "source_file")).alias("first"), F.count("*").alias("copy_count"))
         .select("first.source_file", "first.loaded_at", *values, "copy_count")
     )
+    return merged.unionByName(unique.withColumn("copy_count", F.lit(1).cast("bigint")))
+
+
+def _split_off_unique(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``keys`` certainly occur once, and all the others. Only a hash of each row is shuffled.
+
+    The hashes that repeat go into a Bloom filter that is never too large to broadcast: each sets three bits in one
+    64-bit word. A collision or a crowded filter only puts more unique rows among the others.
+    """
+    words = max(MAX_BROADCAST_BYTES.of(rows.sparkSession) // _WORD_BYTES, 1)
+    word = F.pmod(F.shiftright("_hash", 18), words)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12)))
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    bloom = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = hashed.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")
+    may_repeat = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return probed.where(~may_repeat).select(*rows.columns), probed.where(may_repeat).select(*rows.columns)
