@@ -171,3 +171,8 @@ def test_a_tile_adds_up_pieces_that_arrive_a_few_at_a_time(spark, monkeypatch):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
         strong = tuples(tiled.strong_pairs(2))
     assert_same_rows(strong, [(a, b, count) for (a, b), count in shared_counts(sets).items() if a < b and count >= 2])
+
+
+def test_bundles_are_found_without_holding_the_baskets(spark, tile_memory):
+    assert tuples(baskets.product_bundles(many_baskets(spark))) == [(-2, -2, 2, 1), (-1, -2, 2, 1)]
+    assert tile_memory() < 2 * 2**20
