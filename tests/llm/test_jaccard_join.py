@@ -9,7 +9,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.samples import documents, edited, odd_documents, prose, sample_texts
 from tests.support import assert_same_rows, data_dir, tuples
-from tillroll.llm import queries
+from tillroll.llm import arrays, census, queries
 from tillroll.llm.jaccard_join import JaccardJoin
 from tillroll.llm.shingles import folded, parity_bitmaps, shingle_sets
 from tillroll.runtime import MAX_BROADCAST_BYTES, session_settings
@@ -94,3 +94,19 @@ def test_the_query_on_the_sample_table(spark):
     result = queries.near_duplicate_components(spark, data_dir("sf0.001"))
     assert result.columns == ["doc_id", "n_shingles", "component_id"]
     assert tuples(result) == brute_force.jaccard_components(sample_texts(), 4, "0.85")
+
+
+def test_delta_coding_keeps_every_number():
+    numbers = [[0], [5, 5, 6, 70, 69, 2**40], [-(2**63), 2**63 - 1, -1, 0, -(2**63)], [2**bit for bit in range(63)]]
+    coded = arrays.delta_coded(pa.array(numbers, pa.list_(pa.int64())))
+    assert list(arrays.delta_decoded(coded)) == [number for part in numbers for number in part]
+    assert list(arrays.delta_decoded(coded[2:3])) == numbers[2]
+
+
+def test_few_bytes_are_shuffled_per_word_even_with_many_buckets(spark, monkeypatch, shuffled_bytes):
+    monkeypatch.setattr(census, "_BUCKET_OCCURRENCES", 8_000)
+    words = "transform(sequence(1, 150 + int(id % 3000 % 100)), place -> concat(id % 3000, '-', place))"
+    texts = spark.range(4000).selectExpr("id AS doc_id", f"concat_ws(' ', {words}, string(id)) AS text")
+    found = tuples(JaccardJoin(texts).components(), "doc_id", "component_id")
+    assert found == [(number, number % 3000) for number in range(4000)]
+    assert 0 < shuffled_bytes() < 17 * 4000 * 200

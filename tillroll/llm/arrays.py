@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 # An odd number near 2^64 divided by the golden ratio, the usual base of multiplicative hashes.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+# The numbers from which one more byte is needed, at seven bits a byte.
+_BYTE_STEPS = np.array([128**size for size in range(1, 10)], np.uint64)
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -131,3 +133,32 @@ def parcels(buckets: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordB
 def unpacked(table: pa.Table, *names: str) -> list[np.ndarray]:
     """The numbers in some array columns, each column's end to end."""
     return [pc.list_flatten(table[name]).to_numpy() for name in names]
+
+
+def delta_coded(numbers: pa.ListArray) -> pa.Array:
+    """Each non-empty list of 64-bit numbers as bytes: its differences, as zigzag varints. Most take one byte."""
+    values, offsets = numbers.values.to_numpy(), numbers.offsets.to_numpy()
+    steps = np.diff(values, prepend=0)
+    steps[offsets[:-1]] = values[offsets[:-1]]
+    rest = (steps << 1 ^ steps >> 63).view(np.uint64)
+    starts = offsets_of(np.searchsorted(_BYTE_STEPS, rest, "right") + 1)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(rest):
+        goes_on = rest > 127
+        data[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        rest, places = rest[goes_on] >> 7, places[goes_on] + 1
+    return byte_strings(data, starts[offsets])
+
+
+def delta_decoded(coded: pa.Array) -> np.ndarray:
+    """The numbers that ``delta_coded`` was given, end to end."""
+    data, offsets = flat_bytes(coded)
+    ends = np.flatnonzero(data < 128)
+    sizes, zigzag = np.diff(ends, prepend=-1), data[ends].astype(np.uint64)
+    longer = np.flatnonzero(sizes > 1)
+    for back in range(1, sizes.max(initial=0)):
+        longer = longer[sizes[longer] > back]
+        zigzag[longer] = zigzag[longer] << 7 | data[ends[longer] - back] & 127
+    totals = offsets_of((zigzag >> 1).view(np.int64) ^ -(zigzag & 1).view(np.int64))
+    firsts = np.searchsorted(ends, offsets)
+    return totals[1:] - np.repeat(totals[firsts[:-1]], np.diff(firsts))

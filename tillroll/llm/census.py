@@ -1,13 +1,15 @@
 """Which of each document's fingerprints also occur in other documents.
 
-Most of a corpus is unique, and this is the cheap way to prove it: four bytes of each fingerprint are shuffled, and
-no text. Fingerprints that collide only make something look shared, so the census never hides a match.
+Most of a corpus is unique, and this is the cheap way to prove it: four bytes of each fingerprint are shuffled, with
+the step from the previous document's key, and no text. Fingerprints that collide only make something look shared, so
+the census never hides a match.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import bucket_of, parcels, row_slices, runs, scrambled, unpacked
+from tillroll.llm.arrays import bucket_of, delta_coded, delta_decoded, parcels, row_slices, runs, scrambled, unpacked
 from tillroll.llm.steps import broadcast_object, stored
 
 _SLICE_BYTES = 4 * 2**20
@@ -80,14 +82,28 @@ class Census:
         )
         self.frequent = broadcast_object(texts.sparkSession, Frequent(most_frequent.toArrow()))
 
+    @cached_property
+    def _buckets(self) -> int:
+        return bucket_count(self.sizes, "size", _BUCKET_OCCURRENCES)
+
+    def sizes_by_bucket(self) -> DataFrame:
+        """``sizes`` as the arrays ``document`` and ``size``, each in the ``bucket`` that ``shared`` gives it."""
+        buckets = self._buckets
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch["key"].to_numpy()
+                yield parcels(bucket_of(scrambled(keys), buckets), document=keys, size=batch["size"])
+
+        return self.sizes.mapInArrow(send, "bucket int, document array<bigint>, size array<bigint>")
+
     def shared(self) -> DataFrame:
         """The occurrences of fingerprints that several documents have, all of one document in the same ``bucket``.
 
         The arrays are the document's ``key``, the occurrence's ``note``, and two numbers that depend only on the
         fingerprint: its ``count``, and the key of one document that has it as its ``leader``.
         """
-        extract, frequent = self._extract, self.frequent
-        buckets = bucket_count(self.sizes, "size", _BUCKET_OCCURRENCES)
+        extract, frequent, buckets = self._extract, self.frequent, self._buckets
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in row_slices(batches, _SLICE_BYTES):
@@ -96,10 +112,11 @@ class Census:
                 routes = bucket_of(found.fingerprints, buckets)
                 hot, _ = frequent.value.find(shorts)
                 routes[hot] = bucket_of(scrambled(keys[hot]), buckets)
-                yield parcels(routes, short=shorts, key=keys, note=found.notes.astype(np.int32))
+                packed = parcels(routes, key=keys, short=shorts, note=found.notes.astype(np.int32))
+                yield packed.set_column(1, "key", delta_coded(packed["key"]))
 
         def answer(table: pa.Table) -> pa.Table:
-            shorts, keys, notes = unpacked(table, "short", "key", "note")
+            keys, (shorts, notes) = delta_decoded(table["key"].combine_chunks()), unpacked(table, "short", "note")
             order = _sorting_order(shorts)
             shorts, keys, notes = shorts[order], keys[order], notes[order]
             starts, lengths = runs(shorts)
@@ -108,13 +125,16 @@ class Census:
             hot, entries = frequent.value.find(shorts[starts])
             is_shared[hot] = True
             counts[hot], leaders[hot] = frequent.value.counts[entries], frequent.value.leaders[entries]
-            kept = np.repeat(is_shared, lengths)
+            kept = np.flatnonzero(np.repeat(is_shared, lengths))
             run = np.repeat(np.flatnonzero(is_shared), lengths[is_shared])
+            # A document's replies are much alike, so side by side they compress well.
+            by_document = np.argsort(keys[kept])
+            kept, run = kept[by_document], run[by_document]
             homes = bucket_of(scrambled(keys[kept]), buckets)
             return pa.table(parcels(homes, key=keys[kept], note=notes[kept], count=counts[run], leader=leaders[run]))
 
         replies = "bucket int, key array<bigint>, note array<int>, count array<bigint>, leader array<bigint>"
-        sent = self._texts.mapInArrow(send, "bucket int, short array<int>, key array<bigint>, note array<int>")
+        sent = self._texts.mapInArrow(send, "bucket int, key binary, short array<int>, note array<int>")
         return sent.groupBy("bucket").applyInArrow(answer, replies)
 
 

@@ -53,13 +53,15 @@ class JaccardJoin:
 
         def shingles(texts: pa.Array) -> Occurrences:
             sizes, hashes = shingle_sets(texts, width)
-            return Occurrences(sizes, hashes, np.repeat(sizes, sizes))
+            return Occurrences(sizes, hashes, np.zeros(len(hashes), np.int32))
 
         texts = spread(self._corpus.texts.select("key", "text"))
         census = Census(texts, shingles, frequent_from=1_000)
         self._sizes = census.sizes
         entries = stored(
             census.shared()
+            .drop("note")
+            .unionByName(census.sizes_by_bucket(), allowMissingColumns=True)
             .groupBy("bucket")
             .applyInArrow(lambda table: _blocks(table, ratio), "block bigint, key bigint, size bigint, oddness double")
         )
@@ -169,14 +171,21 @@ class JaccardJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, add up the counts, and keep the pairs that are links.
 
-        A hub is always ``b``. It is joined last, when its partners' segments show adaptive execution how hot it is.
+        Only the sets that a side of the pairs names are shuffled for it. A hub is always ``b``. It is joined last, when
+        its partners' segments show adaptive execution how hot it is.
         """
-        segments = self._sets.select("key", "size", F.posexplode("segments")).where("size(col) > 0").hint("merge")
+        named = lookup(pairs.selectExpr("stack(2, 'a', a, 'b', b) AS (side, key)").distinct())
+
+        def segments(side: str) -> DataFrame:
+            sets = self._sets.join(named.where(F.col("side") == side), "key", "left_semi")
+            cut = sets.select("key", "size", F.posexplode("segments")).where("size(col) > 0")
+            return cut.toDF(side, f"size_{side}", "fragment", f"segment_{side}").hint("merge")
+
         overlaps = (
             pairs.select("a", "b")
             .distinct()
-            .join(segments.toDF("a", "size_a", "fragment", "segment_a"), "a")
-            .join(segments.toDF("b", "size_b", "fragment", "segment_b"), ["b", "fragment"])
+            .join(segments("a"), "a")
+            .join(segments("b"), ["b", "fragment"])
             .groupBy("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
             .agg(F.sum(F.size(F.array_intersect("segment_a", "segment_b"))).alias("overlap"))
         )
@@ -192,14 +201,15 @@ def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _blocks(table: pa.Table, threshold: Fraction) -> pa.Table:
-    """The blocks that some documents enter, given all their shared n-grams.
+    """The blocks that some documents enter, given their sizes and all their shared n-grams.
 
     A link needs an overlap of ``threshold`` times the set, so its rarest common n-gram has that many from it onwards.
     """
-    keys, sizes, counts, leaders = unpacked(table, "key", "note", "count", "leader")
+    keys, counts, leaders, listed, sizes = unpacked(table, "key", "count", "leader", "document", "size")
     order = np.lexsort((leaders, counts, keys))
     starts, shared = runs(keys[order])
-    sizes = sizes[order[starts]].astype(np.int64)
+    by_key = np.argsort(listed)
+    sizes = sizes[by_key[np.searchsorted(listed, keys[order[starts]], sorter=by_key)]]
     needed = -(-sizes * threshold.numerator // threshold.denominator)
     prefixes = np.maximum(shared - needed + 1, 0)
     documents, rarest = np.repeat(np.arange(len(starts)), prefixes), order[ranges(starts, prefixes)]
