@@ -34,7 +34,10 @@ def title_case(text: Column) -> Column:
 
 
 def _or_unknown(cell: Column | str) -> Column:
-    return F.coalesce(F.nullif(trim(cell), F.lit("nan")), F.lit(UNKNOWN))
+    # Trimming walks through the whole text, which a cell with visible ASCII at both ends is spared.
+    cell = (F.col(cell) if isinstance(cell, str) else cell).cast("string")
+    is_bare = cell.between("!", "~") & F.substring(cell.cast("binary"), -1, 1).between(F.lit(b"!"), F.lit(b"~"))
+    return F.coalesce(F.nullif(F.when(is_bare, cell).otherwise(trim(cell)), F.lit("nan")), F.lit(UNKNOWN))
 
 
 def clean_text(cell: Column | str) -> Column:

@@ -15,8 +15,10 @@ from tillroll.functions.keys import CLEANED_FOLDER
 from tillroll.functions.money import MONEY
 from tillroll.operators.cleaning import REPORTING_LAYOUT, ROW, Layout, clean_sales
 from tillroll.operators.csv_uploads import clean_files, cleaned_schema
+from tillroll.operators.frames import as_lookup, join_null_safe
 from tillroll.operators.periods import PERIOD, REPORT_TYPES, Calendar, valid_dates
 from tillroll.operators.ranking import top_k
+from tillroll.operators.report import report_top_sellers
 from tillroll.plans.digest import DigestRun, run_digest
 from tillroll.plans.documents import DocumentStore, run_documents
 from tillroll.plans.ingest import UploadLog
@@ -88,10 +90,18 @@ class Chain:
         self.log.process(files, lambda pieces: self._append(clean_files(pieces, self._layout), keys))
         return self._rebuild(narrators, now or utc_now())
 
-    def upload_share(self, calendar: Calendar) -> DataFrame:
-        """Each period's top sellers with their ``row_count``, and the ``new_rows`` among those that uploads added."""
+    def upload_share(self, calendar: Calendar, results: DataFrame | None = None) -> DataFrame:
+        """Each period's top sellers with their ``row_count``, and the ``new_rows`` among those that uploads added.
+
+        Given the ``results`` of a report run on the table as it is now, only products that they rank are added up.
+        """
+        sales = self.table.read()
+        if results is not None:
+            product = F.col("product_id").cast(sales.schema["product_id"].dataType)
+            ranked_products = as_lookup(report_top_sellers(results).select(product).distinct())
+            sales = join_null_safe(sales, ranked_products, ["product_id"], "left_semi")
         totals = (
-            calendar.assign(self.table.read())
+            calendar.assign(sales)
             .groupBy(*PERIOD, "product_id")
             .agg(
                 F.sum("sale_amount").alias("total_sales"),

@@ -144,4 +144,4 @@ def uploads_to_digest(
         chain = Chain(spark, output or scratch_folder(spark, "chain"), "retail", name)
         chain.import_history(_sales(spark, data_dir))
         run = chain.run(read_table(spark, data_dir, "upload_rows"), narrators)
-    return decimals_as_doubles(chain.upload_share(run.reports.calendar))
+    return decimals_as_doubles(chain.upload_share(run.reports.calendar, run.reports.results))
