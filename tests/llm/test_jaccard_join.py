@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,7 +13,7 @@ from tests.llm import brute_force
 from tests.llm.samples import documents, edited, odd_documents, prose, sample_texts
 from tests.support import assert_same_rows, data_dir, tuples
 from tillroll.llm import arrays, census, queries
-from tillroll.llm.jaccard_join import JaccardJoin
+from tillroll.llm.jaccard_join import JaccardJoin, _plausible_pairs
 from tillroll.llm.shingles import folded, parity_bitmaps, shingle_sets
 from tillroll.runtime import MAX_BROADCAST_BYTES, session_settings
 
@@ -110,3 +113,16 @@ def test_few_bytes_are_shuffled_per_word_even_with_many_buckets(spark, monkeypat
     found = tuples(JaccardJoin(texts).components(), "doc_id", "component_id")
     assert found == [(number, number % 3000) for number in range(4000)]
     assert 0 < shuffled_bytes() < 17 * 4000 * 200
+
+
+def test_a_tile_full_of_near_copies_needs_few_bytes_per_pair():
+    sizes, hashes = shingle_sets(pa.array([f"{numbered(0, 100)} {number}" for number in range(600)]), 5)
+    keys = np.arange(600)
+    side = {"key": keys, "size": sizes, "component": keys, "in_main": keys < 0, "bitmap": parity_bitmaps(sizes, hashes)}
+    tile = pa.concat_tables(pa.table(side | {"asks": np.full(600, asks)}) for asks in (False, True))
+    tracemalloc.start()
+    pairs = _plausible_pairs(tile, Fraction(4, 5), likeliest=False)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert tuples(pairs) == [(a, b, False) for a in range(600) for b in range(a)]
+    assert peak < 50 * len(pairs)

@@ -251,7 +251,8 @@ def _plausible_pairs(tile: pa.Table, threshold: Fraction, likeliest: bool) -> pa
         tile[name].to_numpy() for name in ("key", "size", "component", "in_main", "asks")
     )
     bitmaps, (share, whole) = tile["bitmap"].to_pylist(), threshold.as_integer_ratio()
-    widths, pairs = np.array([len(bitmap) for bitmap in bitmaps]), []
+    widths = np.array([len(bitmap) for bitmap in bitmaps])
+    named, has_more = [keys[:0]] * len(keys), np.zeros(len(keys), bool)
     for width in np.unique(widths[asks]):
         strays = np.flatnonzero(asks & (widths == width))
         fits = (sizes * whole >= sizes[strays].min() * share) & (sizes * share <= sizes[strays].max() * whole)
@@ -265,7 +266,7 @@ def _plausible_pairs(tile: pa.Table, threshold: Fraction, likeliest: bool) -> pa
             differing = np.maximum(differing, np.abs(sizes[others] - sizes[stray]))
             close = differing * (whole + share) <= (sizes[others] + sizes[stray]) * (whole - share)
             partners = keys[others[close]]
-            has_more = likeliest and len(partners) > 2
-            named = partners[[0, differing[close].argmin()]] if has_more else partners
-            pairs += [{"a": keys[stray], "b": partner, "has_more": has_more} for partner in named]
-    return pa.Table.from_pylist(pairs, pa.schema({"a": pa.int64(), "b": pa.int64(), "has_more": pa.bool_()}))
+            has_more[stray] = likeliest and len(partners) > 2
+            named[stray] = partners[[0, differing[close].argmin()]] if has_more[stray] else partners
+    counts = list(map(len, named))
+    return pa.table({"a": np.repeat(keys, counts), "b": np.concatenate(named), "has_more": np.repeat(has_more, counts)})
