@@ -176,3 +176,29 @@ def test_a_tile_adds_up_pieces_that_arrive_a_few_at_a_time(spark, monkeypatch):
 def test_bundles_are_found_without_holding_the_baskets(spark, tile_memory):
     assert tuples(baskets.product_bundles(many_baskets(spark))) == [(-2, -2, 2, 1), (-1, -2, 2, 1)]
     assert tile_memory() < 2 * 2**20
+
+
+def test_bundles_are_found_without_holding_all_pairs_of_a_tile(spark, tile_memory):
+    # Nearly no pair comes twice, and each tile has over 100,000 however many cores there are.
+    products = "concat(array(-2L, -1L), sequence(id * 300, id * 300 + 299))"
+    sales = spark.range(4 * spark.sparkContext.defaultParallelism + 4).selectExpr(
+        "'2024-04-04' AS dt", "id AS store_id", f"explode({products}) AS product_id", "1.00 AS sale_amount"
+    )
+    assert tuples(baskets.product_bundles(sales)) == [(-2, -2, 2, 1), (-1, -2, 2, 1)]
+    assert tile_memory() < 2 * 2**20
+
+
+def test_bands_keep_the_links_on_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(pair_tiles, "_COUNTS_PER_STEP", 1_000)
+    left, right = set(range(40)), set(range(40, 80))
+    sets = [left | right] * 3 + [left] * 6 + [right] * 6 + [{0}]
+    link_counts = {0: 39} | dict.fromkeys(left - {0}, 79) | dict.fromkeys(right, 78)
+    expected = [(product, 0, 80, count) for product, count in link_counts.items()]
+    assert_same_rows(tuples(baskets.product_bundles(as_sales(spark, sets))), expected)
+
+
+def test_a_batch_of_wide_pieces_is_worked_on_in_parts():
+    batch = pa.record_batch({"products": [list(range(row, row + 1_000)) for row in range(2_000)]})
+    chunks = list(pair_tiles._chunks([batch.slice(0, 0), batch]))
+    assert pa.concat_tables(chunks) == pa.table(batch)
+    assert max(chunk.nbytes for chunk in chunks) < 2 * pair_tiles._CHUNK_BYTES

@@ -8,8 +8,10 @@ The number of stripes follows from the measured work, so tiles keep their size a
 smaller in turn, down to one product each when there are many more stripes than products in a basket. A dominant
 product is spread over a row of tiles, and its many equal pairs of pieces are merged before they get there.
 
-A tile reads its pieces as a stream and keeps one sum per pair of products, so its memory doesn't depend on how many
-baskets there are.
+A tile can have far more distinct pairs than a Python worker should hold, and smaller tiles would multiply the rows that
+Spark joins and merges. So the merged pieces of the low stripe are hashed once more, into bands of about
+``_COUNTS_PER_STEP`` counts, and a tile's task gets one band after the other. It reads each as a stream into one sum per
+pair of products, so its memory depends neither on how many baskets there are nor on how many pairs the tile has.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,8 @@ from tillroll.runtime import materialize
 BASKET = ("store_id", "dt")
 _COUNTS_PER_STEP = 1_000_000
 _CHUNK_BYTES = 2 * 2**20
+# Spark hands over thousands of rows at once, so a row of packed pieces has to stay short.
+_IDS_PER_ROW = 32
 _LOW_BITS = 2**32 - 1
 
 
@@ -43,9 +48,10 @@ class _Side(NamedTuple):
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, pieces: pa.ChunkedArray) -> _Side:
+    def of(cls, pieces: pa.ChunkedArray, lengths: pa.Array | None = None) -> _Side:
+        """Each row is one list, unless ``lengths`` cut the rows into shorter ones."""
         lists = pieces.combine_chunks()
-        sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        sizes = (lists.value_lengths() if lengths is None else lengths).to_numpy().astype(np.int64)
         ids, members = np.unique(lists.flatten().to_numpy(), return_inverse=True)
         return cls(ids, members, np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes, sizes)
 
@@ -69,7 +75,7 @@ class _Elsewhere:
 
 
 class Counts(NamedTuple):
-    """Part of a tile, sorted by product and partner. The two tallies count only baskets that reach the tile."""
+    """Part of a band, sorted by product and partner. The two tallies count only baskets that reach the band."""
 
     product: np.ndarray
     partner: np.ndarray
@@ -126,17 +132,19 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The batches as tables of about ``_CHUNK_BYTES``."""
     held, size = [], 0
     for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= _CHUNK_BYTES:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
+        rows = len(batch) * _CHUNK_BYTES // max(batch.nbytes, 1) + 1
+        for first in range(0, len(batch), rows):
+            held.append(batch.slice(first, rows))
+            size += held[-1].nbytes
+            if size >= _CHUNK_BYTES:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
 
 
 class _Stripe:
-    """The ``ids`` that one side of a tile has met so far, in ascending order, with the ``tallies`` of their baskets."""
+    """The ``ids`` that one side of a band has met so far, in ascending order, with the ``tallies`` of their baskets."""
 
     def __init__(self, id_type: np.dtype) -> None:
         self.ids, self.tallies = np.zeros(0, id_type), np.zeros(0)
@@ -152,7 +160,7 @@ class _Stripe:
 
 
 class _Matrix:
-    """The running sums of a tile. A cell is named by its place in the low stripe and, in its low bits, the high one."""
+    """The running sums of a band. A cell is named by its place in the low stripe and, in its low bits, the high one."""
 
     def __init__(self, id_type: np.dtype, on_diagonal: bool) -> None:
         self.on_diagonal = on_diagonal
@@ -195,17 +203,52 @@ class _Matrix:
         self._shared = np.insert(self._shared, places[~known], sums[~known])
 
 
-def _count_tile(batches: Iterable[pa.RecordBatch], question: Question) -> Iterator[pa.RecordBatch]:
-    """The wanted pairs of one tile. Rows without a ``count`` name a product's baskets elsewhere."""
+def _cut_into_bands(chunk: pa.Table, bands: int) -> pa.RecordBatch:
+    """Split each low piece by band, and pack the pieces of a band end to end, several to a row.
+
+    A basket reaches a band once at most, so no tally counts it twice.
+    """
+    low, high = (chunk[name].combine_chunks() for name in ("low_products", "high_products"))
+    tiles, on_diagonal, weights = (chunk[name].to_numpy() for name in ("tile", "on_diagonal", "count"))
+    products, row_of = low.flatten(), np.repeat(np.arange(len(low)), low.value_lengths())
+    band_of = tiles[row_of].astype(np.int64) * bands + (hash_array(products.to_numpy()) % bands).astype(np.int64)
+    order = np.argsort(band_of, kind="stable")
+
+    starts = _run_starts((band_of * len(low) + row_of)[order])
+    rows, band_of = row_of[order[starts]], band_of[order[starts]]
+    partners = high.take(rows)
+    low_offsets, high_offsets = np.r_[starts, len(order)].astype(np.int32), partners.offsets.to_numpy()
+
+    firsts = _run_starts(band_of + (low_offsets + high_offsets)[:-1] // _IDS_PER_ROW)
+    edges, lists = np.r_[firsts, len(rows)], pa.ListArray.from_arrays
+    return pa.record_batch(
+        {
+            "tile": tiles[rows[firsts]],
+            "band": band_of[firsts] % bands,
+            "on_diagonal": on_diagonal[rows[firsts]],
+            "low_products": lists(low_offsets[edges], products.take(order)),
+            "low_sizes": lists(edges, np.diff(low_offsets)),
+            "high_products": lists(high_offsets[edges], partners.values),
+            "high_sizes": lists(edges, np.diff(high_offsets)),
+            "weights": lists(edges, weights[rows]),
+        }
+    )
+
+
+def _count_band(batches: Iterable[pa.RecordBatch], question: Question) -> Iterator[pa.RecordBatch]:
+    """The wanted pairs of one band of a tile. Rows without ``weights`` name a product's baskets elsewhere."""
     matrix, notes = None, []
     for chunk in _chunks(batches):
-        if chunk["count"].null_count:
-            notes.append(chunk.select(["product_id", "baskets"]).filter(chunk["count"].is_null()))
-        pieces = chunk.filter(chunk["count"].is_valid())
+        if chunk["weights"].null_count:
+            notes.append(chunk.select(["product_id", "baskets"]).filter(chunk["weights"].is_null()))
+        pieces = chunk.filter(chunk["weights"].is_valid())
         if len(pieces):
-            low, high = _Side.of(pieces["low_products"]), _Side.of(pieces["high_products"])
+            low_sizes, high_sizes, weights = (
+                pieces[name].combine_chunks().flatten() for name in ("low_sizes", "high_sizes", "weights")
+            )
+            low, high = _Side.of(pieces["low_products"], low_sizes), _Side.of(pieces["high_products"], high_sizes)
             matrix = matrix or _Matrix(low.ids.dtype, pieces["on_diagonal"][0].as_py())
-            matrix.add(low, high, pieces["count"].to_numpy())
+            matrix.add(low, high, weights.to_numpy())
     if matrix is None:
         return
 
@@ -233,6 +276,7 @@ class Tiles:
         cores = lines.sparkSession.sparkContext.defaultParallelism
         self._stripes = math.ceil(math.sqrt(max(work / counts_per_tile, 2 * cores)))
         self.count = self._stripes * (self._stripes + 1) // 2
+        self._bands = max(math.ceil(work / self._stripes**2 / _COUNTS_PER_STEP), 1)
         self._id_type = lines.schema["product_id"].dataType.simpleString()
         self._stripe = F.pmod(F.hash("product_id"), self._stripes).alias("stripe")
         self._pieces = materialize(
@@ -256,15 +300,28 @@ class Tiles:
         ``elsewhere`` gives a ``product_id`` the numbers of its other ``baskets``, which then count too.
         """
 
-        def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _count_tile(batches, question)
+        def count_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _count_band(batches, question)
 
-        routed = self.routed()
-        rows = routed.groupBy(*routed.columns).count()
+        rows = self._banded()
         if elsewhere is not None:
             rows = rows.unionByName(self._notes(elsewhere), allowMissingColumns=True)
+        # A note has no band. It is shuffled once per tile, and copied to all bands there.
+        bands = F.expr(f"explode(if(band IS NULL, sequence(0L, {self._bands - 1}), array(band)))")
+        groups = rows.repartitionById(self.count, "tile").withColumn("band", bands).groupBy("band", "tile")
         columns = f"product_id {self._id_type}, partner_id {self._id_type}, shared_days bigint"
-        return rows.repartitionById(self.count, "tile").groupBy("tile").applyInArrow(count_tile, columns)
+        return groups.applyInArrow(count_band, columns)
+
+    def _banded(self) -> DataFrame:
+        """The routed pieces by ``tile`` and ``band``, with equal ones merged into ``weights``."""
+        bands, routed = self._bands, self.routed()
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_cut_into_bands(chunk, bands) for chunk in _chunks(batches))
+
+        sides = (f"{side}_products array<{self._id_type}>, {side}_sizes array<int>" for side in ("low", "high"))
+        columns = f"tile int, band bigint, on_diagonal boolean, {', '.join(sides)}, weights array<bigint>"
+        return routed.groupBy(*routed.columns).count().mapInArrow(cut, columns)
 
     def _notes(self, elsewhere: DataFrame) -> DataFrame:
         """Each product's other baskets, once for every tile of its stripe."""
